@@ -1,0 +1,22 @@
+"""Keeping all cores busy on inputs that are small in bytes but costly per row."""
+
+from pyspark.sql import DataFrame
+
+SMALL_BYTES_PER_CORE = 16 * 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a DataFrame's size; for stored tables, their files' size."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread_if_small(rows: DataFrame, origin: DataFrame) -> DataFrame:
+    """Deal ``rows`` out to all cores if the table ``origin`` that they come from is small.
+
+    Spark sizes tasks by bytes, so it would parse a few megabytes of documents on a single core.
+    Large inputs have tasks enough and are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(origin) > cores * SMALL_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores)
