@@ -1 +1,28 @@
-"""A census of a machine-learning model registry, on Spark."""
+"""A census of a machine-learning model registry, on Spark.
+
+The entry points of the extraction are offered here. ``modelcensus.jobs`` lists every job.
+"""
+
+from modelcensus.plans.extraction.lineage import run_lineage
+from modelcensus.plans.extraction.report import (
+    build_report,
+    extraction_summary,
+    model_report,
+    registry_csv_export,
+    registry_report,
+    version_metadata,
+)
+from modelcensus.session import build_session
+from modelcensus.sources.registry import Registry
+
+__all__ = [
+    "Registry",
+    "build_report",
+    "build_session",
+    "extraction_summary",
+    "model_report",
+    "registry_csv_export",
+    "registry_report",
+    "run_lineage",
+    "version_metadata",
+]

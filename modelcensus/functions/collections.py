@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from modelcensus.functions.values import ColumnOrName, bind, column
+from modelcensus.functions.values import ColumnOrName, bind, column, named
 
 
 def entries_to_map(entries: ColumnOrName) -> Column:
@@ -30,14 +30,13 @@ def entries_to_map(entries: ColumnOrName) -> Column:
     return bind(F.coalesce(keyed, F.array()), to_map)
 
 
-def tag_map(tags: ColumnOrName, data_type: DataType) -> Column:
-    """Tags as a map, whether stored as a map or as a list; tags of any other type give ``{}``."""
-    nothing = F.create_map().cast("map<string,string>")
+def tag_entries(tags: ColumnOrName, data_type: DataType) -> Column:
+    """Tags as a list of ``{key, value}``, whether stored so or as a map; else an empty list."""
     if isinstance(data_type, MapType):
-        return F.coalesce(tags, nothing)
+        return F.map_entries(tags)
     if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
-        return entries_to_map(tags)
-    return nothing
+        return column(tags)
+    return F.array().cast("array<struct<key:string,value:string>>")
 
 
 def alias_list(aliases: ColumnOrName, data_type: DataType) -> Column:
@@ -64,3 +63,21 @@ def item_count(items: ColumnOrName) -> Column:
 def has_items(items: ColumnOrName) -> Column:
     """Whether a list or map holds anything. Never null."""
     return item_count(column(items)) > 0
+
+
+def map_differences(old: ColumnOrName, new: ColumnOrName) -> Column:
+    """The keys whose values differ between two maps, as ``{key, old_value, new_value}``.
+
+    A null value counts as an absent key, and a null map as an empty one.
+    """
+    pairs = F.map_zip_with(
+        F.coalesce(old, F.create_map()),
+        F.coalesce(new, F.create_map()),
+        lambda key, was, now: F.struct(*named(key=key, old_value=was, new_value=now)),
+    )
+    return F.filter(F.map_values(pairs), lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
+
+
+def names_where(**conditions: Column) -> Column:
+    """The list of those keywords whose condition is true."""
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

@@ -9,8 +9,10 @@ from modelcensus.operators.joins import lookup
 from modelcensus.operators.running import earlier_sum, with_earlier
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """One row per group with a non-null ``value``: its keys, and its median as ``name``.
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, min_values: int = 1
+) -> DataFrame:
+    """The non-null keys and, as ``name``, the median of each group with ``min_values`` values.
 
     Spark's own median holds all distinct values of a group in one task's memory. This one counts
     equal values, ranks them with a sliced running sum and keeps the one or two in the middle.
@@ -19,6 +21,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     counts = counts.agg(F.count("*").alias("copies"))
     ranked = with_earlier(counts, keys, [value], below=earlier_sum("copies"))
     sizes = ranked.groupBy(*keys).agg(F.sum("copies").alias("group_size"))
+    sizes = sizes.where(F.col("group_size") >= min_values)
     middle = lookup(ranked, sizes, keys, "inner").where(
         "group_size BETWEEN 2 * below AND 2 * (below + copies)"
     )

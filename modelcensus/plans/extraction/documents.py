@@ -56,6 +56,11 @@ def signature_entries(side: ColumnOrName) -> Column:
     )
 
 
+def input_names() -> Column:
+    """The distinct names of the input columns in a manifest's signature."""
+    return F.array_distinct(F.array_compact(signature_entries("signature_inputs")["name"]))
+
+
 def stored_feature_columns() -> Column:
     """The input columns of a feature spec that are looked up in the feature store."""
     return F.filter("input_columns", lambda entry: entry["source"] == words.FEATURE_STORE)

@@ -62,6 +62,14 @@ def trace_runs(registry: Registry, run_ids: DataFrame, fields: Fields) -> DataFr
     )
 
 
+def registered_flavors(registry: Registry) -> DataFrame:
+    """The ``flavors`` and ``signature_inputs`` of each run that a version names."""
+    run_ids = registry.registered_run_ids
+    runs = describe_runs(run_ids, registry.runs, {"logged": last_logged_model()})
+    described = runs.join(manifests(registry.artifacts, run_ids), "run_id", "left")
+    return described.select("run_id", resolved_flavors().alias("flavors"), "signature_inputs")
+
+
 def run_lineage(
     spark: SparkSession, source: Source, *, run_ids: DataFrame | None = None
 ) -> DataFrame:

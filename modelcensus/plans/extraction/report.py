@@ -17,10 +17,10 @@ from modelcensus.plans.extraction.listing import list_models
 from modelcensus.plans.extraction.runs import (
     Fields,
     context_fields,
-    describe_runs,
     in_report_order,
     payload_fields,
     with_experiment,
+    with_run,
 )
 from modelcensus.plans.terms import in_production, version_tags
 from modelcensus.sources.registry import Registry, Source, open_registry
@@ -49,21 +49,33 @@ def version_fields() -> Fields:
     }
 
 
-def _version_rows(
-    registry: Registry, versions: DataFrame, include_params: bool, include_metrics: bool
+def run_details(
+    registry: Registry, include_params: bool = True, include_metrics: bool = True
 ) -> DataFrame:
-    """The report rows of some of the registry's versions, which bring their ``model_description``.
+    """All that the report says about each run that a version names.
 
-    Everything about a run is worked out once per run, however many versions share it.
+    It is worked out once per run, however many versions share that run.
     """
     fields = context_fields() | payload_fields(include_params, include_metrics)
     runs = trace_runs(registry, registry.registered_run_ids, fields)
+    return with_experiment(runs, registry.experiments)
+
+
+def _version_rows(versions: DataFrame, details: DataFrame) -> DataFrame:
+    """The report rows of versions that bring their ``model_description``."""
     own = versions.select(
         "run_id",
         *named(model_name="name", model_description=or_empty("model_description")),
         *named(**version_fields(), version_tags=map_json(version_tags(versions))),
     )
-    return lookup(own, with_experiment(runs, registry.experiments), "run_id")
+    return lookup(own, details, "run_id")
+
+
+def report_rows(registry: Registry, details: DataFrame) -> DataFrame:
+    """The rows of all models, placeholders included, given their ``run_details``. Not stamped."""
+    listing = list_models(registry.models, registry.versions)
+    rows = _version_rows(listing.versions, details)
+    return in_report_order(rows.unionByName(listing.placeholders(), allowMissingColumns=True))
 
 
 def stamp(rows: DataFrame, host: str, extracted_at: datetime | None = None) -> DataFrame:
@@ -71,7 +83,7 @@ def stamp(rows: DataFrame, host: str, extracted_at: datetime | None = None) -> D
     stamps = {"workspace_host": host}
     if extracted_at is not None:
         stamps["extracted_at"] = iso_stamp(extracted_at)
-    return rows.withColumns({name: F.lit(value) for name, value in stamps.items()})
+    return in_report_order(rows.withColumns({name: F.lit(text) for name, text in stamps.items()}))
 
 
 def build_report(
@@ -83,10 +95,8 @@ def build_report(
     include_metrics: bool = True,
 ) -> DataFrame:
     """The report as a lazy DataFrame, placeholders included. Nothing is written."""
-    listing = list_models(registry.models, registry.versions)
-    rows = _version_rows(registry, listing.versions, include_params, include_metrics)
-    rows = rows.unionByName(listing.placeholders(), allowMissingColumns=True)
-    return in_report_order(stamp(rows, host, extracted_at))
+    details = run_details(registry, include_params, include_metrics)
+    return stamp(report_rows(registry, details), host, extracted_at)
 
 
 def only_models(registry: Registry, names: DataFrame) -> Registry:
@@ -98,13 +108,8 @@ def only_models(registry: Registry, names: DataFrame) -> Registry:
     )
 
 
-def report_totals(report: DataFrame, *keys: str) -> DataFrame:
-    """The models, rows and errors of a report, per ``keys``. An empty message is no error."""
-    return report.groupBy(*keys).agg(*named(**total_fields()))
-
-
 def total_fields() -> Fields:
-    """The aggregates of ``report_totals``."""
+    """Aggregates that count a report's models, rows and errors. An empty message is no error."""
     return {
         "total_models": F.count_distinct("model_name"),
         "total_rows": F.count("*"),
@@ -112,9 +117,10 @@ def total_fields() -> Fields:
     }
 
 
-def _summary(report: DataFrame) -> DataFrame:
-    return report_totals(report).withColumns(
-        {"column_count": F.lit(len(REPORT)), "run_by": F.current_user()}
+def summarize(report: DataFrame) -> DataFrame:
+    """One row with the totals of a report, its number of columns and the user who made it."""
+    return report.agg(
+        *named(**total_fields(), column_count=F.lit(len(REPORT)), run_by=F.current_user())
     )
 
 
@@ -142,7 +148,7 @@ def registry_report(
     )
     folder = output_folder(spark, out)
     stored = publish(report, folder, REPORT_TABLE)
-    log.info("Extracted %s into %s: %s", host, folder, _summary(stored).first().asDict())
+    log.info("Extracted %s into %s: %s", host, folder, summarize(stored).first().asDict())
     return stored
 
 
@@ -223,15 +229,13 @@ def version_metadata(
         registry = registry.with_tables(model_versions=versions)
     numbered = registry.versions.where(version_number("version").isNotNull())
     descriptions = registry.models.select("name", *named(model_description="description"))
-    described = lookup(numbered, descriptions, "name")
-    rows = _version_rows(registry, described, include_params, include_metrics)
-    return in_report_order(stamp(rows, host))
+    details = run_details(registry, include_params, include_metrics)
+    return stamp(_version_rows(lookup(numbered, descriptions, "name"), details), host)
 
 
 def extraction_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The totals that an extraction would close with, found without reading any artifact."""
     registry = open_registry(spark, source)
     listing = list_models(registry.models, registry.versions)
-    errors = describe_runs(registry.registered_run_ids, registry.runs, {})
-    rows = lookup(listing.versions, errors, "run_id").withColumnRenamed("name", "model_name")
-    return _summary(rows.unionByName(listing.placeholders(), allowMissingColumns=True))
+    rows = with_run(listing.versions, registry, {}).withColumnRenamed("name", "model_name")
+    return summarize(rows.unionByName(listing.placeholders(), allowMissingColumns=True))

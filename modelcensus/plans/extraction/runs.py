@@ -8,7 +8,7 @@ from modelcensus.functions.collections import list_json, map_json
 from modelcensus.functions.values import named, non_empty, or_empty
 from modelcensus.operators.joins import lookup
 from modelcensus.plans.terms import tag
-from modelcensus.sources.registry import Source, open_registry
+from modelcensus.sources.registry import Registry, Source, open_registry
 from modelcensus.sources.schemas import REPORT, RUN_INFO
 
 Fields = dict[str, Column]
@@ -117,6 +117,12 @@ def describe_runs(run_ids: DataFrame, runs: DataFrame, fields: Fields) -> DataFr
     )
 
 
+def with_run(versions: DataFrame, registry: Registry, fields: Fields) -> DataFrame:
+    """Add what ``describe_runs`` says to some of a registry's versions. No row comes or goes."""
+    runs = describe_runs(registry.registered_run_ids, registry.runs, fields)
+    return lookup(versions, runs, "run_id")
+
+
 def in_report_order(rows: DataFrame, *keys: str) -> DataFrame:
     """The ``keys``, followed by those report columns that the rows have."""
     present = set(rows.columns)

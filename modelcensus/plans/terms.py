@@ -1,10 +1,12 @@
 """Registry notions that many jobs share, as expressions on the export's column names."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelcensus import vocabulary as words
-from modelcensus.functions.collections import has_items, tag_map
+from modelcensus.functions.collections import entries_to_map, has_items, tag_entries
 from modelcensus.functions.values import ColumnOrName, finite, is_filled, named
 from modelcensus.operators.joins import lookup
 from modelcensus.sources.registry import Registry
@@ -41,6 +43,19 @@ def names_a_dataset() -> Column:
     return has_items("dataset_inputs") | is_filled(tag(words.DATASETS_TAG))
 
 
+def dataset_names() -> Column:
+    """The distinct names of the datasets that a run read."""
+    return F.array_distinct(F.filter("dataset_inputs.name", lambda name: name != ""))
+
+
+def dataset_states() -> Column:
+    """The distinct ``{dataset_name, digest}`` that a run read, where it recorded both."""
+    known = F.filter("dataset_inputs", lambda d: (d["name"] != "") & (d["digest"] != ""))
+    return F.array_distinct(
+        F.transform(known, lambda d: F.struct(*named(dataset_name=d["name"], digest=d["digest"])))
+    )
+
+
 def in_stage(stage: str) -> Column:
     """Whether a version is in exactly this stage. Never null."""
     return F.col("current_stage").eqNullSafe(stage)
@@ -63,7 +78,7 @@ def stage_after_update() -> Column:
 
 def version_tags(versions: DataFrame) -> Column:
     """The tags of a table of versions as a map, however that table stores them."""
-    return tag_map("tags", versions.schema["tags"].dataType)
+    return entries_to_map(tag_entries("tags", versions.schema["tags"].dataType))
 
 
 def versions_and_runs(registry: Registry, how: str, **run_columns: ColumnOrName) -> DataFrame:
@@ -75,22 +90,27 @@ def versions_and_runs(registry: Registry, how: str, **run_columns: ColumnOrName)
     return lookup(registry.versions, runs, "run_id", how)
 
 
-def reach(versions: DataFrame, keys: list[str], **more: tuple) -> DataFrame:
-    """Count ``versions``, ``models``, ``production_versions`` and ``production_models`` per group.
+def count_per_model(versions: DataFrame, keys: Sequence[str], **more: Column) -> DataFrame:
+    """Count ``versions`` and ``production_versions`` per group and model, with ``more`` totals."""
+    counts = named(versions=F.count("*"), production_versions=F.count_if(in_production()), **more)
+    return versions.groupBy(*keys, "name").agg(*counts)
 
-    Rows are first summed up per model, so no distinct count is needed. ``more`` gives further
-    columns, each as a pair: an aggregate per model, and the function that rolls it up.
+
+def sum_over_models(per_model: DataFrame, keys: Sequence[str], **more: Column) -> DataFrame:
+    """Roll ``count_per_model`` up, adding ``models`` and ``production_models``.
+
+    Going by way of the models spares distinct counts, and spreads a hot group over many tasks.
     """
-    per_model = versions.groupBy(*keys, "name").agg(
-        *named(versions=F.count("*"), production_versions=F.count_if(in_production())),
-        *named(**{name: aggregate for name, (aggregate, _) in more.items()}),
-    )
-    return per_model.groupBy(*keys).agg(
-        *named(
-            versions=F.sum("versions"),
-            models=F.count("*"),
-            production_versions=F.sum("production_versions"),
-            production_models=F.count_if(F.col("production_versions") > 0),
-        ),
-        *named(**{name: roll_up(name) for name, (_, roll_up) in more.items()}),
+    totals = named(
+        versions=F.sum("versions"),
+        models=F.count("*"),
+        production_versions=F.sum("production_versions"),
+        production_models=F.count_if(F.col("production_versions") > 0),
+        **more,
     )
+    return per_model.groupBy(*keys).agg(*totals)
+
+
+def count_dependents(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The versions and models of each group, in all and in production."""
+    return sum_over_models(count_per_model(versions, keys), keys)

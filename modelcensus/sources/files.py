@@ -2,7 +2,9 @@
 
 import os
 import re
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +38,21 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def file_count(spark: SparkSession, path: str) -> int:
-    """How many files lie at or below a path."""
+    """How many files lie below a folder."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getFileCount()
+
+
+def file_revision(spark: SparkSession, path: str) -> str | None:
+    """A name that changes whenever a file is rewritten; None for a folder."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
+
+
+def arrow_location(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which Python tasks reach what Spark calls ``path``."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    scheme = "s3" if uri.getScheme() == "s3a" else uri.getScheme()
+    return fs.FileSystem.from_uri(f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}")

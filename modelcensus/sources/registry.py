@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from modelcensus.sources.files import join_path
 from modelcensus.sources.schemas import TABLES
@@ -39,6 +40,12 @@ class Registry:
             return self.tables[name]
         return self.spark.read.load(self.path(name), self.file_format, TABLES[name])
 
+    def stored_schema(self, name: str) -> StructType:
+        """The schema that a table really has. JSON files have none but the declared one."""
+        if name in self.tables or self.file_format == "json":
+            return self.table(name).schema
+        return self.spark.read.load(self.path(name), self.file_format).schema
+
     def with_tables(self, **tables: DataFrame) -> "Registry":
         """The same export with some tables replaced."""
         return replace(self, tables={**self.tables, **tables})

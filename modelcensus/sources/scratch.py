@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from modelcensus.functions.values import named
 from modelcensus.sources.files import join_path, literal_pattern
@@ -37,20 +37,19 @@ def output_folder(spark: SparkSession, out: Folder) -> str:
     return fresh_folder(spark, "output") if out is None else os.fspath(out)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows to the shared folder and read them back, in their own session or in ``spark``.
 
     This cuts the lineage, so a lost executor costs one task instead of the work so far. Unlike a
     checkpoint it also shows the optimizer the true size of the rows and lets it prune columns.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = fresh_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_pattern(path))
 
 
-def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, also returning aggregates that are computed during the write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *named(**totals)))
-    return stored, observation.get
+def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, also returning some aggregates over all of the stored rows."""
+    stored = materialize(rows)
+    return stored, stored.agg(*named(**totals)).first().asDict()

@@ -27,13 +27,15 @@ class StoredTable:
         self.path = path
         self.schema = schema
 
-    def publish(self, rows: DataFrame, part: str = WHOLE) -> None:
-        """Make ``rows`` the content of one part."""
+    def publish(self, rows: DataFrame, part: str = WHOLE) -> DataFrame:
+        """Make ``rows`` the content of one part, and read them back."""
         attempts = matching(self.spark, join_path(self.path, f"part={part}"), "edition=*")
         edition = int(attempts[-1].removeprefix("edition=")) + 1 if attempts else 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(join_path(self.path, f"part={part}", f"edition={edition:09d}"))
+        folder = join_path(self.path, f"part={part}", f"edition={edition:09d}")
+        writer.parquet(folder)
         self.schema = rows.schema
+        return self.spark.read.schema(self.schema).parquet(literal_pattern(folder))
 
     def parts(self) -> dict[str, str]:
         """The folder of each part's newest complete edition, in order of the parts' names."""
@@ -79,9 +81,17 @@ class KeyedTable:
             visible[name] = folder
         return visible
 
-    def replace_keys(self, rows: DataFrame, layer: int | None = None) -> None:
-        """Replace all rows of the keys in ``rows``. Naming a ``layer`` again rewrites it."""
-        self._table.publish(rows, f"{self._newest() + 1 if layer is None else layer:012d}")
+    def seed(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the first layer, unless the table has one already."""
+        if not self.layers():
+            self.replace_keys(rows, layer=0)
+
+    def replace_keys(self, rows: DataFrame, layer: int | None = None) -> DataFrame:
+        """Replace all rows of the keys in ``rows``, and read the new rows back.
+
+        Naming a ``layer`` again rewrites it, so a replayed change doubles nothing.
+        """
+        return self._table.publish(rows, f"{self._newest() + 1 if layer is None else layer:012d}")
 
     def compact(self) -> None:
         """Fold all layers into a full one."""
@@ -104,6 +114,4 @@ class KeyedTable:
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Make ``rows`` the whole content of the table ``<folder>/<name>`` and read them back."""
-    table = StoredTable(rows.sparkSession, join_path(folder, name))
-    table.publish(rows)
-    return table.read()
+    return StoredTable(rows.sparkSession, join_path(folder, name)).publish(rows)

@@ -27,6 +27,7 @@ AUTOML_TARGET_TAG = "_databricks_automl.target_col"
 # The two documents that describe a run's model, relative to the run's folder.
 MANIFEST_PATH = "model/MLmodel"
 FEATURE_SPEC_PATH = "model/data/feature_store/feature_spec.yaml"
+DOCUMENT_PATHS = (MANIFEST_PATH, FEATURE_SPEC_PATH)
 
 # Marks the loaders and the input columns that draw on stored features.
 FEATURE_STORE = "feature_store"
