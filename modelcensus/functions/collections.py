@@ -65,6 +65,12 @@ def has_items(items: ColumnOrName) -> Column:
     return item_count(column(items)) > 0
 
 
+def prefix_keys(entries: ColumnOrName, prefix: str) -> Column:
+    """A map with a prefix before each key, so that it can be joined to others; empty for null."""
+    prefixed = F.transform_keys(entries, lambda key, _: F.concat(F.lit(prefix), key))
+    return F.coalesce(prefixed, F.create_map())
+
+
 def map_differences(old: ColumnOrName, new: ColumnOrName) -> Column:
     """The keys whose values differ between two maps, as ``{key, old_value, new_value}``.
 

@@ -18,7 +18,8 @@ def strict_json(text: ColumnOrName, schema: str) -> Column:
     """The text read as ``schema``; null unless all of it is one JSON value of that kind.
 
     A nested part of the wrong kind is null and leaves its siblings intact. An absent ``variant``
-    field is SQL null, while an explicit ``null`` is a variant. An object may not repeat a key.
+    field is SQL null, while an explicit ``null`` is a variant. Whether an object may repeat a key
+    is up to the session's ``spark.sql.variant.allowDuplicateKeys``.
     """
     # The text is followed by its own hash, which comes second only if the text is just one value.
     seal = F.xxhash64(text)

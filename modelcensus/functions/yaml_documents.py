@@ -50,8 +50,13 @@ FEATURE_SPEC_TYPE = pa.struct(
 
 # Documents beyond these bounds are attacks on the parser and count as unreadable: deeper nesting
 # overflows its native stack, and aliases of aliases grow exponentially.
-MAX_NESTING = 400
-MAX_NODES_PER_BYTE = 100
+MAX_NESTING = 200
+MAX_NODES_PER_CHARACTER = 100
+
+# A file this short can't nest deeply enough to overflow the stack.
+HARMLESS_BYTES = 4096
+
+SafeLoader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
 
 
 def read_manifest(content: Column | str) -> Column:
@@ -89,10 +94,13 @@ def _document_column(
     return F.arrow_udf(read_yaml, from_arrow_type(arrow_type)).asNondeterministic()(content)
 
 
-class _Loader(getattr(yaml, "CSafeLoader", yaml.SafeLoader)):
-    """The safe loader, which builds plain data only, with a bound on nesting."""
+class _GuardedLoader(SafeLoader):
+    """The safe loader, which builds plain data only, with bounds on nesting and on aliases."""
 
-    depth = 0
+    def __init__(self, text: str):
+        super().__init__(text)
+        self.depth = 0
+        self.node_budget = MAX_NODES_PER_CHARACTER * len(text)
 
     def descend_resolver(self, parent: yaml.Node | None, index: Any) -> None:
         self.depth += 1
@@ -102,17 +110,37 @@ class _Loader(getattr(yaml, "CSafeLoader", yaml.SafeLoader)):
     def ascend_resolver(self) -> None:
         self.depth -= 1
 
+    def construct_document(self, node: yaml.Node) -> Any:
+        if _expanded_nodes(node, {}) > self.node_budget:
+            raise yaml.YAMLError("too many aliases")
+        return super().construct_document(node)
+
+
+class _QuickLoader(SafeLoader):
+    """The safe loader without its bookkeeping for aliases, which takes half of its time."""
+
+    def construct_document(self, node: yaml.Node, depth: int = 1) -> Any:
+        if depth > MAX_NESTING:
+            raise yaml.YAMLError("nested too deeply")
+        build, below = self.construct_document, depth + 1
+        match node.id, node.tag:
+            case "scalar", "tag:yaml.org,2002:str":
+                return node.value
+            case "sequence", "tag:yaml.org,2002:seq":
+                return [build(item, below) for item in node.value]
+            case "mapping", "tag:yaml.org,2002:map":
+                self.flatten_mapping(node)
+                return {build(key, below): build(value, below) for key, value in node.value}
+        return self.construct_object(node, deep=True)
+
 
 def load_mapping(content: bytes | None) -> dict | None:
     """The mapping that a UTF-8 YAML file holds, or None if the file is unreadable."""
     if not content:
         return None
+    is_harmless = len(content) <= HARMLESS_BYTES and b"&" not in content
     try:
-        loader = _Loader(content.decode())
-        root = loader.get_single_node()
-        if b"*" in content and _expanded_nodes(root, {}) > MAX_NODES_PER_BYTE * len(content):
-            return None
-        document = loader.construct_document(root)
+        document = yaml.load(content.decode(), _QuickLoader if is_harmless else _GuardedLoader)
     except Exception:
         # Besides YAMLError, bad scalars raise ValueError, KeyError, AttributeError and more.
         return None

@@ -19,7 +19,7 @@ def all_jobs() -> dict[str, Job]:
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             members = vars(importlib.import_module(found.name))
-            jobs |= {name: member for name, member in members.items() if _is_job(member, found.name)}
+            jobs |= {name: job for name, job in members.items() if _is_job(job, found.name)}
     return jobs
 
 

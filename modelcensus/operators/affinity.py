@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from modelcensus.functions.values import named, or_zero
 from modelcensus.operators.joins import lookup
 from modelcensus.operators.ranking import top_per_group
-from modelcensus.operators.running import earlier_sum, with_earlier
-from modelcensus.sources.scratch import materialize, materialize_with
+from modelcensus.operators.running import earlier_count, with_earlier
+from modelcensus.sources.scratch import materialize
 
 SMALL_OWNER_ITEMS = 64
 
@@ -30,14 +30,14 @@ def recommend_items(uses: DataFrame, places: int, small: int = SMALL_OWNER_ITEMS
     uses = materialize(uses.select("owner", "item").distinct())
     is_large = F.col("owned") > small
     sizes = uses.groupBy("owner").agg(F.count("*").alias("owned"))
-    uses, seen = materialize_with(lookup(uses, sizes, "owner", "inner"), large=F.bool_or(is_large))
+    uses = materialize(lookup(uses, sizes, "owner", "inner"))
     # A circle goes by a 128-bit fingerprint of its large owners, so no list of them is gathered.
     halves = (F.bit_xor(F.when(is_large, F.xxhash64(F.lit(seed), "owner"))) for seed in (0, 1))
     circle = F.when(F.bool_or(is_large), F.array(*halves))
     items = uses.groupBy("item").agg(*named(owners=F.count("*"), circle=circle))
 
     pairs = _paired_items(uses.where(~is_large), items)
-    if seen["large"]:
+    if not uses.where(is_large).isEmpty():
         circled = materialize(lookup(uses, items.where("circle IS NOT NULL"), "item", "inner"))
         overlaps = materialize(_circle_overlaps(circled.where(is_large)))
         pairs = lookup(pairs, overlaps, ["source_circle", "circle"])
@@ -54,7 +54,8 @@ def recommend_items(uses: DataFrame, places: int, small: int = SMALL_OWNER_ITEMS
 
 
 def _affinity(shared: str) -> Column:
-    return (F.col(shared) / (F.col("source_owners") + F.col("owners") - F.col(shared))).alias("score")
+    either = F.col("source_owners") + F.col("owners") - F.col(shared)
+    return (F.col(shared) / either).alias("score")
 
 
 def _ranks_below(limit: Column) -> Column:
@@ -73,7 +74,7 @@ def _paired_items(small_uses: DataFrame, items: DataFrame) -> DataFrame:
 def _offers_by_pair(uses: DataFrame, pairs: DataFrame, places: int) -> DataFrame:
     """For each item of an owner, just enough of its best paired neighbours."""
     scored = pairs.select("source", "item", _affinity("shared")).withColumn("gap", -F.col("score"))
-    ranked = with_earlier(scored, ["source"], ["gap", "item"], rank=earlier_sum(F.lit(1)))
+    ranked = with_earlier(scored, ["source"], ["gap", "item"], rank=earlier_count())
     degrees = ranked.groupBy("source").agg(F.count("*").alias("neighbours"))
     wanted = lookup(uses.withColumnRenamed("item", "source"), degrees, "source", "inner")
     enough = F.least("neighbours", F.col("owned") + places - 1)
@@ -106,8 +107,7 @@ def _offers_by_circle(
     wanted = lookup(sources, overlaps, "source_circle", "inner")
     wanted = lookup(wanted, footholds.drop("rarest"), ["owner", "circle"])
     wanted = wanted.withColumn("rank", _ranks_below(or_zero("held") + places))
-    ranked = with_earlier(
-        items.where("circle IS NOT NULL"), ["circle"], ["owners", "item"], rank=earlier_sum(F.lit(1))
-    )
+    members = items.where("circle IS NOT NULL")
+    ranked = with_earlier(members, ["circle"], ["owners", "item"], rank=earlier_count())
     offers = lookup(wanted, ranked, ["circle", "rank"], "inner")
     return offers.select("owner", "item", _affinity("shared_large"), "source")

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from modelcensus.functions.values import named, or_zero
 from modelcensus.operators.joins import lookup
-from modelcensus.sources.scratch import materialize, materialize_with
+from modelcensus.sources.scratch import materialize
 
 # Walks around a cycle double in length with each iteration; this keeps them from overflowing.
 ENDLESS = 2**60
 
+# Steps of PageRank that run as one query, and so share one shuffle of the edges.
+STEPS_PER_WRITE = 4
+
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node`` that has at most one ``parent``.
@@ -33,15 +36,11 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     state = lookup(links, nodes, "parent").select("node", *start)
     settled, horizon = [], 1
     while True:
-        state, seen = materialize_with(
-            state,
-            deepest=F.max(F.when(F.col("is_settled"), F.col("depth"))),
-            unsettled=F.count_if(~F.col("is_settled")),
-        )
+        state = materialize(state)
         settled.append(state.where("is_settled"))
         pending = state.where("NOT is_settled")
         # All depths below the horizon are settled. If the last of them is unused, none is deeper.
-        if not seen["unsettled"] or seen["deepest"] != horizon - 1:
+        if settled[-1].where(F.col("depth") == horizon - 1).isEmpty():
             break
         onward = reduce(DataFrame.union, settled, pending).select(
             named(ancestor="node", onward=F.struct("ancestor", "depth", "is_settled"))
@@ -61,16 +60,15 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     """
     direct = edges.where("src != dst").select("src", "dst").distinct()
     paths = materialize(direct.withColumn("hops", F.lit(1)))
-    reach = longest = 1
-    while longest == reach:
-        heads = paths.where(F.col("hops") == reach).select("src", *named(via="dst", lead="hops"))
+    longest, reach = paths, 1
+    while not longest.isEmpty():
+        heads = longest.select("src", *named(via="dst"))
         extended = lookup(heads, paths.withColumnRenamed("src", "via"), "via", "inner")
         extended = extended.where("src != dst").groupBy("src", "dst")
-        extended = extended.agg(F.min(F.col("lead") + F.col("hops")).alias("hops"))
-        longer, seen = materialize_with(
-            extended.join(paths, ["src", "dst"], "anti"), longest=F.max("hops")
-        )
-        paths, longest, reach = paths.union(longer), seen["longest"], reach * 2
+        extended = extended.agg((F.min("hops") + reach).alias("hops"))
+        found = materialize(extended.join(paths, ["src", "dst"], "anti"))
+        reach *= 2
+        paths, longest = paths.union(found), found.where(F.col("hops") == reach)
     return paths
 
 
@@ -87,8 +85,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ends = named(high=F.greatest("src", "dst"), low=F.least("src", "dst"))
     links = materialize(edges.where("src != dst").select(ends).distinct())
-    moved = True
-    while moved:
+    while True:
         large = smallest_neighbours(links, "low").select(
             "high", *named(low=F.coalesce("smallest", "low"), moved=F.col("smallest").isNotNull())
         )
@@ -97,12 +94,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.when(is_spare, F.col("low")).otherwise(F.col("high")).alias("high"),
             *named(low="smallest", moved=is_spare | F.col("moved")),
         )
-        links, seen = materialize_with(
-            small.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")),
-            moved=F.bool_or("moved"),
-        )
-        moved = seen["moved"]
-    return links.select(named(node="high", component="low"))
+        links = materialize(small.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
+        if links.where("moved").isEmpty():
+            return links.select(named(node="high", component="low"))
 
 
 def page_rank(
@@ -110,25 +104,43 @@ def page_rank(
 ) -> DataFrame:
     """The PageRank ``score`` of each distinct ``node``, over distinct edges between those nodes.
 
-    A node without outgoing edges gives to all. That share and the random jump are the same for
-    every node, so they are kept as one number, and only nodes with edges take part in the joins.
+    In each iteration all nodes get the same handout, from the random jump and from the nodes that
+    point nowhere. A score is the last handout plus what arrived of the earlier ones. How much
+    arrives after k steps doesn't depend on the handouts, so the walks are traced first. They die
+    out except below cycles, which makes the later iterations nearly free.
     """
+    arrivals = _walk_weights(edges, iterations, damping)
+    under_way = dict(arrivals.groupBy("steps").sum("weight").take(iterations + 1))
     node_count = max(nodes.count(), 1)
-    degrees = edges.groupBy("src").agg(F.count("*").alias("degree"))
-    links = materialize(lookup(edges, degrees, "src", "inner").withColumnRenamed("src", "node"))
-    received = links.select("node", F.lit(0.0).alias("received")).limit(0)
-    common = 1 / node_count
-    for _ in range(iterations):
-        passed_on = damping * (common + or_zero("received")) / F.col("degree")
-        inflow = lookup(links, received, "node").groupBy(F.col("dst").alias("node"))
-        received, seen = materialize_with(
-            inflow.agg(F.sum(passed_on).alias("received")), total=or_zero(F.sum("received"))
-        )
-        common = (1 - seen["total"]) / node_count
-    score = (common + or_zero("received")).alias("score")
+    handouts = []
+    for _ in range(iterations + 1):
+        held = sum(handout * under_way.get(age, 0.0) for age, handout in enumerate(handouts, 1))
+        handouts.insert(0, (1 - held) / node_count)
+    amount = F.col("weight") * F.lit(handouts)[F.col("steps")]
+    received = arrivals.where("steps > 0").groupBy("node").agg(F.sum(amount).alias("received"))
+    score = (handouts[0] + or_zero("received")).alias("score")
     return nodes.join(received, "node", "left").select("node", score)
 
 
+def _walk_weights(edges: DataFrame, max_steps: int, damping: float) -> DataFrame:
+    """The ``weight`` that reaches each ``node`` in so many ``steps`` if all nodes send out 1."""
+    shares = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
+    links = materialize(lookup(edges, shares, "src", "inner").withColumnRenamed("src", "node"))
+    front = links.select("node", *named(steps=F.lit(0), weight=F.lit(1.0))).distinct()
+    stored, unstored = [front], []
+    for steps in range(1, max_steps + 1):
+        onward = lookup(links, front, "node", "inner")
+        onward = onward.groupBy(named(node="dst", steps=F.col("steps") + 1))
+        front = onward.agg(F.sum(F.col("weight") * F.col("share")).alias("weight"))
+        unstored.append(front)
+        if len(unstored) == STEPS_PER_WRITE or steps == max_steps:
+            stored.append(materialize(reduce(DataFrame.union, unstored)))
+            front, unstored = stored[-1].where(F.col("steps") >= steps), []
+            if front.isEmpty():
+                break
+    return reduce(DataFrame.union, stored)
+
+
 def longest_chains(edges: DataFrame) -> DataFrame:
     """The ``length`` of the longest chain from each ``src``; null if a chain runs into a cycle.
 
@@ -137,8 +149,7 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     """
     is_open = F.col("dst").isNotNull()
     walks = materialize(edges.select("src", "dst", F.lit(1).cast("long").alias("length")))
-    closed_any = True
-    while closed_any:
+    while True:
         onward = walks.groupBy(F.col("src").alias("via")).agg(
             *named(
                 open_edges=F.count("dst"),
@@ -157,8 +168,7 @@ def longest_chains(edges: DataFrame) -> DataFrame:
             (is_open & (or_zero("open_edges") == 0)).alias("closed"),
         )
         longest = named(length=F.least(F.max("length"), F.lit(ENDLESS)), closed=F.bool_or("closed"))
-        walks, seen = materialize_with(
-            bypassed.groupBy("src", "dst").agg(*longest), closed_any=F.bool_or("closed")
-        )
-        closed_any = seen["closed_any"]
+        walks = materialize(bypassed.groupBy("src", "dst").agg(*longest))
+        if walks.where("closed").isEmpty():
+            break
     return walks.groupBy("src").agg(F.when(F.count("dst") == 0, F.max("length")).alias("length"))

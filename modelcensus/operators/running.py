@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from modelcensus.functions.values import ColumnOrName, column, named, or_zero
-from modelcensus.sources.scratch import materialize_with
+from modelcensus.sources.scratch import materialize
 
 SLICE = "_slice"
 GROUP = "_group"
@@ -36,6 +36,11 @@ def earlier_sum(value: ColumnOrName) -> Summary:
     )
 
 
+def earlier_count() -> Summary:
+    """The number of earlier rows."""
+    return earlier_sum(F.lit(1))
+
+
 def earlier_min(value: ColumnOrName) -> Summary:
     """The smallest value of the earlier rows."""
     return Summary(column(value), F.min, lambda v, _: F.min(v), F.least)
@@ -64,12 +69,10 @@ def with_earlier(
     The ``order`` columns sort ascending with nulls first, and must tell a group's rows apart.
     The slices are stored, since their bounds come from a sample and must not change afterwards.
     """
-    sliced, seen = materialize_with(
-        rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()),
-        is_split=F.min(SLICE) < F.max(SLICE),
-    )
+    ranges = rows.repartitionByRange(*keys, *order)
+    sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
     carried = dict.fromkeys(summaries, F.lit(None))
-    if seen["is_split"]:
+    if not sliced.where(F.col(SLICE) > 0).isEmpty():
         sliced = _with_carried(sliced.withColumn(GROUP, F.struct(*keys)), order, summaries)
         carried = {name: F.col(CARRIED)[name] for name in summaries}
     in_slice = _earlier_rows([SLICE, *keys], order)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from modelcensus.functions.values import bind, named
 from modelcensus.operators.joins import lookup
 from modelcensus.operators.ranking import top_per_group
-from modelcensus.sources.scratch import materialize, materialize_with
+from modelcensus.sources.scratch import materialize
 
 # Larger sets are filed under single items, since they would have too many pairs of items.
 PAIRED_SET_SIZE = 64
@@ -84,16 +84,15 @@ def _search_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     best = F.min_by("partner", F.struct(-F.col("similarity"), "partner"))
 
     matches = sets.select("id", *named(partner="id", similarity=F.lit(1.0))).limit(0)
-    waiting, quota, remaining = members.where("is_alone"), FIRST_SEARCHERS, True
-    while remaining:
+    waiting, quota = members.where("is_alone"), FIRST_SEARCHERS
+    while not waiting.isEmpty():
         searchers = top_per_group(waiting, ["bucket"], ["id"], quota)
         pairs = lookup(members, searchers.select("bucket", *named(partner="id")), "bucket", "inner")
         pairs = pairs.where("id != partner").select("id", "partner").distinct()
         pairs = lookup(lookup(pairs, sets, "id", "inner"), as_partner, "partner", "inner")
-        found = pairs.where(similarity >= threshold).select(both_ways, *named(similarity=similarity))
-        matches = matches.union(found).groupBy("id")
-        matches = materialize(matches.agg(*named(partner=best, similarity=F.max("similarity"))))
+        found = pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+        per_set = matches.union(found.select(both_ways, "similarity")).groupBy("id")
+        matches = materialize(per_set.agg(*named(partner=best, similarity=F.max("similarity"))))
         unmatched = lookup(waiting.join(searchers, ["bucket", "id"], "anti"), matches, "id", "anti")
-        waiting, seen = materialize_with(unmatched, rows=F.count("*"))
-        quota, remaining = min(quota * 4, MAX_SEARCHERS), seen["rows"]
+        waiting, quota = materialize(unmatched), min(quota * 4, MAX_SEARCHERS)
     return matches.join(sets.where("is_alone"), "id", "semi")

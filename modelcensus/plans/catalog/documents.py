@@ -27,7 +27,7 @@ def feature_spec_columns(spark: SparkSession, source: Source, *, out: Folder = N
     ``out`` gets the table ``feature_spec_columns``.
     """
     specs = feature_specs(open_registry(spark, source).artifacts)
-    columns = specs.select("run_id", "tables", F.posexplode("input_columns").alias("index", "entry"))
+    columns = specs.select("*", F.posexplode("input_columns").alias("index", "entry"))
     entry = F.col("entry")
     feature = {name: entry[name] for name in ("table_name", "feature_name", "lookup_keys")}
     feature["declared"] = F.exists("tables", lambda table: table.eqNullSafe(entry["table_name"]))

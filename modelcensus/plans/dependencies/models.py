@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelcensus import vocabulary as words
 from modelcensus.functions.values import named, or_zero
 from modelcensus.operators import graph
 from modelcensus.operators.joins import lookup
-from modelcensus.plans.terms import VERSION_KEY, dataset_states, versions_and_runs
+from modelcensus.plans.terms import VERSION_KEY, dataset_states, in_production, versions_and_runs
 from modelcensus.sources.registry import Registry, Source, open_registry
 from modelcensus.sources.scratch import materialize
 
@@ -46,6 +47,18 @@ def version_ancestry(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def retired_upstream_versions(spark: SparkSession, source: Source) -> DataFrame:
+    """Production versions that rest on archived ones, which mustn't be deleted before them."""
+    registry = open_registry(spark, source)
+    retired = version_ancestry(spark, registry).where(F.col("ancestor_stage") == words.ARCHIVED)
+    nearest = F.min(F.struct("hops", "ancestor_name", "ancestor_version"))
+    per_version = retired.groupBy(*VERSION_KEY).agg(
+        *named(archived_ancestors=F.count("*"), nearest=nearest)
+    )
+    live = per_version.join(registry.versions.where(in_production()), VERSION_KEY, "semi")
+    return live.select(*VERSION_KEY, "archived_ancestors", "nearest.*")
+
+
 def model_criticality(spark: SparkSession, source: Source, *, iterations: int = 20) -> DataFrame:
     """Rank models by how much of the registry rests on them, as their PageRank among models."""
     registry = open_registry(spark, source)
@@ -65,7 +78,9 @@ def retrain_order(spark: SparkSession, source: Source) -> DataFrame:
     chains = graph.longest_chains(edges).join(edges.groupBy("src").count(), "src")
     wave = F.when(F.col("count").isNull(), 0).otherwise(F.col("length")).cast("int")
     models = _model_nodes(registry).join(chains.withColumnRenamed("src", "node"), "node", "left")
-    return models.select(named(name="node", needs=or_zero("count"), wave=wave, blocked=wave.isNull()))
+    return models.select(
+        named(name="node", needs=or_zero("count"), wave=wave, blocked=wave.isNull())
+    )
 
 
 def _links_to_first(members: DataFrame, keys: list[str]) -> DataFrame:

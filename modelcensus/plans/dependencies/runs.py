@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelcensus import defaults
 from modelcensus import vocabulary as words
-from modelcensus.functions.values import named, non_empty
+from modelcensus.functions.values import is_true, named, non_empty
 from modelcensus.operators.graph import follow_to_roots
 from modelcensus.operators.joins import lookup
-from modelcensus.plans.terms import tag
+from modelcensus.plans.terms import duration_ms, finite_metric, is_finished, tag
 from modelcensus.sources.registry import Source, open_registry
 
 
@@ -19,6 +20,35 @@ def run_tree_roots(spark: SparkSession, source: Source) -> DataFrame:
     runs = open_registry(spark, source).readable_runs
     links = runs.select(named(node="run_id", parent=non_empty(tag(words.PARENT_TAG))))
     rooted = follow_to_roots(links)
-    return lookup(rooted, rooted.groupBy("root").count(), "root").select(
-        named(run_id="node", root_run_id="root", depth=F.col("depth").cast("int"), tree_size="count")
+    sizes = rooted.groupBy("root").agg(F.count("*").alias("tree_size"))
+    place = named(run_id="node", root_run_id="root", depth=F.col("depth").cast("int"))
+    return lookup(rooted, sizes, "root").select(*place, "tree_size")
+
+
+def sweep_summaries(
+    spark: SparkSession, source: Source, *, metric: str = defaults.SCORE_METRIC
+) -> DataFrame:
+    """What each sweep cost and found, and whether its best trial was the one to be registered.
+
+    A sweep is a top-level run, and its trials are the runs nested in it at any depth.
+    """
+    registry = open_registry(spark, source)
+    registered = registry.registered_run_ids.withColumn("is_registered", F.lit(True))
+    trials = (
+        run_tree_roots(spark, registry)
+        .where("depth > 0")
+        .join(registry.runs, "run_id")
+        .join(registered, "run_id", "left")
+    )
+    score = F.when(is_finished(), finite_metric(metric))
+    standing = F.when(score.isNotNull(), F.struct(-score, "run_id"))
+    summary = named(
+        trials=F.count("*"),
+        failed_trials=F.count_if(F.col("status") == words.FAILED),
+        registered_trials=F.count("is_registered"),
+        trial_ms=F.sum(F.greatest(duration_ms(), F.lit(0))),
+        best_run_id=F.min_by("run_id", standing),
+        best_score=F.max(score),
+        best_is_registered=F.min_by(is_true("is_registered"), standing),
     )
+    return trials.groupBy("root_run_id").agg(*summary)

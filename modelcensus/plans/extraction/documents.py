@@ -1,6 +1,7 @@
 """The manifests and feature specs among a registry's artifacts, as typed tables."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,32 +15,64 @@ from modelcensus.operators.balance import spread_if_small
 SIGNATURE_SCHEMA = "array<struct<name:variant, type:variant>>"
 
 
-def decode_files(
-    files: DataFrame, keys: list[str], read: Callable[[str], Column], wanted: DataFrame | None
-) -> DataFrame:
-    """One row per distinct file: its ``keys`` and the fields that ``read`` finds in it.
+@dataclass(frozen=True)
+class DocumentKind:
+    """A document of a run: the name of its column, where it lies and how it is read."""
 
-    Parsing costs far more than shuffling, so repeated files and files whose keys are not among
-    the distinct ``wanted`` ones are dropped first. All of that, and a later join on the same
-    keys, shares one shuffle.
-    """
+    name: str
+    path: str
+    read: Callable[[ColumnOrName], Column]
+
+    def files(self, artifacts: DataFrame) -> DataFrame:
+        """The artifacts that are documents of this kind."""
+        return artifacts.where(F.col("path") == self.path)
+
+
+MANIFEST = DocumentKind("manifest", words.MANIFEST_PATH, read_manifest)
+FEATURE_SPEC = DocumentKind("spec", words.FEATURE_SPEC_PATH, read_feature_spec)
+
+
+def _distinct_files(files: DataFrame, keys: list[str], wanted: DataFrame | None) -> DataFrame:
+    """Parsing costs far more than shuffling, so repeated and unwanted files are dropped first."""
     distinct = files.select(*keys, "content").dropDuplicates(keys)
-    if wanted is not None:
-        distinct = distinct.join(wanted, keys)
-    decoded = spread_if_small(distinct, files).select(*keys, read("content").alias("document"))
-    return decoded.select(*keys, "document.*")
+    return distinct if wanted is None else distinct.join(wanted, keys, "semi")
+
+
+def decode_files(
+    files: DataFrame, keys: list[str], kind: DocumentKind, wanted: DataFrame | None
+) -> DataFrame:
+    """The ``keys`` and fields of each distinct file, optionally just for some ``wanted`` keys."""
+    distinct = spread_if_small(_distinct_files(files, keys, wanted), files)
+    return distinct.withColumn("document", kind.read("content")).select(*keys, "document.*")
 
 
 def manifests(artifacts: DataFrame, run_ids: DataFrame | None = None) -> DataFrame:
     """One row per run with a manifest, optionally just for some distinct ``run_ids``."""
-    files = artifacts.where(F.col("path") == words.MANIFEST_PATH)
-    return decode_files(files, ["run_id"], read_manifest, run_ids)
+    return decode_files(MANIFEST.files(artifacts), ["run_id"], MANIFEST, run_ids)
 
 
 def feature_specs(artifacts: DataFrame, run_ids: DataFrame | None = None) -> DataFrame:
     """One row per run with a feature spec, optionally just for some distinct ``run_ids``."""
-    files = artifacts.where(F.col("path") == words.FEATURE_SPEC_PATH)
-    return decode_files(files, ["run_id"], read_feature_spec, run_ids)
+    return decode_files(FEATURE_SPEC.files(artifacts), ["run_id"], FEATURE_SPEC, run_ids)
+
+
+def with_documents(
+    runs: DataFrame, artifacts: DataFrame, *kinds: DocumentKind, run_ids: DataFrame | None = None
+) -> DataFrame:
+    """Add a struct column per kind of document to rows with distinct run ids; null without a file.
+
+    The files are joined as bytes and parsed afterwards, because Spark forgets a partitioning
+    across Python. So each input is shuffled once, and one worker parses all kinds.
+    """
+    for kind in kinds:
+        files = _distinct_files(kind.files(artifacts), ["run_id"], run_ids)
+        files = files.select("run_id", F.struct("content").alias(kind.name))
+        runs = runs.join(files, "run_id", "left")
+    parsed = {
+        kind.name: F.when(F.col(kind.name).isNotNull(), kind.read(f"{kind.name}.content"))
+        for kind in kinds
+    }
+    return spread_if_small(runs, artifacts).withColumns(parsed)
 
 
 def signature_entries(side: ColumnOrName) -> Column:
@@ -56,9 +89,9 @@ def signature_entries(side: ColumnOrName) -> Column:
     )
 
 
-def input_names() -> Column:
-    """The distinct names of the input columns in a manifest's signature."""
-    return F.array_distinct(F.array_compact(signature_entries("signature_inputs")["name"]))
+def column_names(side: ColumnOrName) -> Column:
+    """The distinct names of the columns on one side of a manifest's signature."""
+    return F.array_distinct(F.array_compact(signature_entries(side)["name"]))
 
 
 def stored_feature_columns() -> Column:

@@ -32,7 +32,7 @@ def logged_model(entry: Column) -> Column:
     """
     fields = entry["fields"]
     flavors = fields["flavors"]
-    names = F.json_object_keys(F.get_json_object(entry["text"], "$.flavors"))
+    names = F.array_distinct(F.json_object_keys(F.get_json_object(entry["text"], "$.flavors")))
     loader = F.try_variant_get(flavors, "$.python_function.loader_module", "variant")
     described = named(
         artifact_path=json_string(fields["artifact_path"]),

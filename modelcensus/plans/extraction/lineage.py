@@ -10,30 +10,44 @@ from pyspark.sql import functions as F
 from modelcensus import vocabulary as words
 from modelcensus.functions.collections import list_json
 from modelcensus.functions.values import is_filled, named
-from modelcensus.plans.extraction.documents import feature_specs, feature_tables, manifests
+from modelcensus.plans.extraction.documents import (
+    FEATURE_SPEC,
+    MANIFEST,
+    DocumentKind,
+    feature_specs,
+    feature_tables,
+    with_documents,
+)
 from modelcensus.plans.extraction.history import last_logged_model
-from modelcensus.plans.extraction.runs import Fields, dataset_fields, describe_runs, in_report_order
+from modelcensus.plans.extraction.runs import (
+    Fields,
+    dataset_fields,
+    find_runs,
+    if_found,
+    in_report_order,
+)
 from modelcensus.sources.registry import Registry, Source, open_registry
 
 
 def resolved_flavors() -> Column:
     """The flavors of the ``logged`` model, even if there are none, or else the manifest's."""
-    return F.coalesce("logged.flavors", "flavors")
+    return F.coalesce("logged.flavors", "manifest.flavors")
 
 
 def format_fields() -> Fields:
-    """A model's format, from a row with the last ``logged`` model and the manifest's fields.
+    """A model's format, from a row with the last ``logged`` model and the ``manifest``.
 
     The loader falls back on the manifest on its own, and for empty text too, so flavors and
     loader may come from different documents.
     """
     logged_loader = F.col("logged.loader_module")
-    falls_back = ~is_filled(logged_loader) & F.col("loader_readable")
+    falls_back = ~is_filled(logged_loader) & F.col("manifest.loader_readable")
+    loader = F.when(falls_back, F.col("manifest.loader_module")).otherwise(logged_loader)
     return {
-        "model_signature_inputs": F.col("signature_inputs"),
-        "model_signature_outputs": F.col("signature_outputs"),
+        "model_signature_inputs": F.col("manifest.signature_inputs"),
+        "model_signature_outputs": F.col("manifest.signature_outputs"),
         "model_flavors": F.to_json(resolved_flavors()),
-        "loader_module": F.when(falls_back, F.col("loader_module")).otherwise(logged_loader),
+        "loader_module": loader,
     }
 
 
@@ -42,32 +56,29 @@ def loads_stored_features() -> Column:
     return F.col("loader_module").contains(words.FEATURE_STORE)
 
 
-def trace_runs(registry: Registry, run_ids: DataFrame, fields: Fields) -> DataFrame:
-    """``describe_runs`` with the lineage columns of the report added.
+def documented_runs(
+    registry: Registry, fields: Fields, *kinds: DocumentKind, run_ids: DataFrame | None = None
+) -> DataFrame:
+    """The ``extraction_error``, ``fields`` and documents of each run that a version names.
 
-    Every input has one row per run id, so the joins share a partitioning and can't be skewed.
+    ``run_ids`` chooses other distinct ids. Every input has one row per run id, so the joins share
+    a partitioning and can't be skewed.
     """
-    fields = fields | dataset_fields()
-    runs = describe_runs(run_ids, registry.runs, fields | {"logged": last_logged_model()})
-    formats = runs.join(manifests(registry.artifacts, run_ids), "run_id", "left").select(
-        "run_id", "extraction_error", *fields, *named(**format_fields())
-    )
-    tables = (
-        feature_specs(registry.artifacts, run_ids)
-        .select("run_id", feature_tables().alias("tables"))
-        .select("run_id", list_json("tables").alias("feature_tables_json"))
-    )
-    return formats.join(tables, "run_id", "left").withColumn(
-        "feature_tables_json", F.when(loads_stored_features(), F.col("feature_tables_json"))
+    run_ids = registry.registered_run_ids if run_ids is None else run_ids
+    runs = find_runs(run_ids, registry.runs)
+    return with_documents(runs, registry.artifacts, *kinds, run_ids=run_ids).select(
+        "run_id", "extraction_error", *if_found(fields), *(kind.name for kind in kinds)
     )
 
 
-def registered_flavors(registry: Registry) -> DataFrame:
-    """The ``flavors`` and ``signature_inputs`` of each run that a version names."""
-    run_ids = registry.registered_run_ids
-    runs = describe_runs(run_ids, registry.runs, {"logged": last_logged_model()})
-    described = runs.join(manifests(registry.artifacts, run_ids), "run_id", "left")
-    return described.select("run_id", resolved_flavors().alias("flavors"), "signature_inputs")
+def trace_runs(registry: Registry, fields: Fields, run_ids: DataFrame | None = None) -> DataFrame:
+    """``documented_runs`` with the documents turned into the lineage columns of the report."""
+    fields = fields | dataset_fields()
+    wanted = fields | {"logged": last_logged_model()}
+    runs = documented_runs(registry, wanted, MANIFEST, FEATURE_SPEC, run_ids=run_ids)
+    formats = runs.withColumns(format_fields()).select("*", "spec.*")
+    tables = formats.withColumn("tables", F.when(loads_stored_features(), feature_tables()))
+    return in_report_order(tables.withColumn("feature_tables_json", list_json("tables")), "run_id")
 
 
 def run_lineage(
@@ -79,19 +90,18 @@ def run_lineage(
     """
     registry = open_registry(spark, source)
     chosen = registry.versions if run_ids is None else run_ids
-    traced = trace_runs(registry, chosen.select("run_id").where("run_id != ''").distinct(), {})
-    return in_report_order(traced.drop("extraction_error"), "run_id")
+    distinct = chosen.select("run_id").where("run_id != ''").distinct()
+    return trace_runs(registry, {}, distinct).drop("extraction_error")
 
 
 def run_model_format(spark: SparkSession, source: Source) -> DataFrame:
     """Signature, flavors and loader of every run that has a row or a file, registered or not."""
     registry = open_registry(spark, source)
-    logged = F.when(F.col("fetch_error").isNull(), last_logged_model())
-    runs = registry.runs.select("run_id", logged.alias("logged"))
     with_files = registry.artifacts.select("run_id").distinct()
-    documents = with_files.join(manifests(registry.artifacts), "run_id", "left")
-    known = runs.join(documents, "run_id", "full").where("run_id != ''")
-    return known.select("run_id", *named(**format_fields()))
+    logged = F.when(F.col("fetch_error").isNull(), last_logged_model()).alias("logged")
+    known = registry.runs.select("run_id", logged).join(with_files, "run_id", "full")
+    described = with_documents(known.where("run_id != ''"), registry.artifacts, MANIFEST)
+    return described.select("run_id", *named(**format_fields()))
 
 
 def run_feature_tables(spark: SparkSession, source: Source) -> DataFrame:

@@ -57,8 +57,7 @@ def run_details(
     It is worked out once per run, however many versions share that run.
     """
     fields = context_fields() | payload_fields(include_params, include_metrics)
-    runs = trace_runs(registry, registry.registered_run_ids, fields)
-    return with_experiment(runs, registry.experiments)
+    return with_experiment(trace_runs(registry, fields), registry.experiments)
 
 
 def _version_rows(versions: DataFrame, details: DataFrame) -> DataFrame:

@@ -100,27 +100,29 @@ def error_text(message: Column) -> Column:
     return F.substring(message, 1, ERROR_LENGTH)
 
 
-def describe_runs(run_ids: DataFrame, runs: DataFrame, fields: Fields) -> DataFrame:
-    """One row for each of some distinct run ids: ``fields`` of the run, and ``extraction_error``.
+def find_runs(run_ids: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row for each of some distinct run ids, with the run's columns and ``extraction_error``.
 
-    For a run that is missing or couldn't be fetched, the error says so and all fields are null.
+    The error is null unless the run is missing or couldn't be fetched.
     """
-    found = run_ids.join(runs.withColumn("is_stored", F.lit(True)), "run_id", "left")
-    is_readable = F.expr("is_stored AND fetch_error IS NULL")
-    message = F.when(F.col("is_stored"), F.col("fetch_error")).otherwise(
-        F.concat(F.lit(f"{RUN_NOT_FOUND}: "), "run_id")
-    )
-    return found.select(
-        "run_id",
-        *named(**{name: F.when(is_readable, value) for name, value in fields.items()}),
-        error_text(message).alias("extraction_error"),
-    )
+    # Narrowing the runs first means that a few ids can be broadcast to them, sparing a shuffle.
+    wanted = runs.join(run_ids, "run_id", "semi").withColumn("is_stored", F.lit(True))
+    not_found = F.concat(F.lit(f"{RUN_NOT_FOUND}: "), "run_id")
+    message = F.when(F.col("is_stored"), F.col("fetch_error")).otherwise(not_found)
+    found = run_ids.join(wanted, "run_id", "left")
+    return found.withColumn("extraction_error", error_text(message))
+
+
+def if_found(fields: Fields) -> list[Column]:
+    """Fields of a row of ``find_runs``, null where it has an error instead of a run."""
+    is_found = F.col("extraction_error").isNull()
+    return [F.when(is_found, value).alias(name) for name, value in fields.items()]
 
 
 def with_run(versions: DataFrame, registry: Registry, fields: Fields) -> DataFrame:
-    """Add what ``describe_runs`` says to some of a registry's versions. No row comes or goes."""
-    runs = describe_runs(registry.registered_run_ids, registry.runs, fields)
-    return lookup(versions, runs, "run_id")
+    """Add the run's ``fields``, or else an ``extraction_error``, to versions of the registry."""
+    runs = find_runs(registry.registered_run_ids, registry.runs)
+    return lookup(versions, runs.select("run_id", "extraction_error", *if_found(fields)), "run_id")
 
 
 def in_report_order(rows: DataFrame, *keys: str) -> DataFrame:

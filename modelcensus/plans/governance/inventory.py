@@ -98,7 +98,7 @@ def artifact_cleanup_candidates(spark: SparkSession, source: Source) -> DataFram
     registered = registry.versions_with_run.groupBy("run_id")
     registered = registered.agg(F.every(in_stage(words.ARCHIVED)).alias("all_archived"))
     known_stage = F.when(F.col("fetch_error").isNull(), F.col("lifecycle_stage"))
-    states = registry.runs.select("run_id", F.coalesce(known_stage, F.lit("unknown")).alias("state"))
+    states = registry.runs.select("run_id", known_stage.alias("state")).fillna({"state": "unknown"})
     verdict = named(
         reason=F.when(F.col("all_archived"), "archived_only").otherwise("unregistered"),
         run_state=F.coalesce("state", F.lit("missing")),

@@ -7,16 +7,18 @@ from modelcensus import vocabulary as words
 from modelcensus.functions.collections import has_items, names_where
 from modelcensus.functions.strict_json import is_json_array
 from modelcensus.functions.values import is_filled, is_true, named, non_empty
-from modelcensus.functions.yaml_documents import read_manifest
 from modelcensus.operators.joins import lookup
-from modelcensus.plans.extraction.documents import decode_files, feature_specs, manifests
+from modelcensus.plans.extraction import documents
 from modelcensus.plans.extraction.history import last_logged_model
+from modelcensus.plans.extraction.lineage import documented_runs
 from modelcensus.plans.extraction.listing import INVALID_VERSION, list_models
-from modelcensus.plans.extraction.runs import describe_runs, with_run
+from modelcensus.plans.extraction.report import build_report
+from modelcensus.plans.extraction.runs import with_run
 from modelcensus.plans.terms import VERSION_KEY, tag
 from modelcensus.sources.registry import Source, open_registry
 
 ERROR_CODE_PATTERN = r"\A([A-Z_]{1,100})(?::|\z)"
+EMPTY_CELLS = ("", "{}", "[]")
 STANDARD_FOLDER, MANIFEST_NAME = words.MANIFEST_PATH.split("/")
 
 
@@ -43,10 +45,26 @@ def extraction_error_breakdown(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def report_column_fill(spark: SparkSession, source: Source) -> DataFrame:
+    """For each column of the report, how many rows have a value, an empty one or none."""
+    report = build_report(open_registry(spark, source))
+
+    def fill(name: str) -> Column:
+        is_empty = F.col(name).cast("string").isin(*EMPTY_CELLS)
+        counts = named(
+            filled=F.count_if(~is_empty),
+            empty=F.count_if(is_empty),
+            missing=F.count_if(is_empty.isNull()),
+        )
+        return F.struct(F.lit(name).alias("column_name"), *counts)
+
+    totals = report.agg(F.array(*map(fill, report.columns)).alias("totals"))
+    return totals.select(F.inline("totals"))
+
+
 def silent_failure_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """The failed lookups and unreadable documents that leave report cells empty without an error."""
+    """The failed lookups and bad documents that leave report cells empty without an error."""
     registry = open_registry(spark, source)
-    run_ids = registry.registered_run_ids
 
     def is_malformed(key: str) -> Column:
         return is_filled(tag(key)) & ~is_json_array(tag(key))
@@ -56,10 +74,8 @@ def silent_failure_audit(spark: SparkSession, source: Source) -> DataFrame:
         "bad_history": is_malformed(words.HISTORY_TAG),
         "bad_datasets": is_malformed(words.DATASETS_TAG),
     }
-    runs = describe_runs(run_ids, registry.runs, of_run)
-    for name, documents in {"manifest_ok": manifests, "spec_ok": feature_specs}.items():
-        decoded = documents(registry.artifacts, run_ids)
-        runs = runs.join(decoded.select("run_id", F.col("readable").alias(name)), "run_id", "left")
+    runs = documented_runs(registry, of_run, documents.MANIFEST, documents.FEATURE_SPEC)
+    runs = runs.select("*", *named(manifest_ok="manifest.readable", spec_ok="spec.readable"))
     experiments = registry.experiments.select("experiment_id", F.lit(True).alias("is_known"))
     problems = names_where(
         experiment_missing=F.expr("extraction_error IS NULL AND is_known IS NULL"),
@@ -69,7 +85,7 @@ def silent_failure_audit(spark: SparkSession, source: Source) -> DataFrame:
         manifest_unreadable=~F.col("manifest_ok"),
         feature_spec_unreadable=~F.col("spec_ok"),
     )
-    per_run = lookup(runs, experiments, "experiment_id").select("run_id", problems.alias("problems"))
+    per_run = lookup(runs, experiments, "experiment_id").withColumn("problems", problems)
     versions = lookup(registry.versions, per_run, "run_id", "inner")
     return versions.select(*VERSION_KEY, F.explode("problems").alias("problem"), "run_id")
 
@@ -78,15 +94,15 @@ def history_manifest_conflicts(spark: SparkSession, source: Source) -> DataFrame
     """Runs whose history and manifest describe different models; the report shows the history's."""
     registry = open_registry(spark, source)
     logged = registry.readable_runs.select("run_id", last_logged_model().alias("logged"))
-    both = logged.join(manifests(registry.artifacts), "run_id")
-    in_history, in_manifest = non_empty("logged.loader_module"), non_empty("loader_module")
+    both = documents.with_documents(logged, registry.artifacts, documents.MANIFEST)
+    in_history, in_manifest = non_empty("logged.loader_module"), non_empty("manifest.loader_module")
     comparison = named(
-        flavors_differ=F.sort_array("logged.flavors") != F.sort_array("flavors"),
+        flavors_differ=F.sort_array("logged.flavors") != F.sort_array("manifest.flavors"),
         loaders_differ=is_true(in_history != in_manifest),
         history_loader=in_history,
         manifest_loader=in_manifest,
     )
-    comparable = both.where(has_items("logged.flavors") & has_items("flavors"))
+    comparable = both.where(has_items("logged.flavors") & has_items("manifest.flavors"))
     return comparable.select("run_id", *comparison).where("flavors_differ OR loaders_differ")
 
 
@@ -111,7 +127,8 @@ def source_path_manifests(spark: SparkSession, source: Source) -> DataFrame:
     )
     path = F.col("path")
     files = registry.artifacts.where(path.endswith(MANIFEST_NAME) & (path != words.MANIFEST_PATH))
-    decoded = decode_files(files, file_key, read_manifest, elsewhere.select(file_key).distinct())
+    wanted = elsewhere.select(file_key).distinct()
+    decoded = documents.decode_files(files, file_key, documents.MANIFEST, wanted)
     return lookup(elsewhere, decoded, file_key).select(
         *VERSION_KEY,
         "folder",

@@ -7,7 +7,9 @@ from modelcensus.functions.times import utc_month
 from modelcensus.functions.values import named, or_zero
 from modelcensus.operators.joins import lookup
 from modelcensus.operators.median import exact_median
-from modelcensus.plans.extraction.lineage import registered_flavors
+from modelcensus.plans.extraction.documents import MANIFEST
+from modelcensus.plans.extraction.history import last_logged_model
+from modelcensus.plans.extraction.lineage import documented_runs, resolved_flavors
 from modelcensus.plans.terms import count_dependents, versions_and_runs
 from modelcensus.sources.registry import Registry, Source, open_registry
 
@@ -25,7 +27,9 @@ def flavor_adoption(spark: SparkSession, source: Source) -> DataFrame:
     A version counts for each of its flavors, so a month's shares may add up to more than 1.
     """
     registry = _by_month(open_registry(spark, source))
-    versions = lookup(registry.versions, registered_flavors(registry), "run_id")
+    runs = documented_runs(registry, {"logged": last_logged_model()}, MANIFEST)
+    runs = runs.select("run_id", resolved_flavors().alias("flavors"))
+    versions = lookup(registry.versions, runs, "run_id")
     flavors = versions.withColumn("flavor", F.explode_outer(F.array_compact("flavors")))
     adoption = count_dependents(flavors.fillna({"flavor": "unknown"}), ["month", "flavor"])
     adoption = lookup(adoption, registry.versions.groupBy("month").count(), "month", "inner")

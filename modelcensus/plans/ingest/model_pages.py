@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelcensus.functions.values import named, or_empty, or_zero
+from modelcensus.functions.collections import names_where
+from modelcensus.functions.values import is_filled, is_true, named, or_empty, or_zero
+from modelcensus.operators.joins import lookup
 from modelcensus.sources.registry import Source, open_registry
-from modelcensus.sources.responses import page_entries
+from modelcensus.sources.responses import page_entries, parse_pages
 from modelcensus.sources.scratch import Folder, materialize, output_folder
 from modelcensus.sources.tables import publish
 
@@ -39,3 +41,22 @@ def model_pages_ingest(spark: SparkSession, source: Source, *, out: Folder = Non
         F.coalesce("description", "stored").alias("description"),
         *named(change=change, pages=or_zero("pages")),
     )
+
+
+def listing_page_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """The pages at which a listing breaks off, after which a model may merely seem unlisted.
+
+    Either the page is ``unreadable`` and no other request with its token did better, or it names
+    a next page that was never asked for: ``next_page_missing``.
+    """
+    pages = parse_pages(open_registry(spark, source).pages).drop("body", "entries")
+    pages = materialize(pages.dropDuplicates(["page_id"]))
+    tokens = pages.where("page_token != ''").groupBy("page_token")
+    tokens = tokens.agg(F.bool_or(F.col("problem").isNull()).alias("was_answered"))
+    followed = tokens.select(named(next_page_token="page_token", was_followed=F.lit(True)))
+    gaps = names_where(
+        unreadable=F.col("problem").isNotNull() & ~is_true("was_answered"),
+        next_page_missing=is_filled("next_page_token") & ~is_true("was_followed"),
+    )
+    linked = lookup(lookup(pages, tokens, "page_token"), followed, "next_page_token")
+    return linked.select("page_id", "fetched_at", F.explode(gaps).alias("gap"))

@@ -1,11 +1,11 @@
 """Loading the service's answers to requests for runs, and repairing an export with them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelcensus import defaults
 from modelcensus import vocabulary as words
-from modelcensus.functions.collections import item_count
+from modelcensus.functions.collections import item_count, map_differences, prefix_keys
 from modelcensus.functions.values import named, or_zero
 from modelcensus.operators.joins import lookup
 from modelcensus.operators.ranking import latest_per_group
@@ -13,6 +13,7 @@ from modelcensus.plans.terms import VERSION_KEY, finite_metric, tag
 from modelcensus.sources.files import join_path
 from modelcensus.sources.registry import Registry, Source, open_registry
 from modelcensus.sources.responses import HTTP_NOT_FOUND, parse_fetches
+from modelcensus.sources.schemas import RUN_INFO
 from modelcensus.sources.scratch import Folder, materialize, output_folder
 from modelcensus.sources.tables import KeyedTable, publish
 
@@ -53,6 +54,26 @@ def run_fetches_ingest(spark: SparkSession, source: Source, *, out: Folder = Non
     )
 
 
+def _flat_fields() -> Column:
+    """The attributes, tags, params and metrics of a run as one map from field name to text."""
+    own = F.array(*(F.col(name).cast("string") for name in RUN_INFO.names))
+    maps = (
+        prefix_keys(F.col(f"{kind}s").cast("map<string,string>"), f"{kind}:")
+        for kind in ("tag", "param", "metric")
+    )
+    return F.map_concat(F.map_from_arrays(F.lit(RUN_INFO.names), own), *maps)
+
+
+def run_refetch_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """The fields in which a later fetch of a run differs from the export: outdated report cells."""
+    registry = open_registry(spark, source)
+    fetched = latest_good_fetches(parse_fetches(registry.fetches)).select("fetch_id", "run.*")
+    old = registry.readable_runs.select("run_id", _flat_fields().alias("old"))
+    pairs = fetched.select("run_id", "fetch_id", _flat_fields().alias("new")).join(old, "run_id")
+    changes = pairs.select("run_id", "fetch_id", F.inline(map_differences("old", "new")))
+    return changes.withColumnRenamed("key", "field")
+
+
 def _repair_outcomes(registry: Registry) -> DataFrame:
     """One row per registered run that the export lacks, with what later fetches made of it."""
     broken = registry.registered_run_ids.join(registry.readable_runs, "run_id", "anti")

@@ -9,7 +9,7 @@ from modelcensus.operators.affinity import recommend_items
 from modelcensus.operators.joins import lookup
 from modelcensus.operators.ranking import latest_per_group
 from modelcensus.operators.similarity import similar_partners
-from modelcensus.plans.extraction.documents import input_names, manifests
+from modelcensus.plans.extraction.documents import column_names, manifests
 from modelcensus.plans.lineage.features import versions_and_tables
 from modelcensus.plans.terms import VERSION_ORDER
 from modelcensus.sources.registry import Source, open_registry
@@ -24,8 +24,8 @@ def similar_model_signatures(
     """
     registry = open_registry(spark, source)
     decoded = manifests(registry.artifacts, registry.registered_run_ids)
-    inputs = decoded.select("run_id", input_names().alias("items")).where(has_items("items"))
-    versions = lookup(registry.versions, inputs, "run_id", "inner")
+    inputs = decoded.select("run_id", column_names("signature_inputs").alias("items"))
+    versions = lookup(registry.versions, inputs.where(has_items("items")), "run_id", "inner")
     sets = latest_per_group(versions, ["name"], VERSION_ORDER).withColumn("id", F.col("name"))
     partners = similar_partners(sets, threshold)
     return partners.select(*named(name="id", similar_name="partner"), "similarity")

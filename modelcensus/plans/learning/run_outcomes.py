@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from modelcensus import defaults
 from modelcensus import vocabulary as words
 from modelcensus.functions.times import epoch_ms
-from modelcensus.functions.values import bind, parsed_number
+from modelcensus.functions.values import bind, named, or_zero, parsed_number
 from modelcensus.plans.terms import duration_ms, is_finished
 from modelcensus.sources.registry import Source, open_registry
-from modelcensus.sources.scratch import materialize_with
+from modelcensus.sources.scratch import materialize
 
 # A term becomes a feature if enough training runs have it; the commonest come first.
 MAX_FEATURES = 512
@@ -33,7 +33,7 @@ UNINFORMED_DURATION_MS = 60_000.0
 
 
 def param_terms() -> Column:
-    """A run's params as a map from term to number.
+    """A run's params as a map from the hash of a term to a number.
 
     Settings act by their order of magnitude, so a positive number gives its logarithm along with
     a term that says it is there. Any other value is a category of its own.
@@ -41,7 +41,7 @@ def param_terms() -> Column:
 
     def terms(entry: Column) -> Column:
         def term(kind: str, amount: Column, *detail: Column) -> Column:
-            return F.struct(F.to_json(F.array(F.lit(kind), entry["key"], *detail)), amount)
+            return F.struct(F.xxhash64(F.lit(kind), entry["key"], *detail), amount)
 
         return bind(
             parsed_number(entry["value"]),
@@ -59,21 +59,15 @@ class TrainingSet:
     def __init__(self, runs: DataFrame, label: Column, cutoff: datetime):
         is_earlier = F.col("start_time") < epoch_ms(cutoff)
         runs = runs.withColumn("terms", param_terms())
-        earlier, self.labels = materialize_with(
-            runs.where(is_earlier).select("terms", label.alias("label")),
-            count=F.count("*"),
-            mean=F.avg("label"),
-            low=F.min("label"),
-            high=F.max("label"),
-        )
+        earlier = materialize(runs.where(is_earlier).select("terms", label.alias("label")))
+        extent = named(mean=F.avg("label"), low=F.min("label"), high=F.max("label"))
+        self.labels = earlier.agg(F.count("*").alias("count"), *extent).first().asDict()
         support = max(MIN_TERM_RUNS, MIN_TERM_SHARE * self.labels["count"])
         counts = earlier.select(F.explode("terms")).groupBy("key").count()
         common = counts.where(F.col("count") >= support).orderBy(F.desc("count"), "key")
         self.terms = [row["key"] for row in common.take(MAX_FEATURES)]
-        amounts = F.transform(
-            F.lit(self.terms).cast("array<string>"),
-            lambda term: F.coalesce(F.col("terms")[term], F.lit(0.0)),
-        )
+        chosen = F.lit(self.terms).cast("array<bigint>")
+        amounts = bind(F.col("terms"), lambda own: F.transform(chosen, lambda t: or_zero(own[t])))
         self.earlier = earlier.withColumn("features", array_to_vector(amounts))
         self.later = runs.where(~is_earlier).withColumn("features", amounts)
 

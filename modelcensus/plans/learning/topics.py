@@ -2,25 +2,30 @@
 
 import math
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelcensus.functions.values import ColumnOrName, named
+from modelcensus.functions.values import ColumnOrName
 from modelcensus.operators.joins import lookup
 from modelcensus.operators.ranking import top_per_group
-from modelcensus.plans.extraction.documents import feature_specs, input_names
-from modelcensus.plans.extraction.lineage import registered_flavors
+from modelcensus.plans.extraction.documents import FEATURE_SPEC, MANIFEST, column_names
+from modelcensus.plans.extraction.history import last_logged_model
+from modelcensus.plans.extraction.lineage import documented_runs, resolved_flavors
 from modelcensus.plans.terms import dataset_names
 from modelcensus.sources.registry import Registry, Source, open_registry
-from modelcensus.sources.scratch import materialize, materialize_with
+from modelcensus.sources.scratch import materialize
 
 # Traits are hashed into slots before they are gathered per model, which bounds a model's list.
 TRAIT_SLOTS = 2**16
 DIMENSIONS = 2**12
+
 MAX_TOPICS = 200
+CLUSTERS_PER_TOPIC = 2
+KMEANS_ITERATIONS = 10
 LABEL_TRAITS = 5
 
 
@@ -32,33 +37,52 @@ def model_traits(registry: Registry) -> DataFrame:
         return F.transform(known, lambda value: F.concat(F.lit(f"{kind}:"), value))
 
     traits = F.concat(
-        marked("column", input_names()),
-        marked("feature_table", "tables"),
+        marked("column", column_names("manifest.signature_inputs")),
+        marked("feature_table", "spec.tables"),
         marked("dataset", "datasets"),
-        marked("flavor", "flavors"),
-    )
-    datasets = registry.readable_runs.select("run_id", dataset_names().alias("datasets"))
-    per_run = (
-        registered_flavors(registry)
-        .join(feature_specs(registry.artifacts, registry.registered_run_ids), "run_id", "left")
-        .join(datasets, "run_id", "left")
-        .select("run_id", traits.alias("traits"))
+        marked("flavor", resolved_flavors()),
     )
+    fields = {"logged": last_logged_model(), "datasets": dataset_names()}
+    runs = documented_runs(registry, fields, MANIFEST, FEATURE_SPEC)
+    per_run = runs.select("run_id", traits.alias("traits"))
     versions = lookup(registry.versions, per_run, "run_id", "inner")
     return versions.select("name", F.explode("traits").alias("trait")).distinct()
 
 
+def _merge_clusters(centers: np.ndarray, sizes: np.ndarray, topics: int) -> list[int]:
+    """The topic of each cluster, from merging the pair that adds least variance (Ward's method)."""
+    products, groups = centers @ centers.T, np.arange(len(sizes))
+    for _ in range(len(sizes) - topics):
+        members = (groups == np.arange(groups.max() + 1)[:, None]) * np.maximum(sizes, 1e-9)
+        weights = members.sum(axis=1)
+        between = members @ products @ members.T / np.outer(weights, weights)
+        distances = np.add.outer(between.diagonal(), between.diagonal()) - 2 * between
+        costs = distances / np.add.outer(1 / weights, 1 / weights)
+        np.fill_diagonal(costs, np.inf)
+        kept, merged = np.unravel_index(costs.argmin(), costs.shape)
+        _, groups = np.unique(np.where(groups == merged, kept, groups), return_inverse=True)
+    return groups.tolist()
+
+
 def _assign_topics(bags: DataFrame, topics: int, seed: int) -> DataFrame:
-    """The ``topic`` of each model, by k-means on its unit-length TF-IDF vector of ``slots``."""
+    """The ``topic`` of each model, by k-means on its unit-length TF-IDF vector of ``slots``.
+
+    K-means tends to lump two themes together while it splits a third, and can't recover from
+    that. So it is asked for spare clusters, and their few centers are merged afterwards.
+    """
     if topics < 2:
         return bags.select("name", F.lit(0).alias("topic"))
     stages = [
         HashingTF(inputCol="slots", outputCol="present", numFeatures=DIMENSIONS, binary=True),
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, seed=seed, predictionCol="topic"),
     ]
-    return materialize(Pipeline(stages=stages).fit(bags).transform(bags).select("name", "topic"))
+    vectors = Pipeline(stages=stages).fit(bags).transform(bags)
+    model = KMeans(k=CLUSTERS_PER_TOPIC * topics, maxIter=KMEANS_ITERATIONS, seed=seed).fit(vectors)
+    centers = np.array(model.clusterCenters())
+    sizes = np.array(model.summary.clusterSizes[: len(centers)])
+    topic = F.lit(_merge_clusters(centers, sizes, topics))[F.col("prediction")].alias("topic")
+    return materialize(model.transform(vectors).select("name", topic))
 
 
 def _describe_topics(members: DataFrame, traits: DataFrame) -> DataFrame:
@@ -84,12 +108,11 @@ def model_topic_clusters(
     holders = traits.groupBy("trait").agg(F.count("*").alias("holders"))
     shared = lookup(traits, holders.where("holders > 1"), "trait", "inner")
     slots = F.sort_array(F.collect_set(F.pmod(F.xxhash64("trait"), F.lit(TRAIT_SLOTS))))
-    bags, seen = materialize_with(
-        shared.groupBy("name").agg(slots.alias("slots")).sortWithinPartitions("name"),
-        models=F.count("*"),
-    )
-    wanted = topics or min(math.isqrt(seen["models"] // 2), MAX_TOPICS)
-    members = _assign_topics(bags, min(wanted, seen["models"]), seed)
+    per_model = shared.groupBy("name").agg(slots.alias("slots"))
+    bags = materialize(per_model.sortWithinPartitions("name"))
+    bag_count = bags.count()
+    wanted = topics or min(math.isqrt(bag_count // 2), MAX_TOPICS)
+    members = _assign_topics(bags, min(wanted, bag_count), seed)
     models = registry.versions.select("name").distinct().join(members, "name", "left")
     described = lookup(models, _describe_topics(members, shared), "topic")
     return described.select("name", "topic", "topic_size", "topic_traits")

@@ -31,7 +31,7 @@ VALUES_PER_PARAM = 3
 
 
 def _setting_lifts(runs: DataFrame) -> DataFrame:
-    """Per experiment and setting: its ``runs``, and the sums of their ``lift`` and its ``square``."""
+    """Per experiment and setting: its ``runs``, and their summed ``lift`` and ``square`` lift."""
     baselines = runs.groupBy("experiment_id").agg(
         *named(mean=F.avg("val_score"), bound=MAX_DEVIATIONS * F.stddev_pop("val_score"))
     )
@@ -114,9 +114,10 @@ def next_params_suggestion(
         .withColumn("changes", F.explode(F.array_union(F.array("improvements"), alone)))
     )
     changed = F.map_from_arrays("changes.param", "changes.value")
+    proposed = F.map_zip_with("params", changed, lambda _, old, new: F.coalesce(new, old))
     proposals = plans.select(
         "experiment_id",
-        _canonical_json(F.map_zip_with("params", changed, lambda _, old, new: F.coalesce(new, old))),
+        _canonical_json(proposed),
         *named(
             changed_params="changes.param",
             expected_gain=F.aggregate("changes.gain", F.lit(0.0), lambda total, gain: total + gain),
@@ -126,5 +127,6 @@ def next_params_suggestion(
     )
     tried = registry.readable_runs.select("experiment_id", _canonical_json("params")).distinct()
     fresh = proposals.join(tried, tried.columns, "anti")
-    ranked = top_per_group(fresh, ["experiment_id"], [F.desc("expected_gain"), "params_json"], places)
+    best_first = [F.desc("expected_gain"), "params_json"]
+    ranked = top_per_group(fresh, ["experiment_id"], best_first, places)
     return ranked.select("experiment_id", "place", *proposals.columns[1:])

@@ -7,7 +7,7 @@ from modelcensus import vocabulary as words
 from modelcensus.functions.strict_json import json_string, strict_json
 from modelcensus.functions.values import named, or_empty
 from modelcensus.operators.joins import lookup
-from modelcensus.operators.running import earlier_sum, with_earlier
+from modelcensus.operators.running import earlier_count, with_earlier
 from modelcensus.plans.terms import (
     VERSION_KEY,
     count_dependents,
@@ -62,9 +62,7 @@ def dataset_impact(spark: SparkSession, source: Source) -> DataFrame:
 def _replaced_states(reads: DataFrame) -> DataFrame:
     """Each state of a dataset but the newest, with how far behind the newest it is."""
     states = reads.groupBy("dataset_name", "digest").agg(F.min("start_time").alias("first_seen"))
-    states = with_earlier(
-        states, ["dataset_name"], ["first_seen", "digest"], older=earlier_sum(F.lit(1))
-    )
+    states = with_earlier(states, ["dataset_name"], ["first_seen", "digest"], older=earlier_count())
     newest = states.groupBy("dataset_name").agg(
         *named(newest=F.max(F.struct("first_seen", "digest")), digests=F.count("*"))
     )
@@ -84,7 +82,8 @@ def stale_training_data(spark: SparkSession, source: Source) -> DataFrame:
     """
     registry = open_registry(spark, source)
     dated = registry.with_tables(runs=registry.runs.where("start_time IS NOT NULL"))
-    replaced = _replaced_states(dated.readable_runs.select("start_time", F.inline(dataset_states())))
+    reads = dated.readable_runs.select("start_time", F.inline(dataset_states()))
+    replaced = _replaced_states(reads)
     live = versions_and_runs(dated, "inner", states=dataset_states()).where(in_production())
     used = live.select(*VERSION_KEY, F.inline("states"))
     stale = lookup(used, replaced, ["dataset_name", "digest"], "inner")

@@ -28,7 +28,8 @@ def _edges_into_run(**ids_by_kind: Column) -> Column:
     """The edges that lead to a row's run from the ids in each kind's array."""
 
     def from_each(kind: str, ids: Column) -> Column:
-        return F.transform(F.coalesce(ids, F.array()), lambda one: _edge(kind, one, "run", "run_id"))
+        edges = F.transform(ids, lambda origin: _edge(kind, origin, "run", "run_id"))
+        return F.coalesce(edges, F.array())
 
     return F.inline(F.concat(*(from_each(kind, ids) for kind, ids in ids_by_kind.items())))
 

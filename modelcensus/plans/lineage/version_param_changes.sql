@@ -7,7 +7,8 @@ WITH neighbours AS (
     WINDOW by_age AS (PARTITION BY v.name ORDER BY v.creation_timestamp NULLS FIRST, v.version)
 ),
 keyed AS (
-    SELECT *, unnest(list_distinct(list_concat(map_keys(old_params), map_keys(new_params)))) AS param
+    SELECT *, unnest(list_distinct(list_concat(map_keys(old_params), map_keys(new_params))))
+        AS param
     FROM neighbours
     WHERE previous_version IS NOT NULL
 )

@@ -19,7 +19,7 @@ from modelcensus.sources.tables import KeyedTable, StoredTable
 
 
 def after_updates(registry: Registry) -> Registry:
-    """The registry with its updates applied. The versions are stored, as a report reads them often."""
+    """The registry with its updates applied and stored, since a report reads the versions often."""
     versions = materialize(apply_updates(registry.versions, registry.updates))
     return registry.with_tables(model_versions=versions)
 

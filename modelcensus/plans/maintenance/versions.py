@@ -10,23 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelcensus import defaults
-from modelcensus.functions.collections import map_differences
+from modelcensus.functions.collections import map_differences, prefix_keys
 from modelcensus.functions.times import as_utc
-from modelcensus.functions.values import named, or_empty
+from modelcensus.functions.values import or_empty
 from modelcensus.operators.ranking import latest_per_group
-from modelcensus.operators.running import previous, with_earlier
-from modelcensus.plans.terms import (
-    UPDATE_ORDER,
-    VERSION_KEY,
-    stage_after_update,
-    stage_name,
-    version_tags,
-)
+from modelcensus.plans.terms import UPDATE_ORDER, VERSION_KEY, version_tags
 from modelcensus.sources.files import join_path
 from modelcensus.sources.registry import Source, open_registry
 from modelcensus.sources.schemas import MODEL_VERSIONS
 from modelcensus.sources.scratch import Folder, output_folder
-from modelcensus.sources.tables import KeyedTable, publish
+from modelcensus.sources.tables import KeyedTable
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -76,8 +69,7 @@ def _editable_fields(versions: DataFrame) -> Column:
     fields = {name: F.col(name) for name in ("status", "current_stage")}
     fields |= {name: or_empty(name) for name in ("description", "source", "run_id", "run_link")}
     own = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
-    tags = F.transform_keys(version_tags(versions), lambda key, _: F.concat(F.lit("tag:"), key))
-    return F.map_concat(own, tags)
+    return F.map_concat(own, prefix_keys(version_tags(versions), "tag:"))
 
 
 def version_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
@@ -99,35 +91,10 @@ def version_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def version_stage_history(
-    spark: SparkSession,
-    source: Source,
-    *,
-    exported_at: datetime = defaults.EXPORTED_AT,
-    out: Folder = None,
+def versions_as_of(
+    spark: SparkSession, source: Source, *, as_of: datetime = defaults.REFRESHED_AT
 ) -> DataFrame:
-    """Which stage each version was in and when, as gapless periods for point-in-time audits.
-
-    History starts with the export, so earlier updates count as made at ``exported_at``. ``out``
-    gets the table ``version_stage_history``.
-    """
+    """The versions as they stood at some instant after the export. Any job can be run on them."""
     registry = open_registry(spark, source)
-    start = F.lit(as_utc(exported_at))
-    exported = registry.versions.select(*VERSION_KEY, *named(valid_from=start, stage=stage_name()))
-    updated = registry.updates.select(
-        *VERSION_KEY,
-        *UPDATE_ORDER,
-        *named(valid_from=F.greatest("changed_at", start), stage=stage_after_update()),
-    )
-    observed = (
-        exported.unionByName(updated, allowMissingColumns=True)
-        .groupBy(*VERSION_KEY, "valid_from")
-        .agg(F.max_by("stage", F.struct(*UPDATE_ORDER)).alias("stage"))
-    )
-    observed = with_earlier(observed, VERSION_KEY, ["valid_from"], before=previous("stage"))
-    starts = observed.where("stage IS DISTINCT FROM before").drop("before")
-    starts = starts.withColumn("newest_first", -F.unix_micros("valid_from"))
-    periods = with_earlier(starts, VERSION_KEY, ["newest_first"], valid_to=previous("valid_from"))
-    is_current = F.col("valid_to").isNull().alias("is_current")
-    history = periods.select(*VERSION_KEY, "valid_from", "valid_to", "stage", is_current)
-    return publish(history, output_folder(spark, out), "version_stage_history")
+    made_by_then = registry.updates.where(F.col("changed_at") <= as_utc(as_of))
+    return apply_updates(registry.versions, made_by_then)

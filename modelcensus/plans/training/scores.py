@@ -44,7 +44,7 @@ def _contenders(registry: Registry, metric: str) -> DataFrame:
 def experiment_leaderboard(
     spark: SparkSession, source: Source, *, metric: str = defaults.SCORE_METRIC, places: int = 3
 ) -> DataFrame:
-    """The best runs of every experiment, and how often each was registered. Earlier runs win ties."""
+    """The best runs of every experiment, the earlier in a tie, and how often each is registered."""
     registry = open_registry(spark, source)
     order = [F.desc("val_score"), F.asc_nulls_last("start_time"), "run_id"]
     best = top_per_group(_contenders(registry, metric), ["experiment_id"], order, places)

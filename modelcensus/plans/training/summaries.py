@@ -55,7 +55,10 @@ def approx_monthly_reach(spark: SparkSession, source: Source, *, out: Folder = N
 def approx_duration_quantiles(
     spark: SparkSession, source: Source, *, accuracy: int = 1000
 ) -> DataFrame:
-    """Typical and worst-case training times per experiment, off by at most 1/``accuracy`` in rank."""
+    """Typical and worst-case training times per experiment.
+
+    The rank of each quantile is off by at most 1/``accuracy`` of the experiment's runs.
+    """
     runs = finished_runs(open_registry(spark, source)).where(duration_ms() >= 0)
     shares = [percent / 100 for percent in DURATION_PERCENTILES]
     quantiles = F.percentile_approx(duration_ms(), shares, accuracy)

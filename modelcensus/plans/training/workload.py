@@ -90,7 +90,8 @@ def cluster_load(spark: SparkSession, source: Source) -> DataFrame:
 
     A sweep over starts and ends keeps the number of active runs, so runs are never paired.
     """
-    runs = open_registry(spark, source).readable_runs.withColumn("cluster_id", tag(words.CLUSTER_TAG))
+    registry = open_registry(spark, source)
+    runs = registry.readable_runs.withColumn("cluster_id", tag(words.CLUSTER_TAG))
     steps = runs.where("cluster_id != '' AND end_time > start_time").select(
         "cluster_id", F.expr("stack(2, start_time, 1, end_time, -1)").alias("at", "step")
     )

@@ -8,10 +8,13 @@ RECOMMENDED_SETTINGS = {
     # Lookups leave the splitting of hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Of a key that a JSON object repeats, the last value counts. Otherwise the text is refused.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

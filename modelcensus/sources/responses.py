@@ -1,4 +1,4 @@
-"""Raw answers of the registry service as typed rows. Bad answers get a ``problem``, not an error."""
+"""Raw answers of the registry service as typed rows. A bad answer gets a ``problem``."""
 
 from collections.abc import Callable
 

@@ -63,7 +63,9 @@ def match_fetches(events: DataFrame, tolerance: int) -> DataFrame:
     matches = F.sum(F.col("side") * F.col("passed"))
     earliest = F.when(matches > 0, F.min("earliest"))
     outcome = named(
-        matches=matches, fetch_id=earliest["fetch_id"], fetched_at=F.timestamp_micros(earliest["at"])
+        matches=matches,
+        fetch_id=earliest["fetch_id"],
+        fetched_at=F.timestamp_micros(earliest["at"]),
     )
     return timeline.where(~is_fetch).groupBy("update_id", *VERSION_KEY, "run_id").agg(*outcome)
 
@@ -98,11 +100,10 @@ def stream_update_fetch_match(
         store_batch(matches, match_fetches(affected, tolerance), batch)
 
     updates = job.feed("version_updates").where("NOT deleted AND run_id != ''")
+    updates = updates.select("run_id", "update_id", *VERSION_KEY, *named(at="changed_at"))
     fetches = job.feed("run_fetches").where(F.col("http_status") == HTTP_OK)
-    both = updates.select("run_id", "update_id", *VERSION_KEY, F.unix_micros("changed_at").alias("at"))
-    both = both.unionByName(
-        fetches.select("run_id", "fetch_id", F.unix_micros("fetched_at").alias("at")),
-        allowMissingColumns=True,
-    )
+    fetches = fetches.select("run_id", "fetch_id", *named(at="fetched_at"))
+    both = updates.unionByName(fetches, allowMissingColumns=True)
+    both = both.withColumn("at", F.unix_micros("at"))
     job.run(both.dropDuplicates(["update_id", "fetch_id"]), rematch)
     return matches.read()

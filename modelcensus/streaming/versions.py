@@ -88,10 +88,11 @@ def stream_stage_activity(
     cell = ["hour_start", "stage"]
     delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
     is_late = delay > micros(timedelta(minutes=late_after_minutes))
-    updates = job.feed("version_updates").withColumn("is_late", is_late)
-    sightings = updates.select(
+    of_update = F.struct("update_id", *named(name=F.lit(None), is_late=is_late))
+    of_model = F.struct(*named(update_id=F.lit(None), name="name", is_late=F.lit(False)))
+    sightings = job.feed("version_updates").select(
         *named(hour_start=slot_start("changed_at", HOUR), stage=stage_after_update()),
-        F.expr("stack(2, update_id, is_late, NULL, NULL, NULL, name) AS (update_id, is_late, name)"),
+        F.inline(F.array(of_update, of_model)),
     )
     counts = named(
         updates=F.count("update_id"), models=F.count("name"), late_updates=F.count_if("is_late")
@@ -172,7 +173,8 @@ def stream_change_bursts(
     gap = timedelta(minutes=gap_minutes)
     cell = [*VERSION_KEY, "slot"]
     updates = job.feed("version_updates").select(*VERSION_KEY, *UPDATE_ORDER, "deleted")
-    slotted = updates.dropDuplicates(["update_id"]).withColumn("slot", slot_start("changed_at", gap))
+    slot = slot_start("changed_at", gap)
+    slotted = updates.dropDuplicates(["update_id"]).withColumn("slot", slot)
     counts = named(
         first=F.min("changed_at"),
         last=F.max("changed_at"),
