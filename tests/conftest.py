@@ -87,7 +87,9 @@ def make_export(tmp_path: Path) -> Callable[..., Path]:
 
 
 @pytest.fixture(scope="session")
-def export_folder(export_name: str, samples: Path, tmp_path_factory: pytest.TempPathFactory) -> Path:
+def export_folder(
+    export_name: str, samples: Path, tmp_path_factory: pytest.TempPathFactory
+) -> Path:
     kind, _, seed = export_name.partition("-")
     if kind not in ("awkward", "empty"):
         return samples / export_name

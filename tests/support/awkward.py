@@ -26,7 +26,14 @@ ERRORS = ["", "TIMEOUT", "DENIED: " + "😀" * 300, "oops: lower", "A" * 101, "C
 RUN_IDS = [f"r{number}" for number in range(220)] + ["", "R1", "r.+"]
 EXPERIMENTS = ["e0"] * 6 + ["e1", "e1", "e2", "e3", "e4", "", "gone", None]
 FEATURE_TABLES = [f"fs.t{number}" for number in range(14)] + ["FS.T0", ""]
-LOADERS = ["pkg.feature_store.x"] * 4 + ["Feature_Store", "featureXstore", "plain", "", None, ABSENT]
+LOADERS = ["pkg.feature_store.x"] * 4 + [
+    "Feature_Store",
+    "featureXstore",
+    "plain",
+    "",
+    None,
+    ABSENT,
+]
 SCORES = [0.5, 0.52, 0.55, 0.55, 0.6, 0.61, 9.0, -0.0, 0.0, math.nan, math.inf, -math.inf, None]
 BAD_YAML = [None, b"", b"\xff\xfe", b"a: [", b"- 1", b"words", b"a: !custom 1", b"a: 1\n---\nb: 2"]
 
@@ -73,7 +80,9 @@ class Maker(random.Random):
     def flavors(self) -> object:
         generic = self.mapping({"loader_module": self.choice(LOADERS), "env": "env.yaml"})
         formats = {name: self.pick({}, ABSENT) for name in ("zeta", "Älpha")}
-        known = self.mapping({"python_function": self.mostly(generic, None, "x", ABSENT), **formats})
+        known = self.mapping(
+            {"python_function": self.mostly(generic, None, "x", ABSENT), **formats}
+        )
         return self.mostly(known, None, {}, ["zeta"], '{"zeta": {}}', ABSENT)
 
     def history_entry(self) -> object:
@@ -113,11 +122,15 @@ class Maker(random.Random):
             HISTORY: self.json_text(self.some(self.history_entry, 3)),
             "note": self.choice(TEXTS),
         }
-        return self.mapping({key: self.mostly(text, "", None, ABSENT) for key, text in tags.items()})
+        return self.mapping(
+            {key: self.mostly(text, "", None, ABSENT) for key, text in tags.items()}
+        )
 
     def run(self, run_id: str) -> dict:
         start = self.millis()
-        rate = self.mostly(self.pick("0.1", "1e-1", " 3 ", "-2"), "auto", "nan", "1e999", ".5", None)
+        rate = self.mostly(
+            self.pick("0.1", "1e-1", " 3 ", "-2"), "auto", "nan", "1e999", ".5", None
+        )
         params = self.mapping({"rate": rate, "depth": self.mostly("4", "", "4d", ABSENT)})
         metrics = {"val_score": self.choice(SCORES), "loss": self.mostly(1e-5, 3.0, ABSENT)}
         usual_inputs = [{"name": "ds0", "digest": None}] * self.randint(1, 2)
@@ -167,7 +180,10 @@ class Maker(random.Random):
         return [self.version(name, number) for number in numbers]
 
     def yaml_file(self, document: dict) -> bytes | None:
-        style = {"default_flow_style": self.pick(True, False), "line_break": self.pick("\n", "\r\n")}
+        style = {
+            "default_flow_style": self.pick(True, False),
+            "line_break": self.pick("\n", "\r\n"),
+        }
         text = yaml.safe_dump(self.mapping(document), sort_keys=False, allow_unicode=True, **style)
         return self.mostly(text.encode(), *BAD_YAML)
 
@@ -198,10 +214,14 @@ class Maker(random.Random):
             }
             return {self.pick("c1", "c2"): self.mostly(self.mapping(settings), None, "x")}
 
-        tables = self.some(lambda: self.mostly({self.choice(names): {}}, dict.fromkeys(names), "x"), 3)
+        tables = self.some(
+            lambda: self.mostly({self.choice(names): {}}, dict.fromkeys(names), "x"), 3
+        )
         columns = self.some(lambda: self.mostly(column() | column(), "x", None), 5)
         lists = {"input_tables": tables, "input_columns": columns}
-        return self.yaml_file({k: self.mostly(v, None, "x", {"x": {}}, ABSENT) for k, v in lists.items()})
+        return self.yaml_file(
+            {k: self.mostly(v, None, "x", {"x": {}}, ABSENT) for k, v in lists.items()}
+        )
 
     def artifacts(self, run_id: str) -> Rows:
         files = {
@@ -220,13 +240,20 @@ class Maker(random.Random):
             row = {key: row[key] for key in ("name", "version", "listing_pos")}
         at = self.instant()
         arrival = at + timedelta(seconds=self.mostly(5, 3600, 3601, 400_000))
-        return row | {"update_id": update_id, "changed_at": at, "received_at": arrival, "deleted": deleted}
+        return row | {
+            "update_id": update_id,
+            "changed_at": at,
+            "received_at": arrival,
+            "deleted": deleted,
+        }
 
     def fetch(self, fetch_id: int) -> dict:
         def pairs(keys: list, options: list) -> object:
             def pair() -> object:
                 key = self.mostly(self.choice(keys), None, 3, ABSENT)
-                return self.mostly(self.mapping({"key": key, "value": self.choice(options)}), None, 1)
+                return self.mostly(
+                    self.mapping({"key": key, "value": self.choice(options)}), None, 1
+                )
 
             return self.mostly(self.some(pair, 4), None, {"key": "x"}, ABSENT)
 
@@ -258,7 +285,9 @@ class Maker(random.Random):
         def entry() -> object:
             name = self.mostly(self.pick(*NAMES[:20], "newcomer"), None, 4, ABSENT)
             description = self.mostly(self.choice(TEXTS), 4, {}, ABSENT)
-            return self.mostly(self.mapping({"name": name, "description": description}), None, "hot")
+            return self.mostly(
+                self.mapping({"name": name, "description": description}), None, "hot"
+            )
 
         models = self.mostly(self.some(entry, 8), None, {"name": "hot"}, "[]", ABSENT)
         token = self.pick(f"t{page_id + 1}", f"t{page_id + 1}", "", "never asked", ABSENT)

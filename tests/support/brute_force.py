@@ -1,7 +1,7 @@
 """What the jobs that SQL can't state should return, worked out row by row in plain Python.
 
-Each public method of ``BruteForce`` is named after a job and yields its rows as tuples, in the
-order of the job's columns, or as dicts.
+A method of ``BruteForce`` that is named after a job yields that job's rows: as dicts, or as tuples
+in the order of the job's columns.
 """
 
 import json
@@ -114,7 +114,9 @@ class BruteForce:
         self.names = {version["name"] for version in self.versions}
         self.trained = [version for version in self.versions if version["run_id"]]
         self.stored_runs = {row["run_id"]: row for row in tables["runs"]}
-        self.runs = {key: run for key, run in self.stored_runs.items() if run["fetch_error"] is None}
+        self.runs = {
+            key: run for key, run in self.stored_runs.items() if run["fetch_error"] is None
+        }
         self.experiments = {row["experiment_id"]: row for row in tables["experiments"]}
         self.files = {(f["run_id"], f["path"]): f["content"] for f in tables["run_artifacts"]}
         self.contexts = {row["run_id"]: row for row in contexts}
@@ -130,7 +132,7 @@ class BruteForce:
     def _document(self, run_id, path):
         return mapping_in(self.files.get((run_id, path)))
 
-    def _having(self, path):
+    def having(self, path):
         return [run_id for run_id, stored_at in self.files if stored_at == path]
 
     def _sound_manifest(self, run_id):
@@ -154,7 +156,7 @@ class BruteForce:
             "loader_module": loader_in(logged) or loader_in(manifest if shapely else logged),
         }
 
-    def _declared(self, run_id):
+    def declared(self, run_id):
         return [name for name, _ in listed(self._document(run_id, FEATURE_SPEC), "input_tables")]
 
     def _columns(self, run_id):
@@ -172,11 +174,13 @@ class BruteForce:
         return [column[2:] for column in self._columns(run_id) if column[1] == "feature_store"]
 
     def _features(self, run_id):
-        return {(t, feature) for t, feature, _ in self._lookups(run_id) if t and feature is not None}
+        return {
+            (t, feature) for t, feature, _ in self._lookups(run_id) if t and feature is not None
+        }
 
-    def _feature_tables(self, run_id):
+    def feature_tables(self, run_id):
         unclaimed = grouped((table, rest) for table, *rest in self._lookups(run_id))
-        claims = [(table, unclaimed.pop(table, [])) for table in self._declared(run_id)]
+        claims = [(table, unclaimed.pop(table, [])) for table in self.declared(run_id)]
         if not claims or self._document(run_id, FEATURE_SPEC).get("input_columns", []) is None:
             return []
         if any(keys is None for _, own in claims for _, keys in own):
@@ -190,9 +194,9 @@ class BruteForce:
             for table, own in claims
         ]
 
-    def _lineage(self, run_id):
+    def lineage(self, run_id):
         cells = self._format(run_id)
-        tables = "feature_store" in str(cells["loader_module"]) and self._feature_tables(run_id)
+        tables = "feature_store" in str(cells["loader_module"]) and self.feature_tables(run_id)
         return cells | {
             "feature_tables_json": compact(tables) if tables else None,
             "dataset_inputs_json": compact(self._inputs(run_id)) if self._inputs(run_id) else None,
@@ -220,7 +224,7 @@ class BruteForce:
         }
         return {column: cells.get(column) for column in REPORT.names[:-1]}
 
-    def _version_row(self, version):
+    def version_row(self, version):
         run_id, message = version["run_id"], None
         cells = {f"version_{key}": value for key, value in version.items()}
         for key in ("description", "source", "run_id", "run_link"):
@@ -232,7 +236,7 @@ class BruteForce:
             "version_tags": compact(dict(tuple(tag.values()) for tag in version["tags"] or [])),
         }
         if run_id:
-            cells |= self.contexts.get(run_id, {}) | self._payload(run_id) | self._lineage(run_id)
+            cells |= self.contexts.get(run_id, {}) | self._payload(run_id) | self.lineage(run_id)
             missing = {"fetch_error": f"RUN_NOT_FOUND: {run_id}"}
             message = self.stored_runs.get(run_id, missing)["fetch_error"]
         return self._row(version["name"], cells, message)
@@ -250,10 +254,12 @@ class BruteForce:
                 if integer(version["version"]) is None:
                     yield self._row(name, failure, f"INVALID_VERSION: {version['version']}")
                     break
-                yield self._version_row(version)
+                yield self.version_row(version)
 
     def _updated(self):
-        updates = sorted(self.tables["version_updates"], key=lambda u: (u["changed_at"], u["update_id"]))
+        updates = sorted(
+            self.tables["version_updates"], key=lambda u: (u["changed_at"], u["update_id"])
+        )
         state = {(row["name"], row["version"]): row for row in self.versions + updates}
         return [row for row in state.values() if not row.get("deleted")]
 
@@ -271,7 +277,7 @@ class BruteForce:
 
     def version_metadata(self):
         numbered = [version for version in self.versions if integer(version["version"]) is not None]
-        return [self._version_row(version) | {"run_metrics_json": None} for version in numbered]
+        return [self.version_row(version) | {"run_metrics_json": None} for version in numbered]
 
     def report_incremental_refresh(self):
         touched = {update["name"] for update in self.tables["version_updates"]}
@@ -301,7 +307,7 @@ class BruteForce:
                     yield *key, field, "edited", old[key].get(field), new[key].get(field)
 
     def run_lineage(self):
-        return [{"run_id": key} | self._lineage(key) for key in {v["run_id"] for v in self.trained}]
+        return [{"run_id": key} | self.lineage(key) for key in {v["run_id"] for v in self.trained}]
 
     def run_payload_json(self):
         return [{"run_id": run_id} | self._payload(run_id) for run_id in self.runs]
@@ -311,15 +317,17 @@ class BruteForce:
         return [{"run_id": run_id} | self._format(run_id) for run_id in known if run_id]
 
     def run_feature_tables(self):
-        for run_id in self._having(FEATURE_SPEC):
-            for position, table in enumerate(self._feature_tables(run_id), 1):
+        for run_id in self.having(FEATURE_SPEC):
+            for position, table in enumerate(self.feature_tables(run_id), 1):
                 yield run_id, position, *table.values()
 
     # Raw responses
 
     def model_pages_ingest(self):
         descriptions, pages = {}, defaultdict(set)
-        for page in sorted(self.tables["model_pages"], key=lambda p: (p["fetched_at"], p["page_id"])):
+        for page in sorted(
+            self.tables["model_pages"], key=lambda p: (p["fetched_at"], p["page_id"])
+        ):
             for entry in dig(strict(page["body"], dict), "registered_models", kind=list) or []:
                 if name := dig(entry, "name", kind=str):
                     descriptions[name] = dig(entry, "description", kind=str) or ""
@@ -330,6 +338,19 @@ class BruteForce:
             change = "new" if name not in stored else change if pages[name] else "unlisted"
             yield name, description, change, len(pages[name])
 
+    def listing_page_gaps(self):
+        def content(page):
+            body = strict(page["body"], dict)
+            return body if type(dig(body, "registered_models")) in (list, type(None)) else None
+
+        pages = {page["page_id"]: page for page in self.tables["model_pages"]}.values()
+        asked = grouped((page["page_token"], page) for page in pages if page["page_token"])
+        for page in pages:
+            if all(content(attempt) is None for attempt in asked.get(page["page_token"], [page])):
+                yield page["page_id"], page["fetched_at"], "unreadable"
+            if (token := dig(strict(page["body"], dict), "next_page_token")) and token not in asked:
+                yield page["page_id"], page["fetched_at"], "next_page_missing"
+
     def _fetches(self):
         return sorted(self.tables["run_fetches"], key=lambda f: (f["fetched_at"], f["fetch_id"]))
 
@@ -344,7 +365,9 @@ class BruteForce:
     def run_fetches_ingest(self):
         kinds = {"experiment_id": str, "status": str, "start_time": int, "end_time": int}
         for run_id, (fetch_id, run) in self._good_fetches().items():
-            lists = (dig(run, "data", name, kind=list) or [] for name in ("tags", "params", "metrics"))
+            lists = (
+                dig(run, "data", name, kind=list) or [] for name in ("tags", "params", "metrics")
+            )
             tags, params, metrics = (
                 {p["key"]: p.get("value") for p in pairs if dig(p, "key", kind=str) is not None}
                 for pairs in lists
@@ -377,23 +400,25 @@ class BruteForce:
     # Catalogs
 
     def decode_manifests(self):
-        for run_id in self._having(MANIFEST):
+        for run_id in self.having(MANIFEST):
             manifest = self._sound_manifest(run_id)
             sides = (signature_text(manifest, side) for side in ("inputs", "outputs"))
             readable = self._document(run_id, MANIFEST) is not None
             yield run_id, readable, *sides, flavors_in(manifest) or None, loader_in(manifest)
 
     def feature_spec_columns(self):
-        for run_id in self._having(FEATURE_SPEC):
+        for run_id in self.having(FEATURE_SPEC):
             for position, column in enumerate(self._columns(run_id), 1):
-                declared = column[2] in self._declared(run_id)
+                declared = column[2] in self.declared(run_id)
                 yield run_id, position, *column, declared if column[1] == "feature_store" else None
 
     def signature_columns(self):
-        for run_id in self._having(MANIFEST):
+        for run_id in self.having(MANIFEST):
             for side in ("inputs", "outputs"):
                 for at, entry in signature_objects(self._document(run_id, MANIFEST), side):
-                    yield run_id, side, at, dig(entry, "name", kind=str), dig(entry, "type", kind=str)
+                    yield run_id, side, at, dig(entry, "name", kind=str), dig(
+                        entry, "type", kind=str
+                    )
 
     def logged_model_history(self):
         for run_id in self.runs:
@@ -402,15 +427,15 @@ class BruteForce:
                 texts = (dig(entry, key, kind=str) for key in ("artifact_path", "utc_time_created"))
                 yield run_id, at, at == len(history), *texts, flavors_in(entry), loader_in(entry)
 
-    def _file_state(self, run_id, path):
+    def file_state(self, run_id, path):
         if (run_id, path) not in self.files:
             return "missing"
         return "unreadable" if self._document(run_id, path) is None else "ok"
 
     def stream_artifact_lineage(self):
-        for run_id in {*self._having(MANIFEST), *self._having(FEATURE_SPEC)}:
-            states = (self._file_state(run_id, path) for path in (MANIFEST, FEATURE_SPEC))
-            yield run_id, *states, loader_in(self._sound_manifest(run_id)), self._declared(run_id)
+        for run_id in {*self.having(MANIFEST), *self.having(FEATURE_SPEC)}:
+            states = (self.file_state(run_id, path) for path in (MANIFEST, FEATURE_SPEC))
+            yield run_id, *states, loader_in(self._sound_manifest(run_id)), self.declared(run_id)
 
     # Audits
 
@@ -431,12 +456,19 @@ class BruteForce:
                 if flavors_differ or loaders_differ:
                     yield run_id, flavors_differ, loaders_differ, *loaders
 
+    def report_column_fill(self):
+        report = self.registry_report()
+        for column in REPORT.names:
+            cells = Counter(row[column] for row in report)
+            empty = cells[""] + cells["{}"] + cells["[]"]
+            yield column, len(report) - empty - cells[None], empty, cells[None]
+
     def silent_failure_audit(self):
         for version in self.trained:
             run_id = version["run_id"]
             problems = {
-                f"manifest_{self._file_state(run_id, MANIFEST)}",
-                f"feature_spec_{self._file_state(run_id, FEATURE_SPEC)}",
+                f"manifest_{self.file_state(run_id, MANIFEST)}",
+                f"feature_spec_{self.file_state(run_id, FEATURE_SPEC)}",
             } - {"manifest_ok", "feature_spec_ok", "feature_spec_missing"}
             if run_id in self.runs and self.runs[run_id]["experiment_id"] not in self.experiments:
                 problems.add("experiment_missing")
@@ -497,9 +529,12 @@ class BruteForce:
                 ("experiment", home),
                 ("commit", self._tag(run_id, COMMIT)),
                 ("job", self._tag(run_id, "mlflow.databricks.jobID")),
-                ("training_table", dig(self.experiments, home, "tags", "_databricks_automl.table_name")),
+                (
+                    "training_table",
+                    dig(self.experiments, home, "tags", "_databricks_automl.table_name"),
+                ),
                 *(("dataset", entry["name"]) for entry in self._inputs(run_id)),
-                *(("feature_table", table) for table in self._declared(run_id)),
+                *(("feature_table", table) for table in self.declared(run_id)),
             ]
             edges |= {(*origin, "run", run_id) for origin in origins}
             edges.add(("run", run_id, "version", version_id))
@@ -507,14 +542,18 @@ class BruteForce:
         return filter(all, edges)
 
     def feature_table_impact(self):
-        uses = ((table, v) for v in self.trained for table in set(self._declared(v["run_id"])))
+        uses = ((table, v) for v in self.trained for table in set(self.declared(v["run_id"])))
         for table, versions in grouped(uses).items():
             times = [v["creation_timestamp"] for v in versions if created_on(v)]
-            counts = len(versions), names_of(versions), len(live(versions)), names_of(live(versions))
+            counts = len(versions), names_of(versions), len(live(versions)), names_of(
+                live(versions)
+            )
             yield table, *counts, max(times, default=None)
 
     def feature_usage(self):
-        users = grouped((feature, v) for v in self.trained for feature in self._features(v["run_id"]))
+        users = grouped(
+            (feature, v) for v in self.trained for feature in self._features(v["run_id"])
+        )
         rivals = grouped((table, names_of(versions)) for (table, _), versions in users.items())
         for (table, feature), versions in users.items():
             rank = 1 + sum(models > names_of(versions) for models in rivals[table])
@@ -524,7 +563,7 @@ class BruteForce:
     def lookup_key_conflicts(self):
         lookups = {
             (table, ",".join(sorted(set(keys))), run_id)
-            for run_id in self._having(FEATURE_SPEC)
+            for run_id in self.having(FEATURE_SPEC)
             for table, _, keys in self._lookups(run_id)
             if table and keys
         }
@@ -539,7 +578,7 @@ class BruteForce:
         return sorted(self.trained, key=age)
 
     def _neighbours(self, describe):
-        """Name, version, previous version, and what ``describe`` says of the older and the newer."""
+        """Name, version, previous version, and the older and the newer description."""
         described = ((v, describe(v["run_id"])) for v in self._oldest_first())
         series = grouped((v["name"], (v["version"], d)) for v, d in described if d is not None)
         for name, steps in series.items():
@@ -578,7 +617,7 @@ class BruteForce:
         return {model: names for model, names in named if names}
 
     def feature_table_suggestions(self):
-        uses = {(v["name"], table) for v in self.trained for table in self._declared(v["run_id"])}
+        uses = {(v["name"], table) for v in self.trained for table in self.declared(v["run_id"])}
         return graphs.recommendations(uses, 3)
 
     # Dependencies
@@ -589,6 +628,29 @@ class BruteForce:
         sizes = Counter(root for root, _ in places.values() if root is not None)
         return [(run_id, root, depth, sizes.get(root)) for run_id, (root, depth) in places.items()]
 
+    def sweep_summaries(self):
+        registered = {version["run_id"] for version in self.trained}
+        nested = ((root, self.runs[key]) for key, root, depth, _ in self.run_tree_roots() if depth)
+        for root, trials in grouped(nested).items():
+            spans = [(run["start_time"], run["end_time"]) for run in trials]
+            scores = {
+                run["run_id"]: score
+                for run in trials
+                if (score := dig(run, "metrics", "val_score")) is not None
+                if run["status"] == "FINISHED" and math.isfinite(score)
+            }
+            best = max(sorted(scores), key=scores.get, default=None)
+            yield (
+                root,
+                len(trials),
+                sum(run["status"] == "FAILED" for run in trials),
+                sum(run["run_id"] in registered for run in trials),
+                sum(max(span[1] - span[0], 0) for span in spans if None not in span),
+                best,
+                scores.get(best),
+                None if best is None else best in registered,
+            )
+
     def _version_edges(self):
         keys = [(version["name"], version["version"]) for version in self.versions]
         addressed = grouped(("models:/" + "/".join(key), key) for key in keys)
@@ -607,6 +669,13 @@ class BruteForce:
                 if hops:
                     yield *key, *ancestor, hops, stages[ancestor]
 
+    def retired_upstream_versions(self):
+        archived = (row for row in self.version_ancestry() if row[5] == "Archived")
+        ancestors = grouped((row[:2], (row[4], *row[2:4])) for row in archived)
+        for version in live(self.versions):
+            if found := ancestors[version["name"], version["version"]]:
+                yield version["name"], version["version"], len(found), *min(found)
+
     def model_criticality(self):
         dependents = Counter(target for _, target in self._model_edges())
         scores = graphs.page_rank(self.names, self._model_edges())

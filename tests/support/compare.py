@@ -1,10 +1,16 @@
-"""Comparing results as multisets of rows."""
+"""Getting rows into and out of Spark, and comparing them as multisets."""
 
+import contextlib
+import io
 import json
 import math
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.support.exports import Rows, to_rows
 
@@ -42,6 +48,21 @@ def assert_same_rows(actual: DataFrame | Rows, expected: Rows) -> None:
     expected = _ordered(expected)
     for got, wanted in zip(actual, expected, strict=False):
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        wrong = {
+            name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])
+        }
         assert not wrong, f"(actual, expected) {wrong} in {got}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of some tuples that lives in the JVM, and so is quick to read again and again."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def physical_plan(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

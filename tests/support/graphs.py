@@ -78,5 +78,7 @@ def recommendations(uses: set[tuple], places: int) -> list[tuple]:
             for item in owners.keys() - owned
         )
         best = enumerate(offers[:places], 1)
-        rows += [(owner, place, item, -loss, source) for place, (loss, item, source) in best if loss]
+        rows += [
+            (owner, place, item, -loss, source) for place, (loss, item, source) in best if loss
+        ]
     return rows
