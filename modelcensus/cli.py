@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from modelcensus.functions.times import as_utc
@@ -15,6 +17,8 @@ from modelcensus.session import build_session
 from modelcensus.sources.registry import Registry
 from modelcensus.sources.scratch import Folder
 
+SHOWN_CHARACTERS = 40
+
 # Options that mean "now" unless they are given.
 CLOCK_OPTIONS = ("extracted_at", "refreshed_at", "as_of")
 
@@ -80,7 +84,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.write.parquet(arguments.save)
         result = spark.read.parquet(arguments.save)
     if arguments.show:
-        result.show(arguments.show)
+        result.show(arguments.show, truncate=SHOWN_CHARACTERS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -89,4 +93,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("modelcensus").setLevel(logging.INFO)
     with build_session() as spark:
-        run(spark, arguments)
+        try:
+            run(spark, arguments)
+        except (AnalysisException, ValueError) as mistake:
+            sys.exit(f"modelcensus: error: {mistake}")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-SMALL_BYTES_PER_CORE = 16 * 2**20
+# The smallest piece into which Spark splits a file by default.
+SMALL_BYTES_PER_CORE = 4 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:

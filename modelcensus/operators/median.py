@@ -5,24 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelcensus.operators.joins import lookup
-from modelcensus.operators.running import earlier_sum, with_earlier
+from modelcensus.operators.running import earlier_sum, previous, with_earlier
 
 
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, min_values: int = 1
 ) -> DataFrame:
-    """The non-null keys and, as ``name``, the median of each group with ``min_values`` values.
+    """The keys and, as ``name``, the median of each group with at least ``min_values`` values.
 
     Spark's own median holds all distinct values of a group in one task's memory. This one counts
     equal values, ranks them with a sliced running sum and keeps the one or two in the middle.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value)
-    counts = counts.agg(F.count("*").alias("copies"))
-    ranked = with_earlier(counts, keys, [value], below=earlier_sum("copies"))
-    sizes = ranked.groupBy(*keys).agg(F.sum("copies").alias("group_size"))
-    sizes = sizes.where(F.col("group_size") >= min_values)
-    middle = lookup(ranked, sizes, keys, "inner").where(
-        "group_size BETWEEN 2 * below AND 2 * (below + copies)"
+    present = rows.where(F.col(value).isNotNull())
+    # Each group also gets a row without a value, which sorts first and hands down the size.
+    counts = present.groupingSets([[*keys, value], [*keys]], *keys, value).count()
+    is_heading, count = F.col(value).isNull(), F.col("count")
+    ranked = with_earlier(
+        counts,
+        keys,
+        [value],
+        below=earlier_sum(F.when(~is_heading, count)),
+        group_size=previous(F.when(is_heading & (count >= min_values), count)),
     )
+    middle = ranked.where("group_size BETWEEN 2 * below AND 2 * (below + count)")
     return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))

@@ -72,8 +72,10 @@ def with_earlier(
     ranges = rows.repartitionByRange(*keys, *order)
     sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
     carried = dict.fromkeys(summaries, F.lit(None))
-    if not sliced.where(F.col(SLICE) > 0).isEmpty():
+    (last_slice,) = sliced.agg(F.max(SLICE)).first()
+    if last_slice:
         sliced = _with_carried(sliced.withColumn(GROUP, F.struct(*keys)), order, summaries)
+        sliced = sliced.repartitionById(last_slice + 1, SLICE)
         carried = {name: F.col(CARRIED)[name] for name in summaries}
     in_slice = _earlier_rows([SLICE, *keys], order)
     added = {

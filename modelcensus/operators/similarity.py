@@ -15,6 +15,9 @@ PAIRED_SET_SIZE = 64
 FIRST_SEARCHERS = 16
 MAX_SEARCHERS = 512
 
+# Keeps floating-point error from ruling out a pair that is exactly at the threshold.
+FLOAT_SLACK = 1e-9
+
 
 def similar_partners(sets: DataFrame, threshold: float) -> DataFrame:
     """One ``partner`` and its Jaccard ``similarity`` for each ``id`` that has one at the threshold.
@@ -33,41 +36,52 @@ def similar_partners(sets: DataFrame, threshold: float) -> DataFrame:
     return twins.unionByName(_search_buckets(distinct, threshold))
 
 
-def _buckets(rarest_first: Column, threshold: float) -> Column:
-    """Bucket keys of which two different sets at the threshold are sure to share one.
+def _filings(rarest_first: Column, threshold: float) -> Column:
+    """The buckets of a set. Two different sets at the threshold are sure to share one.
 
     They can't differ in all of their rarest items: a prefix one item longer than they may differ
-    holds a common item, and one more item brings a second (Wang, Li and Feng, SIGMOD 2012).
+    holds a common item, and one more item brings a second (Wang, Li and Feng, SIGMOD 2012). The
+    more items a bucket's key skips, the smaller a partner that is first met there must be.
     """
     size = F.size(rarest_first)
-    must_share = F.ceil(size * threshold - 1e-9).cast("int")
+    must_share = F.ceil(size * threshold - FLOAT_SLACK).cast("int")
     prefix = size - must_share + 1
 
+    def filing(bucket: Column, skipped: Column) -> Column:
+        largest_partner = (size - skipped) / threshold - skipped + FLOAT_SLACK
+        return F.struct(*named(bucket=bucket, size=size, largest_partner=largest_partner))
+
     def pairs_of(items: Column) -> Column:
         def with_earlier_items(item: Column, index: Column) -> Column:
-            return F.transform(F.slice(items, 1, index), lambda other: F.xxhash64(other, item))
+            earlier = F.slice(items, 1, index)
+            return F.transform(earlier, lambda other: filing(F.xxhash64(other, item), index - 1))
 
         return F.flatten(F.transform(items, with_earlier_items))
 
     pairs = bind(F.slice(rarest_first, 1, prefix + 1), pairs_of)
-    singles = F.transform(F.slice(rarest_first, 1, prefix), lambda item: F.xxhash64(item))
-    return F.array_union(
+    singles = F.transform(
+        F.slice(rarest_first, 1, prefix), lambda item, index: filing(F.xxhash64(item), index)
+    )
+    return F.concat(
         F.when(must_share <= PAIRED_SET_SIZE, pairs).otherwise(F.array()),
         F.when(size > PAIRED_SET_SIZE, singles).otherwise(F.array()),
     )
 
 
 def _bucket_members(sets: DataFrame, threshold: float) -> DataFrame:
-    """The sets in each ``bucket`` that holds at least two."""
+    """The sets in each ``bucket`` that could find a partner there."""
     items = sets.select("id", "is_alone", F.explode("items").alias("item"))
+    # This list is the set's own array again, in another order.
     ordered = (
         lookup(items, items.groupBy("item").count(), "item", "inner")
         .groupBy("id", "is_alone")
         .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
     )
-    filed = ordered.withColumn("bucket", F.explode(_buckets(F.col("items"), threshold)))
-    filed = materialize(filed.drop("items"))
-    return lookup(filed, filed.groupBy("bucket").count().where("count > 1"), "bucket", "semi")
+    filings = F.inline(_filings(F.col("items"), threshold))
+    filed = materialize(ordered.select("id", "is_alone", filings))
+    buckets = filed.groupBy("bucket").agg(*named(sets=F.count("*"), smallest=F.min("size")))
+    members = lookup(filed, buckets.where("sets > 1"), "bucket", "inner")
+    return members.where("smallest <= largest_partner").select(filed.columns)
 
 
 def _search_buckets(sets: DataFrame, threshold: float) -> DataFrame:
@@ -87,8 +101,14 @@ def _search_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     waiting, quota = members.where("is_alone"), FIRST_SEARCHERS
     while not waiting.isEmpty():
         searchers = top_per_group(waiting, ["bucket"], ["id"], quota)
-        pairs = lookup(members, searchers.select("bucket", *named(partner="id")), "bucket", "inner")
-        pairs = pairs.where("id != partner").select("id", "partner").distinct()
+        offered = searchers.select("bucket", F.struct(members.columns).alias("searcher"))
+        pairs = (
+            lookup(members, offered, "bucket", "inner")
+            .where("size <= searcher.largest_partner AND searcher.size <= largest_partner")
+            .select("id", *named(partner="searcher.id"))
+            .where("id != partner")
+            .distinct()
+        )
         pairs = lookup(lookup(pairs, sets, "id", "inner"), as_partner, "partner", "inner")
         found = pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
         per_set = matches.union(found.select(both_ways, "similarity")).groupBy("id")

@@ -71,7 +71,7 @@ def documented_runs(
     )
 
 
-def trace_runs(registry: Registry, fields: Fields, run_ids: DataFrame | None = None) -> DataFrame:
+def trace_runs(registry: Registry, fields: Fields, run_ids: DataFrame) -> DataFrame:
     """``documented_runs`` with the documents turned into the lineage columns of the report."""
     fields = fields | dataset_fields()
     wanted = fields | {"logged": last_logged_model()}

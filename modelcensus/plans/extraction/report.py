@@ -50,14 +50,23 @@ def version_fields() -> Fields:
 
 
 def run_details(
-    registry: Registry, include_params: bool = True, include_metrics: bool = True
+    registry: Registry,
+    include_params: bool = True,
+    include_metrics: bool = True,
+    run_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """All that the report says about each run that a version names.
+    """All that the report says about each run that a version names, or some distinct ``run_ids``.
 
-    It is worked out once per run, however many versions share that run.
+    It is worked out once per run, however many versions share that run. Experiments are looked
+    up for the bare run ids, so that the wide rows needn't be shuffled by experiment.
     """
-    fields = context_fields() | payload_fields(include_params, include_metrics)
-    return with_experiment(trace_runs(registry, fields), registry.experiments)
+    run_ids = registry.registered_run_ids if run_ids is None else run_ids
+    homes = registry.runs.select("run_id", *named(run_experiment_id="experiment_id"))
+    homes = with_experiment(homes.join(run_ids, "run_id", "semi"), registry.experiments)
+    fields = {name: F.col(name) for name in homes.columns if name != "run_id"}
+    fields |= context_fields() | payload_fields(include_params, include_metrics)
+    runs = registry.runs.join(homes, "run_id", "left")
+    return trace_runs(registry.with_tables(runs=runs), fields, run_ids)
 
 
 def _version_rows(versions: DataFrame, details: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 import math
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,9 @@ from modelcensus.sources.scratch import materialize
 TRAIT_SLOTS = 2**16
 DIMENSIONS = 2**12
 
+# Even a trait that all models have weighs this much, since a zero vector has no angle.
+MIN_WEIGHT = 0.01
+
 MAX_TOPICS = 200
 CLUSTERS_PER_TOPIC = 2
 KMEANS_ITERATIONS = 10
@@ -49,39 +51,50 @@ def model_traits(registry: Registry) -> DataFrame:
     return versions.select("name", F.explode("traits").alias("trait")).distinct()
 
 
-def _merge_clusters(centers: np.ndarray, sizes: np.ndarray, topics: int) -> list[int]:
-    """The topic of each cluster, from merging the pair that adds least variance (Ward's method)."""
-    products, groups = centers @ centers.T, np.arange(len(sizes))
-    for _ in range(len(sizes) - topics):
-        members = (groups == np.arange(groups.max() + 1)[:, None]) * np.maximum(sizes, 1e-9)
-        weights = members.sum(axis=1)
-        between = members @ products @ members.T / np.outer(weights, weights)
-        distances = np.add.outer(between.diagonal(), between.diagonal()) - 2 * between
-        costs = distances / np.add.outer(1 / weights, 1 / weights)
-        np.fill_diagonal(costs, np.inf)
-        kept, merged = np.unravel_index(costs.argmin(), costs.shape)
+def _merge_clusters(sums: np.ndarray, topics: int) -> list[int]:
+    """The topic of each cluster, given the sum of its vectors.
+
+    The more alike vectors are, the longer their sum. Each merge loses as little length as it can.
+    """
+    products, groups = sums @ sums.T, np.arange(len(sums))
+    for count in range(len(sums), topics, -1):
+        members = groups == np.arange(count)[:, None]
+        between = members @ products @ members.T
+        squares = between.diagonal()
+        together = np.sqrt(np.add.outer(squares, squares) + 2 * between)
+        losses = np.add.outer(np.sqrt(squares), np.sqrt(squares)) - together
+        np.fill_diagonal(losses, np.inf)
+        kept, merged = np.unravel_index(losses.argmin(), losses.shape)
         _, groups = np.unique(np.where(groups == merged, kept, groups), return_inverse=True)
     return groups.tolist()
 
 
+def _tf_idf(bags: DataFrame) -> DataFrame:
+    """Add each model's ``features``: a unit vector of its slots, weighted by how rare they are."""
+    hashing = HashingTF(inputCol="slots", outputCol="present", numFeatures=DIMENSIONS, binary=True)
+    present = hashing.transform(bags)
+    rarity = IDF(inputCol="present").fit(present).idf + MIN_WEIGHT
+    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="scaled")
+    scaled = weighting.transform(present)
+    return Normalizer(inputCol="scaled", outputCol="features").transform(scaled)
+
+
 def _assign_topics(bags: DataFrame, topics: int, seed: int) -> DataFrame:
-    """The ``topic`` of each model, by k-means on its unit-length TF-IDF vector of ``slots``.
+    """The ``topic`` of each model, by k-means on the angles between their vectors.
 
-    K-means tends to lump two themes together while it splits a third, and can't recover from
-    that. So it is asked for spare clusters, and their few centers are merged afterwards.
+    By plain distance most models would fall to one catch-all center near the origin. K-means also
+    tends to lump two themes together while it splits a third, and can't recover from that. So it
+    is asked for spare clusters, and their few centers are merged afterwards.
     """
     if topics < 2:
         return bags.select("name", F.lit(0).alias("topic"))
-    stages = [
-        HashingTF(inputCol="slots", outputCol="present", numFeatures=DIMENSIONS, binary=True),
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ]
-    vectors = Pipeline(stages=stages).fit(bags).transform(bags)
-    model = KMeans(k=CLUSTERS_PER_TOPIC * topics, maxIter=KMEANS_ITERATIONS, seed=seed).fit(vectors)
+    vectors, clusters = _tf_idf(bags), CLUSTERS_PER_TOPIC * topics
+    k_means = KMeans(k=clusters, distanceMeasure="cosine", maxIter=KMEANS_ITERATIONS, seed=seed)
+    model = k_means.fit(vectors)
     centers = np.array(model.clusterCenters())
     sizes = np.array(model.summary.clusterSizes[: len(centers)])
-    topic = F.lit(_merge_clusters(centers, sizes, topics))[F.col("prediction")].alias("topic")
+    topic_of_cluster = F.lit(_merge_clusters(centers * sizes[:, None], topics))
+    topic = topic_of_cluster[F.col("prediction")].alias("topic")
     return materialize(model.transform(vectors).select("name", topic))
 
 

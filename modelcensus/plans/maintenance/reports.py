@@ -24,6 +24,18 @@ def after_updates(registry: Registry) -> Registry:
     return registry.with_tables(model_versions=versions)
 
 
+def _reusing_run_details(registry: Registry, stored: DataFrame) -> DataFrame:
+    """The ``run_details`` of a registry, taken from its models' stored rows wherever they're there.
+
+    A large model is touched by nearly every refresh, but only its new runs need tracing.
+    """
+    own = lookup(stored, registry.models.select(named(model_name="name")), "model_name", "semi")
+    known = own.withColumnRenamed("version_run_id", "run_id").where("run_id != ''")
+    new_ids = registry.registered_run_ids.join(known.select("run_id").distinct(), "run_id", "anti")
+    traced = report.run_details(registry, run_ids=materialize(new_ids))
+    return known.select(traced.columns).dropDuplicates(["run_id"]).union(traced)
+
+
 def report_incremental_refresh(
     spark: SparkSession,
     source: Source,
@@ -44,7 +56,8 @@ def report_incremental_refresh(
     table = KeyedTable(spark, path, ["model_name"])
     table.seed(report.build_report(registry, host=host, extracted_at=exported_at))
     touched = after_updates(report.only_models(registry, registry.updates))
-    table.replace_keys(report.build_report(touched, host=host, extracted_at=refreshed_at))
+    rows = report.report_rows(touched, _reusing_run_details(touched, table.read()))
+    table.replace_keys(report.stamp(rows, host, refreshed_at))
     return table.read()
 
 
@@ -79,8 +92,8 @@ def report_snapshot_archive(
     """
     before = open_registry(spark, source)
     after = after_updates(before)
-    either = before.with_tables(model_versions=before.versions.unionByName(after.versions))
-    details = materialize(report.run_details(either))
+    run_ids = before.registered_run_ids.union(after.registered_run_ids).distinct()
+    details = materialize(report.run_details(before, run_ids=run_ids))
     history = StoredTable(spark, join_path(output_folder(spark, out), "report_history"), REPORT)
     archive_snapshot(history, report.report_rows(before, details), host, exported_at)
     for _ in range(1 + reruns):

@@ -1,9 +1,11 @@
-"""Spark settings that suit this library. Jobs never change the session they are given."""
+"""Spark settings that suit this library. Jobs also run in sessions that lack them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     # Lookups leave the splitting of hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
@@ -29,3 +31,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of a session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session is set to split large work."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -11,6 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from modelcensus.session import shuffle_partitions
 from modelcensus.sources.files import arrow_location
 from modelcensus.sources.schemas import RUN_ARTIFACTS
 from modelcensus.vocabulary import DOCUMENT_PATHS
@@ -48,5 +49,5 @@ def read_artifact_tree(root: str, run_ids: DataFrame) -> DataFrame:
     # An id that isn't a plain folder name could lead out of the root.
     folders = run_ids.select("run_id").where(r"run_id NOT RLIKE '\\A\\.{0,2}\\z|[/\\x00]'")
     # The ids are tiny next to the work they stand for, so the number of tasks is fixed here.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     return folders.repartition(tasks, "run_id").mapInArrow(read_documents, RUN_ARTIFACTS)

@@ -2,11 +2,13 @@
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from modelcensus.operators.balance import estimated_bytes
+from modelcensus.session import SHUFFLE_PARTITIONS, is_local, shuffle_partitions
 from modelcensus.sources import files
 from modelcensus.sources.registry import Source, open_registry
 from modelcensus.sources.schemas import TABLES
@@ -16,7 +18,9 @@ from modelcensus.sources.tables import KeyedTable, StoredTable
 # A backlog is worked off in about this many batches.
 BATCHES = 3
 
-INBOX_FILE_BYTES = 64 * 2**20
+# A file is read by one task, so a batch is made of several as soon as they'd be this large.
+INBOX_FILE_BYTES = 2**20
+
 LAYERS_BEFORE_COMPACTION = 32
 
 # The column that tells in which order a table's rows came in.
@@ -33,6 +37,8 @@ class StreamJob:
     """The export that a streaming job reads, and the folder where it keeps its progress."""
 
     def __init__(self, spark: SparkSession, source: Source, out: Folder, name: str, batches: int):
+        if batches < 1:
+            raise ValueError(f"a backlog takes at least one batch, not {batches}")
         self.spark = spark
         self.registry = open_registry(spark, source)
         self.folder = files.join_path(output_folder(spark, out), name)
@@ -65,9 +71,8 @@ class StreamJob:
         """Split a table into files. Rows that a stopped delivery left behind are mere repeats."""
         if not files.exists(self.spark, files.join_path(delivery, "_SUCCESS")):
             rows = self.registry.table(table)
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             per_batch = math.ceil(estimated_bytes(rows) / (self.batches * INBOX_FILE_BYTES))
-            pieces = self.batches * min(max(per_batch, 1), tasks)
+            pieces = self.batches * min(max(per_batch, 1), shuffle_partitions(self.spark))
             rows.repartitionByRange(pieces, *ARRIVAL_ORDER[table]).write.parquet(delivery, "append")
 
     def log(self, name: str) -> StoredTable:
@@ -85,7 +90,8 @@ class StreamJob:
         """
         writer = stream.writeStream.outputMode("update").trigger(availableNow=True)
         writer = writer.option("checkpointLocation", files.join_path(self.folder, "checkpoint"))
-        query = writer.foreachBatch(handle).start()
+        with _state_partitions_for_the_machine(self.spark):
+            query = writer.foreachBatch(handle).start()
         try:
             query.awaitTermination()
         finally:
@@ -98,6 +104,22 @@ class StreamJob:
         return table.read()
 
 
+@contextmanager
+def _state_partitions_for_the_machine(spark: SparkSession) -> Iterator[None]:
+    """Keep a stream that starts on one machine from having more state partitions than cores.
+
+    A stream takes over the session's shuffle partitions for good, never merges small ones, and
+    writes files for each in every batch. On a cluster that number is the operator's choice.
+    """
+    configured = shuffle_partitions(spark)
+    if is_local(spark):
+        spark.conf.set(SHUFFLE_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
 def store_batch(table: KeyedTable, rows: DataFrame, batch: int) -> DataFrame:
     """Replace the keys that a batch changed, and read the batch's rows back."""
     stored = table.replace_keys(rows, layer=batch)

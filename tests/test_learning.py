@@ -117,6 +117,14 @@ def test_every_model_gets_one_topic_row(spark, export, brute_force):
     assert all(size == sizes.get(topic) for _, topic, size in rows)
 
 
+def test_no_topic_swallows_the_registry(spark, samples):
+    sizes = [
+        size or 0
+        for (size,) in values(model_topic_clusters(spark, samples / "sf0.1"), "topic_size")
+    ]
+    assert max(sizes) < len(sizes) / 5
+
+
 def true_score(params: dict) -> float:
     return 0.02 * int(params["depth"]) - 0.05 * abs(math.log10(float(params["rate"])) + 2)
 

@@ -38,6 +38,16 @@ def test_similar_sets_of_every_size_and_in_crowded_buckets(spark):
     assert_every_partner_is_found(values(similar_partners(rows, 0.7)), dict(enumerate(sets)))
 
 
+def test_crowds_of_near_copies_and_of_near_misses_are_not_paired(spark):
+    crowd = 30_000
+    copies = spark.range(crowd).selectExpr("id", "array_append(sequence(-9L, -1L), id) AS items")
+    # These have six items in common, and three that put them on a grid: at most 7 of 11 agree.
+    grid = "array(100000 + id % 173, 200000 + id % 179, 300000 + id % 181)"
+    misses = spark.range(crowd, 2 * crowd).selectExpr("id", f"concat(sequence(-26L, -21L), {grid})")
+    found = similar_partners(copies.union(misses), 0.7)
+    assert values(found.groupBy("similarity").count()) == [(9 / 11, crowd)]
+
+
 def test_a_threshold_that_the_filter_cannot_honour_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         similar_partners(table(spark, [], "id int, items array<int>"), 0.5)

@@ -91,7 +91,7 @@ def test_running_summaries_match_a_plain_scan(spark, configure, slices):
 def test_running_summaries_spread_a_hot_key(skewed, configure):
     configure({"spark.sql.shuffle.partitions": "24"})
     ranked = running.with_earlier(skewed, ["key"], ["id"], rank=running.earlier_count())
-    assert busiest_task_share(ranked) < 0.25
+    assert busiest_task_share(ranked) < 0.1
     assert ranked.where("key = 0 AND id != 2 * rank").isEmpty()
 
 

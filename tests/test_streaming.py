@@ -57,6 +57,11 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, sampl
     assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]*"))) == 4
 
 
+def test_a_backlog_needs_at_least_one_batch(spark, samples):
+    with pytest.raises(ValueError, match="at least one batch"):
+        stream_version_state(spark, samples / "sf0.001", batches=0)
+
+
 def test_a_resolved_alert_is_withdrawn(spark, make_export, tmp_path):
     def alerts_after(*updates):
         versions = [version("m", 1, current_stage="Production")]
