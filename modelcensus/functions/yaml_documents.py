@@ -117,7 +117,7 @@ class _GuardedLoader(SafeLoader):
 
 
 class _QuickLoader(SafeLoader):
-    """The safe loader without its bookkeeping for aliases, which takes half of its time."""
+    """The safe loader without its bookkeeping for aliases, which takes a quarter of its time."""
 
     def construct_document(self, node: yaml.Node, depth: int = 1) -> Any:
         if depth > MAX_NESTING:

@@ -68,6 +68,7 @@ def with_earlier(
 
     The ``order`` columns sort ascending with nulls first, and must tell a group's rows apart.
     The slices are stored, since their bounds come from a sample and must not change afterwards.
+    Sampling runs the last stage of ``rows`` a second time, so store them first if that is costly.
     """
     ranges = rows.repartitionByRange(*keys, *order)
     sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))

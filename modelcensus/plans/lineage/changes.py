@@ -15,6 +15,7 @@ from modelcensus.plans.extraction.documents import feature_specs, manifests, sig
 from modelcensus.plans.lineage.features import used_features
 from modelcensus.plans.terms import VERSION_KEY, VERSION_ORDER, versions_and_runs
 from modelcensus.sources.registry import Registry, Source, open_registry
+from modelcensus.sources.scratch import materialize
 
 
 def _changes_between_versions(registry: Registry, per_run: DataFrame, modified: str) -> DataFrame:
@@ -63,8 +64,9 @@ def signature_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The input columns that each version added, removed or retyped, which may break callers."""
     registry = open_registry(spark, source)
     decoded = manifests(registry.artifacts, registry.registered_run_ids)
-    inputs = decoded.select("run_id", _input_types().alias("entries")).where(has_items("entries"))
-    return _changes_between_versions(registry, inputs, "retyped").withColumnsRenamed(
+    inputs = materialize(decoded.select("run_id", _input_types().alias("entries")))
+    changes = _changes_between_versions(registry, inputs.where(has_items("entries")), "retyped")
+    return changes.withColumnsRenamed(
         {"key": "column_name", "old_value": "old_type", "new_value": "new_type"}
     )
 
@@ -74,7 +76,7 @@ def feature_changes(spark: SparkSession, source: Source) -> DataFrame:
     registry = open_registry(spark, source)
     specs = feature_specs(registry.artifacts, registry.registered_run_ids).where("lists_columns")
     used = F.map_from_entries(F.transform(used_features(), lambda f: F.struct(f, F.lit(True))))
-    features = specs.select("run_id", used.alias("entries"))
+    features = materialize(specs.select("run_id", used.alias("entries")))
     changes = _changes_between_versions(registry, features, "changed")
     return changes.select(*VERSION_KEY, "key.*", "previous_version", "change")
 

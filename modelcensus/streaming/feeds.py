@@ -23,7 +23,7 @@ INBOX_FILE_BYTES = 2**20
 
 LAYERS_BEFORE_COMPACTION = 32
 
-# The column that tells in which order a table's rows came in.
+# The columns that tell in which order a table's rows came in.
 ARRIVAL_ORDER = {
     "version_updates": ["received_at", "update_id"],
     "run_fetches": ["fetched_at", "fetch_id"],
@@ -86,16 +86,19 @@ class StreamJob:
     def run(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Give ``handle`` the new or changed rows and the number of each batch, until none is left.
 
-        After a stop, the unfinished batch comes again with the same rows and number.
+        After a stop, the unfinished batch comes again with the same rows and number. Until the
+        first file arrives, an empty batch stands in for the first, so that the tables exist.
         """
+        checkpoint = files.join_path(self.folder, "checkpoint")
         writer = stream.writeStream.outputMode("update").trigger(availableNow=True)
-        writer = writer.option("checkpointLocation", files.join_path(self.folder, "checkpoint"))
         with _state_partitions_for_the_machine(self.spark):
-            query = writer.foreachBatch(handle).start()
+            query = writer.foreachBatch(handle).start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        if not files.matching(self.spark, checkpoint, "offsets/*"):
+            handle(self.spark.createDataFrame([], stream.schema).limit(0), 0)
 
     def maintain(self, name: str, keys: Sequence[str], aggregates: DataFrame) -> DataFrame:
         """Keep a table equal to a streaming aggregation by ``keys``, and return its rows."""

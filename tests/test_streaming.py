@@ -57,6 +57,15 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, sampl
     assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]*"))) == 4
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_gives_no_rows_before_its_first_file(spark, tmp_path, name):
+    for table in ("model_versions", "runs", "experiments"):
+        write_table(tmp_path / f"{table}.parquet", table, [])
+    for feed in feeds.ARRIVAL_ORDER:
+        (tmp_path / f"{feed}.parquet").mkdir()
+    assert STREAMS[name](spark, tmp_path).isEmpty()
+
+
 def test_a_backlog_needs_at_least_one_batch(spark, samples):
     with pytest.raises(ValueError, match="at least one batch"):
         stream_version_state(spark, samples / "sf0.001", batches=0)
