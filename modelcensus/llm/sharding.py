@@ -19,7 +19,7 @@ from modelcensus.llm.frames import ranked
 from modelcensus.operators.joins import lookup
 from modelcensus.sources.scratch import materialize
 
-MAX_STEPS = 10
+MAX_STEPS = 20
 
 Route = tuple[int, int]
 
@@ -51,13 +51,12 @@ def shard_linked(
     edges = _edges(links, rows)
     start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard")
     wishes = _wishes(edges, edges.select("node").distinct().select("node", start))
-    idle = 0
     for step in range(max_steps):
-        moved = _move(wishes, _target(step), capacities)
-        idle = 0 if moved is not None or step == 0 else idle + 1
-        if moved is not None:
-            wishes = _wishes(edges, moved)
-        elif idle == 2:
+        asking = wishes.withColumns(_requests(step))
+        room, demand, postponed = _tally(asking, capacities)
+        if quotas := plan_quotas(demand, room):
+            wishes = _wishes(edges, _move(asking, demand, quotas))
+        elif step and not plan_quotas(demand + postponed, room):
             break
     return _fill(lookup(rows, wishes, "node"), capacities)
 
@@ -96,15 +95,27 @@ def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(votes.groupBy("node").agg(*summary))
 
 
-def _target(step: int) -> Column:
-    """Where a node asks to go. Two neighbours that moved at once would only trade places.
+def _requests(step: int) -> dict[str, Column]:
+    """The ``target`` that a node asks for, and whether it ``may_move`` in this step.
 
-    So at first all follow their leaders, and later steps allow moves up and down by turns.
+    Two neighbours that moved at once would only trade places. So at first all follow their
+    leaders, and from then on two random halves of the nodes take turns.
     """
     if step == 0:
-        return F.nullif("leader_shard", "shard")
-    is_its_turn = (F.col("best") > F.col("shard")) == bool(step % 2)
-    return F.when((F.col("gain") > 0) & is_its_turn, F.col("best"))
+        return {"target": F.nullif("leader_shard", "shard"), "may_move": F.lit(True)}
+    half = F.pmod(F.xxhash64("node", F.lit((step + 1) // 2)), F.lit(2))
+    return {"target": F.when(F.col("gain") > 0, F.col("best")), "may_move": half == step % 2}
+
+
+def _tally(asking: DataFrame, capacities: Sequence[int]) -> tuple[list[int], Counter, Counter]:
+    """Each shard's room, and for each route how many ask for it now and how many must wait."""
+    room, demand, postponed = list(capacities), Counter(), Counter()
+    routes = asking.groupBy("shard", "target", "may_move").count()
+    for origin, target, may_move, count in routes.collect():
+        room[origin] -= count
+        if target is not None:
+            (demand if may_move else postponed)[origin, target] = count
+    return room, demand, postponed
 
 
 def plan_quotas(demand: Mapping[Route, int], room: Sequence[int]) -> dict[Route, int]:
@@ -127,17 +138,9 @@ def plan_quotas(demand: Mapping[Route, int], room: Sequence[int]) -> dict[Route,
     return {route: quota for route, quota in quotas.items() if quota}
 
 
-def _move(wishes: DataFrame, target: Column, capacities: Sequence[int]) -> DataFrame | None:
-    """Each ``node`` with its ``shard`` after the granted moves; None if none is granted."""
-    asking = wishes.withColumn("target", target)
-    room, demand = list(capacities), {}
-    for origin, wanted, count in asking.groupBy("shard", "target").count().collect():
-        room[origin] -= count
-        if wanted is not None:
-            demand[origin, wanted] = count
-    quotas = plan_quotas(demand, room)
-    if not quotas:
-        return None
+def _move(asking: DataFrame, demand: Mapping[Route, int], quotas: Mapping[Route, int]) -> DataFrame:
+    """Each ``node`` with its ``shard`` after those who gain most have used up the quotas."""
+    asking = asking.withColumn("target", F.when(F.col("may_move"), F.col("target")))
     if quotas == demand:
         return asking.select("node", F.coalesce("target", "shard").alias("shard"))
     routes = [{"shard": a, "target": b, "quota": quota} for (a, b), quota in quotas.items()]
