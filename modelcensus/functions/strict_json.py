@@ -8,30 +8,71 @@ Here a document must be JSON as a whole, and schemas declare their leaves as ``v
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelcensus.functions.values import ColumnOrName, bind
+from modelcensus.functions.values import ColumnOrName, bind, named
 
 # How non-finite numbers are spelled, as JSON strings.
 NON_FINITE_NAMES = ("NaN", "Infinity", "-Infinity")
 
+# A key with its colon, another string, a brace, or whatever lies between those.
+TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"(?:[ \t\r\n]*+:)?|[{}]|[^"{}]++|"'
+
 
 def strict_json(text: ColumnOrName, schema: str) -> Column:
     """The text read as ``schema``; null unless all of it is one JSON value of that kind.
 
     A nested part of the wrong kind is null and leaves its siblings intact. An absent ``variant``
-    field is SQL null, while an explicit ``null`` is a variant. Whether an object may repeat a key
-    is up to the session's ``spark.sql.variant.allowDuplicateKeys``.
+    field is SQL null, while an explicit ``null`` is a variant. Of a key that an object repeats,
+    the last value counts.
     """
     # The text is followed by its own hash, which comes second only if the text is just one value.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    # Variants refuse repeated keys. Only texts that fail for no plainer reason are tried again.
+    mended = F.when(F.json_array_length(sealed) == 2, _without_repeated_keys(sealed))
     return bind(
-        F.try_parse_json(sealed),
+        F.coalesce(F.try_parse_json(sealed), F.try_parse_json(mended)),
         lambda pair: F.when(
             F.try_variant_get(pair, "$[1]", "long") == seal, F.try_variant_get(pair, "$[0]", schema)
         ),
     )
 
 
+def _without_repeated_keys(text: Column) -> Column:
+    """JSON text in which each key that its object repeats later has a meaningless name."""
+
+    def renamed(backwards: Column) -> Column:
+        def step(state: Column, token: Column) -> Column:
+            objects, place = state["objects"], state["place"]
+            keys, outer = F.get(objects, 0), F.slice(objects, 2, F.size(objects))
+            key = F.try_parse_json(F.regexp_extract(token, r'(?s)\A(".*"\s*):\z', 1)).cast("string")
+            with_key = F.array_prepend(outer, F.array_union(keys, F.array(key)))
+            fields = named(
+                objects=F.when(token == "}", F.array_prepend(objects, no_keys))
+                .when(token == "{", outer)
+                .when(key.isNotNull(), with_key)
+                .otherwise(objects),
+                repeats=F.when(
+                    F.array_contains(keys, key), F.array_append(state["repeats"], place)
+                ).otherwise(state["repeats"]),
+                place=place + 1,
+            )
+            return F.struct(*fields)
+
+        def rewritten(state: Column) -> Column:
+            def spelled(token: Column, place: Column) -> Column:
+                unused = F.format_string('"\\u0000%d":', place)
+                return F.when(F.array_contains(state["repeats"], place), unused).otherwise(token)
+
+            return F.array_join(F.reverse(F.transform(backwards, spelled)), "")
+
+        no_keys = F.array().cast("array<string>")
+        state_type = "struct<objects:array<array<string>>, repeats:array<int>, place:int>"
+        start = F.struct(F.array(), F.array(), F.lit(0)).cast(state_type)
+        return F.aggregate(backwards, start, step, rewritten)
+
+    return bind(F.reverse(F.regexp_extract_all(text, F.lit(TOKEN), 0)), renamed)
+
+
 def is_json_array(text: ColumnOrName) -> Column:
     """Whether all of the text is one JSON array. Never null."""
     return strict_json(text, "array<variant>").isNotNull()

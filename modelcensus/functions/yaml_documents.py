@@ -1,7 +1,8 @@
 """Typed columns from the two YAML documents of a run.
 
-Spark has no YAML reader, so this is the one place where Python runs on executors. It only picks
-fields out of documents, in Arrow batches; what the fields mean is decided by Spark expressions.
+Spark has no YAML reader, so here Python runs on executors. It only picks fields out of documents,
+in Arrow batches; what the fields mean is decided by Spark expressions. Aliases and merges are
+written out for the picked fields alone, so no other key can make a document costly or unreadable.
 The module travels with each task and imports nothing from the package, so executors need only
 PyYAML and PyArrow.
 """
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SIGNATURE_TYPE = pa.list_(pa.struct({"name": pa.string(), "type": pa.string()}))
 MANIFEST_TYPE = pa.struct(
     {
         "readable": pa.bool_(),
@@ -28,6 +30,9 @@ MANIFEST_TYPE = pa.struct(
         "flavors": pa.list_(pa.string()),
         "loader_module": pa.string(),
         "loader_readable": pa.bool_(),
+        "signature_inputs_listed": SIGNATURE_TYPE,
+        "signature_outputs_listed": SIGNATURE_TYPE,
+        "problem": pa.string(),
     }
 )
 INPUT_COLUMN_TYPE = pa.struct(
@@ -45,18 +50,29 @@ FEATURE_SPEC_TYPE = pa.struct(
         "tables": pa.list_(pa.string()),
         "lists_columns": pa.bool_(),
         "input_columns": pa.list_(INPUT_COLUMN_TYPE),
+        "problem": pa.string(),
     }
 )
 
-# Documents beyond these bounds are attacks on the parser and count as unreadable: deeper nesting
-# overflows its native stack, and aliases of aliases grow exponentially.
-MAX_NESTING = 200
-MAX_NODES_PER_CHARACTER = 100
+# Aliases may blow a picked field up to this many characters, plus so many times the document's
+# values. A larger one is null, with the problem ``field_expands_without_end``.
+FIELD_ALLOWANCE = 2**20
+FIELD_EXPANSION = 100
 
-# A file this short can't nest deeply enough to overflow the stack.
-HARMLESS_BYTES = 4096
+# The parser takes time by the square of the open brackets. A document that opens more than these
+# is given up, with the problem ``brackets_without_end``.
+MAX_OPEN_BRACKETS = 20_000
 
-SafeLoader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
+Parser = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
+
+# YAML's own tags. A key with the merge tag stands for the entries of other mappings.
+STANDARD = "tag:yaml.org,2002:"
+TEXT_TAG, MERGE_TAG, VALUE_TAG = (STANDARD + name for name in ("str", "merge", "value"))
+COLLECTIONS = {
+    yaml.MappingStartEvent: (dict, {None, "!", STANDARD + "map", STANDARD + "set"}),
+    yaml.SequenceStartEvent: (list, {None, "!", *(STANDARD + n for n in ("seq", "omap", "pairs"))}),
+}
+MERGED = ("<<",)
 
 
 def read_manifest(content: Column | str) -> Column:
@@ -64,9 +80,9 @@ def read_manifest(content: Column | str) -> Column:
 
     ``loader_readable`` says that nothing on the way to the loader is misshapen, so that even a
     null ``loader_module`` is the manifest's answer. A signature that is filled but no mapping
-    voids every field but ``readable``.
+    voids every field but ``readable``. A side that is a YAML list is also given as ``_listed``.
     """
-    return _document_column(content, _manifest_fields, MANIFEST_TYPE)
+    return _document_column(content, manifest_fields, MANIFEST_TYPE)
 
 
 def read_feature_spec(content: Column | str) -> Column:
@@ -74,135 +90,216 @@ def read_feature_spec(content: Column | str) -> Column:
 
     Absent values get their defaults while explicit nulls stay null, ``input_columns`` included.
     """
-    return _document_column(content, _feature_spec_fields, FEATURE_SPEC_TYPE)
+    return _document_column(content, feature_spec_fields, FEATURE_SPEC_TYPE)
+
+
+class _Endless(Exception):
+    """Going on would take time or memory out of all proportion to the document."""
+
+
+class Document:
+    """A parsed file, in which aliases still share their values and merges aren't carried out."""
+
+    def __init__(self, text: str):
+        self.size, self.budget, self.problem = 0, 0, None
+        (self.root,) = self._parse(Parser(text))
+        if not isinstance(self.root, dict):
+            raise yaml.YAMLError("the top level is no mapping")
+
+    def _parse(self, parser: Parser) -> list:
+        anchors, enclosing, items, brackets = {}, [], [], 0
+        while event := parser.get_event():
+            kind = type(event)
+            if kind is yaml.ScalarEvent:
+                is_key = bool(enclosing) and type(enclosing[-1][-1]) is dict and not len(items) % 2
+                items.append(_scalar(parser, event, is_key))
+                self.size += len(event.value)
+            elif kind is yaml.AliasEvent:
+                items.append(anchors[event.anchor])
+                continue
+            elif kind in COLLECTIONS:
+                empty, tags = COLLECTIONS[kind]
+                if event.tag not in tags:
+                    raise yaml.YAMLError(f"the tag {event.tag} is not plain data")
+                if (brackets := brackets + bool(event.flow_style)) > MAX_OPEN_BRACKETS:
+                    raise _Endless
+                items.append(empty())
+            else:
+                if isinstance(event, yaml.CollectionEndEvent):
+                    _fill(enclosing[-1][-1], items)
+                    items, brackets = enclosing.pop(), max(brackets - 1, 0)
+                continue
+            self.size += 1
+            if event.anchor in anchors:
+                raise yaml.YAMLError(f"the anchor {event.anchor} is defined twice")
+            if event.anchor is not None:
+                anchors[event.anchor] = items[-1]
+            if kind is not yaml.ScalarEvent:
+                enclosing.append(items)
+                items = []
+        return items
+
+    def field(self, build: Callable[..., Any], *values: Any) -> Any:
+        """``build(*values)``, or None if that expands without end."""
+        self.budget = FIELD_ALLOWANCE + FIELD_EXPANSION * self.size
+        try:
+            return build(*values)
+        except _Endless:
+            self.problem = "field_expands_without_end"
+            return None
+
+    def _spend(self, characters: int) -> None:
+        self.budget -= characters + 1
+        if self.budget < 0:
+            raise _Endless
+
+    def mapping(self, value: Any) -> dict | None:
+        """A mapping's entries, merged ones first; None for anything else."""
+        if not isinstance(value, dict):
+            return None
+        self._spend(len(value))
+        if MERGED not in value:
+            return value
+        # Own entries beat merged ones, and those of an earlier source beat those of a later one.
+        sources, pending = {}, [value]
+        while pending:
+            if id(source := pending.pop()) not in sources:
+                sources[id(source)] = source
+                pending += reversed(source.get(MERGED, ()))
+                self._spend(len(source) + len(source.get(MERGED, ())))
+        entries = {key: item for s in reversed(sources.values()) for key, item in s.items()}
+        del entries[MERGED]
+        return entries
+
+    def listed_items(self, entries: Any) -> Iterator[tuple[Any, Any]]:
+        """The keys and values of all mappings in a list."""
+        for entry in entries if isinstance(entries, list) else ():
+            yield from (self.mapping(entry) or {}).items()
+
+    def string(self, value: Any) -> str | None:
+        """The value if it is a string."""
+        return self.text(value) if isinstance(value, str) else None
+
+    def text(self, value: Any) -> str | None:
+        """Strings and nulls as they are, anything else as compact JSON."""
+        if value is None or isinstance(value, str):
+            self._spend(len(value or ""))
+            return value
+        # Text that is ready to be written waits as a tuple, which no YAML value is.
+        written, pending = [], [value]
+        while pending:
+            item = pending.pop()
+            if isinstance(item, list):
+                parts = [part for member in item for part in ((",",), member)]
+                pending += reversed([("[",), *parts[1:], ("]",)])
+            elif (entries := self.mapping(item)) is not None:
+                parts = [p for key, v in entries.items() for p in ((",",), (_json_key(key),), v)]
+                pending += reversed([("{",), *parts[1:], ("}",)])
+            else:
+                written.append(item[0] if isinstance(item, tuple) else _json(item))
+                self._spend(len(written[-1]))
+        return "".join(written)
+
+
+def _scalar(parser: Parser, event: yaml.ScalarEvent, is_key: bool) -> Any:
+    tag = event.tag
+    if tag is None or tag == "!":
+        tag = parser.resolve(yaml.ScalarNode, event.value, event.implicit)
+    if tag == TEXT_TAG or (is_key and tag == VALUE_TAG):
+        return event.value
+    if is_key and tag == MERGE_TAG:
+        return MERGED
+    return parser.construct_object(yaml.ScalarNode(tag, event.value), deep=True)
+
+
+def _fill(collection: list | dict, items: list) -> None:
+    if isinstance(collection, list):
+        collection += items
+        return
+    for key, value in zip(items[::2], items[1::2], strict=True):
+        if key == MERGED:
+            value = (value if isinstance(value, list) else [value]) + collection.get(MERGED, [])
+            if not all(isinstance(source, dict) for source in value):
+                raise yaml.YAMLError("only mappings can be merged")
+        collection[key] = value
+
+
+def _json(scalar: Any) -> str:
+    return json.dumps(scalar, ensure_ascii=False, default=str)
+
+
+def _json_key(key: Any) -> str:
+    spelled = _json(key)
+    return f"{spelled}:" if spelled.startswith('"') else f'"{spelled}":'
+
+
+def pick_fields(content: bytes | None, pick: Callable[[Document], dict]) -> dict:
+    """What ``pick`` finds in a UTF-8 YAML file, whether it is ``readable``, and any ``problem``."""
+    try:
+        document = Document((content or b"").decode())
+        return {"readable": True, **pick(document), "problem": document.problem}
+    except _Endless:
+        return {"readable": False, "problem": "brackets_without_end"}
+    except (yaml.YAMLError, ValueError, LookupError, TypeError, AttributeError, OverflowError):
+        # Scalars that don't fit their tag, such as the 45th of a month, raise all of these.
+        return {"readable": False, "problem": "no_yaml_mapping"}
 
 
 def _document_column(
-    content: Column | str, pick: Callable[[dict], dict], arrow_type: pa.StructType
+    content: Column | str, pick: Callable[[Document], dict], arrow_type: pa.StructType
 ) -> Column:
     def read_yaml(files: pa.Array) -> pa.Array:
-        documents = map(load_mapping, files.to_pylist())
-        return pa.array(
-            [
-                {"readable": False} if document is None else {"readable": True, **pick(document)}
-                for document in documents
-            ],
-            arrow_type,
-        )
+        return pa.array([pick_fields(file, pick) for file in files.to_pylist()], arrow_type)
 
     # Spark would copy a deterministic function into every filter on its result, parsing twice.
     return F.arrow_udf(read_yaml, from_arrow_type(arrow_type)).asNondeterministic()(content)
 
 
-class _GuardedLoader(SafeLoader):
-    """The safe loader, which builds plain data only, with bounds on nesting and on aliases."""
-
-    def __init__(self, text: str):
-        super().__init__(text)
-        self.depth = 0
-        self.node_budget = MAX_NODES_PER_CHARACTER * len(text)
-
-    def descend_resolver(self, parent: yaml.Node | None, index: Any) -> None:
-        self.depth += 1
-        if self.depth > MAX_NESTING:
-            raise yaml.YAMLError("nested too deeply")
-
-    def ascend_resolver(self) -> None:
-        self.depth -= 1
-
-    def construct_document(self, node: yaml.Node) -> Any:
-        if _expanded_nodes(node, {}) > self.node_budget:
-            raise yaml.YAMLError("too many aliases")
-        return super().construct_document(node)
-
-
-class _QuickLoader(SafeLoader):
-    """The safe loader without its bookkeeping for aliases, which takes a quarter of its time."""
-
-    def construct_document(self, node: yaml.Node, depth: int = 1) -> Any:
-        if depth > MAX_NESTING:
-            raise yaml.YAMLError("nested too deeply")
-        build, below = self.construct_document, depth + 1
-        match node.id, node.tag:
-            case "scalar", "tag:yaml.org,2002:str":
-                return node.value
-            case "sequence", "tag:yaml.org,2002:seq":
-                return [build(item, below) for item in node.value]
-            case "mapping", "tag:yaml.org,2002:map":
-                self.flatten_mapping(node)
-                return {build(key, below): build(value, below) for key, value in node.value}
-        return self.construct_object(node, deep=True)
-
-
-def load_mapping(content: bytes | None) -> dict | None:
-    """The mapping that a UTF-8 YAML file holds, or None if the file is unreadable."""
-    if not content:
-        return None
-    is_harmless = len(content) <= HARMLESS_BYTES and b"&" not in content
-    try:
-        document = yaml.load(content.decode(), _QuickLoader if is_harmless else _GuardedLoader)
-    except Exception:
-        # Besides YAMLError, bad scalars raise ValueError, KeyError, AttributeError and more.
-        return None
-    return document if isinstance(document, dict) else None
-
-
-def _expanded_nodes(node: yaml.Node, counted: dict[yaml.Node, int]) -> int:
-    """How many nodes there would be if every alias were written out."""
-    if node not in counted:
-        counted[node] = 1
-        if isinstance(node, yaml.MappingNode):
-            counted[node] += sum(_expanded_nodes(n, counted) for pair in node.value for n in pair)
-        elif isinstance(node, yaml.SequenceNode):
-            counted[node] += sum(_expanded_nodes(n, counted) for n in node.value)
-    return counted[node]
-
-
-def _text(value: Any) -> str | None:
-    """Strings and nulls as they are, anything else as compact JSON."""
-    if value is None or isinstance(value, str):
-        return value
-    try:
-        return json.dumps(value, separators=(",", ":"), ensure_ascii=False, default=str)
-    except (TypeError, ValueError, RecursionError):
-        return None
-
-
-def _listed_items(entries: Any) -> Iterator[tuple[Any, Any]]:
-    """The keys and values of all mappings in a list."""
-    for entry in entries if isinstance(entries, list) else ():
-        if isinstance(entry, dict):
-            yield from entry.items()
-
-
-def _manifest_fields(manifest: dict) -> dict:
-    signature = manifest.get("signature") or {}
-    if not isinstance(signature, dict):
-        return {}
-    fields = {f"signature_{side}": _text(signature.get(side)) for side in ("inputs", "outputs")}
-    if isinstance(flavors := manifest.get("flavors", {}), dict):
-        fields["flavors"] = [_text(name) for name in flavors] or None
-        if isinstance(generic := flavors.get("python_function", {}), dict):
-            loader = generic.get("loader_module")
-            fields["loader_module"] = loader if isinstance(loader, str) else None
+def manifest_fields(document: Document) -> dict:
+    """The fields of ``MANIFEST_TYPE`` that a document has."""
+
+    def section(value: Any) -> dict | None:
+        return document.field(document.mapping, value)
+
+    def columns(side: list) -> list:
+        return [
+            entry and {key: document.string(entry.get(key)) for key in ("name", "type")}
+            for entry in map(document.mapping, side)
+        ]
+
+    manifest, fields = section(document.root) or {}, {}
+    if (signature := section(manifest.get("signature") or {})) is None:
+        return fields
+    for name in ("inputs", "outputs"):
+        fields[f"signature_{name}"] = document.field(document.text, side := signature.get(name))
+        if isinstance(side, list):
+            fields[f"signature_{name}_listed"] = document.field(columns, side)
+    if (flavors := section(manifest.get("flavors", {}))) is not None:
+        fields["flavors"] = document.field(list, map(document.text, flavors)) or None
+        if (generic := section(flavors.get("python_function", {}))) is not None:
+            fields["loader_module"] = document.field(document.string, generic.get("loader_module"))
             fields["loader_readable"] = True
     return fields
 
 
-def _feature_spec_fields(spec: dict) -> dict:
+def feature_spec_fields(document: Document) -> dict:
+    """The fields of ``FEATURE_SPEC_TYPE``."""
+    text = document.text
+
+    def column(name: Any, own: dict) -> dict:
+        settings = {"table_name": "", "feature_name": name, "lookup_key": []}
+        settings |= document.mapping(own)
+        if (keys := settings["lookup_key"]) is not None:
+            keys = [text(key) for key in (keys if isinstance(keys, list) else [keys])]
+        copied = {key: text(settings.get(key)) for key in ("source", "table_name", "feature_name")}
+        return {"column_name": text(name), **copied, "lookup_keys": keys}
+
+    spec = document.field(document.mapping, document.root) or {}
     listed = spec.get("input_columns", ())
-    columns = [_input_column(*item) for item in _listed_items(listed) if isinstance(item[1], dict)]
+    tables = (text(name) for name, _ in document.listed_items(spec.get("input_tables")))
+    columns = (column(*item) for item in document.listed_items(listed) if isinstance(item[1], dict))
     return {
-        "tables": [_text(name) for name, _ in _listed_items(spec.get("input_tables"))],
+        "tables": document.field(list, tables),
         "lists_columns": isinstance(listed, list),
-        "input_columns": None if listed is None else columns,
+        "input_columns": None if listed is None else document.field(list, columns),
     }
-
-
-def _input_column(name: Any, settings: dict) -> dict:
-    settings = {"table_name": "", "feature_name": name, "lookup_key": []} | settings
-    keys = settings["lookup_key"]
-    if keys is not None:
-        keys = [_text(key) for key in (keys if isinstance(keys, list) else [keys])]
-    copied = {key: _text(settings.get(key)) for key in ("source", "table_name", "feature_name")}
-    return {"column_name": _text(name), **copied, "lookup_keys": keys}

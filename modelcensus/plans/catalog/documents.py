@@ -15,10 +15,11 @@ from modelcensus.sources.tables import publish
 def decode_manifests(spark: SparkSession, source: Source, *, out: Folder = None) -> DataFrame:
     """All model manifests as a typed table, in which a bad file is a row that isn't ``readable``.
 
-    ``out`` gets the table ``manifests``.
+    ``out`` gets the table ``manifests``, which also names each bad file's ``problem``.
     """
-    decoded = manifests(open_registry(spark, source).artifacts).drop("loader_readable")
-    return publish(decoded, output_folder(spark, out), "manifests")
+    shown = ["readable", "signature_inputs", "signature_outputs", "flavors", "loader_module"]
+    decoded = manifests(open_registry(spark, source).artifacts).select("run_id", *shown, "problem")
+    return publish(decoded, output_folder(spark, out), "manifests").drop("problem")
 
 
 def feature_spec_columns(spark: SparkSession, source: Source, *, out: Folder = None) -> DataFrame:
@@ -44,11 +45,10 @@ def feature_spec_columns(spark: SparkSession, source: Source, *, out: Folder = N
 
 def signature_columns(spark: SparkSession, source: Source) -> DataFrame:
     """The input and output columns in every run's model signature, one row each."""
-    sides = manifests(open_registry(spark, source).artifacts).select(
-        "run_id", *named(inputs="signature_inputs", outputs="signature_outputs")
-    )
-    columns = sides.unpivot("run_id", ["inputs", "outputs"], "side", "signature").select(
-        "run_id", "side", F.posexplode(signature_entries("signature")).alias("index", "entry")
+    entries = {side: signature_entries(f"signature_{side}") for side in ("inputs", "outputs")}
+    sides = manifests(open_registry(spark, source).artifacts).select("run_id", *named(**entries))
+    columns = sides.unpivot("run_id", list(entries), "side", "signature").select(
+        "run_id", "side", F.posexplode("signature").alias("index", "entry")
     )
     return columns.where("entry IS NOT NULL").select(
         "run_id",

@@ -10,7 +10,6 @@ from modelcensus import vocabulary as words
 from modelcensus.functions.strict_json import json_string, strict_json
 from modelcensus.functions.values import ColumnOrName, bind, named
 from modelcensus.functions.yaml_documents import read_feature_spec, read_manifest
-from modelcensus.operators.balance import spread_if_small
 
 SIGNATURE_SCHEMA = "array<struct<name:variant, type:variant>>"
 
@@ -42,7 +41,7 @@ def decode_files(
     files: DataFrame, keys: list[str], kind: DocumentKind, wanted: DataFrame | None
 ) -> DataFrame:
     """The ``keys`` and fields of each distinct file, optionally just for some ``wanted`` keys."""
-    distinct = spread_if_small(_distinct_files(files, keys, wanted), files)
+    distinct = _distinct_files(files, keys, wanted)
     return distinct.withColumn("document", kind.read("content")).select(*keys, "document.*")
 
 
@@ -72,24 +71,26 @@ def with_documents(
         kind.name: F.when(F.col(kind.name).isNotNull(), kind.read(f"{kind.name}.content"))
         for kind in kinds
     }
-    return spread_if_small(runs, artifacts).withColumns(parsed)
+    return runs.withColumns(parsed)
 
 
-def signature_entries(side: ColumnOrName) -> Column:
+def signature_entries(side: str) -> Column:
     """One side of a manifest's signature as a list of ``{name, type}``.
 
-    It is null unless the side is a JSON array, and an element is null unless it is an object.
+    It is null unless the side is a YAML list or a JSON array, and an element is null unless it is
+    an object.
     """
-    return F.transform(
+    from_text = F.transform(
         strict_json(side, SIGNATURE_SCHEMA),
         lambda entry: F.when(
             entry.isNotNull(),
             F.struct(*named(name=json_string(entry["name"]), type=json_string(entry["type"]))),
         ),
     )
+    return F.coalesce(f"{side}_listed", from_text)
 
 
-def column_names(side: ColumnOrName) -> Column:
+def column_names(side: str) -> Column:
     """The distinct names of the columns on one side of a manifest's signature."""
     return F.array_distinct(F.array_compact(signature_entries(side)["name"]))
 

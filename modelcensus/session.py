@@ -15,8 +15,13 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Of a key that a JSON object repeats, the last value counts. Otherwise the text is refused.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Parsing a document costs far more than its bytes suggest, so even small shuffles stay split.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Streams drop no late row, so their state only grows and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from modelcensus.functions import collections, times
-from modelcensus.functions.strict_json import is_json_array
+from modelcensus.functions.strict_json import is_json_array, strict_json
 from modelcensus.functions.values import parsed_number, version_number
-from modelcensus.functions.yaml_documents import load_mapping
+from modelcensus.functions.yaml_documents import feature_spec_fields, manifest_fields, pick_fields
 from tests.support.brute_force import mapping_in, strict
 
 SCALARS = st.none() | st.booleans() | st.integers(-9, 9) | st.text(max_size=4)
@@ -29,6 +29,12 @@ def evaluate(spark, expression, inputs, data_type="string"):
     return [value for (value,) in rows.select(expression).collect()]
 
 
+def load_mapping(content: bytes | None) -> dict | None:
+    """A whole document, written out as if it were one picked field."""
+    found = pick_fields(content, lambda whole: {"json": whole.field(whole.text, whole.root)})
+    return json.loads(found["json"]) if found["readable"] else None
+
+
 def test_version_numbers_are_plain_ascii_integers(spark):
     numbers = {"7": 7, "007": 7, " 7 ": 7, "+7": 7, "-7": -7, "9" * 18: int("9" * 18)}
     others = dict.fromkeys(["", "v7", "7.0", "7\n", "\t7", "+ 7", "٧", "1_0", "9" * 19])
@@ -59,6 +65,24 @@ def test_strict_json_accepts_what_python_accepts(spark, cases):
     assert evaluate(spark, is_json_array("x"), texts) == expected
 
 
+@pytest.mark.parametrize("allowed", ["false", "true"])
+def test_the_last_of_repeated_keys_counts_in_any_session(spark, configure, allowed):
+    configure({"spark.sql.variant.allowDuplicateKeys": allowed})
+    texts = [
+        '{"run":{"info":{"run_id":"r"},"x":1,"x":2}}',
+        '{"a":1,"b":{"a":2,"a":[{"a":3},{"a":4}]},"\\u0061" :5}',
+        '{"a":"}{\\"a\\":","b":"a","a":{"b":1,"b":2,"b":3}}',
+    ]
+    broken = ['{"a":1,"a":2', '{"a":01,"a":2}', "{'a':1,'a':2}", '{"a":1,"a":2} 3']
+    parsed = evaluate(spark, F.to_json(strict_json("x", "variant")), texts + broken)
+
+    def meaningful(pairs: list) -> dict:
+        return {key: value for key, value in pairs if not key.startswith("\0")}
+
+    found = [text and json.loads(text, object_pairs_hook=meaningful) for text in parsed]
+    assert found == [*map(json.loads, texts), *[None] * len(broken)]
+
+
 @pytest.mark.parametrize(
     ("data_type", "stored", "expected"),
     [
@@ -141,13 +165,60 @@ def test_yaml_cannot_run_code(tmp_path):
     assert not witness.exists()
 
 
-@pytest.mark.parametrize("level", ["[{aliases}]", "{{<<: [{aliases}]}}"])
-def test_yaml_that_expands_exponentially_is_unreadable(level):
-    lines = ["n0: &n0 {x: 1}"]
-    lines += [f"n{n}: &n{n} " + level.format(aliases=f"*n{n - 1} ," * 9) for n in range(1, 30)]
-    assert load_mapping("\n".join(lines).encode()) is None
+@pytest.mark.parametrize(
+    "text",
+    [
+        "x: &x {a: 1, b: 1}\ny: &y {<<: *x, b: 2, c: 2}\nz: {d: 3, <<: [*x, *y]}",
+        "x: &x {a: 1}\ny: &y {a: 2}\nz: {<<: *x, <<: *y, '<<': 3, =: 4}",
+        "a: {<<: 1}",
+        "a: <<",
+        "a: *nowhere",
+        "a: &twice 1\nb: &twice 2",
+        "a: 1\n---\nb: 2",
+        "a: !custom [1]",
+        "a: !!int x",
+    ],
+)
+def test_merges_and_mistakes_are_read_as_the_standard_safe_loader_reads_them(text):
+    assert load_mapping(text.encode()) == mapping_in(text.encode())
+
+
+def aliases_of_aliases(level: str) -> str:
+    lines = [f"n{n}: &n{n} " + level.format(aliases=f"*n{n - 1} ," * 9) for n in range(1, 30)]
+    return "\n".join(["n0: &n0 {x: 1}", *lines, ""])
 
 
-@pytest.mark.parametrize("depth", [2000, 1_000_000])
-def test_yaml_nested_without_end_is_unreadable(depth):
-    assert load_mapping(b"a: " + b"[" * depth + b"]" * depth) is None
+@pytest.mark.parametrize(
+    "other",
+    [
+        aliases_of_aliases("[{aliases}]"),
+        aliases_of_aliases("{{<<: [{aliases}]}}"),
+        "loop: &loop [*loop]\n",
+        "deep: " + "[" * 10_000 + "]" * 10_000 + "\n",
+        "deep:\n" + "- " * 200_000 + "x\n",
+    ],
+    ids=["aliases", "merges", "loop", "brackets", "blocks"],
+)
+def test_neither_other_keys_nor_comments_change_a_manifest(other):
+    plain = "flavors: {python_function: {loader_module: m}}\n"
+    expected = pick_fields(plain.encode(), manifest_fields)
+    assert expected["loader_module"] == "m"
+    for comment in ("", "# " + "long " * 5000):
+        assert pick_fields((other + plain + comment).encode(), manifest_fields) == expected
+
+
+def test_a_field_that_expands_without_end_is_flagged_and_spares_the_others():
+    bomb = aliases_of_aliases("[{aliases}]")
+    text = bomb + "signature: {inputs: *n29, outputs: &loop [*loop]}\nflavors: {a: {}}"
+    found = pick_fields(text.encode(), manifest_fields)
+    assert (found["readable"], found["problem"]) == (True, "field_expands_without_end")
+    assert (found["signature_inputs"], found["signature_outputs"]) == (None, None)
+    assert found["flavors"] == ["a"]
+    text = bomb + "input_tables: [{t: 1}]\ninput_columns: [{c: {lookup_key: *n29}}]"
+    found = pick_fields(text.encode(), feature_spec_fields)
+    assert (found["tables"], found["input_columns"]) == (["t"], None)
+
+
+def test_brackets_without_end_are_given_up_with_a_reason():
+    found = pick_fields(b"a: " + b"[" * 10**6 + b"]" * 10**6, manifest_fields)
+    assert found == {"readable": False, "problem": "brackets_without_end"}
