@@ -144,7 +144,7 @@ def _move(asking: DataFrame, demand: Mapping[Route, int], quotas: Mapping[Route,
     if quotas == demand:
         return asking.select("node", F.coalesce("target", "shard").alias("shard"))
     routes = [{"shard": a, "target": b, "quota": quota} for (a, b), quota in quotas.items()]
-    routes = F.broadcast(wishes.sparkSession.createDataFrame(pa.Table.from_pylist(routes)))
+    routes = F.broadcast(asking.sparkSession.createDataFrame(pa.Table.from_pylist(routes)))
     queue = asking.where("target IS NOT NULL").withColumn("loss", -F.col("gain"))
     queue = ranked(queue, ["shard", "target"], ["loss", "leader", "node"])
     shard = F.when(F.col("rank") < F.col("quota"), F.col("target")).otherwise(F.col("shard"))
