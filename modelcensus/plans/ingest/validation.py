@@ -22,9 +22,9 @@ class SchemaMismatchError(ValueError):
 def verify_schemas(registry: Registry) -> None:
     """Raise an error that names every missing or mistyped column. Extra columns do no harm."""
     mismatches = []
-    for table, declared in SNAPSHOT_TABLES.items():
+    for table in SNAPSHOT_TABLES:
         found = {f.name: f.dataType.simpleString() for f in registry.stored_schema(table)}
-        for field in declared:
+        for field in registry.declared_schema(table):
             expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
             if actual != expected:
                 mismatches.append(f"{table}.{field.name} should be {expected} but is {actual}")

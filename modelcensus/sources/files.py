@@ -37,10 +37,10 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
-def file_count(spark: SparkSession, path: str) -> int:
-    """How many files lie below a folder."""
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
+    return file_system.getContentSummary(location).getLength()
 
 
 def file_revision(spark: SparkSession, path: str) -> str | None:

@@ -4,11 +4,13 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
 
 from modelcensus.sources.files import join_path
-from modelcensus.sources.schemas import TABLES
+from modelcensus.sources.schemas import TABLES, TABLES_WITH_TAG_MAPS
 
 
 @dataclass(frozen=True)
@@ -16,13 +18,15 @@ class Registry:
     """The tables of one export.
 
     A table is the DataFrame given for it in ``tables``, or else is read with its declared schema
-    from the file or folder ``<folder>/<table>.<file_format>``, in Parquet, ORC or JSON.
+    from the file or folder ``<folder>/<table>.<file_format>``, in Parquet, ORC or JSON. Parquet
+    and ORC may hold version tags as a map instead of a list.
     """
 
     spark: SparkSession
     folder: str | None = None
     file_format: str = "parquet"
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    _footers: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.tables) - set(TABLES)):
@@ -37,14 +41,30 @@ class Registry:
     def table(self, name: str) -> DataFrame:
         """One table of the export."""
         if name in self.tables:
-            return self.tables[name]
-        return self.spark.read.load(self.path(name), self.file_format, TABLES[name])
+            return with_tag_lists(self.tables[name], name)
+        stored = self.spark.read.load(self.path(name), self.file_format, self.declared_schema(name))
+        return with_tag_lists(stored, name)
+
+    def declared_schema(self, name: str) -> StructType:
+        """The schema by which a table is read: of the two for versions, the one that fits."""
+        try:
+            has_map = name in TABLES_WITH_TAG_MAPS and _has_tag_map(self.stored_schema(name))
+        except AnalysisException as error:
+            # A feed may have no files yet.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            has_map = False
+        return (TABLES_WITH_TAG_MAPS if has_map else TABLES)[name]
 
     def stored_schema(self, name: str) -> StructType:
         """The schema that a table really has. JSON files have none but the declared one."""
-        if name in self.tables or self.file_format == "json":
-            return self.table(name).schema
-        return self.spark.read.load(self.path(name), self.file_format).schema
+        if name in self.tables:
+            return self.tables[name].schema
+        if self.file_format == "json":
+            return TABLES[name]
+        if (path := self.path(name)) not in self._footers:
+            self._footers[path] = self.spark.read.load(path, self.file_format).schema
+        return self._footers[path]
 
     def with_tables(self, **tables: DataFrame) -> "Registry":
         """The same export with some tables replaced."""
@@ -98,6 +118,17 @@ class Registry:
         return self.versions_with_run.select("run_id").distinct()
 
 
+def _has_tag_map(schema: StructType) -> bool:
+    return "tags" in schema.names and isinstance(schema["tags"].dataType, MapType)
+
+
+def with_tag_lists(rows: DataFrame, table: str) -> DataFrame:
+    """The rows of a table, with version tags as lists even if they came as maps."""
+    if table in TABLES_WITH_TAG_MAPS and _has_tag_map(rows.schema):
+        return rows.withColumn("tags", F.map_entries("tags"))
+    return rows
+
+
 Source = Registry | str | os.PathLike
 
 

@@ -103,6 +103,12 @@ FEED_TABLES = {
 }
 TABLES = SNAPSHOT_TABLES | FEED_TABLES
 
+# The other form in which versions may be stored.
+TABLES_WITH_TAG_MAPS = {
+    name: record(**{field.name: field.dataType for field in TABLES[name]} | {"tags": TEXT_MAP})
+    for name in ("model_versions", "version_updates")
+}
+
 # The columns of the report, in the order in which its readers expect them.
 REPORT = record(
     model_name=TEXT,

@@ -5,6 +5,7 @@ Spark has put its success marker there. A job that stops midway therefore leaves
 and a rerun replaces its own part and no other. A table has one writer at a time.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,12 @@ from modelcensus.sources.schemas import TEXT, record
 WHOLE = "all"
 FULL_LAYER_SUFFIX = "-full"
 
+# A keyed table with this many layers is folded into one.
+MAX_LAYERS = 32
+
+# Rows that have this column are stored in a folder per value, which a filter on it can skip.
+SECTION = "section"
+
 
 class StoredTable:
     """A table made of named parts, each of which appears whole or not at all."""
@@ -31,16 +38,19 @@ class StoredTable:
         """Make ``rows`` the content of one part, and read them back."""
         attempts = matching(self.spark, join_path(self.path, f"part={part}"), "edition=*")
         edition = int(attempts[-1].removeprefix("edition=")) + 1 if attempts else 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write
+        if SECTION in rows.columns:
+            writer = rows.hint("rebalance", SECTION).write.partitionBy(SECTION)
         folder = join_path(self.path, f"part={part}", f"edition={edition:09d}")
-        writer.parquet(folder)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         self.schema = rows.schema
-        return self.spark.read.schema(self.schema).parquet(literal_pattern(folder))
+        stored = self.spark.read.schema(self.schema).parquet(literal_pattern(folder))
+        return stored.select(rows.columns)
 
-    def parts(self) -> dict[str, str]:
+    def parts(self, pattern: str = "*") -> dict[str, str]:
         """The folder of each part's newest complete edition, in order of the parts' names."""
         folders = {}
-        for marker in matching(self.spark, self.path, "part=*/edition=*/_SUCCESS"):
+        for marker in matching(self.spark, self.path, f"part={pattern}/edition=*/_SUCCESS"):
             part, edition, _ = marker.split("/")
             folders[part.removeprefix("part=")] = join_path(self.path, part, edition)
         return dict(sorted(folders.items()))
@@ -52,34 +62,38 @@ class StoredTable:
     def read_parts(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some of the folders of ``parts``, with the part's name in ``part``."""
         paths = [literal_pattern(folder) for folder in folders]
-        if not paths:
-            raise FileNotFoundError(f"nothing has been published in {self.path}")
         if self.schema is None:
+            if not paths:
+                raise FileNotFoundError(f"nothing has been published in {self.path}")
             self.schema = self.spark.read.parquet(paths[-1]).schema
         schema = StructType([*self.schema, *record(part=TEXT, edition=TEXT)])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).drop("edition")
+        base = {"basePath": self.path} if paths else {}
+        return self.spark.read.schema(schema).options(**base).parquet(*paths).drop("edition")
 
 
 class KeyedTable:
     """A table that is changed key by key, at a cost that follows the size of the change.
 
     Each change is a numbered layer, and a key has the rows of the newest layer that holds it.
-    A full layer hides all before it, which keeps reads short.
+    Without ``keys``, layers only add rows. A full layer hides all before it, which keeps reads
+    short.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None
+    ):
         self.keys = list(keys)
-        self._table = StoredTable(spark, path)
+        self._table = StoredTable(spark, path, schema)
 
-    def layers(self) -> dict[str, str]:
+    def layers(self, before: float = math.inf) -> dict[str, str]:
         """The name and folder of each layer that still matters, oldest first."""
-        visible = {}
-        for name, folder in self._table.parts().items():
-            if name.endswith(FULL_LAYER_SUFFIX):
-                visible = {}
-            visible[name] = folder
-        return visible
+        table = self._table
+        names = [name.removeprefix("part=") for name in matching(table.spark, table.path, "part=*")]
+        names = [name for name in names if _number(name) < before]
+        newest_first = (name for name in reversed(names) if name.endswith(FULL_LAYER_SUFFIX))
+        base = next(filter(table.parts, newest_first), "")
+        visible = ",".join(name for name in names if name >= base)
+        return table.parts(f"{{{visible}}}") if visible else {}
 
     def seed(self, rows: DataFrame) -> None:
         """Store ``rows`` as the first layer, unless the table has one already."""
@@ -91,25 +105,33 @@ class KeyedTable:
 
         Naming a ``layer`` again rewrites it, so a replayed change doubles nothing.
         """
-        return self._table.publish(rows, f"{self._newest() + 1 if layer is None else layer:012d}")
+        layers = self.layers()
+        layer = max(map(_number, layers), default=0) + 1 if layer is None else layer
+        stored = self._table.publish(rows, f"{layer:012d}")
+        if len(layers) + 1 >= MAX_LAYERS:
+            self.compact()
+        return stored
 
     def compact(self) -> None:
         """Fold all layers into a full one."""
-        if len(self.layers()) > 1:
-            self._table.publish(self.read(), f"{self._newest():012d}{FULL_LAYER_SUFFIX}")
+        if len(layers := self.layers()) > 1:
+            self._table.publish(self.read(), f"{_number(max(layers)):012d}{FULL_LAYER_SUFFIX}")
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        layers = self.layers()
+    def read(self, sections: Iterable[int] | None = None, before: float = math.inf) -> DataFrame:
+        """The current rows, or those ``before`` a layer; of all ``sections`` or just of some."""
+        layers = self.layers(before)
         rows = self._table.read_parts(layers.values())
-        if len(layers) > 1:
+        if sections is not None:
+            rows = rows.where(F.col(SECTION).isin(list(sections)))
+        if self.keys and len(layers) > 1:
             changes = rows.where(F.col("part") > min(layers))
             newest = changes.groupBy(*self.keys).agg(F.max("part").alias("newest_part"))
             rows = lookup(rows, newest, self.keys).where("part = coalesce(newest_part, part)")
         return rows.select(self._table.schema.names)
 
-    def _newest(self) -> int:
-        return max((int(name.removesuffix(FULL_LAYER_SUFFIX)) for name in self.layers()), default=0)
+
+def _number(layer: str) -> int:
+    return int(layer.removesuffix(FULL_LAYER_SUFFIX))
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:

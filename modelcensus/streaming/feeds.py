@@ -2,26 +2,27 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from modelcensus.operators.balance import estimated_bytes
-from modelcensus.session import SHUFFLE_PARTITIONS, is_local, shuffle_partitions
 from modelcensus.sources import files
-from modelcensus.sources.registry import Source, open_registry
+from modelcensus.sources.registry import Source, open_registry, with_tag_lists
 from modelcensus.sources.schemas import TABLES
 from modelcensus.sources.scratch import Folder, output_folder
-from modelcensus.sources.tables import KeyedTable, StoredTable
+from modelcensus.sources.tables import SECTION, KeyedTable
 
-# A backlog is worked off in about this many batches.
+# A backlog is worked off in about this many batches, or in more if they'd exceed these bytes.
 BATCHES = 3
+BATCH_BYTES = 4 * 2**30
 
-# A file is read by one task, so a batch is made of several as soon as they'd be this large.
-INBOX_FILE_BYTES = 2**20
+# A file is read by one task, so a batch is made of several as soon as they'd have these rows.
+INBOX_FILE_ROWS = 50_000
 
-LAYERS_BEFORE_COMPACTION = 32
+# Into how many sections tables are hashed, so that a batch reads just those that it touches.
+HASHED_SECTIONS = 16
 
 # The columns that tell in which order a table's rows came in.
 ARRIVAL_ORDER = {
@@ -56,32 +57,29 @@ class StreamJob:
             revision = files.file_revision(self.spark, self.registry.path(table))
         if revision is None:
             folder, file_format = self.registry.path(table), self.registry.file_format
-            backlog = folder
+            backlog, schema = folder, self.registry.declared_schema(table)
         else:
             folder, file_format = files.join_path(self.folder, "inbox", table), "parquet"
-            backlog = files.join_path(folder, revision)
+            backlog, schema = files.join_path(folder, revision), TABLES[table]
             self._deliver(table, backlog)
-        files_per_batch = max(files.file_count(self.spark, backlog) // self.batches, 1)
+        share = files.stored_bytes(self.spark, backlog) // self.batches + 1
         reader = self.spark.readStream.options(
-            maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+            maxBytesPerTrigger=min(share, BATCH_BYTES), recursiveFileLookup=True
         )
-        return reader.load(files.literal_pattern(folder), file_format, TABLES[table])
+        stream = reader.load(files.literal_pattern(folder), file_format, schema)
+        return with_tag_lists(stream, table)
 
     def _deliver(self, table: str, delivery: str) -> None:
         """Split a table into files. Rows that a stopped delivery left behind are mere repeats."""
         if not files.exists(self.spark, files.join_path(delivery, "_SUCCESS")):
             rows = self.registry.table(table)
-            per_batch = math.ceil(estimated_bytes(rows) / (self.batches * INBOX_FILE_BYTES))
-            pieces = self.batches * min(max(per_batch, 1), shuffle_partitions(self.spark))
+            per_batch = math.ceil(rows.count() / (self.batches * INBOX_FILE_ROWS))
+            pieces = self.batches * max(per_batch, 1)
             rows.repartitionByRange(pieces, *ARRIVAL_ORDER[table]).write.parquet(delivery, "append")
 
-    def log(self, name: str) -> StoredTable:
-        """A table of this job to which each batch adds a part."""
-        return StoredTable(self.spark, files.join_path(self.folder, name))
-
-    def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """A table of this job in which each batch replaces some keys."""
-        return KeyedTable(self.spark, files.join_path(self.folder, name), keys)
+    def table(self, name: str, keys: Sequence[str], schema: StructType | None = None) -> KeyedTable:
+        """A table of this job in which each batch replaces some keys, or else just adds rows."""
+        return KeyedTable(self.spark, files.join_path(self.folder, name), keys, schema)
 
     def run(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Give ``handle`` the new or changed rows and the number of each batch, until none is left.
@@ -91,8 +89,7 @@ class StreamJob:
         """
         checkpoint = files.join_path(self.folder, "checkpoint")
         writer = stream.writeStream.outputMode("update").trigger(availableNow=True)
-        with _state_partitions_for_the_machine(self.spark):
-            query = writer.foreachBatch(handle).start(checkpointLocation=checkpoint)
+        query = writer.foreachBatch(handle).start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:
@@ -103,29 +100,15 @@ class StreamJob:
     def maintain(self, name: str, keys: Sequence[str], aggregates: DataFrame) -> DataFrame:
         """Keep a table equal to a streaming aggregation by ``keys``, and return its rows."""
         table = self.table(name, keys)
-        self.run(aggregates, lambda changed, batch: store_batch(table, changed, batch))
+        self.run(aggregates, table.replace_keys)
         return table.read()
 
 
-@contextmanager
-def _state_partitions_for_the_machine(spark: SparkSession) -> Iterator[None]:
-    """Keep a stream that starts on one machine from having more state partitions than cores.
-
-    A stream takes over the session's shuffle partitions for good, never merges small ones, and
-    writes files for each in every batch. On a cluster that number is the operator's choice.
-    """
-    configured = shuffle_partitions(spark)
-    if is_local(spark):
-        spark.conf.set(SHUFFLE_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
-
-
-def store_batch(table: KeyedTable, rows: DataFrame, batch: int) -> DataFrame:
-    """Replace the keys that a batch changed, and read the batch's rows back."""
-    stored = table.replace_keys(rows, layer=batch)
-    if (batch + 1) % LAYERS_BEFORE_COMPACTION == 0:
-        table.compact()
-    return stored
+def hashed_section(*keys: str) -> Column:
+    """The section in which the rows of a key are stored."""
+    return F.pmod(F.xxhash64(*keys), F.lit(HASHED_SECTIONS)).alias(SECTION)
+
+
+def sections_of(stored: DataFrame) -> list[int]:
+    """The sections that some stored rows lie in: at most one number per folder."""
+    return [section for (section,) in stored.select(SECTION).distinct().collect()]

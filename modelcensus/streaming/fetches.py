@@ -1,8 +1,9 @@
 """Following the stream of run fetches."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelcensus.functions.times import micros
@@ -13,7 +14,10 @@ from modelcensus.plans.terms import VERSION_KEY
 from modelcensus.sources.registry import Source
 from modelcensus.sources.responses import HTTP_OK, HTTP_THROTTLED
 from modelcensus.sources.scratch import Folder
-from modelcensus.streaming.feeds import BATCHES, StreamJob, store_batch
+from modelcensus.sources.tables import SECTION
+from modelcensus.streaming.feeds import BATCHES, StreamJob, sections_of
+
+DAY = micros(timedelta(days=1))
 
 
 def stream_fetch_health(
@@ -70,12 +74,20 @@ def match_fetches(events: DataFrame, tolerance: int) -> DataFrame:
     return timeline.where(~is_fetch).groupBy("update_id", *VERSION_KEY, "run_id").agg(*outcome)
 
 
+def _day(at: Column) -> Column:
+    return F.call_function("div", at - F.pmod(at, F.lit(DAY)), F.lit(DAY))
+
+
 def _events_around(events: DataFrame, arrivals: DataFrame, tolerance: int) -> DataFrame:
     """The updates whose matches ``arrivals`` may have changed, and the fetches they can match."""
-    spans = arrivals.groupBy("run_id").agg(*named(first=F.min("at"), last=F.max("at")))
+    spans = arrivals.groupBy("run_id", SECTION).agg(*named(first=F.min("at"), last=F.max("at")))
+    first, last = F.col("first"), F.col("last")
+    reached = F.sequence(_day(first - 2 * tolerance), _day(last + 2 * tolerance))
+    spans = spans.withColumn(SECTION, F.explode(reached))
     margin = F.when(F.col("update_id").isNotNull(), tolerance).otherwise(2 * tolerance)
-    is_near = F.col("at").between(F.col("first") - margin, F.col("last") + margin)
-    return lookup(events, spans, "run_id", "inner").where(is_near).select(events.columns)
+    is_near = F.col("at").between(first - margin, last + margin)
+    near = lookup(events, spans, ["run_id", SECTION], "inner").where(is_near)
+    return near.select(events.columns).distinct()
 
 
 def stream_update_fetch_match(
@@ -88,16 +100,19 @@ def stream_update_fetch_match(
 ) -> DataFrame:
     """Pair each version change with a successful fetch of its run at about the same time.
 
-    A change whose run was not captured stays, with no matches, until such a fetch turns up.
+    A change whose run was not captured stays, with no matches, until such a fetch turns up. Events
+    are stored by day, and a batch reads only the days near its own.
     """
     job = StreamJob(spark, source, out, "stream_update_fetch_match", batches)
     tolerance = micros(timedelta(minutes=tolerance_minutes))
-    events, matches = job.log("events"), job.table("matches", ["update_id"])
+    events, matches = job.table("events", []), job.table("matches", ["update_id"])
+    reach = math.ceil(2 * tolerance / DAY)
 
     def rematch(arrivals: DataFrame, batch: int) -> None:
-        arrivals = events.publish(arrivals, f"{batch:012d}")
-        affected = _events_around(events.read(), arrivals, tolerance)
-        store_batch(matches, match_fetches(affected, tolerance), batch)
+        arrivals = events.replace_keys(arrivals.withColumn(SECTION, _day(F.col("at"))), batch)
+        days = {day + step for day in sections_of(arrivals) for step in range(-reach, reach + 1)}
+        affected = _events_around(events.read(days), arrivals, tolerance)
+        matches.replace_keys(match_fetches(affected, tolerance), batch)
 
     updates = job.feed("version_updates").where("NOT deleted AND run_id != ''")
     updates = updates.select("run_id", "update_id", *VERSION_KEY, *named(at="changed_at"))

@@ -12,7 +12,8 @@ from modelcensus.plans.extraction.runs import context_fields, with_experiment, w
 from modelcensus.plans.terms import UPDATE_ORDER, VERSION_KEY, in_production, stage_after_update
 from modelcensus.sources.registry import Registry, Source
 from modelcensus.sources.scratch import Folder, materialize
-from modelcensus.streaming.feeds import BATCHES, StreamJob, store_batch
+from modelcensus.sources.tables import SECTION
+from modelcensus.streaming.feeds import BATCHES, StreamJob, hashed_section, sections_of
 
 HOUR = timedelta(hours=1)
 
@@ -59,11 +60,11 @@ def stream_version_enrichment(
 ) -> DataFrame:
     """Capture run context for each version change as it arrives, ahead of the next extraction."""
     job = StreamJob(spark, source, out, "stream_version_enrichment", batches)
-    enriched = job.log("enriched_updates")
+    enriched = job.table("enriched_updates", [])
 
     def append(updates: DataFrame, batch: int) -> None:
         # Once stored, a batch has a known size, by which Spark can spare the runs a shuffle.
-        enriched.publish(enrich_updates(materialize(updates, spark), job.registry), f"{batch:012d}")
+        enriched.replace_keys(enrich_updates(materialize(updates, spark), job.registry), batch)
 
     changes = job.feed("version_updates").where("NOT deleted")
     changes = changes.select("update_id", *VERSION_KEY, "current_stage", "run_id")
@@ -100,19 +101,14 @@ def stream_stage_activity(
     return job.maintain("counts", cell, sightings.distinct().groupBy(*cell).agg(*counts))
 
 
-def production_alerts(exported: DataFrame, changed: DataFrame) -> DataFrame:
-    """Each model's production counts and its ``alert``, which is null if all is well.
-
-    ``exported`` are the versions that were in production, and ``changed`` those that have been
-    updated since, with whether each ``is_live`` now.
-    """
-    versions = exported.withColumn("was_live", F.lit(True)).join(changed, VERSION_KEY, "full")
-    before, now = F.count("was_live"), F.count_if(F.coalesce("is_live", "was_live"))
+def production_alerts(counts: DataFrame) -> DataFrame:
+    """Add up ``production_before`` and ``production_now`` per model; a null ``alert`` is fine."""
+    before, now = F.sum("production_before"), F.sum("production_now")
     alert = F.when((before > 0) & (now == 0), "lost_production").when(
         (now > 1) & (now > before), "several_in_production"
     )
-    counts = named(alert=alert, production_before=before, production_now=now)
-    return versions.groupBy("name").agg(*counts)
+    totals = named(alert=alert, production_before=before, production_now=now)
+    return counts.groupBy("name").agg(*totals, hashed_section("name"))
 
 
 def stream_production_watch(
@@ -120,23 +116,34 @@ def stream_production_watch(
 ) -> DataFrame:
     """Alert while a model has lost its last production version or has gained a second one.
 
-    Each batch judges anew only the models that it touches. A null alert withdraws an open one.
+    The export is read once, to fill the tables ``versions`` and ``alerts``. After that a batch
+    only adjusts the counts of its own models. A null alert withdraws an open one.
     """
     job = StreamJob(spark, source, out, "stream_production_watch", batches)
-    exported = job.registry.versions.where(in_production()).select(VERSION_KEY)
-    versions, alerts = job.table("versions", VERSION_KEY), job.table("alerts", ["name"])
+    exported = job.registry.versions.where(in_production())
+    section = hashed_section(*VERSION_KEY)
+    live = exported.select(*VERSION_KEY, F.lit(1).alias("live"), section)
+    ones = live.select("name", *named(production_before="live", production_now="live"))
+    at_first = production_alerts(ones)
+    versions = job.table("versions", VERSION_KEY, live.schema)
+    alerts = job.table("alerts", ["name"], at_first.schema)
+    versions.seed(live)
+    alerts.seed(at_first)
 
     def reassess(changed: DataFrame, batch: int) -> None:
-        touched = store_batch(versions, changed, batch).select("name").distinct()
-        verdicts = production_alerts(
-            lookup(exported, touched, "name", "semi"),
-            lookup(versions.read(), touched, "name", "semi"),
-        )
-        store_batch(alerts, verdicts, batch)
-
-    is_live = (~F.col("deleted") & in_production()).alias("is_live")
+        # A replayed batch must start from the same counts, so it ignores its own layer.
+        layer = batch + 1
+        changed = versions.replace_keys(changed.select(*VERSION_KEY, "live", section), layer)
+        earlier = versions.read(sections_of(changed), layer).join(changed, VERSION_KEY, "semi")
+        moves = changed.unionByName(earlier.withColumn("live", -F.col("live")))
+        moves = moves.select("name", *named(production_before=F.lit(0), production_now="live"))
+        touched = changed.select("name", hashed_section("name")).distinct()
+        counts = alerts.read(sections_of(touched), layer).join(touched, "name", "semi")
+        alerts.replace_keys(production_alerts(counts.select(moves.columns).union(moves)), layer)
+
+    is_live = is_true(~F.col("deleted") & in_production()).cast("int").alias("live")
     job.run(latest_state(job.feed("version_updates"), is_live), reassess)
-    return alerts.read().where("alert IS NOT NULL")
+    return alerts.read().where("alert IS NOT NULL").drop(SECTION)
 
 
 def stitch_bursts(cells: DataFrame, gap: timedelta) -> DataFrame:
@@ -168,6 +175,7 @@ def stream_change_bursts(
 
     The stream counts updates per version in slots as long as the gap. A slot never spans two
     bursts, so a late update changes one stored count even when it joins two bursts into one.
+    Each batch stitches anew only the models that it touches, into the table ``bursts``.
     """
     job = StreamJob(spark, source, out, "stream_change_bursts", batches)
     gap = timedelta(minutes=gap_minutes)
@@ -181,4 +189,13 @@ def stream_change_bursts(
         updates=F.count("*"),
         deletions=F.count_if("deleted"),
     )
-    return stitch_bursts(job.maintain("slots", cell, slotted.groupBy(*cell).agg(*counts)), gap)
+    slots, bursts = job.table("slots", cell), job.table("bursts", ["name"])
+
+    def restitch(changed: DataFrame, batch: int) -> None:
+        changed = slots.replace_keys(changed.select("*", hashed_section("name")), batch)
+        touched = changed.select("name").distinct()
+        cells = lookup(slots.read(sections_of(changed)), touched, "name", "semi")
+        bursts.replace_keys(stitch_bursts(materialize(cells), gap), batch)
+
+    job.run(slotted.groupBy(*cell).agg(*counts), restitch)
+    return bursts.read()

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from modelcensus import Registry
 from modelcensus.jobs import all_jobs, equivalent_sql
 from modelcensus.streaming import feeds
+from modelcensus.streaming.fetches import stream_update_fetch_match
 from modelcensus.streaming.versions import (
     stream_change_bursts,
     stream_production_watch,
@@ -27,7 +28,7 @@ def few_state_partitions(configure):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_resumes_after_a_stop_and_picks_up_new_files(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(feeds, "LAYERS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr("modelcensus.sources.tables.MAX_LAYERS", 2)
     tables, job, live = awkward_tables(seed=2), STREAMS[name], tmp_path / "live"
 
     def deliver(third: int) -> None:
@@ -91,3 +92,35 @@ def test_a_late_update_joins_two_bursts(spark, make_export, tmp_path):
 
     assert bursts_after("update_id < 3") == [(1, 1), (1, 1)]
     assert bursts_after("update_id = 3") == [(3, 2)]
+
+
+def test_batches_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "BATCH_BYTES", 1)
+    for number in range(3):
+        file = tmp_path / "version_updates.parquet" / f"{number}.parquet"
+        write_table(file, "version_updates", [update(number, 0, "m", number)])
+    stream_version_state(spark, tmp_path, out=tmp_path, batches=1)
+    assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]*"))) == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "history"),
+    [
+        (stream_update_fetch_match, "events"),
+        (stream_production_watch, "versions"),
+        (stream_change_bursts, "slots"),
+    ],
+)
+def test_a_late_batch_reads_no_unrelated_history(spark, make_export, tmp_path, job, history):
+    exported = [version(name, 1, current_stage="Production") for name in ("early", "late")]
+    early, late = update(1, 20_000, "early", 1, run_id="r"), update(2, 0, "late", 1, run_id="r")
+    job(spark, make_export(model_versions=exported, version_updates=[early]), out=tmp_path)
+    folder = make_export(model_versions=exported, version_updates=[early, late])
+    expected = run_sql(folder, equivalent_sql(job))
+
+    # The files of the first batch are spoiled on purpose, so that reading any of them would fail.
+    unrelated = list(max(tmp_path.glob(f"*/{history}/part=*")).rglob("*.parquet"))
+    assert unrelated
+    for file in unrelated:
+        file.write_bytes(b"spoiled")
+    assert_same_rows(job(spark, make_export(version_updates=[late]), out=tmp_path), expected)
