@@ -66,7 +66,8 @@ def with_earlier(
 ) -> DataFrame:
     """Add a column per summary, computed over the earlier rows of each row's group.
 
-    The ``order`` columns sort ascending with nulls first, and must tell a group's rows apart.
+    Without ``keys`` all rows are one group. The ``order`` columns sort ascending with nulls first;
+    rows that tie in them come in any order.
     The slices are stored, since their bounds come from a sample and must not change afterwards.
     Sampling runs the last stage of ``rows`` a second time, so store them first if that is costly.
     """
@@ -75,7 +76,8 @@ def with_earlier(
     carried = dict.fromkeys(summaries, F.lit(None))
     (last_slice,) = sliced.agg(F.max(SLICE)).first()
     if last_slice:
-        sliced = _with_carried(sliced.withColumn(GROUP, F.struct(*keys)), order, summaries)
+        group = F.struct(*keys) if keys else F.col(SLICE).isNotNull()
+        sliced = _with_carried(sliced.withColumn(GROUP, group), order, summaries)
         sliced = sliced.repartitionById(last_slice + 1, SLICE)
         carried = {name: F.col(CARRIED)[name] for name in summaries}
     in_slice = _earlier_rows([SLICE, *keys], order)

@@ -6,26 +6,28 @@ alone also decide what the features are, and score the runs that started after i
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelcensus import defaults
 from modelcensus import vocabulary as words
 from modelcensus.functions.times import epoch_ms
-from modelcensus.functions.values import bind, named, or_zero, parsed_number
+from modelcensus.functions.values import bind, named, parsed_number
+from modelcensus.functions.vectors import sparse_vector
 from modelcensus.plans.terms import duration_ms, is_finished
 from modelcensus.sources.registry import Source, open_registry
 from modelcensus.sources.scratch import materialize
 
-# A term becomes a feature if enough training runs have it; the commonest come first.
-MAX_FEATURES = 512
-MIN_TERM_RUNS = 5
-MIN_TERM_SHARE = 0.005
+# Every term is hashed to a feature. A model has so many features per term that few share one, but
+# no more than it can hold in memory: beyond that, more terms share, and still none is left out.
+FEATURES_PER_TERM = 32
+MAX_FEATURES = 2**22
 
-RIDGE_PENALTY = 1e-4
+# Weights are pulled towards zero as if by this many runs, which is what tames rare terms.
+PRIOR_RUNS = 1.0
 
 # What is predicted when there is no run to learn from.
 UNINFORMED_PROBABILITY = 0.5
@@ -33,7 +35,7 @@ UNINFORMED_DURATION_MS = 60_000.0
 
 
 def param_terms() -> Column:
-    """A run's params as a map from the hash of a term to a number.
+    """A run's params as a list of the hash of a ``term`` and its ``amount``.
 
     Settings act by their order of magnitude, so a positive number gives its logarithm along with
     a term that says it is there. Any other value is a category of its own.
@@ -41,7 +43,8 @@ def param_terms() -> Column:
 
     def terms(entry: Column) -> Column:
         def term(kind: str, amount: Column, *detail: Column) -> Column:
-            return F.struct(F.xxhash64(F.lit(kind), entry["key"], *detail), amount)
+            hashed = F.xxhash64(F.lit(kind), entry["key"], *detail)
+            return F.struct(*named(term=hashed, amount=amount))
 
         return bind(
             parsed_number(entry["value"]),
@@ -50,7 +53,7 @@ def param_terms() -> Column:
             ).otherwise(F.array(term("is", F.lit(1.0), entry["value"]))),
         )
 
-    return F.map_from_entries(F.flatten(F.transform(F.map_entries("params"), terms)))
+    return F.coalesce(F.flatten(F.transform(F.map_entries("params"), terms)), F.array())
 
 
 class TrainingSet:
@@ -59,29 +62,29 @@ class TrainingSet:
     def __init__(self, runs: DataFrame, label: Column, cutoff: datetime):
         is_earlier = F.col("start_time") < epoch_ms(cutoff)
         runs = runs.withColumn("terms", param_terms())
-        earlier = materialize(runs.where(is_earlier).select("terms", label.alias("label")))
+        earlier = runs.where(is_earlier)
+        self.term_count = earlier.select(F.explode("terms.term")).distinct().count()
+        size = min(FEATURES_PER_TERM * self.term_count + 1, MAX_FEATURES)
+
+        def placed(term: Column) -> Column:
+            return F.struct(*named(index=F.pmod(term["term"], size), amount=term["amount"]))
+
+        features = sparse_vector(size, F.transform("terms", placed))
+        self.earlier = materialize(earlier.select(named(features=features, label=label)))
+        self.later = runs.where(~is_earlier).withColumn("features", features)
         extent = named(mean=F.avg("label"), low=F.min("label"), high=F.max("label"))
-        self.labels = earlier.agg(F.count("*").alias("count"), *extent).first().asDict()
-        support = max(MIN_TERM_RUNS, MIN_TERM_SHARE * self.labels["count"])
-        counts = earlier.select(F.explode("terms")).groupBy("key").count()
-        common = counts.where(F.col("count") >= support).orderBy(F.desc("count"), "key")
-        self.terms = [row["key"] for row in common.take(MAX_FEATURES)]
-        chosen = F.lit(self.terms).cast("array<bigint>")
-        amounts = bind(F.col("terms"), lambda own: F.transform(chosen, lambda t: or_zero(own[t])))
-        self.earlier = earlier.withColumn("features", array_to_vector(amounts))
-        self.later = runs.where(~is_earlier).withColumn("features", amounts)
+        self.labels = self.earlier.agg(F.count("*").alias("count"), *extent).first().asDict()
 
     @property
     def is_learnable(self) -> bool:
         """Whether there are any features, and labels that differ."""
-        return bool(self.terms) and self.labels["low"] < self.labels["high"]
+        return bool(self.term_count) and self.labels["low"] < self.labels["high"]
 
-
-def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    """A fitted model's weighted sum of a ``features`` array, as a plain expression."""
-    weights = F.lit(model.coefficients.toArray().tolist())
-    products = F.zip_with("features", weights, lambda amount, weight: amount * weight)
-    return F.aggregate(products, F.lit(model.intercept), lambda total, product: total + product)
+    @property
+    def settings(self) -> dict:
+        """How to fit a model. Standardizing would free rare terms from the penalty."""
+        penalty = PRIOR_RUNS / self.labels["count"]
+        return {"regParam": penalty, "standardization": False, "tol": 1e-4}
 
 
 def run_failure_model(
@@ -91,12 +94,13 @@ def run_failure_model(
     runs = open_registry(spark, source).readable_runs
     failed = F.col("status") == words.FAILED
     data = TrainingSet(runs.where(is_finished() | failed), failed.cast("double"), cutoff)
+    scored = data.later
     if data.is_learnable:
-        model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4).fit(data.earlier)
-        risk = 1 / (1 + F.exp(-_linear_score(model)))
+        scored = LogisticRegression(**data.settings).fit(data.earlier).transform(scored)
+        risk = vector_to_array(F.col("probability"))[1]
     else:
         risk = F.lit(data.labels["mean"] if data.labels["count"] else UNINFORMED_PROBABILITY)
-    return data.later.select("run_id", failed.alias("failed"), risk.alias("failure_probability"))
+    return scored.select("run_id", failed.alias("failed"), risk.alias("failure_probability"))
 
 
 def run_duration_model(
@@ -109,12 +113,13 @@ def run_duration_model(
     runs = open_registry(spark, source).readable_runs.withColumn("duration_ms", duration_ms())
     timed = runs.where(is_finished() & (F.col("duration_ms") > 0))
     data = TrainingSet(timed, F.log("duration_ms"), cutoff)
-    labels = data.labels
+    labels, scored = data.labels, data.later
     if data.is_learnable:
-        model = LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(data.earlier)
+        model = LinearRegression(**data.settings, solver="l-bfgs").fit(data.earlier)
+        scored = model.transform(scored)
         shortest, longest = F.lit(labels["low"]), F.lit(labels["high"])
-        predicted = F.exp(F.least(F.greatest(_linear_score(model), shortest), longest))
+        predicted = F.exp(F.least(F.greatest("prediction", shortest), longest))
     else:
         typical = F.exp(F.lit(labels["mean"]))
         predicted = typical if labels["count"] else F.lit(UNINFORMED_DURATION_MS)
-    return data.later.select("run_id", "duration_ms", predicted.alias("predicted_ms"))
+    return scored.select("run_id", "duration_ms", predicted.alias("predicted_ms"))

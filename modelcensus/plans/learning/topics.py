@@ -4,13 +4,14 @@ import math
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelcensus.functions.values import ColumnOrName
+from modelcensus.functions.values import ColumnOrName, named
+from modelcensus.functions.vectors import sparse_vector
 from modelcensus.operators.joins import lookup
 from modelcensus.operators.ranking import top_per_group
+from modelcensus.operators.running import earlier_count, with_earlier
 from modelcensus.plans.extraction.documents import FEATURE_SPEC, MANIFEST, column_names
 from modelcensus.plans.extraction.history import last_logged_model
 from modelcensus.plans.extraction.lineage import documented_runs, resolved_flavors
@@ -18,14 +19,12 @@ from modelcensus.plans.terms import dataset_names
 from modelcensus.sources.registry import Registry, Source, open_registry
 from modelcensus.sources.scratch import materialize
 
-# Traits are hashed into slots before they are gathered per model, which bounds a model's list.
-TRAIT_SLOTS = 2**16
-DIMENSIONS = 2**12
-
 # Even a trait that all models have weighs this much, since a zero vector has no angle.
 MIN_WEIGHT = 0.01
 
-MAX_TOPICS = 200
+# K-means sends all its centers to every executor. More numbers than this are refused, not cut.
+CENTER_VALUES = 2**27
+
 CLUSTERS_PER_TOPIC = 2
 KMEANS_ITERATIONS = 10
 LABEL_TRAITS = 5
@@ -54,41 +53,50 @@ def model_traits(registry: Registry) -> DataFrame:
 def _merge_clusters(sums: np.ndarray, topics: int) -> list[int]:
     """The topic of each cluster, given the sum of its vectors.
 
-    The more alike vectors are, the longer their sum. Each merge loses as little length as it can.
+    The more alike vectors are, the longer their sum. Each merge loses as little length as it can,
+    and changes one row and one column of the losses.
     """
     products, groups = sums @ sums.T, np.arange(len(sums))
-    for count in range(len(sums), topics, -1):
-        members = groups == np.arange(count)[:, None]
-        between = members @ products @ members.T
-        squares = between.diagonal()
-        together = np.sqrt(np.add.outer(squares, squares) + 2 * between)
-        losses = np.add.outer(np.sqrt(squares), np.sqrt(squares)) - together
-        np.fill_diagonal(losses, np.inf)
+
+    def losses_of(cluster: int) -> np.ndarray:
+        squares = products.diagonal()
+        together = np.sqrt(squares + squares[cluster] + 2 * products[cluster])
+        is_other = (groups == np.arange(len(groups))) & (groups != cluster)
+        return np.where(is_other, np.sqrt(squares) + np.sqrt(squares[cluster]) - together, np.inf)
+
+    losses = np.array([losses_of(cluster) for cluster in groups])
+    for _ in range(len(sums) - topics):
         kept, merged = np.unravel_index(losses.argmin(), losses.shape)
-        _, groups = np.unique(np.where(groups == merged, kept, groups), return_inverse=True)
-    return groups.tolist()
+        products[kept] += products[merged]
+        products[:, kept] += products[:, merged]
+        groups[groups == merged] = kept
+        losses[merged] = losses[:, merged] = np.inf
+        losses[kept] = losses[:, kept] = losses_of(kept)
+    return np.unique(groups, return_inverse=True)[1].tolist()
 
 
-def _tf_idf(bags: DataFrame) -> DataFrame:
-    """Add each model's ``features``: a unit vector of its slots, weighted by how rare they are."""
-    hashing = HashingTF(inputCol="slots", outputCol="present", numFeatures=DIMENSIONS, binary=True)
-    present = hashing.transform(bags)
-    rarity = IDF(inputCol="present").fit(present).idf + MIN_WEIGHT
-    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="scaled")
-    scaled = weighting.transform(present)
-    return Normalizer(inputCol="scaled", outputCol="features").transform(scaled)
+def _tf_idf(shared: DataFrame, model_count: int) -> DataFrame:
+    """Add each trait's ``amount``: greater the rarer it is, and of unit length per model."""
+    weighted = shared.withColumn("rarity", F.log(model_count / F.col("holders")) + MIN_WEIGHT)
+    lengths = weighted.groupBy("name").agg(F.sqrt(F.sum(F.col("rarity") ** 2)).alias("length"))
+    return lookup(weighted, lengths, "name").withColumn("amount", F.expr("rarity / length"))
 
 
-def _assign_topics(bags: DataFrame, topics: int, seed: int) -> DataFrame:
+def _assign_topics(weights: DataFrame, dimensions: int, topics: int, seed: int) -> DataFrame:
     """The ``topic`` of each model, by k-means on the angles between their vectors.
 
     By plain distance most models would fall to one catch-all center near the origin. K-means also
     tends to lump two themes together while it splits a third, and can't recover from that. So it
-    is asked for spare clusters, and their few centers are merged afterwards.
+    is asked for spare clusters, and their centers are merged afterwards.
     """
     if topics < 2:
-        return bags.select("name", F.lit(0).alias("topic"))
-    vectors, clusters = _tf_idf(bags), CLUSTERS_PER_TOPIC * topics
+        return weights.select("name", F.lit(0).alias("topic")).distinct()
+    clusters = CLUSTERS_PER_TOPIC * topics
+    if clusters * max(dimensions, clusters) > CENTER_VALUES:
+        raise ValueError(f"{topics} topics over {dimensions} traits won't fit; ask for fewer topics")
+    vector = sparse_vector(dimensions, F.collect_list(F.struct("index", "amount")))
+    vectors = weights.groupBy("name").agg(vector.alias("features"))
+    vectors = materialize(vectors.sortWithinPartitions("name"))
     k_means = KMeans(k=clusters, distanceMeasure="cosine", maxIter=KMEANS_ITERATIONS, seed=seed)
     model = k_means.fit(vectors)
     centers = np.array(model.clusterCenters())
@@ -98,13 +106,16 @@ def _assign_topics(bags: DataFrame, topics: int, seed: int) -> DataFrame:
     return materialize(model.transform(vectors).select("name", topic))
 
 
-def _describe_topics(members: DataFrame, traits: DataFrame) -> DataFrame:
-    """Each topic's size and its label: the traits that are common in it and rare outside."""
-    inside = lookup(traits, members, "name", "inner").groupBy("topic", "trait", "holders").count()
+def _describe_topics(members: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each topic's size, cohesion and label: the traits that are common in it and rare outside."""
+    inside = lookup(weights, members, "name", "inner").groupBy("topic", "trait", "holders")
+    inside = inside.agg(*named(count=F.count("*"), amount=F.sum("amount")))
     telling = F.col("count") * F.col("count") / F.col("holders")
     label = F.sort_array(F.collect_list(F.struct("place", "trait")))["trait"]
     best = top_per_group(inside, ["topic"], [telling.desc(), "trait"], LABEL_TRAITS)
-    sizes = members.groupBy("topic").agg(F.count("*").alias("topic_size"))
+    lengths = inside.groupBy("topic").agg(F.sqrt(F.sum(F.col("amount") ** 2)).alias("length"))
+    sizes = members.groupBy("topic").agg(F.count("*").alias("topic_size")).join(lengths, "topic")
+    sizes = sizes.withColumn("topic_cohesion", F.col("length") / F.col("topic_size"))
     return sizes.join(best.groupBy("topic").agg(label.alias("topic_traits")), "topic")
 
 
@@ -114,18 +125,19 @@ def model_topic_clusters(
     """Cluster models by their input columns, feature tables, datasets and flavors, for browsing.
 
     Every model with a version gets a row; its ``topic`` is null if it shares no trait with
-    another. The number of topics is the square root of half the models unless it is given.
+    another. Each shared trait is a dimension of its own. The number of topics is the square root
+    of half the models unless it is given; one too large for memory is an error. ``topic_cohesion``
+    is the mean cosine of a topic's models to its center: 1 if they are all alike.
     """
     registry = open_registry(spark, source)
     traits = materialize(model_traits(registry))
-    holders = traits.groupBy("trait").agg(F.count("*").alias("holders"))
-    shared = lookup(traits, holders.where("holders > 1"), "trait", "inner")
-    slots = F.sort_array(F.collect_set(F.pmod(F.xxhash64("trait"), F.lit(TRAIT_SLOTS))))
-    per_model = shared.groupBy("name").agg(slots.alias("slots"))
-    bags = materialize(per_model.sortWithinPartitions("name"))
-    bag_count = bags.count()
-    wanted = topics or min(math.isqrt(bag_count // 2), MAX_TOPICS)
-    members = _assign_topics(bags, min(wanted, bag_count), seed)
+    holders = traits.groupBy("trait").agg(F.count("*").alias("holders")).where("holders > 1")
+    vocabulary = with_earlier(holders, [], ["trait"], index=earlier_count())
+    shared = materialize(lookup(traits, vocabulary, "trait", "inner"))
+    model_count, dimensions = shared.agg(*map(F.count_distinct, ("name", "trait"))).first()
+    weights = _tf_idf(shared, model_count)
+    wanted = min(topics or math.isqrt(model_count // 2), model_count)
+    members = _assign_topics(weights, dimensions, wanted, seed)
     models = registry.versions.select("name").distinct().join(members, "name", "left")
-    described = lookup(models, _describe_topics(members, shared), "topic")
-    return described.select("name", "topic", "topic_size", "topic_traits")
+    described = lookup(models, _describe_topics(members, weights), "topic")
+    return described.select("name", "topic", "topic_size", "topic_traits", "topic_cohesion")

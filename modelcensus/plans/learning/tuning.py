@@ -1,22 +1,28 @@
 """Proposing the parameters to try next.
 
-A run's *lift* is its score minus the mean score of its experiment. A setting's *effect* is the
-mean lift of the runs that use it: first over all experiments, then adjusted by an experiment's
-own runs, the more the more of them there are. So a young experiment borrows from the others.
+A run's *lift* is its score minus the mean score of its experiment. A param's values fall into
+*levels*: numbers into narrow bins on a log scale, and every other value into one of its own. A
+level's *effect* is the mean lift of the runs that use it: first over all experiments, then adjusted
+by an experiment's own runs, the more the more of them there are. So a young experiment borrows
+from the others, and a level with few runs counts for little.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelcensus import defaults
-from modelcensus.functions.values import ColumnOrName, named, or_zero
+from modelcensus.functions.values import ColumnOrName, named, or_zero, parsed_number
 from modelcensus.operators.joins import lookup
 from modelcensus.operators.ranking import top_per_group
+from modelcensus.operators.running import earlier_count, with_earlier
 from modelcensus.plans.training.scores import scored_runs
 from modelcensus.sources.registry import Source, open_registry
 from modelcensus.sources.scratch import materialize
 
-SETTING = ["param", "value"]
+LEVEL = ["param", "level"]
+PLACE = ["experiment_id", "param"]
 
 # An estimate weighs its starting point like this many runs.
 PRIOR_RUNS = 10
@@ -24,71 +30,125 @@ PRIOR_RUNS = 10
 # Lifts are cut off at this many standard deviations, so that one broken run can't set a trend.
 MAX_DEVIATIONS = 2.0
 
-# A param matters if its values explain this many times the variance that chance would.
+# A param matters if its levels explain this many times the variance that chance would.
 MIN_VARIANCE_RATIO = 5.0
 
-VALUES_PER_PARAM = 3
+# A bin spans this share of the spread of a param's logarithms, and at most a quarter of a decade.
+BIN_SPREADS = 1 / 6
+WIDEST_BIN = math.log(10) / 4
 
 
-def _setting_lifts(runs: DataFrame) -> DataFrame:
-    """Per experiment and setting: its ``runs``, and their summed ``lift`` and ``square`` lift."""
+def _settings(runs: DataFrame) -> DataFrame:
+    """Each run's params with its ``lift``, their ``level`` and, for numbers, their ``log``."""
     baselines = runs.groupBy("experiment_id").agg(
         *named(mean=F.avg("val_score"), bound=MAX_DEVIATIONS * F.stddev_pop("val_score"))
     )
-    lift = F.expr("greatest(-bound, least(bound, val_score - mean))").alias("lift")
-    compared = lookup(runs, baselines.where("bound > 0"), "experiment_id", "inner")
-    settings = compared.select("experiment_id", lift, F.explode("params").alias(*SETTING)).dropna()
-    sums = named(runs=F.count("*"), lift=F.sum("lift"), square=F.sum(F.col("lift") ** 2))
-    return settings.groupBy("experiment_id", *SETTING).agg(*sums)
+    lift = F.expr("if(bound > 0, greatest(-bound, least(bound, val_score - mean)), NULL)")
+    settings = lookup(runs, baselines, "experiment_id", "inner").select(
+        "experiment_id", "run_id", lift.alias("lift"), F.explode("params").alias("param", "value")
+    )
+    settings = settings.where("value IS NOT NULL").withColumn("number", parsed_number("value"))
+    settings = settings.withColumn("log", F.log(F.abs("number")))
+    width = F.least(BIN_SPREADS * F.stddev_pop("log"), F.lit(WIDEST_BIN))
+    widths = settings.groupBy("param").agg(F.greatest(width, F.lit(1e-9)).alias("width"))
+    kind = F.coalesce(F.signum("number").cast("string"), F.concat(F.lit("="), "value"))
+    level = F.struct(*named(kind=kind, bin=or_zero(F.floor(F.col("log") / F.col("width") + 0.5))))
+    return lookup(settings, widths, "param").withColumn("level", level)
 
 
-def _general_effects(lifts: DataFrame) -> DataFrame:
-    """The ``general`` effect of each setting of the params that matter.
+def _general_effects(settings: DataFrame) -> DataFrame:
+    """The ``general`` effect and the commonest ``value`` of each level of the params that matter.
 
     An analysis of variance leaves out params such as seeds, whose best values are mere luck.
+    ``explained_share`` is how much of the variance of lifts a param explains beyond chance.
     """
-    sums = [F.sum(name).alias(name) for name in ("runs", "lift", "square")]
-    settings = lifts.groupBy(*SETTING).agg(*sums)
-    params = settings.groupBy("param").agg(
+    sums = named(runs=F.count("*"), lift=F.sum("lift"), square=F.sum(F.col("lift") ** 2))
+    values = settings.groupBy(*LEVEL, "value", "number", "log").agg(*sums)
+    levels = values.groupBy(*LEVEL).agg(
+        *(F.sum(name).alias(name) for name in ("runs", "lift", "square")),
+        F.max_by("value", F.struct("runs", "lift", "value")).alias("value"),
+        F.expr("sum(log * runs) / sum(runs)").alias("log"),
+        F.bool_and(F.col("number") == F.rint("number")).alias("is_whole"),
+    )
+    levels = materialize(levels)
+    params = levels.groupBy("param").agg(
         F.expr("sum(lift * lift / runs) - pow(sum(lift), 2) / sum(runs)").alias("explained"),
+        F.expr("sum(square) - pow(sum(lift), 2) / sum(runs)").alias("total"),
         F.expr("try_divide(sum(square - lift * lift / runs), sum(runs - 1))").alias("noise"),
         F.expr("count(*) - 1").alias("freedom"),
     )
-    required = MIN_VARIANCE_RATIO * F.col("noise") * F.col("freedom")
-    influential = params.where((F.col("freedom") > 0) & (F.col("explained") > required))
-    general = (F.col("lift") / (F.col("runs") + PRIOR_RUNS)).alias("general")
-    is_proven = (F.col("runs") >= PRIOR_RUNS).alias("is_proven")
-    return lookup(settings, influential, "param", "semi").select(*SETTING, general, is_proven)
-
-
-def _improvements(best_runs: DataFrame, lifts: DataFrame, effects: DataFrame) -> DataFrame:
-    """For each param of each best run, the ``value`` with the greatest ``gain``, if any gains."""
-    place = ["experiment_id", "param"]
-    current = best_runs.select("experiment_id", F.explode("params").alias(*SETTING))
-    favourites = top_per_group(
-        effects.where("is_proven"), ["param"], [F.desc("general"), "value"], VALUES_PER_PARAM
-    )
-    borrowed = lookup(current.drop("value"), favourites.select(SETTING), "param", "inner")
+    by_chance = F.col("noise") * F.col("freedom")
+    matters = (F.col("freedom") > 0) & (F.col("explained") > MIN_VARIANCE_RATIO * by_chance)
+    share = F.try_divide(F.col("explained") - by_chance, "total").alias("explained_share")
+    influential = lookup(levels, params.where(matters).select("param", share), "param", "inner")
+    general = F.col("lift") / (F.col("runs") + PRIOR_RUNS)
+    return _with_peaks(influential.withColumn("general", general))
+
+
+def _with_peaks(levels: DataFrame) -> DataFrame:
+    """Where a bin beats both its neighbours, its ``value`` is the top of the parabola through them.
+
+    That is a value nobody need have tried. ``peak`` is its logarithm and ``bend`` the curvature.
+    """
+    levels = levels.withColumn("mean", F.col("lift") / F.col("runs"))
+    around = levels
+    for side, step in (("below", 1), ("above", -1)):
+        moved = F.col("level").withField("bin", F.col("level.bin") + step).alias("level")
+        neighbours = levels.select("param", moved, F.struct("log", "mean").alias(side))
+        around = around.join(neighbours, LEVEL, "left")
+    rise, fall = (F.expr(f"try_divide(mean - {s}.mean, log - {s}.log)") for s in ("below", "above"))
+    bend = F.when((rise > 0) & (fall < 0), (rise - fall) / F.expr("above.log - below.log"))
+    peak = F.expr("(below.log + log) / 2") + rise / (2 * bend)
+    number = F.exp(peak) * F.col("level.kind").try_cast("double")
+    spelled = F.printf(F.when(F.col("is_whole"), "%.0f").otherwise("%.4g"), number)
+    value = F.when(bend.isNotNull(), spelled).otherwise(F.col("value"))
+    peaks = named(value=value, peak=peak, bend=bend)
+    return around.select(*LEVEL, "general", "explained_share", *peaks)
+
+
+def _improvements(current: DataFrame, lifts: DataFrame, effects: DataFrame) -> DataFrame:
+    """For each param of each best run, the ``value`` with the greatest ``gain``, if any gains.
+
+    An experiment that has tried n levels finds its best untried one among the best n + 1 overall.
+    """
+    ranking = effects.select(*LEVEL, (-F.col("general")).alias("loss"))
+    ranking = with_earlier(ranking, ["param"], ["loss", "level"], rank=earlier_count())
+    tried = current.select(PLACE).join(lifts.groupBy(PLACE).count(), PLACE, "left")
+    ranks = F.explode(F.sequence(F.lit(0).cast("long"), or_zero("count"))).alias("rank")
+    borrowed = lookup(tried.select(*PLACE, ranks), ranking, ["param", "rank"], "inner")
+    held = current.select(*PLACE, "level", F.struct("value", "log").alias("held"))
     options = (
-        lifts.unionByName(borrowed, allowMissingColumns=True)
-        .unionByName(current.withColumn("is_current", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*place, "value")
-        .agg(*named(runs=F.sum("runs"), lift=F.sum("lift"), is_current=F.bool_or("is_current")))
+        lifts.unionByName(borrowed.select(*PLACE, "level"), allowMissingColumns=True)
+        .unionByName(held, allowMissingColumns=True)
+        .groupBy(*PLACE, "level")
+        .agg(*named(runs=F.sum("runs"), lift=F.sum("lift"), held=F.max("held")))
     )
-    effect = (or_zero("lift") + PRIOR_RUNS * or_zero("general")) / (or_zero("runs") + PRIOR_RUNS)
-    choices = lookup(options, effects, SETTING).groupBy(*place)
-    choices = choices.agg(
-        F.max(F.when(F.col("is_current"), effect)).alias("held"),
-        F.max(F.when(F.col("is_proven"), F.struct(effect.alias("effect"), "value"))).alias("best"),
+    options = materialize(lookup(options, effects, LEVEL).fillna(0, ["runs", "lift", "general"]))
+    # An experiment that happened to try poor levels has a low mean, which flatters all its lifts.
+    flattery = F.expr("coalesce(try_divide(sum(lift - runs * general), sum(runs)), 0)")
+    options = lookup(options, options.groupBy(PLACE).agg(flattery.alias("flattery")), PLACE)
+    evidence = F.expr("lift - runs * flattery") + PRIOR_RUNS * F.col("general")
+    effect = evidence / (F.col("runs") + PRIOR_RUNS)
+    off_peak = or_zero(F.col("bend") * (F.col("held.log") - F.col("peak")) ** 2)
+    now = F.struct((effect - off_peak).alias("effect"), "held.value")
+    offer = F.struct(effect.alias("effect"), "value", "explained_share")
+    choices = options.groupBy(PLACE).agg(
+        F.max(F.when(F.isnotnull("held"), now)).alias("now"),
+        F.max(F.when(F.isnotnull("value"), offer)).alias("best"),
     )
-    gain = (F.col("best.effect") - F.col("held")).alias("gain")
-    return choices.select(*place, "best.value", gain).where("gain > 0")
+    gain = (F.col("best.effect") - F.col("now.effect")).alias("gain")
+    changes = choices.where("best.value != now.value")
+    return changes.select(*PLACE, "best.value", gain, "best.explained_share").where("gain > 0")
 
 
 def _canonical_json(params: ColumnOrName) -> Column:
     return F.to_json(F.map_from_entries(F.sort_array(F.map_entries(params)))).alias("params_json")
 
 
+def _total(numbers: str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def next_params_suggestion(
     spark: SparkSession, source: Source, *, metric: str = defaults.SCORE_METRIC, places: int = 3
 ) -> DataFrame:
@@ -96,16 +156,21 @@ def next_params_suggestion(
 
     A proposal is the experiment's best run with all promising changes made, or with just one of
     them. What the experiment has already tried, even in a failed run, is never proposed.
+    ``explained_share``, from 0 to 1, says how far to trust it: it is the share of the differences
+    between runs that the changed params account for.
     """
     registry = open_registry(spark, source)
     runs = scored_runs(registry, metric).where(F.size("params") > 0)
-    lifts = materialize(_setting_lifts(runs))
+    settings = materialize(_settings(runs))
+    compared = settings.where("lift IS NOT NULL")
+    lifts = compared.groupBy(*PLACE, "level").agg(*named(runs=F.count("*"), lift=F.sum("lift")))
     best_runs = top_per_group(runs, ["experiment_id"], [F.desc("val_score"), "run_id"], 1)
     best_runs = materialize(best_runs.select("experiment_id", "run_id", "val_score", "params"))
-    improvements = _improvements(best_runs, lifts, materialize(_general_effects(lifts)))
+    current = settings.join(best_runs, "run_id", "semi")
+    improvements = _improvements(current, lifts, materialize(_general_effects(compared)))
 
     # An experiment has at most one improvement for each param of its best run.
-    listed = F.sort_array(F.collect_list(F.struct(*SETTING, "gain")))
+    listed = F.sort_array(F.collect_list(F.struct("param", "value", "gain", "explained_share")))
     alone = F.transform("improvements", lambda change: F.array(change))
     plans = (
         improvements.groupBy("experiment_id")
@@ -120,9 +185,10 @@ def next_params_suggestion(
         _canonical_json(proposed),
         *named(
             changed_params="changes.param",
-            expected_gain=F.aggregate("changes.gain", F.lit(0.0), lambda total, gain: total + gain),
+            expected_gain=_total("changes.gain"),
             based_on_run_id="run_id",
             best_score="val_score",
+            explained_share=F.least(_total("changes.explained_share"), F.lit(1.0)),
         ),
     )
     tried = registry.readable_runs.select("experiment_id", _canonical_json("params")).distinct()

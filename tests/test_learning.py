@@ -42,15 +42,29 @@ def training_runs() -> list[dict]:
     ]
 
 
-def test_failure_risk_ranks_later_runs_well(spark, samples):
-    scored = values(run_failure_model(spark, samples / "sf0.1"), "failure_probability", "failed")
+def area_under_curve(result) -> float:
+    scored = values(result, "failure_probability", "failed")
     fine = [risk for risk, failed in scored if not failed]
     beaten = [
         bisect_left(fine, risk) + bisect_right(fine, risk) for risk, failed in scored if failed
     ]
-    area_under_curve = fmean(beaten) / (2 * len(fine))
     assert len(scored) > 1000
-    assert area_under_curve >= 0.75
+    return fmean(beaten) / (2 * len(fine))
+
+
+def test_failure_risk_ranks_later_runs_well(spark, samples):
+    assert area_under_curve(run_failure_model(spark, samples / "sf0.1")) >= 0.75
+
+
+@pytest.mark.parametrize("settings", [("safe", "risky"), ("1", "64")])
+def test_params_that_only_one_of_many_teams_uses_are_learned(spark, make_export, settings):
+    def team_run(number: int) -> dict:
+        fails, start = number // 300 % 2, 0 if number < 27_000 else CUTOFF
+        params = {f"team{number % 300}": settings[fails]}
+        return run(number, start, params, status="FAILED" if fails else "FINISHED")
+
+    folder = make_export(runs=list(map(team_run, range(30_000))))
+    assert area_under_curve(run_failure_model(spark, folder)) > 0.99
 
 
 def test_durations_of_later_runs_beat_a_constant_guess(spark, samples):
@@ -107,9 +121,23 @@ def test_models_with_common_traits_share_a_topic(spark, make_export):
     assert len({(name[:5], row["topic"]) for name, row in rows.items()}) == 3
     for name, row in rows.items():
         assert row["topic_size"] == 8
+        assert 0.8 < row["topic_cohesion"] < 1
         assert all(trait.startswith(f"column:{name[:5]}") for trait in row["topic_traits"])
 
 
+def test_there_are_as_many_topics_as_asked_for_or_an_error(spark, samples, monkeypatch):
+    def clustered(topics: int) -> list[tuple]:
+        found = model_topic_clusters(spark, samples / "sf0.1", topics=topics)
+        return values(found.dropna(), "topic", "topic_cohesion")
+
+    coarse, fine = clustered(1), clustered(250)
+    assert len({topic for topic, _ in fine}) == 250
+    assert fmean(cohesion for _, cohesion in fine) > 2 * coarse[0][1]
+    monkeypatch.setattr("modelcensus.plans.learning.topics.CENTER_VALUES", 1000)
+    with pytest.raises(ValueError, match="fewer topics"):
+        model_topic_clusters(spark, samples / "sf0.01")
+
+
 def test_every_model_gets_one_topic_row(spark, export, brute_force):
     rows = values(model_topic_clusters(spark, export), "name", "topic", "topic_size")
     sizes = Counter(topic for _, topic, _ in rows if topic is not None)
@@ -150,6 +178,25 @@ def test_suggested_params_would_score_higher_and_leave_seeds_alone(spark, make_e
     assert fmean((first["rate"], first["depth"]) == ("0.01", "4") for first in firsts) > 0.9
 
 
+@pytest.mark.parametrize("experiments", [1, 300])
+def test_a_random_search_is_led_to_the_optimum(spark, make_export, experiments):
+    draw = random.Random(0)
+
+    def trial(number: int) -> dict:
+        power = draw.uniform(-5, 0)
+        params = {"rate": repr(10**power), "noise": repr(draw.random())}
+        metrics = {"val_score": -((power + 2.3) ** 2)}
+        return run(number, 0, params, experiment_id=str(number % experiments), metrics=metrics)
+
+    folder = make_export(runs=list(map(trial, range(3000))))
+    suggestions = collect(next_params_suggestion(spark, folder))
+    assert len(suggestions) > 0.9 * experiments
+    for row in suggestions:
+        assert row["changed_params"] == ["rate"]
+        assert row["explained_share"] > 0.8
+        assert math.log10(float(json.loads(row["params_json"])["rate"])) == pytest.approx(-2.3, abs=0.4)
+
+
 def test_suggested_params_are_new_and_ranked(spark, export):
     runs = [row for row in read_export(export)["runs"] if row["fetch_error"] is None]
     tried = {(row["experiment_id"], frozenset((row["params"] or {}).items())) for row in runs}
