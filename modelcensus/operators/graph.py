@@ -16,6 +16,9 @@ from modelcensus.sources.scratch import materialize
 # Walks around a cycle double in length with each iteration; this keeps them from overflowing.
 ENDLESS = 2**60
 
+# How far a search from chosen nodes goes before it looks at the rest of the graph.
+SINGLE_STEPS = 4
+
 # Steps of PageRank that run as one query, and so share one shuffle of the edges.
 STEPS_PER_WRITE = 4
 
@@ -72,6 +75,29 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     return paths
 
 
+def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``shortest_hops`` of just the nodes in the ``src`` column of ``sources``.
+
+    The search goes edge by edge at first. Only if it runs deep are the edges joined into jumps
+    of twice the length, again and again, so that a chain of n links costs n log n rows.
+    """
+    jumps = materialize(edges.where("src != dst").select(*named(via="src"), "dst").distinct())
+    paths = materialize(sources.select("src", *named(dst="src", hops=F.lit(0))).distinct())
+    reach, stride = 0, 1
+    while True:
+        heads = paths.where(F.col("hops") > reach - stride).withColumnRenamed("dst", "via")
+        extended = lookup(heads, jumps, "via", "inner").groupBy("src", "dst")
+        extended = extended.agg((F.min("hops") + stride).alias("hops"))
+        found = materialize(extended.join(paths, ["src", "dst"], "anti"))
+        paths, reach = paths.union(found), reach + stride
+        if found.where(F.col("hops") == reach).isEmpty():
+            return paths.where("hops > 0")
+        if reach >= SINGLE_STEPS:
+            twice = lookup(jumps.select(named(start="via", via="dst")), jumps, "via", "inner")
+            jumps = materialize(twice.select(*named(via="start"), "dst").distinct())
+            stride *= 2
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node`` with the smallest node of its ``component``, but for that node itself.
 
@@ -145,30 +171,61 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     """The ``length`` of the longest chain from each ``src``; null if a chain runs into a cycle.
 
     Edges carry lengths, and one with a null ``dst`` stands for a chain followed to its end. Every
-    iteration bypasses the nodes that have at most one edge left open.
+    iteration bypasses the *thin* nodes, which have at most one edge left open. It writes only the
+    frontier: a node enters when one that it needs turns thin, and leaves once it is settled and
+    nothing points to it any more.
     """
-    is_open = F.col("dst").isNotNull()
-    walks = materialize(edges.select("src", "dst", F.lit(1).cast("long").alias("length")))
+    degrees = edges.groupBy("src").agg(F.count("*").alias("degree"))
+    inner = lookup(edges, degrees.select(named(dst="src", is_inner=F.lit(True))), "dst")
+    steps = named(dst=F.when(F.col("is_inner"), F.col("dst")), length=F.lit(1).cast("long"))
+    flags = named(was_thin=F.lit(False), closed=F.lit(False))
+    waiting = materialize(inner.select("src", *steps, *flags))
+    first = waiting.groupBy("src").agg(F.count("dst").alias("open")).where("open <= 1")
+    walks, settled = lookup(waiting, first, "src", "semi"), []
     while True:
-        onward = walks.groupBy(F.col("src").alias("via")).agg(
-            *named(
-                open_edges=F.count("dst"),
-                next_dst=F.max("dst"),
-                open_length=F.max(F.when(is_open, F.col("length"))),
-                closed_length=F.max(F.when(~is_open, F.col("length"))),
-            )
-        )
-        length = F.col("length")
-        to_end = F.struct(*named(dst=F.lit(None), length=length + or_zero("closed_length")))
-        to_next = F.struct(*named(dst="next_dst", length=length + or_zero("open_length")))
-        replacements = F.when(F.col("open_edges") > 1, F.array(F.struct("dst", "length")))
-        bypassed = lookup(walks.withColumn("via", F.col("dst")), onward, "via").select(
-            "src",
-            F.inline(replacements.otherwise(F.array(to_end, to_next))),
-            (is_open & (or_zero("open_edges") == 0)).alias("closed"),
-        )
-        longest = named(length=F.least(F.max("length"), F.lit(ENDLESS)), closed=F.bool_or("closed"))
-        walks = materialize(bypassed.groupBy("src", "dst").agg(*longest))
-        if walks.where("closed").isEmpty():
+        nodes = _open_ends(walks)
+        settled.append(nodes.where("open_edges = 0").select(named(src="via", length="closed_length")))
+        if len(settled) > 1 and walks.where("closed").isEmpty():
             break
-    return walks.groupBy("src").agg(F.when(F.count("dst") == 0, F.max("length")).alias("length"))
+        newly_thin = nodes.where("open_edges <= 1 AND NOT was_thin").select(named(dst="via"))
+        entering = lookup(waiting, newly_thin, "dst", "semi").select("src").distinct()
+        entering = entering.join(nodes.select(named(src="via")), "src", "anti")
+        walks = materialize(_bypass(walks.union(lookup(waiting, entering, "src", "semi")), nodes))
+    unsettled = degrees.select("src", F.lit(None).alias("length"))
+    lengths = reduce(DataFrame.union, settled, unsettled)
+    return lengths.groupBy("src").agg(F.max("length").alias("length"))
+
+
+def _open_ends(walks: DataFrame) -> DataFrame:
+    """Per node ``via``: its open edges, where one of them leads, and its greatest lengths."""
+    is_open = F.col("dst").isNotNull()
+    summary = named(
+        open_edges=F.count("dst"),
+        next_dst=F.max("dst"),
+        open_length=F.max(F.when(is_open, F.col("length"))),
+        closed_length=F.max(F.when(~is_open, F.col("length"))),
+        was_thin=F.bool_or("was_thin"),
+    )
+    return walks.groupBy(F.col("src").alias("via")).agg(*summary)
+
+
+def _bypass(walks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The walks past all thin ``nodes``, without the settled nodes that none of them needs."""
+    thin = nodes.where("open_edges <= 1").drop("was_thin")
+    needed = walks.select(named(via="dst", is_needed=F.lit(True))).distinct()
+    leaves = (F.col("open_edges") == 0) & F.isnull("is_needed")
+    own = thin.join(needed, "via", "left").select(named(src="via", leaves=leaves))
+    staying = lookup(walks, own, "src").where("leaves IS NOT TRUE")
+    length = F.col("length")
+    to_end = F.struct(*named(dst=F.lit(None), length=length + or_zero("closed_length")))
+    to_next = F.struct(*named(dst="next_dst", length=length + or_zero("open_length")))
+    replacements = F.when(F.isnull("open_edges"), F.array(F.struct("dst", "length")))
+    bypassed = lookup(staying.withColumn("via", F.col("dst")), thin, "via").select(
+        "src", "leaves", "open_edges", F.inline(replacements.otherwise(F.array(to_end, to_next)))
+    )
+    longest = named(
+        length=F.least(F.max("length"), F.lit(ENDLESS)),
+        was_thin=F.count("leaves") > 0,
+        closed=F.count_if(F.col("open_edges") == 0) > 0,
+    )
+    return bypassed.groupBy("src", "dst").agg(*longest)

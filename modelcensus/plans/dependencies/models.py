@@ -36,10 +36,7 @@ def _model_nodes(registry: Registry) -> DataFrame:
     return registry.versions.select(named(node="name")).distinct()
 
 
-def version_ancestry(spark: SparkSession, source: Source) -> DataFrame:
-    """Every version that a version was copied from or trained on, directly or not."""
-    registry = open_registry(spark, source)
-    paths = graph.shortest_hops(version_dependencies(registry))
+def _ancestors(registry: Registry, paths: DataFrame) -> DataFrame:
     stages = registry.versions.select(named(dst=F.struct(*VERSION_KEY), stage="current_stage"))
     ancestor = named(ancestor_name="dst.name", ancestor_version="dst.version")
     return lookup(paths, stages, "dst", "inner").select(
@@ -47,16 +44,23 @@ def version_ancestry(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def version_ancestry(spark: SparkSession, source: Source) -> DataFrame:
+    """Every version that a version was copied from or trained on, directly or not."""
+    registry = open_registry(spark, source)
+    return _ancestors(registry, graph.shortest_hops(version_dependencies(registry)))
+
+
 def retired_upstream_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Production versions that rest on archived ones, which mustn't be deleted before them."""
     registry = open_registry(spark, source)
-    retired = version_ancestry(spark, registry).where(F.col("ancestor_stage") == words.ARCHIVED)
+    live = registry.versions.where(in_production()).select(named(src=F.struct(*VERSION_KEY)))
+    paths = graph.hops_from(live, version_dependencies(registry))
+    retired = _ancestors(registry, paths).where(F.col("ancestor_stage") == words.ARCHIVED)
     nearest = F.min(F.struct("hops", "ancestor_name", "ancestor_version"))
     per_version = retired.groupBy(*VERSION_KEY).agg(
         *named(archived_ancestors=F.count("*"), nearest=nearest)
     )
-    live = per_version.join(registry.versions.where(in_production()), VERSION_KEY, "semi")
-    return live.select(*VERSION_KEY, "archived_ancestors", "nearest.*")
+    return per_version.select(*VERSION_KEY, "archived_ancestors", "nearest.*")
 
 
 def model_criticality(spark: SparkSession, source: Source, *, iterations: int = 20) -> DataFrame:
