@@ -50,9 +50,7 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's gapless ``rank`` in its group, from 0. A large group spans many tasks."""
-    rows = rows.withColumn("everything", F.lit(True))
-    numbered = with_earlier(rows, keys or ["everything"], order, rank=earlier_count())
-    return numbered.drop("everything")
+    return with_earlier(rows, keys, order, rank=earlier_count())
 
 
 def one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
