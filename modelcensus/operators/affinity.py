@@ -7,6 +7,8 @@ Two things would make the plain computation quadratic, and both are avoided with
   k + places - 1 neighbours of each, since that many must include ``places`` that it lacks.
 * A large owner has very many pairs of items. So only small owners' items are paired. The others
   are grouped into *circles*, by which large owners use them, and are compared circle by circle.
+  Two circles meet only if they share several large owners. Items that share just one are served
+  from that owner's rarest items, so one huge owner doesn't bring all circles together.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,7 @@ from modelcensus.operators.running import earlier_count, with_earlier
 from modelcensus.sources.scratch import materialize
 
 SMALL_OWNER_ITEMS = 64
+CIRCLES = ["source_circle", "circle"]
 
 
 def recommend_items(uses: DataFrame, places: int, small: int = SMALL_OWNER_ITEMS) -> DataFrame:
@@ -39,11 +42,12 @@ def recommend_items(uses: DataFrame, places: int, small: int = SMALL_OWNER_ITEMS
     pairs = _paired_items(uses.where(~is_large), items)
     if not uses.where(is_large).isEmpty():
         circled = materialize(lookup(uses, items.where("circle IS NOT NULL"), "item", "inner"))
-        overlaps = materialize(_circle_overlaps(circled.where(is_large)))
-        pairs = lookup(pairs, overlaps, ["source_circle", "circle"])
+        patrons = circled.where(is_large).select("circle", "owned", *named(patron="owner"))
+        patrons, pairs = materialize(patrons.distinct()), materialize(pairs)
+        pairs = lookup(pairs, _overlaps(pairs.select(CIRCLES), patrons), CIRCLES)
         pairs = pairs.withColumn("shared", F.col("shared") + or_zero("shared_large"))
         offers = _offers_by_pair(uses, pairs, places)
-        offers = offers.union(_offers_by_circle(circled, items, overlaps, places))
+        offers = offers.union(_offers_by_circle(circled, items, patrons, places))
     else:
         offers = _offers_by_pair(uses, pairs, places)
 
@@ -82,32 +86,56 @@ def _offers_by_pair(uses: DataFrame, pairs: DataFrame, places: int) -> DataFrame
     return offers.select("owner", "item", "score", "source")
 
 
-def _circle_overlaps(large_uses: DataFrame) -> DataFrame:
-    """How many large owners each two circles have in common, if any."""
-    circles = large_uses.select("owner", "circle").distinct()
-    pairs = lookup(circles, circles.withColumnRenamed("circle", "source_circle"), "owner", "inner")
-    return pairs.groupBy("source_circle", "circle").agg(F.count("*").alias("shared_large"))
+def _overlaps(pairs: DataFrame, patrons: DataFrame) -> DataFrame:
+    """How many ``patrons``, or large owners, each of some pairs of circles shares, if any."""
+    of_source = patrons.select("patron", *named(source_circle="circle"))
+    listed = lookup(pairs.distinct(), of_source, "source_circle", "inner")
+    common = lookup(listed, patrons, ["circle", "patron"], "semi")
+    return common.groupBy(CIRCLES).agg(F.count("*").alias("shared_large"))
+
+
+def _close_circles(patrons: DataFrame) -> DataFrame:
+    """The pairs of circles that share several patrons. One of those is the largest of neither."""
+    largest = F.max_by("patron", F.struct("owned", "patron")).alias("patron")
+    lesser = patrons.join(patrons.groupBy("circle").agg(largest), ["circle", "patron"], "anti")
+    as_source = lesser.select("patron", *named(source_circle="circle"))
+    candidates = materialize(lookup(lesser, as_source, "patron", "inner").select(CIRCLES))
+    return _overlaps(candidates, patrons).where("shared_large > 1")
 
 
 def _offers_by_circle(
-    circled: DataFrame, items: DataFrame, overlaps: DataFrame, places: int
+    circled: DataFrame, items: DataFrame, patrons: DataFrame, places: int
 ) -> DataFrame:
     """The best offers among items that only large owners use together.
 
-    Between two circles that affinity falls as either item gains owners. So the best source is
-    the owner's rarest item in the one circle, and the best offers are the rarest in the other.
-    Where small owners share a pair too, the score here is too low and the paired offer wins.
+    With the shared owners given, affinity falls as either item gains owners. So the best source
+    is the owner's rarest item in the one circle, and the best offers are the rarest in the other;
+    and likewise among all items of one patron. Where more owners share a pair, the score here is
+    too low and another offer wins.
     """
-    footholds = circled.groupBy("owner", "circle").agg(
-        *named(rarest=F.min(F.struct("owners", "item")), held=F.count("*"))
+    rarest = F.min(F.struct("owners", "item"))
+    in_circle = circled.groupBy("owner", "circle").agg(*named(rarest=rarest, held=F.count("*")))
+    in_circle = materialize(in_circle)
+    sources = in_circle.select("owner", "rarest", *named(source_circle="circle"))
+    across = lookup(sources, _close_circles(patrons), "source_circle", "inner")
+    across = lookup(across, in_circle.drop("rarest"), ["owner", "circle"])
+    with_patron = lookup(in_circle, patrons, "circle", "inner").groupBy("owner", "patron")
+    with_patron = with_patron.agg(
+        *named(rarest=F.min("rarest"), held=F.sum("held"), shared_large=F.lit(1))
     )
-    sources = footholds.select(
-        "owner", *named(source_circle="circle", source="rarest.item", source_owners="rarest.owners")
-    )
-    wanted = lookup(sources, overlaps, "source_circle", "inner")
-    wanted = lookup(wanted, footholds.drop("rarest"), ["owner", "circle"])
-    wanted = wanted.withColumn("rank", _ranks_below(or_zero("held") + places))
     members = items.where("circle IS NOT NULL")
-    ranked = with_earlier(members, ["circle"], ["owners", "item"], rank=earlier_count())
-    offers = lookup(wanted, ranked, ["circle", "rank"], "inner")
+    stock = lookup(members, patrons, "circle", "inner")
+    by_patron = _rarest_offers(with_patron.where("owner != patron"), stock, "patron", places)
+    return _rarest_offers(across, members, "circle", places).union(by_patron)
+
+
+def _rarest_offers(wanted: DataFrame, members: DataFrame, group: str, places: int) -> DataFrame:
+    """Enough of a group's rarest items to include ``places`` that an owner doesn't hold."""
+    ranked = with_earlier(members, [group], ["owners", "item"], rank=earlier_count())
+    wanted = wanted.select(
+        *("owner", group, "shared_large"),
+        *named(source="rarest.item", source_owners="rarest.owners"),
+        _ranks_below(or_zero("held") + places).alias("rank"),
+    )
+    offers = lookup(wanted, ranked, [group, "rank"], "inner")
     return offers.select("owner", "item", _affinity("shared_large"), "source")

@@ -4,11 +4,13 @@ import random
 
 import pytest
 
+from modelcensus.operators import affinity
 from modelcensus.operators.affinity import recommend_items
 from modelcensus.operators.similarity import similar_partners
 from modelcensus.plans.learning.neighbours import similar_model_signatures
 from tests.support.compare import table, values
 from tests.support.graphs import jaccard, recommendations
+from tests.support.work import stored_rows
 
 
 def assert_every_partner_is_found(found: list[tuple], sets: dict) -> None:
@@ -72,3 +74,14 @@ def test_the_items_of_a_huge_owner_are_not_paired(spark):
     others = spark.range(0, items, 2).selectExpr("id AS owner", "id AS item")
     found = recommend_items(huge.union(others), 3).groupBy("place", "item", "score").count()
     assert values(found) == [(place, 2 * place - 1, 0.5, items // 2) for place in (1, 2, 3)]
+
+
+def test_one_huge_owner_does_not_pair_the_circles_of_the_others(spark, monkeypatch):
+    def work(owners: int) -> int:
+        items = spark.range(65 * owners)
+        uses = items.selectExpr("explode(array(-1L, id div 65)) AS owner", "id AS item")
+        with stored_rows(monkeypatch, affinity, lambda columns: columns == affinity.CIRCLES) as rows:
+            assert recommend_items(uses, 3).count() == 3 * owners
+        return sum(rows)
+
+    assert [work(200), work(400)] == [200, 400]
