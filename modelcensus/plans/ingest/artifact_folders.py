@@ -21,8 +21,8 @@ def artifact_folder_scan(
     """Collect each run's manifest and feature spec from a folder tree, reading no other file.
 
     ``out`` gets the table ``run_artifacts``; the result lists each file's size and checksum.
-    The run folders are found by one listing of ``root``. For a store with too many of them to
-    list, pass ``run_ids``: any DataFrame with a ``run_id`` column, such as the versions.
+    On a mounted file system the run folders are found by listing ``root``. For other stores
+    pass ``run_ids``: any DataFrame with a ``run_id`` column, such as the versions.
     """
     root = os.fspath(root)
     folders = run_folders(spark, root) if run_ids is None else run_ids.select("run_id").distinct()

@@ -1,11 +1,12 @@
 """Loading the pages of a model listing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelcensus.functions.collections import names_where
 from modelcensus.functions.values import is_filled, is_true, named, or_empty, or_zero
 from modelcensus.operators.joins import lookup
+from modelcensus.operators.running import earlier_sum, previous, with_earlier
 from modelcensus.sources.registry import Source, open_registry
 from modelcensus.sources.responses import page_entries, parse_pages
 from modelcensus.sources.scratch import Folder, materialize, output_folder
@@ -46,17 +47,38 @@ def model_pages_ingest(spark: SparkSession, source: Source, *, out: Folder = Non
 def listing_page_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The pages at which a listing breaks off, after which a model may merely seem unlisted.
 
-    Either the page is ``unreadable`` and no other request with its token did better, or it names
-    a next page that was never asked for: ``next_page_missing``.
+    A listing runs from one request without a token to the next, in order of time. Either a page
+    is ``unreadable`` and no retry in its listing did better, or it names a next page that its
+    listing never asked for: ``next_page_missing``. The retries of a failed first page are the
+    first pages right after it.
     """
     pages = parse_pages(open_registry(spark, source).pages).drop("body", "entries")
-    pages = materialize(pages.dropDuplicates(["page_id"]))
-    tokens = pages.where("page_token != ''").groupBy("page_token")
-    tokens = tokens.agg(F.bool_or(F.col("problem").isNull()).alias("was_answered"))
-    followed = tokens.select(named(next_page_token="page_token", was_followed=F.lit(True)))
+    is_first, is_good = ~is_filled("page_token"), F.col("problem").isNull()
+    pages = with_earlier(
+        materialize(pages.dropDuplicates(["page_id"])),
+        [],
+        ["fetched_at", "page_id"],
+        opener=previous(F.when(is_first, F.col("page_id"))),
+        attempt=earlier_sum((is_good | ~is_first).cast("long")),
+    )
+
+    def request(listing: Column, token: str) -> Column:
+        return F.struct(*named(listing=listing, token=or_empty(token)))
+
+    def if_first(column: str) -> Column:
+        return F.when(is_first, F.col(column)).otherwise(F.col("opener"))
+
+    pages = pages.withColumns(
+        {
+            "request": request(if_first("attempt"), "page_token"),
+            "next_request": request(if_first("page_id"), "next_page_token"),
+        }
+    )
+    requests = pages.groupBy("request").agg(F.bool_or(is_good).alias("was_answered"))
+    followed = requests.select(named(next_request="request", was_followed=F.lit(True)))
     gaps = names_where(
-        unreadable=F.col("problem").isNotNull() & ~is_true("was_answered"),
+        unreadable=~F.col("was_answered"),
         next_page_missing=is_filled("next_page_token") & ~is_true("was_followed"),
     )
-    linked = lookup(lookup(pages, tokens, "page_token"), followed, "next_page_token")
+    linked = lookup(lookup(pages, requests, "request"), followed, "next_request")
     return linked.select("page_id", "fetched_at", F.explode(gaps).alias("gap"))

@@ -115,7 +115,13 @@ def param_metric_correlation(
         "experiment_id", "val_score", F.explode("params").alias("param", "text")
     )
     numbers = settings.withColumn("number", parsed_number("text")).where("number IS NOT NULL")
-    moments = numbers.groupBy("experiment_id", "param").agg(
+    # Squares of very large or small values would overflow. Dividing by a power of two is exact.
+    group, sides = ["experiment_id", "param"], ["number", "val_score"]
+    powers = {f"{side}_power": F.floor(F.log2(F.max(F.abs(side)))) - 1 for side in sides}
+    numbers = lookup(numbers, numbers.groupBy(group).agg(*named(**powers)), group)
+    scaled = {side: F.try_divide(side, F.pow(2.0, f"{side}_power")) for side in sides}
+    moments = numbers.withColumns(scaled).groupBy(*group, *powers)
+    moments = moments.agg(
         *named(
             runs=F.count("*"),
             varies=F.expr("min(number) < max(number) AND min(val_score) < max(val_score)"),
@@ -125,7 +131,8 @@ def param_metric_correlation(
         )
     )
     correlation = F.expr("try_divide(covariance, number_sd * score_sd)")
-    slope = F.expr("try_divide(covariance, number_sd * number_sd)")
+    unit = F.pow(2.0, F.col("val_score_power") - F.col("number_power"))
+    slope = F.expr("try_divide(covariance, number_sd * number_sd)") * unit
     is_noise = F.abs(correlation) <= NO_CORRELATION
     return moments.where(F.col("varies") & (F.col("runs") >= min_runs)).select(
         "experiment_id",

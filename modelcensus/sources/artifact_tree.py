@@ -4,7 +4,10 @@ Spark's file source would first list every file in the tree, weights and checkpo
 and hold that list in one process. Here each task opens just the known paths of its own runs.
 """
 
+import os
+import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,17 +19,31 @@ from modelcensus.sources.files import arrow_location
 from modelcensus.sources.schemas import RUN_ARTIFACTS
 from modelcensus.vocabulary import DOCUMENT_PATHS
 
+# Every lister reads through the directory, so more of them would only burden the file server.
+MAX_LISTERS = 16
+PAGE_NAMES = 10_000
+
 
 def run_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The names of the folders directly below ``root``, as ``run_id``."""
+    """The names of the folders directly below ``root``, as ``run_id``.
+
+    On a mounted file system several tasks go through the directory. Each examines its own share
+    of the names and passes them on page by page, so none ever holds more than a page. Arrow
+    offers other stores only as one whole listing, so there the run ids must be given instead.
+    """
     store, base = arrow_location(spark, root)
+    if not isinstance(store, fs.LocalFileSystem):
+        raise ValueError(f"{root} can't be listed page by page; name the runs to read")
+    listers, page_names = min(shuffle_partitions(spark), MAX_LISTERS), PAGE_NAMES
 
-    def list_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = store.get_file_info(fs.FileSelector(base))
-        names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
-        yield from pa.table({"run_id": pa.array(names, pa.string())}).to_batches(10_000)
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = {share for batch in batches for share in batch["id"].to_pylist()}
+        with os.scandir(os.fsencode(base)) as entries:
+            own = (e.name for e in entries if zlib.crc32(e.name) % listers in shares and e.is_dir())
+            while page := list(islice(own, page_names)):
+                yield pa.record_batch({"run_id": [name.decode(errors="replace") for name in page]})
 
-    return spark.range(1, numPartitions=1).mapInArrow(list_folders, "run_id string")
+    return spark.range(listers, numPartitions=listers).mapInArrow(list_folders, "run_id string")
 
 
 def read_artifact_tree(root: str, run_ids: DataFrame) -> DataFrame:

@@ -343,13 +343,21 @@ class BruteForce:
             body = strict(page["body"], dict)
             return body if type(dig(body, "registered_models")) in (list, type(None)) else None
 
-        pages = {page["page_id"]: page for page in self.tables["model_pages"]}.values()
-        asked = grouped((page["page_token"], page) for page in pages if page["page_token"])
-        for page in pages:
-            if all(content(attempt) is None for attempt in asked.get(page["page_token"], [page])):
-                yield page["page_id"], page["fetched_at"], "unreadable"
-            if (token := dig(strict(page["body"], dict), "next_page_token")) and token not in asked:
-                yield page["page_id"], page["fetched_at"], "next_page_missing"
+        distinct = {page["page_id"]: page for page in self.tables["model_pages"]}.values()
+        listings, is_retry = [[]], False
+        for page in sorted(distinct, key=lambda page: (page["fetched_at"], page["page_id"])):
+            if not page["page_token"] and not is_retry:
+                listings.append([])
+            listings[-1].append(page)
+            is_retry = not page["page_token"] and content(page) is None
+        for pages in listings:
+            asked = grouped((page["page_token"] or "", page) for page in pages)
+            for page in pages:
+                if all(content(attempt) is None for attempt in asked[page["page_token"] or ""]):
+                    yield page["page_id"], page["fetched_at"], "unreadable"
+                token = dig(strict(page["body"], dict), "next_page_token")
+                if token and token not in asked:
+                    yield page["page_id"], page["fetched_at"], "next_page_missing"
 
     def _fetches(self):
         return sorted(self.tables["run_fetches"], key=lambda f: (f["fetched_at"], f["fetch_id"]))

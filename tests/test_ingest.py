@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from modelcensus import Registry
 from modelcensus.plans.ingest.artifact_folders import artifact_folder_scan
-from modelcensus.plans.ingest.model_pages import model_pages_ingest
+from modelcensus.plans.ingest.model_pages import listing_page_gaps, model_pages_ingest
 from modelcensus.plans.ingest.run_fetches import (
     failed_run_repair,
     run_fetches_ingest,
     run_refetch_changes,
 )
 from modelcensus.plans.ingest.validation import SchemaMismatchError, registry_export_validation
+from modelcensus.sources import artifact_tree
 from modelcensus.sources.schemas import RUNS
 from modelcensus.sources.tables import KeyedTable, StoredTable
 from tests.support.compare import collect, table, values
@@ -53,6 +54,23 @@ def test_bad_pages_and_entries_are_quarantined_once(spark, make_export, tmp_path
     ]
 
 
+def test_gaps_are_judged_within_each_listing(spark, make_export):
+    goes_on = '{"next_page_token": "t"}'
+    requests = [(None, "cut"), (None, goes_on), ("t", "{}"), (None, goes_on), (None, "cut")]
+    pages = [
+        {"page_id": at, "fetched_at": JULY, "page_token": token, "body": body}
+        for at, (token, body) in enumerate(requests)
+    ]
+    gaps = listing_page_gaps(spark, make_export(model_pages=pages))
+    assert values(gaps, "page_id", "gap") == [(3, "next_page_missing"), (4, "unreadable")]
+
+
+def test_a_fetch_may_repeat_a_key(spark, make_export):
+    body = '{"run":{"info":{"run_id":"r","status":"A","status":"B"},"x":1,"x":2}}'
+    found = run_fetches_ingest(spark, make_export(run_fetches=[fetch(1, "r", body=body)]))
+    assert values(found, "run_id", "status") == [("r", "B")]
+
+
 def test_good_fetches_become_runs_and_bad_ones_are_quarantined(
     spark, make_export, tmp_path, stored
 ):
@@ -174,3 +192,12 @@ def test_only_the_two_documents_are_read_from_a_folder_tree(spark, store, tmp_pa
 def test_chosen_run_ids_cannot_lead_out_of_the_tree(spark, store):
     run_ids = table(spark, [("r1",), ("r1",), ("../outside",), ("",), (None,)], "run_id string")
     assert values(artifact_folder_scan(spark, store, run_ids=run_ids), "run_id") == [("r1",)]
+
+
+def test_no_task_gets_all_run_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(artifact_tree, "PAGE_NAMES", 7)
+    for number in range(400):
+        (tmp_path / f"run{number}").mkdir()
+    listed = artifact_tree.run_folders(spark, str(tmp_path))
+    assert values(listed) == sorted((path.name,) for path in tmp_path.iterdir())
+    assert max(values(listed.groupBy(F.spark_partition_id()).count(), "count")) < (100,)
