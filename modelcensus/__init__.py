@@ -3,6 +3,7 @@
 The entry points of the extraction are offered here. ``modelcensus.jobs`` lists every job.
 """
 
+from modelcensus.plans.extraction.ledger import Workspace, extract_workspaces
 from modelcensus.plans.extraction.lineage import run_lineage
 from modelcensus.plans.extraction.report import (
     build_report,
@@ -17,8 +18,10 @@ from modelcensus.sources.registry import Registry
 
 __all__ = [
     "Registry",
+    "Workspace",
     "build_report",
     "build_session",
+    "extract_workspaces",
     "extraction_summary",
     "model_report",
     "registry_csv_export",

@@ -22,6 +22,9 @@ SHOWN_CHARACTERS = 40
 # Options that mean "now" unless they are given.
 CLOCK_OPTIONS = ("extracted_at", "refreshed_at", "as_of")
 
+# Options that only the user can know.
+REQUIRED_OPTIONS = ("host", "exported_at", "cutoff")
+
 
 def timestamp(text: str) -> datetime:
     """An ISO 8601 time, in UTC unless it names a zone."""
@@ -50,6 +53,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         form = NAMES_FORM if takes_names else OPTION_FORMS.get(parameter.annotation)
         if parameter.kind is parameter.KEYWORD_ONLY and form is not None:
             default = now if name in CLOCK_OPTIONS else parameter.default
+            if name in REQUIRED_OPTIONS:
+                default, form = None, form | {"required": True}
             hint = None if default is None else "default: %(default)s"
             command.add_argument("--" + name.replace("_", "-"), default=default, help=hint, **form)
             names.append(name)

@@ -1,7 +1,8 @@
 """What jobs assume when the caller says nothing.
 
 The times are fixed so that a library call gives the same rows whenever it is made. The command
-line passes the current time instead.
+line uses none of them: it asks for the host, the export time and the cutoff, and reads the clock
+for the rest.
 """
 
 from datetime import UTC, datetime

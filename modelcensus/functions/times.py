@@ -39,6 +39,11 @@ def file_stamp(moment: datetime) -> str:
     return as_utc(moment).strftime(FILE_STAMP_FORMAT)
 
 
+def exact_file_stamp(moment: datetime) -> str:
+    """The ``file_stamp`` with its microseconds, which tells any two times apart."""
+    return f"{file_stamp(moment)}_{moment.microsecond:06d}"
+
+
 def utc_date(millis: ColumnOrName) -> Column:
     """The UTC day of a time in epoch milliseconds."""
     return F.date_from_unix_date(F.floor(column(millis) / DAY_MS).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from modelcensus.functions.values import named, or_empty, version_number
 from modelcensus.operators.joins import lookup
-from modelcensus.plans.extraction.runs import error_text
+from modelcensus.plans.extraction.runs import Fields, error_text
 
 INVALID_VERSION = "INVALID_VERSION"
 
@@ -23,55 +23,61 @@ EMPTY_NUMBER, EMPTY_STATUS = 0, "NO_VERSIONS"
 
 @dataclass(frozen=True)
 class Listing:
-    """The outcome of listing some models.
+    """The outcome of listing some models: one of the ``rows`` for each row of the report.
 
-    ``versions`` are those that get a full row, with ``model_description`` added. ``shortfalls``
-    are the models that get a placeholder, with their ``list_error`` and ``invalid_version``.
+    A row is a version with its ``model_description``, or else ``is_placeholder`` and has the
+    model's ``list_error`` and ``invalid_version``.
     """
 
-    versions: DataFrame
-    shortfalls: DataFrame
+    rows: DataFrame
+
+    @property
+    def versions(self) -> DataFrame:
+        """The versions that get a full row."""
+        return self.rows.where("NOT is_placeholder")
+
+    @property
+    def shortfalls(self) -> DataFrame:
+        """The models that get a placeholder."""
+        return self.rows.where("is_placeholder")
 
     def placeholders(self) -> DataFrame:
         """The report columns that the placeholder rows fill."""
-        message = F.coalesce(
-            "list_error", F.concat(F.lit(f"{INVALID_VERSION}: "), "invalid_version")
-        )
-        failed = message.isNotNull()
-        return self.shortfalls.select(
-            named(
-                model_name="name",
-                model_description=or_empty("model_description"),
-                version_number=F.when(failed, FAILED_NUMBER).otherwise(EMPTY_NUMBER).cast("long"),
-                version_status=F.when(failed, FAILED_STATUS).otherwise(EMPTY_STATUS),
-                extraction_error=error_text(message),
-            )
-        )
+        model = named(model_name="name", model_description=or_empty("model_description"))
+        return self.shortfalls.select(*model, *named(**placeholder_fields()))
+
+
+def placeholder_fields() -> Fields:
+    """What a placeholder of a listing shows in place of a version."""
+    message = F.coalesce("list_error", F.concat(F.lit(f"{INVALID_VERSION}: "), "invalid_version"))
+    failed = message.isNotNull()
+    return {
+        "version_number": F.when(failed, FAILED_NUMBER).otherwise(EMPTY_NUMBER).cast("long"),
+        "version_status": F.when(failed, FAILED_STATUS).otherwise(EMPTY_STATUS),
+        "extraction_error": error_text(message),
+    }
 
 
 def list_models(models: DataFrame, versions: DataFrame) -> Listing:
     """Match models with their versions.
 
     Where a listing stops is found by aggregation and joined back. Unlike a window, that never
-    gathers the versions of a large model in one task.
+    gathers the versions of a large model in one task. Each model sends a blank row through the
+    same join, which stays if the model needs a placeholder.
     """
-    position = F.struct("listing_pos", "version")
+    position, stop = F.struct("listing_pos", "version"), F.col("stop")
     stops = versions.groupBy("name").agg(
         *named(
             listed=F.count("*"),
             stop=F.min(F.when(version_number("version").isNull(), position)),
         )
     )
-    models = models.withColumnRenamed("description", "model_description")
-    models = models.join(stops, "name", "left")
-    listable = models.where("list_error IS NULL").select("name", "model_description", "stop")
-    reached = lookup(versions, listable, "name", "inner").where(
-        F.col("stop").isNull() | (position < F.col("stop"))
-    )
-    shortfalls = models.where("list_error IS NOT NULL OR stop IS NOT NULL OR listed IS NULL")
-    return Listing(
-        versions=reached.drop("stop"),
-        shortfalls=shortfalls.select(
-            "name", "model_description", "list_error", *named(invalid_version="stop.version")
-        ),
-    )
+    outcomes = models.select("name", "list_error", *named(model_description="description"))
+    blanks = models.select("name", F.lit(True).alias("is_placeholder"))
+    candidates = versions.withColumn("is_placeholder", F.lit(False))
+    candidates = candidates.unionByName(blanks, allowMissingColumns=True)
+    rows = lookup(candidates, outcomes.join(stops, "name", "left"), "name", "inner")
+    falls_short = F.expr("list_error IS NOT NULL OR stop IS NOT NULL OR listed IS NULL")
+    is_reached = F.isnull("list_error") & (stop.isNull() | (position < stop))
+    rows = rows.where(F.when(F.col("is_placeholder"), falls_short).otherwise(is_reached))
+    return Listing(rows.withColumn("invalid_version", stop["version"]).drop("stop", "listed"))

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelcensus import defaults
@@ -13,7 +13,7 @@ from modelcensus.functions.times import iso_stamp
 from modelcensus.functions.values import is_filled, named, or_empty, version_number
 from modelcensus.operators.joins import lookup
 from modelcensus.plans.extraction.lineage import trace_runs
-from modelcensus.plans.extraction.listing import list_models
+from modelcensus.plans.extraction.listing import list_models, placeholder_fields
 from modelcensus.plans.extraction.runs import (
     Fields,
     context_fields,
@@ -26,12 +26,13 @@ from modelcensus.plans.terms import in_production, version_tags
 from modelcensus.sources.registry import Registry, Source, open_registry
 from modelcensus.sources.report_csv import read_report_csv, write_report_csv
 from modelcensus.sources.schemas import REPORT
-from modelcensus.sources.scratch import Folder, output_folder
+from modelcensus.sources.scratch import Folder, materialize, output_folder
 from modelcensus.sources.tables import publish
 
 log = logging.getLogger(__name__)
 
 REPORT_TABLE = "registry_report"
+TOTALS_TABLE = "registry_report_totals"
 
 
 def version_fields() -> Fields:
@@ -69,21 +70,27 @@ def run_details(
     return trace_runs(registry.with_tables(runs=runs), fields, run_ids)
 
 
-def _version_rows(versions: DataFrame, details: DataFrame) -> DataFrame:
-    """The report rows of versions that bring their ``model_description``."""
-    own = versions.select(
-        "run_id",
-        *named(model_name="name", model_description=or_empty("model_description")),
-        *named(**version_fields(), version_tags=map_json(version_tags(versions))),
-    )
-    return lookup(own, details, "run_id")
+def _own_fields(versions: DataFrame) -> Fields:
+    return version_fields() | {"version_tags": map_json(version_tags(versions))}
+
+
+def _with_details(rows: DataFrame, fields: Fields, details: DataFrame) -> DataFrame:
+    model = named(model_name="name", model_description=or_empty("model_description"))
+    return lookup(rows.select("run_id", *model, *named(**fields)), details, "run_id")
 
 
 def report_rows(registry: Registry, details: DataFrame) -> DataFrame:
     """The rows of all models, placeholders included, given their ``run_details``. Not stamped."""
-    listing = list_models(registry.models, registry.versions)
-    rows = _version_rows(listing.versions, details)
-    return in_report_order(rows.unionByName(listing.placeholders(), allowMissingColumns=True))
+    listed = list_models(registry.models, registry.versions).rows
+    instead, is_placeholder = placeholder_fields(), F.col("is_placeholder")
+    fields = {
+        name: F.when(is_placeholder, instead.get(name)).otherwise(value)
+        for name, value in _own_fields(listed).items()
+    }
+    fields["listing_error"] = F.when(is_placeholder, instead["extraction_error"])
+    error = F.coalesce("listing_error", "extraction_error")
+    rows = _with_details(listed, fields, details)
+    return in_report_order(rows.withColumn("extraction_error", error))
 
 
 def stamp(rows: DataFrame, host: str, extracted_at: datetime | None = None) -> DataFrame:
@@ -108,12 +115,13 @@ def build_report(
 
 
 def only_models(registry: Registry, names: DataFrame) -> Registry:
-    """The registry reduced to the models in the ``name`` column of ``names``."""
-    names = names.select("name").distinct()
-    return registry.with_tables(
-        registered_models=registry.models.join(names, "name", "semi"),
-        model_versions=lookup(registry.versions, names, "name", "inner"),
-    )
+    """The registry reduced to the models in the ``name`` column of ``names``.
+
+    The models and their versions are stored, since a report reads both several times.
+    """
+    models = materialize(registry.models.join(names.select("name").distinct(), "name", "semi"))
+    versions = materialize(lookup(registry.versions, models, "name", "semi"))
+    return registry.with_tables(registered_models=models, model_versions=versions)
 
 
 def total_fields() -> Fields:
@@ -125,13 +133,20 @@ def total_fields() -> Fields:
     }
 
 
-def summarize(report: DataFrame) -> DataFrame:
+def summarize(report: DataFrame, *more: Column) -> DataFrame:
     """One row with the totals of a report, its number of columns and the user who made it."""
     return report.agg(
-        *named(**total_fields(), column_count=F.lit(len(REPORT)), run_by=F.current_user())
+        *named(**total_fields(), column_count=F.lit(len(REPORT)), run_by=F.current_user()), *more
     )
 
 
+def _record_totals(report: DataFrame, folder: str, csv_path: str | None = None) -> None:
+    path = F.lit(csv_path).cast("string").alias("csv_path")
+    totals = publish(summarize(report, path), folder, TOTALS_TABLE)
+    if log.isEnabledFor(logging.INFO):
+        log.info("Extracted the registry into %s: %s", folder, totals.first().asDict())
+
+
 def registry_report(
     spark: SparkSession,
     source: Source,
@@ -145,7 +160,7 @@ def registry_report(
     """Extract the whole registry: one row per version with its run, owner, code and lineage.
 
     A failed lookup keeps its row and fills ``extraction_error``. The report is stored as the
-    table ``registry_report`` in ``out``, and its totals are logged.
+    table ``registry_report`` in ``out``, and its totals as ``registry_report_totals``.
     """
     report = build_report(
         open_registry(spark, source),
@@ -156,7 +171,7 @@ def registry_report(
     )
     folder = output_folder(spark, out)
     stored = publish(report, folder, REPORT_TABLE)
-    log.info("Extracted %s into %s: %s", host, folder, summarize(stored).first().asDict())
+    _record_totals(stored, folder)
     return stored
 
 
@@ -173,21 +188,20 @@ def registry_csv_export(
     """Extract the whole registry and export it as CSV, in a folder named for the extraction time.
 
     Besides all that ``registry_report`` does, this offers the report to SQL as the view
-    ``registry_report`` and logs the path of the export. It returns what the CSV files hold.
+    ``registry_report`` and adds the ``csv_path`` to the totals. It returns what the files hold.
     """
     folder = output_folder(spark, out)
-    report = registry_report(
-        spark,
-        source,
-        out=folder,
+    report = build_report(
+        open_registry(spark, source),
         host=host,
         extracted_at=extracted_at,
         include_params=include_params,
         include_metrics=include_metrics,
     )
+    report = publish(report, folder, REPORT_TABLE)
     report.createOrReplaceTempView(REPORT_TABLE)
     path = write_report_csv(report, folder, extracted_at)
-    log.info("Exported the report to %s", path)
+    _record_totals(report, folder, path)
     return read_report_csv(spark, path)
 
 
@@ -238,12 +252,14 @@ def version_metadata(
     numbered = registry.versions.where(version_number("version").isNotNull())
     descriptions = registry.models.select("name", *named(model_description="description"))
     details = run_details(registry, include_params, include_metrics)
-    return stamp(_version_rows(lookup(numbered, descriptions, "name"), details), host)
+    described = lookup(numbered, descriptions, "name")
+    return stamp(_with_details(described, _own_fields(described), details), host)
 
 
 def extraction_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The totals that an extraction would close with, found without reading any artifact."""
     registry = open_registry(spark, source)
-    listing = list_models(registry.models, registry.versions)
-    rows = with_run(listing.versions, registry, {}).withColumnRenamed("name", "model_name")
-    return summarize(rows.unionByName(listing.placeholders(), allowMissingColumns=True))
+    rows = with_run(list_models(registry.models, registry.versions).rows, registry, {})
+    listing_error = F.when(F.col("is_placeholder"), placeholder_fields()["extraction_error"])
+    error = F.coalesce(listing_error, "extraction_error")
+    return summarize(rows.select(named(model_name="name", extraction_error=error)))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from modelcensus import defaults
 from modelcensus import vocabulary as words
-from modelcensus.functions.times import file_stamp
+from modelcensus.functions.times import exact_file_stamp
 from modelcensus.functions.values import named
 from modelcensus.operators.joins import lookup
 from modelcensus.plans.extraction import report
-from modelcensus.plans.maintenance.versions import apply_updates
+from modelcensus.plans.maintenance.versions import apply_updates, merged_versions
 from modelcensus.sources.files import join_path
 from modelcensus.sources.registry import Registry, Source, open_registry
 from modelcensus.sources.schemas import REPORT
@@ -48,24 +48,30 @@ def report_incremental_refresh(
 ) -> DataFrame:
     """Bring a stored report up to date by rebuilding only the models whose versions changed.
 
-    ``out`` keeps the keyed table ``current_report``, which the first call fills with the report
-    of the export. A model is rebuilt as a whole, because one update can add or remove its
-    placeholder. The updates must hold all changes to their models since the export.
+    ``out`` keeps the keyed tables ``current_report`` and ``current_versions``, which the first
+    call fills from the export. Further calls need bring only the new updates, in any order; one
+    that stopped must be repeated. A model is rebuilt as a whole, because one update can add or
+    remove its placeholder.
     """
     registry = open_registry(spark, source)
-    path = join_path(output_folder(spark, out), "current_report")
-    table = KeyedTable(spark, path, ["model_name"])
+    folder = output_folder(spark, out)
+    table = KeyedTable(spark, join_path(folder, "current_report"), ["model_name"])
     table.seed(report.build_report(registry, host=host, extracted_at=exported_at))
-    touched = after_updates(report.only_models(registry, registry.updates))
+    versions = merged_versions(registry, join_path(folder, "current_versions"))
+    touched = report.only_models(registry.with_tables(model_versions=versions), registry.updates)
     rows = report.report_rows(touched, _reusing_run_details(touched, table.read()))
     table.replace_keys(report.stamp(rows, host, refreshed_at))
     return table.read()
 
 
+def report_history(spark: SparkSession, folder: str) -> StoredTable:
+    """The table of snapshots in a folder."""
+    return StoredTable(spark, join_path(folder, "report_history"), REPORT)
+
+
 def archive_snapshot(history: StoredTable, rows: DataFrame, host: str, taken_at: datetime) -> None:
     """Stamp report rows and make them the history's one snapshot of that time."""
-    part = f"{file_stamp(taken_at)}_{taken_at.microsecond:06d}"
-    history.publish(report.stamp(rows, host, taken_at), part)
+    history.publish(report.stamp(rows, host, taken_at), exact_file_stamp(taken_at))
 
 
 def snapshot_totals(history: StoredTable) -> DataFrame:
@@ -79,24 +85,22 @@ def report_snapshot_archive(
     spark: SparkSession,
     source: Source,
     *,
+    host: str,
+    exported_at: datetime,
+    refreshed_at: datetime,
     out: Folder = None,
-    host: str = defaults.HOST,
-    exported_at: datetime = defaults.EXPORTED_AT,
-    refreshed_at: datetime = defaults.REFRESHED_AT,
-    reruns: int = 1,
 ) -> DataFrame:
     """Archive the report before and after the updates, and list the totals of every snapshot.
 
-    ``out`` keeps the table ``report_history``. The later extraction is repeated ``reruns`` times,
-    as a retrying scheduler would; each time it replaces its own snapshot and no other. Updates
-    don't touch runs, so the snapshots share the work of tracing them.
+    ``out`` keeps the table ``report_history``. A snapshot is known by its time, which is why the
+    times have no defaults: a rerun replaces its own snapshots and no others. Updates don't touch
+    runs, so the two snapshots share the work of tracing them.
     """
     before = open_registry(spark, source)
     after = after_updates(before)
     run_ids = before.registered_run_ids.union(after.registered_run_ids).distinct()
     details = materialize(report.run_details(before, run_ids=run_ids))
-    history = StoredTable(spark, join_path(output_folder(spark, out), "report_history"), REPORT)
-    archive_snapshot(history, report.report_rows(before, details), host, exported_at)
-    for _ in range(1 + reruns):
-        archive_snapshot(history, report.report_rows(after, details), host, refreshed_at)
+    history = report_history(spark, output_folder(spark, out))
+    for registry, taken_at in ((before, exported_at), (after, refreshed_at)):
+        archive_snapshot(history, report.report_rows(registry, details), host, taken_at)
     return snapshot_totals(history)

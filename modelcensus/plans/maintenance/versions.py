@@ -16,7 +16,7 @@ from modelcensus.functions.values import or_empty
 from modelcensus.operators.ranking import latest_per_group
 from modelcensus.plans.terms import UPDATE_ORDER, VERSION_KEY, version_tags
 from modelcensus.sources.files import join_path
-from modelcensus.sources.registry import Source, open_registry
+from modelcensus.sources.registry import Registry, Source, open_registry
 from modelcensus.sources.schemas import MODEL_VERSIONS
 from modelcensus.sources.scratch import Folder, output_folder
 from modelcensus.sources.tables import KeyedTable
@@ -45,14 +45,12 @@ def merge_updates(target: KeyedTable, updates: DataFrame) -> None:
     target.replace_keys(candidates.where(is_newer).drop("stored"))
 
 
-def version_upsert(spark: SparkSession, source: Source, *, out: Folder = None) -> DataFrame:
-    """Merge later changes and deletions into a stored table of versions, and return its rows.
+def merged_versions(registry: Registry, path: str) -> DataFrame:
+    """The versions in the keyed table at ``path``, once a registry's updates are merged into it.
 
-    ``out`` keeps the keyed table ``model_versions``, which the first call fills from the export.
-    Further calls may bring the same updates again, or any others in any order.
+    A table that doesn't exist yet starts as the registry's versions.
     """
-    registry = open_registry(spark, source)
-    target = KeyedTable(spark, join_path(output_folder(spark, out), "model_versions"), VERSION_KEY)
+    target = KeyedTable(registry.spark, path, VERSION_KEY)
     never_updated = {
         "update_id": F.lit(None).cast("long"),
         "changed_at": F.lit(None).cast("timestamp"),
@@ -60,8 +58,17 @@ def version_upsert(spark: SparkSession, source: Source, *, out: Folder = None) -
     }
     target.seed(registry.versions.withColumns(never_updated))
     merge_updates(target, registry.updates)
-    merged = target.read().where("NOT deleted").select(*MODEL_VERSIONS.names, "update_id")
-    return merged.drop("tags", "aliases")
+    return target.read().where("NOT deleted").select(*MODEL_VERSIONS.names, "update_id")
+
+
+def version_upsert(spark: SparkSession, source: Source, *, out: Folder = None) -> DataFrame:
+    """Merge later changes and deletions into a stored table of versions, and return its rows.
+
+    ``out`` keeps the keyed table ``model_versions``, which the first call fills from the export.
+    Further calls may bring the same updates again, or any others in any order.
+    """
+    path = join_path(output_folder(spark, out), "model_versions")
+    return merged_versions(open_registry(spark, source), path).drop("tags", "aliases")
 
 
 def _editable_fields(versions: DataFrame) -> Column:

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark.sql import functions as F
+
 from modelcensus.sources.tables import StoredTable
 
 
@@ -25,3 +27,17 @@ def stopping_at_write(number: int) -> Iterator[None]:
 
     with patch.object(StoredTable, "publish", publish_and_stop):
         yield
+
+
+@contextmanager
+def failing_during_write(number: int) -> Iterator[None]:
+    """Make the tasks of the given write to any table fail, so that it is left unfinished."""
+    publish, writes = StoredTable.publish, count(1)
+
+    def publish_or_fail(table, rows, *rest):
+        if next(writes) == number:
+            rows = rows.where(F.isnull(F.assert_true(F.spark_partition_id() < 0, "Outage")))
+        return publish(table, rows, *rest)
+
+    with patch.object(StoredTable, "publish", publish_or_fail):
+        yield

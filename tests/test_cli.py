@@ -22,7 +22,7 @@ def test_the_help_names_every_job(capsys):
 
 
 def test_an_extraction_is_stamped_now_unless_told_otherwise():
-    command = "registry_report", "export", "--out", "reports"
+    command = "registry_report", "export", "--out", "reports", "--host", "https://a.example"
     assert datetime.now(UTC) - parse(*command).extracted_at < timedelta(minutes=1)
     given = parse(*command, "--extracted-at", "2025-07-01T02:00+02:00", "--no-include-params")
     assert given.extracted_at == datetime(2025, 7, 1, tzinfo=UTC)
@@ -35,14 +35,23 @@ def test_a_job_that_stores_tables_must_be_told_where(capsys):
     assert "--out" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("job", "missing"),
+    [("report_snapshot_archive", "--host, --exported-at"), ("run_failure_model", "--cutoff")],
+)
+def test_facts_about_the_export_are_never_assumed(capsys, job, missing):
+    with pytest.raises(SystemExit):
+        parse(job, "export")
+    assert f"required: {missing}" in capsys.readouterr().err
+
+
 def test_a_result_is_saved_and_shown(spark, make_export, tmp_path, capsys):
     folder = make_export(
         registered_models=[{"name": "chosen"}, {"name": "other"}],
         model_versions=[version("chosen", 7)],
     )
-    cli.run(
-        spark, parse("model_report", folder, "--names", "chosen", "--save", tmp_path / "result")
-    )
+    options = "--host", "https://a.example", "--names", "chosen", "--save", tmp_path / "result"
+    cli.run(spark, parse("model_report", folder, *options))
     saved = spark.read.parquet(str(tmp_path / "result"))
     assert values(saved, "model_name", "version_number") == [("chosen", 7)]
     assert "chosen" in capsys.readouterr().out

@@ -1,17 +1,36 @@
 """Merges, refreshes and snapshots can be repeated, and resumed after a stop."""
 
+from datetime import timedelta
+from functools import partial
+
 import pytest
+from pyspark.errors import PySparkException
 
+from modelcensus import Registry, build_report
 from modelcensus.plans.maintenance.reports import (
+    after_updates,
     report_incremental_refresh,
     report_snapshot_archive,
 )
-from modelcensus.plans.maintenance.versions import version_upsert
+from modelcensus.plans.maintenance.versions import version_upsert, versions_as_of
+from modelcensus.sources import tables
 from modelcensus.sources.schemas import REPORT
 from modelcensus.sources.tables import KeyedTable, StoredTable
-from tests.support.compare import values
-from tests.support.exports import update, version
-from tests.support.outages import Outage, stopping_at_write
+from tests.support.compare import assert_same_rows, collect, values
+from tests.support.exports import JULY, update, version
+from tests.support.outages import Outage, failing_during_write, stopping_at_write
+
+STOPS = {
+    "after write 1": partial(stopping_at_write, 1),
+    "during write 2": partial(failing_during_write, 2),
+    "after write 2": partial(stopping_at_write, 2),
+}
+MONTH = timedelta(days=31)
+
+
+def archive(spark, folder, out, exported_at=JULY):
+    times = {"exported_at": exported_at, "refreshed_at": exported_at + MONTH}
+    return values(report_snapshot_archive(spark, folder, out=out, host="h", **times))
 
 
 @pytest.fixture
@@ -41,15 +60,17 @@ def test_a_late_older_update_changes_nothing_in_a_later_merge(spark, make_export
     assert values(target.where("version = '3'"), "aliases") == [(["best"],)]
 
 
-def test_a_stopped_merge_can_be_run_again(spark, folder, tmp_path):
-    with pytest.raises(Outage), stopping_at_write(2):
+@pytest.mark.parametrize("stop", STOPS)
+def test_a_stopped_merge_can_be_run_again(spark, folder, tmp_path, stop):
+    with pytest.raises((Outage, PySparkException)), STOPS[stop]():
         version_upsert(spark, folder, out=tmp_path)
     merged = version_upsert(spark, folder, out=tmp_path)
     assert values(merged, "name", "version") == [("filled", "4"), ("kept", "1"), ("unknown", "1")]
 
 
-def test_a_stopped_refresh_can_be_run_again_and_writes_only_touched_models(spark, folder, tmp_path):
-    with pytest.raises(Outage), stopping_at_write(2):
+@pytest.mark.parametrize("stop", STOPS)
+def test_a_stopped_refresh_resumes_and_writes_only_touched_models(spark, folder, tmp_path, stop):
+    with pytest.raises((Outage, PySparkException)), STOPS[stop]():
         report_incremental_refresh(spark, folder, out=tmp_path)
     report = report_incremental_refresh(spark, folder, out=tmp_path)
     assert values(report, "model_name", "version_number", "extracted_at") == [
@@ -64,10 +85,43 @@ def test_a_stopped_refresh_can_be_run_again_and_writes_only_touched_models(spark
 
 
 def test_snapshots_are_never_doubled(spark, folder, tmp_path):
-    with pytest.raises(Outage), stopping_at_write(2):
-        report_snapshot_archive(spark, folder, out=tmp_path)
-    assert values(report_snapshot_archive(spark, folder, out=tmp_path)) == [
+    for stop in ("during write 2", "after write 2"):
+        with pytest.raises((Outage, PySparkException)), STOPS[stop]():
+            archive(spark, folder, tmp_path)
+    assert archive(spark, folder, tmp_path) == [
         ("2025-07-01T00:00:00", 3, 4, 0, 0),
         ("2025-08-01T00:00:00", 3, 3, 0, 1),
     ]
     assert StoredTable(spark, str(tmp_path / "report_history")).read().schema == REPORT
+
+
+def test_a_second_export_leaves_the_first_snapshots_unchanged(spark, folder, make_export, tmp_path):
+    first = archive(spark, folder, tmp_path)
+    both = archive(spark, make_export(registered_models=[{"name": "m"}]), tmp_path, JULY + 2 * MONTH)
+    assert both[:2] == first
+    assert [total_models for _, total_models, *_ in both[2:]] == [1, 1]
+
+
+def test_refreshes_with_disjoint_updates_equal_a_full_rebuild(spark, make_export, tmp_path):
+    export = partial(make_export, registered_models=[{"name": "m"}], model_versions=[version("m", 1)])
+    first = [update(1, 20, "m", 2, status="NEW")]
+    second = [update(2, 30, "m", 3), update(3, 10, "m", 2, status="OLD")]
+    for updates in (first, second):
+        report = report_incremental_refresh(spark, export(version_updates=updates), out=tmp_path)
+    whole = after_updates(Registry(spark, str(export(version_updates=first + second))))
+    assert values(report, "version_number") == [(1,), (2,), (3,)]
+    assert_same_rows(report, collect(build_report(whole, extracted_at=JULY + MONTH)))
+
+
+def test_repeated_merges_fold_their_layers(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
+    results = [values(version_upsert(spark, folder, out=tmp_path)) for _ in range(3)]
+    assert results[0] == results[2]
+    assert len(KeyedTable(spark, str(tmp_path / "model_versions"), []).layers()) == 2
+
+
+@pytest.mark.parametrize(("microseconds", "names"), [(-1, "ek"), (0, "fku"), (1, "fku")])
+def test_versions_before_at_and_after_an_update(spark, folder, microseconds, names):
+    as_of = JULY + timedelta(minutes=5, microseconds=microseconds)
+    found = values(versions_as_of(spark, folder, as_of=as_of), "name")
+    assert {name[0] for (name,) in found} == set(names)

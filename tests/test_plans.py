@@ -4,15 +4,13 @@ import re
 
 import pytest
 
-from modelcensus import Registry, build_report, extraction_summary, run_lineage
+from modelcensus import Registry, build_report, extraction_summary, model_report, run_lineage
 from modelcensus.jobs import all_jobs
-from modelcensus.operators import balance
 from tests.support.compare import physical_plan
 
 
 @pytest.fixture
-def registry(spark, samples, as_on_a_cluster, monkeypatch):
-    monkeypatch.setattr(balance, "SMALL_BYTES_PER_CORE", 0)
+def registry(spark, samples, as_on_a_cluster):
     return Registry(spark, str(samples / "sf0.001"))
 
 
@@ -62,6 +60,14 @@ def test_lineage_shuffles_each_of_its_four_inputs_once(spark, registry, configur
     assert operators(physical_plan(run_lineage(spark, registry)), "Exchange") == 4
 
 
+def test_the_reports_keep_their_numbers_of_shuffles(spark, registry, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    for report in (build_report(registry), model_report(spark, registry)):
+        plan = physical_plan(report)
+        assert plan.count("partial_min(") == 1
+        assert operators(plan, "Exchange") == 14
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -12,6 +12,7 @@ import modelcensus
 from modelcensus.sources.report_csv import read_report_csv, write_report_csv
 from modelcensus.sources.schemas import REPORT, TABLES
 from modelcensus.sources.tables import StoredTable
+from modelcensus.sources.tables import StoredTable
 from tests.support.compare import assert_same_rows, collect, table, values
 from tests.support.exports import (
     FEATURE_SPEC,
@@ -261,6 +262,9 @@ def test_csv_exports_are_named_by_time_and_never_overwritten(
     for totals in (f"'total_rows': {len(report)}", "'errors': 4", "'column_count': 47", "run_by"):
         assert totals in caplog.text
     assert str(tmp_path / "registry_metadata_20250701_000000.csv") in caplog.text
+    stored = StoredTable(spark, str(tmp_path / "registry_report_totals")).read()
+    path = str(tmp_path / "registry_metadata_20250701_000000.csv")
+    assert values(stored, "total_rows", "errors", "csv_path") == [(len(report), 4, path)]
 
     write_report_csv(view, str(tmp_path), JULY)
     write_report_csv(view, str(tmp_path), datetime(2025, 8, 1, 12, 30))

@@ -1,17 +1,26 @@
 """Every job with an exact result, against DuckDB or against plain Python."""
 
+from functools import partial
+
 import pytest
 
-from modelcensus import extraction_summary
+from modelcensus import defaults, extraction_summary
 from modelcensus.jobs import all_jobs, equivalent_sql
 from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_same_rows, collect
 from tests.support.exports import run_sql
 
 JOBS = all_jobs()
+SQL_JOBS = [name for name, job in JOBS.items() if equivalent_sql(job)]
+JOBS["report_snapshot_archive"] = partial(
+    JOBS["report_snapshot_archive"],
+    host=defaults.HOST,
+    exported_at=defaults.EXPORTED_AT,
+    refreshed_at=defaults.REFRESHED_AT,
+)
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if equivalent_sql(job)])
+@pytest.mark.parametrize("name", SQL_JOBS)
 def test_job_matches_its_sql(spark, export, name):
     assert_same_rows(JOBS[name](spark, export), run_sql(export, equivalent_sql(JOBS[name])))
 

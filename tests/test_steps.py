@@ -7,48 +7,80 @@ import pytest
 from modelcensus.jobs import all_jobs, equivalent_sql
 from modelcensus.plans.extraction import steps
 from modelcensus.plans.extraction.runs import run_context
+from modelcensus.sources.schemas import MODEL_VERSIONS, REPORT
 from tests.support.brute_force import BruteForce, compact, integer
 from tests.support.compare import assert_same_rows, collect
 from tests.support.exports import FEATURE_SPEC, MANIFEST, read_export, run_sql
 
-# The rows of which each step should show some columns, and the steps.
+RUN_INFO = (
+    "run_experiment_id run_artifact_uri run_name run_status run_user_id run_start_time"
+    " run_end_time run_lifecycle_stage"
+)
+PLACEHOLDER = "model_name model_description version_number version_status extraction_error"
+WHOLE_REPORT = " ".join(REPORT.names)
+
+# The rows of which each step should show some columns; the steps, and those columns.
 SUBJECTS = {
-    "models": ["scan_registered_models", "project_model_identity"],
-    "stored versions": ["scan_model_versions"],
-    "versions": [
-        "project_version_details",
-        "normalize_tags",
-        "normalize_aliases",
-        "join_version_run",
-        "flag_run_errors",
-        "maps_to_json",
-        "join_version_artifacts",
-    ],
-    "trained versions": ["filter_versions_with_run"],
-    "listed versions": ["join_model_versions"],
-    "feature store versions": ["filter_feature_store_models"],
-    "empty models": ["anti_join_versionless_models"],
-    "failed models": ["flag_model_errors"],
-    "runs": [
-        "project_run_info",
-        "project_source_provenance",
-        "project_user_context",
-        "project_datasets_tag",
-        "dataset_input_lineage",
-        "join_run_experiment",
-    ],
-    "experiments": ["scan_experiments", "project_experiment_owner", "project_automl_source"],
-    "documents": ["scan_run_artifacts"],
-    "histories": ["latest_history_entry", "history_flavors", "history_loader"],
-    "manifests": ["manifest_signature"],
-    "formats": ["resolve_flavors", "resolve_loader"],
-    "specs": ["collect_feature_tables"],
-    "declarations": ["declared_feature_tables"],
-    "lookups": ["feature_store_columns"],
-    "feature tables": ["collect_table_features", "collect_lookup_keys"],
-    "features": ["join_features_to_tables"],
-    "report": ["union_report_rows", "stamp_snapshot", "sink_report_table"],
-    "csv": ["sink_report_csv"],
+    "models": {
+        "scan_registered_models": "name description list_error",
+        "project_model_identity": "model_name model_description",
+    },
+    "stored versions": {"scan_model_versions": " ".join(MODEL_VERSIONS.names)},
+    "versions": {
+        "project_version_details": "name version version_number version_status"
+        " version_description version_source version_run_id version_run_link version_creation_ts"
+        " version_last_updated_ts version_current_stage",
+        "normalize_tags": "name version version_tags",
+        "normalize_aliases": "name version aliases",
+        "join_version_run": f"name version {RUN_INFO} extraction_error",
+        "flag_run_errors": "name version extraction_error",
+        "maps_to_json": "name version version_tags run_params_json run_metrics_json run_tags_json",
+        "join_version_artifacts": "name version model_signature_inputs model_signature_outputs"
+        " model_flavors feature_tables_json dataset_inputs_json datasets_tag_json loader_module",
+    },
+    "trained versions": {"filter_versions_with_run": "name version run_id"},
+    "listed versions": {"join_model_versions": "name version model_description"},
+    "feature store versions": {"filter_feature_store_models": "name version loader_module"},
+    "empty models": {"anti_join_versionless_models": PLACEHOLDER},
+    "failed models": {"flag_model_errors": PLACEHOLDER},
+    "runs": {
+        "project_run_info": f"run_id {RUN_INFO}",
+        "project_source_provenance": "run_id run_source_notebook_path run_source_type"
+        " run_git_commit run_git_branch run_git_repo_url",
+        "project_user_context": "run_id mlflow_user mlflow_notebook_path job_id job_run_id"
+        " cluster_id",
+        "project_datasets_tag": "run_id datasets_tag_json",
+        "dataset_input_lineage": "run_id dataset_inputs_json",
+        "join_run_experiment": "run_id experiment_owner_email automl_training_table"
+        " automl_target_col run_experiment_id run_experiment_name",
+    },
+    "experiments": {
+        "scan_experiments": "experiment_id name tags",
+        "project_experiment_owner": "run_experiment_id run_experiment_name experiment_owner_email",
+        "project_automl_source": "run_experiment_id automl_training_table automl_target_col",
+    },
+    "documents": {"scan_run_artifacts": "run_id path content"},
+    "histories": {
+        "latest_history_entry": "run_id artifact_path utc_time_created flavors loader_module",
+        "history_flavors": "run_id flavors",
+        "history_loader": "run_id loader_module",
+    },
+    "manifests": {"manifest_signature": "run_id signature_inputs signature_outputs"},
+    "formats": {"resolve_flavors": "run_id model_flavors", "resolve_loader": "run_id loader_module"},
+    "specs": {"collect_feature_tables": "run_id feature_tables_json"},
+    "declarations": {"declared_feature_tables": "run_id table_pos table_name"},
+    "lookups": {"feature_store_columns": "run_id column_name table_name feature_name lookup_keys"},
+    "feature tables": {
+        "collect_table_features": "run_id table_pos table_name features",
+        "collect_lookup_keys": "run_id table_pos table_name lookup_keys",
+    },
+    "features": {"join_features_to_tables": "run_id table_pos table_name feature_name"},
+    "report": {
+        "union_report_rows": " ".join([*REPORT.names[:44], "extraction_error"]),
+        "stamp_snapshot": WHOLE_REPORT,
+        "sink_report_table": WHOLE_REPORT,
+    },
+    "csv": {"sink_report_csv": WHOLE_REPORT},
 }
 SUBJECT_OF = {step: subject for subject, names in SUBJECTS.items() for step in names}
 
@@ -147,7 +179,9 @@ def expected(known):
 @pytest.mark.parametrize("step", SUBJECT_OF)
 def test_step(spark, folder, expected, step):
     result = all_jobs()[step](spark, folder)
-    rows = [{name: row[name] for name in result.columns} for row in expected[SUBJECT_OF[step]]]
+    columns = SUBJECTS[SUBJECT_OF[step]][step].split()
+    rows = [{name: row[name] for name in columns} for row in expected[SUBJECT_OF[step]]]
+    assert result.columns == columns
     assert rows
     assert_same_rows(result, rows)
 
