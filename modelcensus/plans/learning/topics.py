@@ -93,7 +93,7 @@ def _assign_topics(weights: DataFrame, dimensions: int, topics: int, seed: int)
         return weights.select("name", F.lit(0).alias("topic")).distinct()
     clusters = CLUSTERS_PER_TOPIC * topics
     if clusters * max(dimensions, clusters) > CENTER_VALUES:
-        raise ValueError(f"{topics} topics over {dimensions} traits won't fit; ask for fewer topics")
+        raise ValueError(f"{topics} topics over {dimensions} traits won't fit; use fewer topics")
     vector = sparse_vector(dimensions, F.collect_list(F.struct("index", "amount")))
     vectors = weights.groupBy("name").agg(vector.alias("features"))
     vectors = materialize(vectors.sortWithinPartitions("name"))

@@ -56,6 +56,14 @@ def _settings(runs: DataFrame) -> DataFrame:
     return lookup(settings, widths, "param").withColumn("level", level)
 
 
+def _without_flattery(settings: DataFrame) -> DataFrame:
+    """An experiment that happened to try poor levels has a low mean, which flatters its lifts."""
+    means = settings.groupBy(LEVEL).agg(F.avg("lift").alias("mean"))
+    flattery = F.avg(F.col("lift") - F.col("mean")).alias("flattery")
+    offsets = lookup(settings, means, LEVEL).groupBy(PLACE).agg(flattery)
+    return lookup(settings, offsets, PLACE).withColumn("lift", F.col("lift") - F.col("flattery"))
+
+
 def _general_effects(settings: DataFrame) -> DataFrame:
     """The ``general`` effect and the commonest ``value`` of each level of the params that matter.
 
@@ -103,7 +111,7 @@ def _with_peaks(levels: DataFrame) -> DataFrame:
     spelled = F.printf(F.when(F.col("is_whole"), "%.0f").otherwise("%.4g"), number)
     value = F.when(bend.isNotNull(), spelled).otherwise(F.col("value"))
     peaks = named(value=value, peak=peak, bend=bend)
-    return around.select(*LEVEL, "general", "explained_share", *peaks)
+    return around.select(*LEVEL, "general", "mean", "explained_share", *peaks)
 
 
 def _improvements(current: DataFrame, lifts: DataFrame, effects: DataFrame) -> DataFrame:
@@ -123,16 +131,13 @@ def _improvements(current: DataFrame, lifts: DataFrame, effects: DataFrame) -> D
         .groupBy(*PLACE, "level")
         .agg(*named(runs=F.sum("runs"), lift=F.sum("lift"), held=F.max("held")))
     )
-    options = materialize(lookup(options, effects, LEVEL).fillna(0, ["runs", "lift", "general"]))
-    # An experiment that happened to try poor levels has a low mean, which flatters all its lifts.
-    flattery = F.expr("coalesce(try_divide(sum(lift - runs * general), sum(runs)), 0)")
-    options = lookup(options, options.groupBy(PLACE).agg(flattery.alias("flattery")), PLACE)
-    evidence = F.expr("lift - runs * flattery") + PRIOR_RUNS * F.col("general")
-    effect = evidence / (F.col("runs") + PRIOR_RUNS)
+    surprise = or_zero("lift") - or_zero("runs") * or_zero("mean")
+    effect = or_zero("general") + surprise / (or_zero("runs") + PRIOR_RUNS)
     off_peak = or_zero(F.col("bend") * (F.col("held.log") - F.col("peak")) ** 2)
     now = F.struct((effect - off_peak).alias("effect"), "held.value")
     offer = F.struct(effect.alias("effect"), "value", "explained_share")
-    choices = options.groupBy(PLACE).agg(
+    choices = lookup(options, effects, LEVEL).groupBy(PLACE)
+    choices = choices.agg(
         F.max(F.when(F.isnotnull("held"), now)).alias("now"),
         F.max(F.when(F.isnotnull("value"), offer)).alias("best"),
     )
@@ -162,7 +167,7 @@ def next_params_suggestion(
     registry = open_registry(spark, source)
     runs = scored_runs(registry, metric).where(F.size("params") > 0)
     settings = materialize(_settings(runs))
-    compared = settings.where("lift IS NOT NULL")
+    compared = materialize(_without_flattery(settings.where("lift IS NOT NULL")))
     lifts = compared.groupBy(*PLACE, "level").agg(*named(runs=F.count("*"), lift=F.sum("lift")))
     best_runs = top_per_group(runs, ["experiment_id"], [F.desc("val_score"), "run_id"], 1)
     best_runs = materialize(best_runs.select("experiment_id", "run_id", "val_score", "params"))

@@ -194,7 +194,8 @@ def test_a_random_search_is_led_to_the_optimum(spark, make_export, experiments):
     for row in suggestions:
         assert row["changed_params"] == ["rate"]
         assert row["explained_share"] > 0.8
-        assert math.log10(float(json.loads(row["params_json"])["rate"])) == pytest.approx(-2.3, abs=0.4)
+        rate = float(json.loads(row["params_json"])["rate"])
+        assert math.log10(rate) == pytest.approx(-2.3, abs=0.4)
 
 
 def test_suggested_params_are_new_and_ranked(spark, export):
