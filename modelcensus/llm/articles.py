@@ -1,6 +1,7 @@
 """Fitting one page to its host's template: which slot holds the article, and what it says."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterator
 from typing import NamedTuple
 
 from modelcensus.llm.markup import CONTAINERS, HEADINGS, Block, Page
@@ -13,9 +14,12 @@ IN_FURNITURE = 0.01
 IN_RECORD = 0.2
 PRINTED = 0.1
 
-# A block that is nearly all link is a menu entry, unless it is one of these.
+# A block that is mostly links is a menu entry, unless it is one of these.
 PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre", "td", "th"}
-MENU_LINK_SHARE = 0.9
+MENU_LINK_SHARE = 0.7
+
+# The share of the prose from which the column with the headline is taken for the article.
+COLUMN_SHARE = 0.25
 
 
 class Outline(NamedTuple):
@@ -52,8 +56,11 @@ def outline_of(page: Page) -> Outline:
         * IN_FURNITURE ** page.elements[block.element].furniture
         for block in page.blocks
     }
-    tokens = page.tokens
-    return Outline(tokens, [kinds.get(t, TEXT) for t in tokens], [weights.get(t, 0.0) for t in tokens])
+    return Outline(
+        page.tokens,
+        [kinds.get(token, TEXT) for token in page.tokens],
+        [weights.get(token, 0.0) for token in page.tokens],
+    )
 
 
 def prose_by_slot(outline: Outline, template: Template) -> dict[int, float]:
@@ -76,22 +83,77 @@ def prose_by_slot(outline: Outline, template: Template) -> dict[int, float]:
 
 
 def article_text(page: Page, template: Template) -> str:
-    """The blocks of the article, one per line, with its headline even if that precedes the slot."""
+    """The blocks of the article, one per line, with its opening even if that precedes the slot."""
     prose = prose_by_slot(outline_of(page), template)
     token = max([slot for slot in prose if slot in template.articles] or prose, key=prose.get)
+    slot = next(place for place, element in enumerate(page.elements) if element.token == token)
+    _, parent, _, furniture = page.elements[slot]
+    if slot and furniture > page.elements[parent].furniture and token not in template.articles:
+        return ""
+    slot = _column_with_article(page, slot, template)
+    chosen = _blocks_of(page, slot, prose)
+    # If a host shows one and the same article on all its pages, that looks printed too.
+    own = [at for at in chosen if page.blocks[at].token not in template.printed] or chosen
+    lines = [*_opening(page, slot, own, template), *own]
+    return "\n".join(page.blocks[place].text for place in lines)
+
+
+def _path(page: Page, place: int) -> Iterator[int]:
+    """An element and those around it, without the root."""
+    while place > 0:
+        yield place
+        place = page.elements[place].parent
+
+
+def _column_with_article(page: Page, slot: int, template: Template) -> int:
+    """Narrow a slot that holds the whole layout, because its columns have no names.
+
+    The article's column has the headline and a good part of the prose, or else most of the prose.
+    """
     elements = page.elements
-    slot = next(place for place, element in enumerate(elements) if element.token == token)
-    if slot and elements[slot].furniture > elements[elements[slot].parent].furniture:
-        if token not in template.articles:
-            return ""
-    region = _enclosing_article(page, slot)
-    # Beside the slot, the region's records are comments or teasers. Within it they are sections.
+    if elements[slot].tag == "article":
+        return slot
+    prose, blocks, headlines = ([0] * len(elements) for _ in range(3))
+    for place, token, text, linked in page.blocks:
+        if token not in template.printed and elements[place].furniture <= elements[slot].furniture:
+            is_headline = elements[place].tag == "h1"
+            headlines[place] += is_headline and not linked
+            prose[place] += 0 if is_headline else len(text) - linked
+            blocks[place] += 1
+    children = defaultdict(list)
+    for place in range(len(elements) - 1, slot, -1):
+        children[parent := elements[place].parent].append(place)
+        for totals in (prose, blocks, headlines):
+            totals[parent] += totals[place]
+
+    def merit(child: int) -> tuple[bool, int]:
+        return headlines[child] and prose[child] > COLUMN_SHARE * prose[place], prose[child]
+
+    place = slot
+    while children[place] and elements[place].tag != "article":
+        child = max(children[place], key=merit)
+        is_richest = blocks[child] > 1 and prose[child] > prose[place] / 2
+        is_layout = elements[slot].tag in ("", "body") and not headlines[place]
+        if not (merit(child)[0] or (is_layout and is_richest)):
+            break
+        place = child
+        slot = place if elements[place].tag in CONTAINERS else slot
+    return slot
+
+
+def _blocks_of(page: Page, slot: int, slots: Container[int]) -> list[int]:
+    """The blocks in a slot, or in the ``article`` element around it, but for furniture and menus.
+
+    Records beside the slot are comments or teasers. Within it they are sections.
+    """
+    elements = page.elements
+    region = next((place for place in _path(page, slot) if elements[place].tag == "article"), slot)
     within, beside = {slot}, {region}
     for place in range(region + 1, len(elements)):
         tag, parent, token, _ = elements[place]
         if parent in within:
             within.add(place)
-        elif parent in beside and (tag not in CONTAINERS or token in prose):
+        elif parent in beside and (tag not in CONTAINERS or token in slots):
             beside.add(place)
 
     def belongs(block: Block) -> bool:
@@ -100,35 +162,25 @@ def article_text(page: Page, template: Template) -> str:
         is_inside = block.element in within or block.element in beside
         return is_inside and furniture <= elements[slot].furniture and not is_menu
 
-    chosen = [place for place, block in enumerate(page.blocks) if belongs(block)]
-    # If a host shows one and the same article on all its pages, that looks printed too.
-    chosen = [place for place in chosen if page.blocks[place].token not in template.printed] or chosen
-    return "\n".join(page.blocks[place].text for place in _with_headline(page, chosen, template))
+    return [place for place, block in enumerate(page.blocks) if belongs(block)]
 
 
-def _enclosing_article(page: Page, slot: int) -> int:
-    place = slot
-    while place > 0 and page.elements[place].tag != "article":
-        place = page.elements[place].parent
-    return place or slot
-
-
-def _with_headline(page: Page, chosen: list[int], template: Template) -> list[int]:
-    headlines = [
-        place
-        for place, block in enumerate(page.blocks[: chosen[-1] + 1] if chosen else ())
-        if page.elements[block.element].tag == "h1"
-        and not block.linked
-        and block.token not in template.printed
-        and not _is_in_masthead(page, block.element)
-    ]
-    return [headlines[-1], *chosen] if headlines and headlines[-1] < chosen[0] else chosen
-
-
-def _is_in_masthead(page: Page, place: int) -> bool:
-    """Whether an element lies in furniture that is no part of an article or the main area."""
-    if not page.elements[place].furniture:
-        return False
-    while place > 0 and page.elements[place].tag not in ("article", "main"):
-        place = page.elements[place].parent
-    return place == 0
+def _opening(page: Page, slot: int, chosen: list[int], template: Template) -> list[int]:
+    """The headline before the chosen blocks, and the paragraphs that lead from it to the slot."""
+    elements = page.elements
+    if not chosen or any(elements[page.blocks[place].element].tag == "h1" for place in chosen):
+        return []
+    around, lead = set(_path(page, slot)), []
+    frames = {place for place in around if elements[place].tag in ("article", "main")}
+    for place in reversed(range(chosen[0])):
+        block = page.blocks[place]
+        tag, parent, _, furniture = elements[block.element]
+        is_plain = furniture <= elements[slot].furniture
+        if block.token in template.printed:
+            continue
+        if tag == "h1":
+            is_own = is_plain or not frames.isdisjoint(_path(page, block.element))
+            return [place, *reversed(lead)] if is_own and not block.linked else []
+        if tag == "p" and is_plain and parent in around:
+            lead.append(place)
+    return []

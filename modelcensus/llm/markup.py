@@ -6,6 +6,7 @@ The reader forgives what browsers forgive: unclosed and stray tags, and pages th
 import re
 from collections import Counter
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 import xxhash
@@ -41,6 +42,9 @@ FURNITURE_WORDS = frozenset(
     "replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# After one of these a word describes the layout, as in "has-sidebar", and marks nothing.
+QUALIFIERS = frozenset({"has", "no", "with", "without"})
+
 MARKUP = re.compile(
     r"<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+)>?"
     r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
@@ -51,9 +55,12 @@ NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IG
 WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDDEN = re.compile(r"""(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|.*?display\s*:\s*none""", re.DOTALL)
 
+# Python refuses numbers of thousands of digits. Eight are as far beyond Unicode as any more.
+LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 
 class Element(NamedTuple):
-    """A block element. ``token`` stands for its path; ``furniture`` counts the marks on the path."""
+    """A block element. ``token`` stands for its path, and ``furniture`` counts the marks on it."""
 
     tag: str
     parent: int
@@ -122,7 +129,7 @@ class _Reader:
         self.linked = 0
 
     def text(self, raw: str) -> None:
-        self.pieces.append(unescape(raw))
+        self.pieces.append(unescape(LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
         if self.in_link:
             self.linked += len(self.pieces[-1].strip())
 
@@ -143,7 +150,8 @@ class _Reader:
         if attributes and tag not in ("html", "body"):
             words = [word.lower() for word in WORD.findall(" ".join(NAMES.findall(attributes)))]
             label = " ".join([tag, *words[:2]])
-            is_marked = not FURNITURE_WORDS.isdisjoint(words)
+            meant = (word for before, word in pairwise(["", *words]) if before not in QUALIFIERS)
+            is_marked = not FURNITURE_WORDS.isdisjoint(meant)
             is_furniture = is_furniture or is_marked or bool(HIDDEN.match(attributes))
         parent = elements[self.path[-1]]
         token = _token(parent.token, label)

@@ -160,8 +160,9 @@ def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parsed(listing: str) -> tuple[dict[int, tuple[int, int]], Template]:
         members = json.loads(listing)
         places = {each["token"]: (each["vector"], rank) for rank, each in enumerate(members)}
-        parts = (frozenset(m["token"] for m in members if m[part]) for part in ("printed", "records"))
-        return places, Template(*parts)
+        printed = frozenset(each["token"] for each in members if each["printed"])
+        records = frozenset(each["token"] for each in members if each["records"])
+        return places, Template(printed, records)
 
     for batch in slices(batches, "classes"):
         findings = Counter()

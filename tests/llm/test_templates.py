@@ -29,7 +29,8 @@ def unmarked_page(number: int) -> str:
     """A page on which no tag or class name tells the article from the rest."""
     title, *paragraphs = article(number)
     remarks = "".join(
-        f'<div class="q"><div class="w">{prose(number + i, 2)}</div><p>{prose(number - i, 70)}</div>'
+        f'<div class="q"><div class="w">{prose(number + i, 2)}</div>'
+        f'<p>{prose(number - i, 70)}</div>'
         for i in range(number % 4)
     )
     return (
@@ -80,9 +81,15 @@ def test_tokens_out_of_order_and_crossing_classes_are_misplaced():
         ("<nav>a long menu of words</nav><p>hi<footer>and a long footer</footer>", "hi"),
         ('<p>seen<div hidden>no</div><div style="display: none">no</div>', "seen"),
         ("<form><div><p>a page within a form</div><nav>menu</nav></form>", "a page within a form"),
-        ("<article><header><h1>T</h1><p>by me</header><div><p>the body</div></article>", "T\nthe body"),
-        ('<main><p>text<ul><li>point<li><a href="x">link</a></ul><div id="comments">no', "text\npoint"),
+        ("<article><header><h1>T</h1><p>by me</header><div><p>body</div></article>", "T\nbody"),
+        ("<main><p>text<ul><li>point<li><a href=x>link</a></ul><div id=comments>no", "text\npoint"),
         ("<nav>only a menu</nav><div class='ad'>and an advert</div>", ""),
+        ("<body><div>aside</div><div><h1>T</h1><p>the text</div><div><p>re</div>", "T\nthe text"),
+        ("<table><tr><td>left<td><p>first part<p>second<td>right</table>", "first part\nsecond"),
+        ("<div id=a><h1>T</h1><p>lead<div id=b><p>the body</div></div>", "T\nlead\nthe body"),
+        ("<div><h1>T</h1><section><p>a<p>long one</section><section>b", "T\na\nlong one\nb"),
+        ("<div class='story has-sidebar'><p>the text</div><div id=x>other</div>", "the text"),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="long references"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
     ],
 )
