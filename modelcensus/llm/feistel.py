@@ -34,8 +34,9 @@ class Feistel:
                 return (place + number) % 2 == 0
 
             def shift(seed: Column, digit: Column, place: Column) -> Column:
-                noise = F.conv(F.left(F.sha2(F.concat_ws("|", seed, place), 256), F.lit(14)), 16, 10)
-                shifted = F.pmod(digit + self._sign * noise.cast("long"), radices[place])
+                digest = F.sha2(F.concat_ws("|", seed, place), 256)
+                noise = F.conv(F.substring(digest, 1, 14), 16, 10).cast("long")
+                shifted = F.pmod(digit + self._sign * noise, radices[place])
                 return F.when(rests(place), digit).otherwise(shifted)
 
             resting = F.filter(state, lambda _, place: rests(place)).cast("string")
@@ -59,7 +60,7 @@ class Feistel:
             spelled = F.zip_with(kinds, images, lambda kind, d: F.substr(kind, d + 1, F.lit(1)))
             return F.array_join(spelled, "")
 
-        return bind(
-            F.split(text, ""),
-            lambda chars: bind(F.transform(chars, alphabet_of), lambda kinds: permute(chars, kinds)),
-        )
+        def classify(characters: Column) -> Column:
+            return bind(F.transform(characters, alphabet_of), lambda of: permute(characters, of))
+
+        return bind(F.split(text, ""), classify)

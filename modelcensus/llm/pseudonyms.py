@@ -46,10 +46,13 @@ def _digits_of(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _interleaved(gaps: Column, items: Column) -> Column:
+    return F.array_join(F.zip_with(gaps, items, lambda gap, item: F.concat_ws("", gap, item)), "")
+
+
 def _with_digits(value: Column, digits: Column) -> Column:
     """The value with its digits replaced in turn, and its punctuation kept."""
-    gaps = F.split(value, "[0-9]")
-    return F.array_join(F.zip_with(gaps, F.split(digits, ""), lambda a, b: F.concat_ws("", a, b)), "")
+    return _interleaved(F.split(value, "[0-9]"), F.split(digits, ""))
 
 
 def _luhn_remainder(digits: Column) -> Column:
@@ -142,7 +145,8 @@ def _ipv4(value: Column, feistel: Feistel) -> Column:
 def _date(value: Column, feistel: Feistel) -> Column:
     periods, period = DAY_RADICES
     dashed, dotted, slashed = DATE_LAYOUTS
-    layout = F.when(value.contains("-"), dashed).when(value.contains("."), dotted).otherwise(slashed)
+    layout = F.when(value.contains("-"), dashed).when(value.contains("."), dotted)
+    layout = layout.otherwise(slashed)
 
     def replaced(day: Column) -> Column:
         digits = F.array(F.floor(day / period), day % period)
@@ -215,9 +219,8 @@ def pseudonymized(text: Column, key: str, *, inverse: bool = False) -> Column:
 
     def spliced(findings: Column) -> Column:
         values = F.transform(findings, lambda found: F.coalesce(found["pseudonym"], found["value"]))
-        parts = F.zip_with(F.split(text, CANDIDATE), values, lambda a, b: F.concat_ws("", a, b))
         kinds = F.filter(findings, lambda found: found["pseudonym"].isNotNull())["kind"]
-        return F.struct(*named(text=F.array_join(parts, ""), kinds=kinds))
+        return F.struct(*named(text=_interleaved(F.split(text, CANDIDATE), values), kinds=kinds))
 
     findings = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), examined)
     untouched = F.struct(*named(text=text, kinds=F.array().cast("array<string>")))

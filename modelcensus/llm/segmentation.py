@@ -175,7 +175,8 @@ class _Sampler:
         spelled, unit_offsets = flat_bytes(units.dictionary)
         ends = (unit_offsets[1:] - 1)[units.indices.to_numpy()]
         unit_seeds = np.repeat(seeds - offsets[:-1], np.diff(np.searchsorted(bounds, offsets)))
-        chosen = _sample_backward(self._filter_forward(spelled, unit_offsets), ends, bounds, unit_seeds)
+        lattice = self._filter_forward(spelled, unit_offsets)
+        chosen = _sample_backward(lattice, ends, bounds, unit_seeds)
         is_piece = chosen >= 0
         counts = row_sums(is_piece, offsets)
         return pa.ListArray.from_arrays(offsets_of(counts), chosen[is_piece], mask=texts.is_null())

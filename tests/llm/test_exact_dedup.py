@@ -76,7 +76,8 @@ def test_one_whole_row_of_each_group_stays(spark):
     kept = drop_exact_copies(docs)
     assert kept.dtypes == docs.dtypes
     assert Counter(values(kept)) < Counter(values(docs))
-    assert Counter(values(kept, "doc_id")) == Counter((r["doc_id"],) for r in by_sql(docs) if r["kept"])
+    expected = Counter((row["doc_id"],) for row in by_sql(docs) if row["kept"])
+    assert Counter(values(kept, "doc_id")) == expected
 
 
 def test_no_documents_give_an_empty_index(spark):

@@ -83,7 +83,8 @@ def test_a_crowd_of_near_copies_costs_about_one_candidate_each(spark, monkeypatc
 
 def test_one_whole_row_of_each_group_stays(spark):
     draw = random.Random(9)
-    docs = documents(spark, numbered(edited(prose(n % 3, 200), 1, draw) for n in range(9)) + ODD_ROWS)
+    texts = [edited(prose(number % 3, 200), 1, draw) for number in range(9)]
+    docs = documents(spark, numbered(texts) + ODD_ROWS)
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
     assert Counter(values(kept)) < Counter(values(docs))

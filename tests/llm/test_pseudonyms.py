@@ -102,7 +102,7 @@ def test_equal_values_stay_linked_however_they_are_written(results):
     text = {value: results[value]["text"] for value in VALUES}
     assert text["4111 1111 1111 1111"].replace(" ", "") == text["4111111111111111"]
     assert text["DE89 3704 0044 0532 0130 00"].replace(" ", "") == text["DE89370400440532013000"]
-    assert re.sub(r"\D", "", text["+1 (017) 555-7713"]) == "1" + text["017-555-7713"].replace("-", "")
+    assert text["+1 (017) 555-7713"] == "+1 (" + text["017-555-7713"].replace("-", ") ", 1)
     assert text["JANE.DOE42@MAIL.EXAMPLE.COM"].lower() == text["jane.doe42@mail.example.com"]
     day = date.fromisoformat(text["1984-02-29"])
     assert datetime.strptime(text["29.02.1984"], "%d.%m.%Y").date() == day

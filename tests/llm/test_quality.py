@@ -67,7 +67,8 @@ def test_a_text_is_judged_by_the_customs_of_its_group(spark, as_on_a_cluster):
 
 def test_labelled_junk_goes_and_clean_documents_stay(spark, samples):
     folder = samples / "sf0.1"
-    judged = adaptive_quality_rules(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    labels = read_table(spark, folder, "labels")
+    judged = adaptive_quality_rules(spark, folder).join(labels, "doc_id")
     kept = F.avg(F.col("kept").cast("int"))
     rates = dict(judged.where("NOT base_failed").groupBy("quality").agg(kept).collect())
     assert rates[0] < 0.02

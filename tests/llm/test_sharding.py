@@ -27,7 +27,7 @@ def test_quotas_never_overfill_a_shard(demand, room):
     quotas = plan_quotas(demand, room)
     assert all(0 < quota <= demand[route] for route, quota in quotas.items())
     for shard in range(4):
-        growth = sum(q * ((target == shard) - (origin == shard)) for (origin, target), q in quotas.items())
+        growth = sum(quota * ((b == shard) - (a == shard)) for (a, b), quota in quotas.items())
         assert growth <= max(room[shard], 0)
 
 
