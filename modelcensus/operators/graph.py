@@ -184,7 +184,8 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     walks, settled = lookup(waiting, first, "src", "semi"), []
     while True:
         nodes = _open_ends(walks)
-        settled.append(nodes.where("open_edges = 0").select(named(src="via", length="closed_length")))
+        finished = nodes.where("open_edges = 0")
+        settled.append(finished.select(named(src="via", length="closed_length")))
         if len(settled) > 1 and walks.where("closed").isEmpty():
             break
         newly_thin = nodes.where("open_edges <= 1 AND NOT was_thin").select(named(dst="via"))

@@ -22,5 +22,5 @@ def test_correlation_survives_squares_beyond_the_range_of_doubles(spark, make_ex
         | {"params": {"p": f"{n}e{power}"}, "metrics": {"val_score": 3 * n * 10.0**power}}
         for n in range(12)
     ]
-    (found,) = values(param_metric_correlation(spark, make_export(runs=runs)), "correlation", "slope")
-    assert found == pytest.approx((1, 3))
+    found = param_metric_correlation(spark, make_export(runs=runs))
+    assert values(found, "correlation", "slope") == [pytest.approx((1, 3))]

@@ -97,13 +97,15 @@ def test_snapshots_are_never_doubled(spark, folder, tmp_path):
 
 def test_a_second_export_leaves_the_first_snapshots_unchanged(spark, folder, make_export, tmp_path):
     first = archive(spark, folder, tmp_path)
-    both = archive(spark, make_export(registered_models=[{"name": "m"}]), tmp_path, JULY + 2 * MONTH)
+    second_export = make_export(registered_models=[{"name": "m"}])
+    both = archive(spark, second_export, tmp_path, JULY + 2 * MONTH)
     assert both[:2] == first
     assert [total_models for _, total_models, *_ in both[2:]] == [1, 1]
 
 
 def test_refreshes_with_disjoint_updates_equal_a_full_rebuild(spark, make_export, tmp_path):
-    export = partial(make_export, registered_models=[{"name": "m"}], model_versions=[version("m", 1)])
+    models, versions = [{"name": "m"}], [version("m", 1)]
+    export = partial(make_export, registered_models=models, model_versions=versions)
     first = [update(1, 20, "m", 2, status="NEW")]
     second = [update(2, 30, "m", 3), update(3, 10, "m", 2, status="OLD")]
     for updates in (first, second):

@@ -80,7 +80,7 @@ def test_one_huge_owner_does_not_pair_the_circles_of_the_others(spark, monkeypat
     def work(owners: int) -> int:
         items = spark.range(65 * owners)
         uses = items.selectExpr("explode(array(-1L, id div 65)) AS owner", "id AS item")
-        with stored_rows(monkeypatch, affinity, lambda columns: columns == affinity.CIRCLES) as rows:
+        with stored_rows(monkeypatch, affinity, lambda names: names == affinity.CIRCLES) as rows:
             assert recommend_items(uses, 3).count() == 3 * owners
         return sum(rows)
 

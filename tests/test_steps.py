@@ -66,7 +66,10 @@ SUBJECTS = {
         "history_loader": "run_id loader_module",
     },
     "manifests": {"manifest_signature": "run_id signature_inputs signature_outputs"},
-    "formats": {"resolve_flavors": "run_id model_flavors", "resolve_loader": "run_id loader_module"},
+    "formats": {
+        "resolve_flavors": "run_id model_flavors",
+        "resolve_loader": "run_id loader_module",
+    },
     "specs": {"collect_feature_tables": "run_id feature_tables_json"},
     "declarations": {"declared_feature_tables": "run_id table_pos table_name"},
     "lookups": {"feature_store_columns": "run_id column_name table_name feature_name lookup_keys"},
