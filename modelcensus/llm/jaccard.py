@@ -100,9 +100,10 @@ def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
     A set's own shingles come first in the order. They take up places but match nothing.
     """
     entries = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    frequencies = entries.groupBy("shingle").agg((F.count("*") - 1).alias("others"))
+    holders = named(others=F.count("*") - 1, circle=F.bit_xor(F.pmod("node", F.lit(2**16))))
+    frequencies = entries.groupBy("shingle").agg(*holders)
     entries = lookup(entries, frequencies.where("others > 0"), "shingle", "inner")
-    rarest_first = F.sort_array(F.collect_list(F.struct("others", "shingle")))
+    rarest_first = F.sort_array(F.collect_list(F.struct("others", "circle", "shingle")))
     ordered = entries.groupBy("node", "size").agg(*named(order=rarest_first, shared=F.count("*")))
     least_overlap = F.expr(
         f"(size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}"
@@ -110,10 +111,14 @@ def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
     slack = (F.col("shared") - least_overlap).cast("int")
 
     def cost(matches: Column) -> Column:
-        # A candidate stands on k of the lists, so there are at most 1/k as many as entries.
-        lists = F.slice("order.others", 1, slack + matches)
-        listed = F.aggregate(lists, F.lit(0.0), lambda total, length: total + length)
-        return listed * ENTRY_COST + listed / matches * F.col("size")
+        # A candidate stands on k lists, so each entry is 1/k of one. Shingles with the same
+        # holders, or ``circle``, lie side by side, and those after the first k bring nobody new.
+        def of_list(entry: Column, place: Column) -> Column:
+            brings_new = ~F.get("order", place - matches)["circle"].eqNullSafe(entry["circle"])
+            return entry["others"] * (ENTRY_COST + brings_new.cast("int") * F.col("size") / matches)
+
+        costs = F.transform(F.slice("order", 1, slack + matches), of_list)
+        return F.round(F.aggregate(costs, F.lit(0.0), lambda total, more: total + more), 3)
 
     choices = F.sequence(F.lit(1), F.least(least_overlap, F.lit(MOST_MATCHES)).cast("int"))
     priced = F.transform(choices, lambda k: F.struct(*named(cost=cost(k), matches=k)))
@@ -131,6 +136,8 @@ def _link(sets: DataFrame, prefixes: DataFrame, ratio: Fraction) -> tuple[DataFr
     attempt = 0
     while 0 < backlog <= before / 2:
         found = _verified(_anchor_candidates(entries, prefixes, attempt), sets, ratio)
+        if found.isEmpty():
+            break
         links = links.union(found)
         labels = connected_components(links)
         labelled = lookup(prefixes, labels, "node")

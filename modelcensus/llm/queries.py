@@ -28,6 +28,13 @@ from modelcensus.sources.scratch import Folder, materialize
 
 log = logging.getLogger(__name__)
 
+CORPUS_SETTINGS = {
+    # A batch of texts is held outside the heap twice, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Each step is stored, so its shuffle files are of no use once it has ended.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 SHARDS = 40
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -37,8 +44,16 @@ KEY_SETTING = "spark.modelcensus.pseudonym.secret"
 TRIAL_KEY = "a public key for trial runs"
 
 
+def apply_settings(spark: SparkSession) -> None:
+    """Give a session those ``CORPUS_SETTINGS`` that it hasn't set itself. They change no result."""
+    for key, value in CORPUS_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
+    """One table of a corpus folder, in a session that is set up for whole texts."""
+    apply_settings(spark)
     return spark.read.parquet(literal_pattern(join_path(folder, f"{name}.parquet")))
 
 

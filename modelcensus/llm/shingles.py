@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelcensus.llm.batches import (
-    SLICE_BYTES,
     binary_array,
     flat_bytes,
     mix,
@@ -30,8 +29,9 @@ from modelcensus.llm.batches import (
 from modelcensus.llm.frames import map_texts, text_or_empty
 from modelcensus.session import shuffle_partitions
 
-# How many shingles meet in one Python call.
+# How many shingles meet in one Python call. It takes them in passes, to keep its tables small.
 SHINGLES_PER_BUCKET = 2_000_000
+PASSES = 4
 
 SET_FIELDS = {"node": pa.int64(), "size": pa.int64(), "shingles": pa.list_(pa.int64())}
 PARCEL_SCHEMA = "bucket long, nodes binary, numbers binary"
@@ -80,14 +80,15 @@ def count_private_shingles(docs: DataFrame, width: int, total: int) -> DataFrame
     buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(total / SHINGLES_PER_BUCKET))
 
     def send_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=2 * SLICE_BYTES):
+        for batch in slices(batches):
             nodes, shingles, offsets = shingle_sets(batch["text"], width)
             shingles, owners = _sole_owners(shingles, np.repeat(nodes, np.diff(offsets)))
             yield _parcels((shingles >> 32) % buckets, owners, shingles.astype(np.int32))
 
     def credit_owners(parcels: pa.Table) -> pa.Table:
         owners, shingles = _unpacked(parcels)
-        _, owners = _sole_owners(shingles, owners)
+        shares = (shingles % PASSES == share for share in range(PASSES))
+        owners = np.concatenate([_sole_owners(shingles[own], owners[own])[1] for own in shares])
         nodes, counts = np.unique(owners[owners != 0], return_counts=True)
         return pa.table(_parcels(nodes % buckets, nodes, counts.astype(np.int32)))
 
