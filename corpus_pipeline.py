@@ -11,22 +11,25 @@ from modelcensus.llm.exact_dedup import drop_exact_copies
 from modelcensus.llm.jaccard import drop_near_copies
 from modelcensus.llm.pseudonyms import pseudonymize
 from modelcensus.llm.quality import filter_by_quality
-from modelcensus.llm.queries import packing_layout, pseudonym_key, read_table
+from modelcensus.llm.queries import apply_settings, packing_layout, pseudonym_key, read_table
 from modelcensus.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts included."""
+    apply_settings(spark)
     return filter_by_quality(docs)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep one row with the smallest id."""
+    apply_settings(spark)
     return drop_exact_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep one row with the smallest id."""
+    apply_settings(spark)
     return drop_near_copies(docs)
 
 
@@ -37,6 +40,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its place in a training sequence."""
+    apply_settings(spark)
     return packing_layout(docs)
 
 
