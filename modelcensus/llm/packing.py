@@ -21,9 +21,9 @@ from tokenizers import Tokenizer
 from modelcensus.functions.values import named
 from modelcensus.llm.batches import (
     SLICE_BYTES,
+    Words,
     binary_array,
     cut_rows,
-    offsets_of,
     places_of,
     rows_of,
     slices,
@@ -37,7 +37,13 @@ PIECE_SCHEMA = "doc_id long, row_key long, piece int, start long, length long, i
 
 # A task starts over when it remembers the ids of this many words.
 REMEMBERED_WORDS = 1_000_000
-WORDS_PER_CALL = 1_000
+WORDS_PER_CALL = 250
+
+# A word of one token that texts seldom have. Where they do, words are encoded one by one.
+DIVIDER = "~"
+
+# A word that ends in one of these is remembered without it.
+MARKS = ".,;:!?"
 
 
 class SlotRun(NamedTuple):
@@ -66,15 +72,16 @@ def cut_into_pieces(
     and other columns are ignored.
 
     ``by_word`` encodes each distinct word once per task, which is many times faster. Use it for
-    tokenizers that split at white space and drop it.
+    tokenizers that drop white space, and split there and between letters and punctuation.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(definition.value)
         for batch in slices(batches, max_bytes=2 * SLICE_BYTES):
-            ids, offsets = (encoder.by_word if by_word else encoder.by_text)(batch["text"])
-            ids = np.insert(ids.astype("<u4"), offsets[1:], end_id)
+            lists = (encoder.by_word if by_word else encoder.by_text)(batch["text"])
+            offsets = lists.offsets.to_numpy()
+            ids = np.insert(lists.flatten().to_numpy().astype("<u4"), offsets[1:], end_id)
             bounds, pieces = cut_rows(offsets + np.arange(len(offsets)), capacity)
             rows, numbers = rows_of(pieces), places_of(pieces)
             yield pa.record_batch(
@@ -93,40 +100,66 @@ def cut_into_pieces(
 
 
 class _Encoder:
-    """Turns texts into their ids and offsets."""
+    """Turns texts into lists of ids."""
 
     def __init__(self, definition: str):
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.divider = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
         self.words = pa.array([], pa.large_string())
         self.ids = pa.array([], pa.large_list(pa.uint32()))
 
-    def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def by_text(self, texts: pa.Array) -> pa.Array:
         encoded = (self.tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
-        lists = pa.array([encoding.ids for encoding in encoded], self.ids.type)
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()
-
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return pa.array([encoding.ids for encoding in encoded], self.ids.type)
+
+    def by_word(self, texts: pa.Array) -> pa.Array:
+        words = split_words(texts.cast(pa.string()))
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, -1)
+        marks = pc.utf8_slice_codeunits(words.vocabulary, -1)
+        is_marked = pc.and_(pc.utf8_is_alpha(stems), pc.is_in(marks, pa.array(list(MARKS))))
+        spaced = pc.binary_join_element_wise(stems, marks, " ")
+        parts = split_words(pc.if_else(is_marked, spaced, words.vocabulary))
+        return _joined(_joined(self._ids_of(parts.vocabulary), parts), words)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         if len(self.words) > REMEMBERED_WORDS:
             self.words, self.ids = self.words[:0], self.ids[:0]
-        words = split_words(texts.cast(self.words.type))
-        places = pc.index_in(words.vocabulary, self.words).fill_null(-1).to_numpy().copy()
+        # Hashing the few words at hand is cheaper than hashing all that are remembered.
+        found = pc.index_in(self.words, words.cast(self.words.type))
+        places = np.full(len(words), -1)
+        places[found.drop_null()] = pc.indices_nonzero(found.is_valid())
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self.words) + np.arange(len(unknown))
-        self._learn(words.vocabulary.take(unknown))
-        lists = self.ids.take(places[words.codes])
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.offsets]
+        self._learn(words.take(unknown).cast(self.words.type))
+        return self.ids.take(places)
 
     def _learn(self, words: pa.Array) -> None:
-        lists = [self.ids]
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL].to_pylist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-            ids = pa.array(encoding.ids, pa.uint32())
-            lists.append(pa.LargeListArray.from_arrays(offsets_of(counts), ids))
-        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays(lists)
+        starts = range(0, len(words), WORDS_PER_CALL)
+        lists = [self._encode_each(words[at : at + WORDS_PER_CALL].to_pylist()) for at in starts]
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = pa.concat_arrays([self.ids, *lists])
+
+    def _encode_each(self, words: list[str]) -> pa.Array:
+        """The ids of each word. One text with a divider after every word is the fastest way."""
+        text = f" {DIVIDER} ".join([*words, ""])
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self.divider))
+        if len(ends) != len(words):
+            encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            return pa.array([encoding.ids for encoding in encodings], self.ids.type)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends))
+
+
+def _joined(ids: pa.Array, words: Words) -> pa.Array:
+    """The ids of each text, given those of each word of the vocabulary."""
+    lists = ids.take(words.codes)
+    return pa.LargeListArray.from_arrays(lists.offsets.take(words.offsets), lists.values)
 
 
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[SlotRun]:

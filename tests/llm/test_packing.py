@@ -14,7 +14,7 @@ from modelcensus.llm.queries import packing_layout, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
 from tests.support.compare import collect, values
 
-ROWS = numbered(prose(seed, 3 * seed) for seed in range(120)) + ODD_ROWS
+ROWS = numbered([*(prose(seed, 3 * seed) for seed in range(120)), "a ~ b~ ~~"]) + ODD_ROWS
 
 
 def best_fit_loads(lengths: list[int], capacity: int) -> list[int]:
