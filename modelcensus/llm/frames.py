@@ -1,9 +1,10 @@
 """What the operators share on the Spark side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -17,6 +18,8 @@ from modelcensus.sources.scratch import materialize
 # Stored tables of up to this size are sent to every executor, which spares texts a shuffle.
 BROADCAST_BYTES = 8 * 2**20
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text as Python tasks can read it: empty for null, U+FFFD for bytes that aren't UTF-8."""
@@ -48,6 +51,17 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_allowed and size <= BROADCAST_BYTES else stored
 
 
+@contextmanager
+def stored_steps(spark: SparkSession) -> Iterator[None]:
+    """For steps whose results are stored: Spark frees their shuffle files as soon as each ends."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's gapless ``rank`` in its group, from 0. A large group spans many tasks."""
     return with_earlier(rows, keys, order, rank=earlier_count())

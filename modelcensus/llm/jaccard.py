@@ -5,9 +5,13 @@ If both prefixes are made k - 1 longer, they must share k. Longer prefixes cost
 leave fewer candidates to verify, so each set picks its own k by the estimated cost (Wang, Li and
 Feng, "Can We Beat the Prefix Filtering?", 2012).
 
-Three things keep the work near linear without losing a link. Equal sets are one node. A set with
-too many shingles of its own is left out before any list is built. And where many sets crowd on a
-shingle, each is first tried against one anchor, and sets already connected are never paired.
+Several things keep the work near linear, and none of them loses a link:
+
+* Equal sets are one node, and a set with too many shingles of its own never enters a list.
+* Pairs are ruled out by their positions in the order, and by bitmaps that bound their difference
+  (Sandes, Teodoro and Melo, "Bitmap Filter", 2017).
+* Where many sets crowd on a shingle, they first meet a few anchors, then ever more of them. Sets
+  that are already connected are never paired.
 """
 
 from fractions import Fraction
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelcensus.functions.values import named, or_zero
-from modelcensus.llm.frames import broadcast_if_small, one_per_group, row_key
+from modelcensus.llm.frames import broadcast_if_small, one_per_group, row_key, stored_steps
 from modelcensus.llm.shingles import count_private_shingles, shingle_set
 from modelcensus.operators.graph import connected_components
 from modelcensus.operators.joins import lookup
@@ -33,16 +37,21 @@ MOST_MATCHES = 8
 # Joining one entry of a shingle's list costs about as much as verifying this many shingles.
 ENTRY_COST = 10
 
-# With more sets than this on a shingle, they meet its anchor before they meet each other.
+# A list gets anchors if it has this many sets for each. Every attempt has so many times more.
 CROWD = 8
+ANCHOR_GROWTH = 32
+
+BITMAP = [f"bits_{word}" for word in range(4)]
+FACTS = ["node", "label", "size", "private", "matches", *BITMAP]
 
 
 class Similarity(NamedTuple):
     """What the join found.
 
-    ``documents`` has each row's doc_id, row_key, n_shingles, node, component_id and
-    component_size. ``links`` has verified pairs of nodes, ``src`` and ``dst``, with their
-    ``jaccard``: enough of them to connect all that is similar.
+    ``documents`` has each row's doc_id, row_key, n_shingles, component_id and component_size,
+    with its ``node`` and its component's smallest node, ``group``. ``links`` has verified pairs of
+    nodes, ``src`` and ``dst``, with their ``jaccard``: enough to connect all that is similar, or
+    with ``all_links`` every one, of which a group of n near copies may have n² / 2.
     """
 
     documents: DataFrame
@@ -50,7 +59,7 @@ class Similarity(NamedTuple):
 
 
 def jaccard_join(
-    docs: DataFrame, *, width: int = WIDTH, threshold: float = THRESHOLD
+    docs: DataFrame, *, width: int = WIDTH, threshold: float = THRESHOLD, all_links: bool = False
 ) -> Similarity:
     """Group the documents that are connected by a similarity of ``threshold`` or more.
 
@@ -63,8 +72,9 @@ def jaccard_join(
     ratio = Fraction(threshold).limit_denominator(10**6)
     described = docs.select("doc_id", row_key(), shingle_set(width, "node", "size").alias("set"))
     members = materialize(described.select("doc_id", "row_key", "set.*"))
-    sets = _contenders(docs, members, width, ratio)
-    links, labels = _link(sets, _prefixes(sets, ratio), ratio)
+    with stored_steps(docs.sparkSession):
+        sets = _contenders(docs, members, width, ratio)
+        links, labels = _link(sets, _prefixes(sets, ratio), ratio, all_links)
     return Similarity(_components(members, labels), links)
 
 
@@ -80,6 +90,16 @@ def _at_least(part: Column, whole: Column, ratio: Fraction) -> Column:
     return part * ratio.denominator >= whole * ratio.numerator
 
 
+def _ceil_share(whole: Column, share: Fraction) -> Column:
+    rounded_up = whole * share.numerator + share.denominator - 1
+    return F.call_function("div", rounded_up, F.lit(share.denominator))
+
+
+def _once(costly: Column) -> Column:
+    """Behind a generator, a value is worked out once and not again for a filter on it."""
+    return F.explode(F.array(costly))
+
+
 def _contenders(docs: DataFrame, members: DataFrame, width: int, ratio: Fraction) -> DataFrame:
     """The node, size and shingles of each set that shares enough with others to have a link."""
     total = members.agg(F.sum("size")).first()[0] or 0
@@ -95,127 +115,122 @@ def _contenders(docs: DataFrame, members: DataFrame, width: int, ratio: Fraction
 
 
 def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Per node: size, the number of ``shared`` shingles, their ``prefix``, and its k, ``matches``.
+    """Per node: its ``prefix``, its k as ``matches``, and the other ``FACTS`` but the label.
 
-    A set's own shingles come first in the order. They take up places but match nothing.
+    A set's ``private`` shingles come first in the order. They take up places but match nothing.
     """
-    entries = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    holders = named(others=F.count("*") - 1, circle=F.bit_xor(F.pmod("node", F.lit(2**16))))
-    frequencies = entries.groupBy("shingle").agg(*holders)
-    entries = lookup(entries, frequencies.where("others > 0"), "shingle", "inner")
-    rarest_first = F.sort_array(F.collect_list(F.struct("others", "circle", "shingle")))
-    ordered = entries.groupBy("node", "size").agg(*named(order=rarest_first, shared=F.count("*")))
-    least_overlap = F.expr(
-        f"(size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}"
-    )
-    slack = (F.col("shared") - least_overlap).cast("int")
+    size, shared = F.col("size"), F.col("size") - F.col("private")
+
+    def overlap_needed(entry: Column, place: Column) -> Column:
+        """By a partner that is first met on this shingle; null if too few shingles follow."""
+        with_any = _ceil_share(size, ratio)
+        needed = F.greatest(with_any, _ceil_share(size + entry["smallest"], ratio / (1 + ratio)))
+        return F.when(needed <= shared - place, needed)
+
+    reachable = F.slice("order", 1, F.greatest(shared - _ceil_share(size, ratio) + 1, F.lit(0)))
+    least_overlap = F.array_min(F.transform(reachable, overlap_needed)).cast("int")
+    slack = shared.cast("int") - F.col("least_overlap")
 
     def cost(matches: Column) -> Column:
         # A candidate stands on k lists, so each entry is 1/k of one. Shingles with the same
         # holders, or ``circle``, lie side by side, and those after the first k bring nobody new.
         def of_list(entry: Column, place: Column) -> Column:
             brings_new = ~F.get("order", place - matches)["circle"].eqNullSafe(entry["circle"])
-            return entry["others"] * (ENTRY_COST + brings_new.cast("int") * F.col("size") / matches)
+            return entry["others"] * (ENTRY_COST + brings_new.cast("int") * size / matches)
 
         costs = F.transform(F.slice("order", 1, slack + matches), of_list)
         return F.round(F.aggregate(costs, F.lit(0.0), lambda total, more: total + more), 3)
 
-    choices = F.sequence(F.lit(1), F.least(least_overlap, F.lit(MOST_MATCHES)).cast("int"))
+    choices = F.sequence(F.lit(1), F.least("least_overlap", F.lit(MOST_MATCHES)))
     priced = F.transform(choices, lambda k: F.struct(*named(cost=cost(k), matches=k)))
-    chosen = ordered.where(slack >= 0).withColumn("matches", F.array_min(priced)["matches"])
+    chosen = _ordered(sets).withColumn("least_overlap", _once(least_overlap)).dropna()
+    chosen = chosen.withColumn("matches", F.array_min(priced)["matches"])
     prefix = F.slice("order.shingle", 1, slack + F.col("matches")).alias("prefix")
-    return materialize(chosen.select("node", "size", "shared", "matches", prefix))
+    return materialize(chosen.select("node", "size", "private", "matches", *BITMAP, prefix))
 
 
-def _link(sets: DataFrame, prefixes: DataFrame, ratio: Fraction) -> tuple[DataFrame, DataFrame]:
+def _ordered(sets: DataFrame) -> DataFrame:
+    """Each set's shared shingles, rarest first, and a bitmap in which each flips one bit."""
+    entries = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    circle = F.bit_xor(F.pmod("node", F.lit(2**16)))
+    holders = named(others=F.count("*") - 1, circle=circle, smallest=F.min("size"))
+    lists = entries.groupBy("shingle").agg(*holders).where("others > 0")
+    order = F.sort_array(F.collect_list(F.struct("others", "circle", "shingle", "smallest")))
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(len(BITMAP)))
+    bitmap = {name: or_zero(F.bit_xor(F.when(word == at, bit))) for at, name in enumerate(BITMAP)}
+    by_set = lookup(entries, lists, "shingle", "inner").groupBy("node", "size")
+    return by_set.agg(*named(order=order, private=F.col("size") - F.count("*"), **bitmap))
+
+
+def _link(
+    sets: DataFrame, prefixes: DataFrame, ratio: Fraction, all_links: bool
+) -> tuple[DataFrame, DataFrame]:
     """The verified links, and each linked ``node`` but the smallest with its ``component``."""
     links = sets.limit(0).select(named(src="node", dst="node", jaccard=F.lit(1.0)))
     labels = links.select(named(node="src", component="dst"))
-    entries = _open_entries(prefixes.withColumn("label", F.col("node")))
-    backlog, before = _crowded_pairs(entries), float("inf")
-    attempt = 0
-    while 0 < backlog <= before / 2:
-        found = _verified(_anchor_candidates(entries, prefixes, attempt), sets, ratio)
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        labels = connected_components(links)
-        labelled = lookup(prefixes, labels, "node")
-        entries = _open_entries(labelled.withColumn("label", F.coalesce("component", "node")))
-        backlog, before, attempt = _crowded_pairs(entries), backlog, attempt + 1
-    found = _verified(_remaining_candidates(entries, ratio), sets, ratio)
-    links = links.union(found)
-    return links, labels if found.isEmpty() else connected_components(links)
+    entries, anchors = _open_entries(prefixes.withColumn("label", F.col("node"))), 1
+    while True:
+        crowded = entries.where(F.col("holders") >= CROWD * anchors)
+        if is_last := all_links or crowded.isEmpty():
+            candidates = _candidates(entries, entries, ratio)
+        else:
+            # The sets with the fewest shingles of their own lie amid their near copies.
+            hosts = top_per_group(crowded, ["shingle", "is_insider"], ["private", "node"], anchors)
+            candidates = _candidates(hosts, crowded, ratio)
+        found = _verified(candidates, sets, ratio)
+        if has_news := not found.isEmpty():
+            links = links.union(found)
+            labels = connected_components(found.select("src", "dst").union(labels))
+        if is_last:
+            return links, labels
+        if has_news:
+            labelled = lookup(prefixes, labels, "node")
+            entries = _open_entries(labelled.withColumn("label", F.coalesce("component", "node")))
+        anchors *= ANCHOR_GROWTH
 
 
 def _open_entries(labelled: DataFrame) -> DataFrame:
-    """The lists of the prefix shingles whose holders aren't all connected yet.
+    """The lists of the prefix shingles whose ``holders`` aren't all connected yet.
 
-    ``ahead`` counts a set's shingles from this one on. ``is_insider`` marks the largest connected
-    group of a list, and ``outsiders`` counts the rest.
+    ``ahead`` counts a set's shingles from this one on, and ``is_insider`` marks the largest
+    connected group of a list.
     """
-    entries = labelled.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    entries = entries.withColumn("ahead", F.col("shared") - F.col("place"))
-    entries = entries.select("shingle", "node", "label", "size", "shared", "matches", "ahead")
+    entries = labelled.select(*FACTS, F.posexplode("prefix").alias("place", "shingle"))
+    entries = entries.withColumn("ahead", F.expr("size - private - place")).drop("place")
     groups = entries.groupBy("shingle", "label").count()
-    holders = F.sum("count")
-    lists = groups.groupBy("shingle").agg(
-        F.max(F.struct("count", "label"))["label"].alias("largest"),
-        *named(holders=holders, outsiders=holders - F.max("count")),
+    largest = F.max(F.struct("count", "label"))["label"]
+    lists = groups.groupBy("shingle")
+    lists = lists.agg(*named(largest=largest, holders=F.sum("count"), groups=F.count("*")))
+    entries = lookup(entries, lists.where("groups > 1"), "shingle", "inner")
+    entries = entries.withColumn("is_insider", F.expr("label = largest"))
+    return materialize(entries.drop("largest", "groups"))
+
+
+def _candidates(hosts: DataFrame, entries: DataFrame, ratio: Fraction) -> DataFrame:
+    """The pairs of a host and an unconnected set whose prefixes match as often as both allow."""
+    guest = F.struct(*FACTS, "ahead").alias("to")
+    guests = entries.where("NOT is_insider").select("shingle", guest)
+    pairs = lookup(hosts, guests, "shingle", "inner").where(
+        "label != to.label AND (is_insider OR (private, node) < (to.private, to.node))"
     )
-    entries = lookup(entries, lists.where("outsiders > 0"), "shingle", "inner")
-    return materialize(entries.withColumn("is_insider", F.expr("label = largest")).drop("largest"))
-
-
-def _crowded_pairs(entries: DataFrame) -> float:
-    crowded = entries.where(F.col("outsiders") >= CROWD)
-    return crowded.agg(F.sum(F.col("outsiders").cast("double"))).first()[0] or 0.0
-
-
-def _anchor_candidates(entries: DataFrame, prefixes: DataFrame, attempt: int) -> DataFrame:
-    """Each holder of a crowded shingle with its anchor, if their prefixes match often enough.
-
-    The first anchor is the set with the fewest shingles of its own, which lies amid its near
-    copies. Later ones are outsiders, so that a second large group gets an anchor too.
-    """
-    crowded = entries.where(F.col("outsiders") >= CROWD)
-    eligible = crowded.where("NOT is_insider") if attempt else crowded
-    merit = F.struct(F.col("shared") / F.col("size"), F.xxhash64("node", F.lit(attempt)))
-    anchors = eligible.groupBy("shingle").agg(F.max_by(F.struct("node", "label"), merit).alias("to"))
-    pairs = lookup(crowded, anchors, "shingle").where("label != to.label")
-    pairs = pairs.select(named(src=F.least("node", "to.node"), dst=F.greatest("node", "to.node")))
-    pairs = _with_ends(pairs.distinct(), prefixes, "prefix", "matches")
-    common = F.size(F.array_intersect("src_prefix", "dst_prefix"))
-    return pairs.where(common >= F.least("src_matches", "dst_matches")).select("src", "dst")
-
-
-def _remaining_candidates(entries: DataFrame, ratio: Fraction) -> DataFrame:
-    """All pairs of unconnected sets whose prefixes match as often as the shorter reach demands."""
-    facts = F.struct("node", "label", "size", "matches", "ahead")
-    outsiders = entries.where("NOT is_insider").select("shingle", facts.alias("other"))
-    pairs = lookup(entries, outsiders, "shingle", "inner")
-    pairs = pairs.where("label != other.label AND (is_insider OR node < other.node)")
-    required = F.least("matches", "other.matches")
+    sizes, required = F.col("size") + F.col("to.size"), F.least("matches", "to.matches")
+    flipped = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"to.{word}"))) for word in BITMAP)
+    by_bitmap = F.shiftright(sizes - F.col("private") - F.col("to.private") - flipped, 1)
     # Each of the first k common shingles has all but k - 1 of the overlap still ahead of it.
-    most = F.least(F.least("ahead", "other.ahead") + required - 1, "size", "other.size")
-    pairs = pairs.where(_at_least(most, F.col("size") + F.col("other.size") - most, ratio))
-    ends = named(src=F.least("node", "other.node"), dst=F.greatest("node", "other.node"))
-    counted = pairs.groupBy(*ends, required.alias("required")).count()
+    most = F.least(F.least("ahead", "to.ahead") + required - 1, by_bitmap, "size", "to.size")
+    ends = named(src=F.least("node", "to.node"), dst=F.greatest("node", "to.node"))
+    possible = pairs.where(_at_least(most, sizes - most, ratio))
+    counted = possible.groupBy(*ends, required.alias("required")).count()
     return counted.where("count >= required").select("src", "dst")
 
 
-def _with_ends(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     for end in ("src", "dst"):
-        renamed = {end: "node"} | {f"{end}_{name}": name for name in columns}
-        pairs = lookup(pairs, nodes.select(named(**renamed)), end, "inner")
-    return pairs
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    pairs = _with_ends(candidates, sets, "size", "shingles")
-    # Behind a generator, the intersection is worked out once and not again for the filter.
-    common = F.explode(F.array(F.size(F.array_intersect("src_shingles", "dst_shingles"))))
-    pairs = pairs.select("src", "dst", "src_size", "dst_size", common.alias("common"))
+        renamed = {end: "node", f"{end}_size": "size", f"{end}_shingles": "shingles"}
+        pairs = lookup(pairs, sets.select(named(**renamed)), end, "inner")
+    both = F.array_intersect("src_shingles", "dst_shingles")
+    pairs = pairs.withColumn("common", _once(F.size(both)))
     common = F.col("common").cast("long")
     union = F.col("src_size") + F.col("dst_size") - common
     links = pairs.where(_at_least(common, union, ratio))

@@ -28,12 +28,8 @@ from modelcensus.sources.scratch import Folder, materialize
 
 log = logging.getLogger(__name__)
 
-CORPUS_SETTINGS = {
-    # A batch of texts is held outside the heap twice, by the JVM and by Python.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-    # Each step is stored, so its shuffle files are of no use once it has ended.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+# A batch of texts is held outside the heap twice, by the JVM and by Python.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 SHARDS = 40
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -45,10 +41,9 @@ TRIAL_KEY = "a public key for trial runs"
 
 
 def apply_settings(spark: SparkSession) -> None:
-    """Give a session those ``CORPUS_SETTINGS`` that it hasn't set itself. They change no result."""
-    for key, value in CORPUS_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Bound the session's Arrow batches, unless it does so itself. That changes no result."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,7 +71,9 @@ def packing_layout(docs: DataFrame, tokenizer_dir: Folder = None) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).drop("row_key")
 
 
-def best_fit_packing(spark: SparkSession, folder: str, *, tokenizer_dir: Folder = None) -> DataFrame:
+def best_fit_packing(
+    spark: SparkSession, folder: str, *, tokenizer_dir: Folder = None
+) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, cutting only the longer ones."""
     return packing_layout(read_table(spark, folder, "documents"), tokenizer_dir)
 

@@ -46,7 +46,7 @@ class ShingleSets(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """Runs of ``width`` words with A-Z in lower case. Fewer words are one shingle, none are none."""
+    """Runs of ``width`` words with A-Z in lower case. A shorter text is one shingle."""
     words = split_words(texts)
     words = words._replace(vocabulary=pc.ascii_lower(words.vocabulary))
     windows = mix(window_hashes(words.hashes(), words.offsets, width)).view(np.int64)
@@ -126,5 +126,6 @@ def _parcels(buckets: np.ndarray, nodes: np.ndarray, numbers: np.ndarray) -> pa.
 
 
 def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    nodes, numbers = (flat_bytes(parcels[name].combine_chunks())[0] for name in ("nodes", "numbers"))
+    columns = (parcels[name].combine_chunks() for name in ("nodes", "numbers"))
+    (nodes, _), (numbers, _) = map(flat_bytes, columns)
     return nodes.view(np.int64), numbers.view(np.int32)

@@ -81,6 +81,30 @@ def test_a_crowd_of_near_copies_costs_about_one_candidate_each(spark, monkeypatc
     assert sum(candidates) < 3 * 2000
 
 
+def test_a_crowd_of_near_misses_equals_brute_force(spark):
+    draw = random.Random(11)
+    rows = numbered(edited(prose(1, 150), 1 + number % 5, draw) for number in range(700))
+    assert grouped(spark, rows) == Counter(brute_force(rows))
+
+
+def test_every_link_is_given_on_request_whatever_the_prefix_lengths(spark, monkeypatch):
+    chosen, make_prefixes = set(), jaccard._prefixes
+
+    def watched(*arguments):
+        chosen.update(values(prefixes := make_prefixes(*arguments), "matches"))
+        return prefixes
+
+    monkeypatch.setattr(jaccard, "_prefixes", watched)
+    draw = random.Random(13)
+    texts = [edited(prose(min(n // 2, 5), 120), n % 4, draw)[: -1 - 9 * (n % 7)] for n in range(90)]
+    found = jaccard_join(documents(spark, numbered(texts)), all_links=True)
+    sets = {node: shingles(texts[at], 5) for at, node in values(found.documents, "doc_id", "node")}
+    pairs = combinations(sorted(sets), 2)
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    assert values(found.links) == [link for link in scored if link[2] >= 0.8]
+    assert len(chosen) > 2
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     draw = random.Random(9)
     texts = [edited(prose(number % 3, 200), 1, draw) for number in range(9)]
