@@ -6,6 +6,7 @@ that depends on the capacity and not on the corpus. Pieces then find their slots
 """
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from pathlib import Path
@@ -28,6 +29,7 @@ from modelcensus.llm.batches import (
     rows_of,
     slices,
     split_words,
+    to_numpy,
 )
 from modelcensus.llm.frames import ranked, row_key, text_or_empty
 from modelcensus.sources.scratch import materialize
@@ -37,12 +39,10 @@ PIECE_SCHEMA = "doc_id long, row_key long, piece int, start long, length long, i
 
 # A task starts over when it remembers the ids of this many words.
 REMEMBERED_WORDS = 1_000_000
-WORDS_PER_CALL = 250
 
-# A word of one token that texts seldom have. Where they do, words are encoded one by one.
-DIVIDER = "~"
+END_OF_LATIN = 0x250
 
-# A word that ends in one of these is remembered without it.
+# A word that ends in a letter and one of these is remembered without the mark.
 MARKS = ".,;:!?"
 
 
@@ -103,24 +103,23 @@ class _Encoder:
     """Turns texts into lists of ids."""
 
     def __init__(self, definition: str):
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.divider = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
+        self.spellings = _spellings(self.tokenizer)
         self.words = pa.array([], pa.large_string())
         self.ids = pa.array([], pa.large_list(pa.uint32()))
 
     def by_text(self, texts: pa.Array) -> pa.Array:
-        encoded = (self.tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
-        return pa.array([encoding.ids for encoding in encoded], self.ids.type)
+        return pa.array(list(map(self._encode, to_numpy(texts))), self.ids.type)
 
     def by_word(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts.cast(pa.string()))
         stems = pc.utf8_slice_codeunits(words.vocabulary, 0, -1)
         marks = pc.utf8_slice_codeunits(words.vocabulary, -1)
-        is_marked = pc.and_(pc.utf8_is_alpha(stems), pc.is_in(marks, pa.array(list(MARKS))))
+        endings = [chr(letter) + mark for letter in self.spellings for mark in MARKS]
+        ending = pc.utf8_slice_codeunits(words.vocabulary, -2)
+        is_marked = pc.is_in(ending, pa.array(endings, pa.string()))
         spaced = pc.binary_join_element_wise(stems, marks, " ")
         parts = split_words(pc.if_else(is_marked, spaced, words.vocabulary))
         return _joined(_joined(self._ids_of(parts.vocabulary), parts), words)
@@ -138,22 +137,35 @@ class _Encoder:
         return self.ids.take(places)
 
     def _learn(self, words: pa.Array) -> None:
-        starts = range(0, len(words), WORDS_PER_CALL)
-        lists = [self._encode_each(words[at : at + WORDS_PER_CALL].to_pylist()) for at in starts]
+        tokenize, letters = self.tokenizer.model.tokenize, set(map(chr, self.spellings))
+        lists = (
+            [token.id for token in tokenize(word.translate(self.spellings))]
+            if letters.issuperset(word)
+            else self._encode(word)
+            for word in to_numpy(words)
+        )
+        self.ids = pa.concat_arrays([self.ids, pa.array(lists, self.ids.type, size=len(words))])
         self.words = pa.concat_arrays([self.words, words])
-        self.ids = pa.concat_arrays([self.ids, *lists])
 
-    def _encode_each(self, words: list[str]) -> pa.Array:
-        """The ids of each word. One text with a divider after every word is the fastest way."""
-        text = f" {DIVIDER} ".join([*words, ""])
-        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        ends = np.flatnonzero(np.isin(ids, self.divider))
-        if len(ends) != len(words):
-            encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encodings], self.ids.type)
-        offsets = np.append(0, ends - np.arange(len(ends)))
-        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends))
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each Latin letter reaches a tokenizer's model, if it never splits a word.
+
+    A word of such letters can go to the model directly, at a third of the cost.
+    """
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not tokenizer.pre_tokenizer or any(token.content.isalpha() for token in added):
+        return {}
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(END_OF_LATIN))):
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normalize(f"a{letter}a"))
+        if len(pieces) == 1 and (spelled := re.fullmatch("a(.+)a", pieces[0][0])):
+            spellings[ord(letter)] = spelled[1]
+    return spellings
 
 
 def _joined(ids: pa.Array, words: Words) -> pa.Array:
@@ -210,7 +222,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     columns = named(ids=ids, doc_ids="pieces.doc_id", offsets="pieces.offset")

@@ -1,14 +1,17 @@
 """Packing agrees with the tokenizer, and its plan with best fit run piece by piece."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from modelcensus.llm import packing
 from modelcensus.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, plan_slots
 from modelcensus.llm.queries import packing_layout, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
@@ -60,10 +63,21 @@ def test_a_piece_beyond_the_capacity_is_refused():
         plan_slots({9: 1}, 8)
 
 
+def test_encoding_by_word_equals_encoding_whole_texts(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 5000)
+    draw = random.Random(0)
+    latin = [chr(code) for code in range(0x250)]
+    odd = [*"    \n.,!'s1ΣİK漢\u0301\u00a0\u2028", "'ll", "<|endoftext|>"] * 20
+    encoder = packing._Encoder(Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")).to_str())
+    for _ in range(6):
+        texts = ["".join(draw.choices(latin + odd, k=draw.randrange(90))) for _ in range(1000)]
+        assert encoder.by_word(pa.array(texts)) == encoder.by_text(pa.array(texts))
+
+
 def test_the_layout_holds_every_token_once_without_gaps(spark, as_on_a_cluster):
     layout = packing_layout(documents(spark, ROWS))
     expected = [(*p[:4], zlib.crc32(p[4])) for p in expected_pieces("word_bpe_49k.json", 2048)]
-    rows = values(layout, "sequence_id", "offset", "doc_id", "piece", "start", "length", "ids_crc32")
+    rows = values(layout, "sequence_id", "offset", *layout.columns[:5])
     assert Counter(row[2:] for row in rows) == Counter(expected)
     loads = defaultdict(int)
     for sequence_id, offset, _, _, _, length, _ in rows:
@@ -73,7 +87,8 @@ def test_the_layout_holds_every_token_once_without_gaps(spark, as_on_a_cluster):
 
 
 def test_sequences_hold_the_ids_of_any_tokenizer(spark):
-    pieces = cut_into_pieces(documents(spark, ROWS), tokenizer_file("byte_bpe_50k.json"), capacity=256)
+    docs = documents(spark, ROWS)
+    pieces = cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json"), capacity=256)
     found = Counter()
     for row in collect(assemble_sequences(pack_pieces(pieces, 256))):
         assert len(row["ids"]) <= 4 * 256
