@@ -23,7 +23,6 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep one row with the smallest id."""
-    apply_settings(spark)
     return drop_exact_copies(docs)
 
 
