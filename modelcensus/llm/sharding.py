@@ -19,7 +19,9 @@ from modelcensus.llm.frames import ranked
 from modelcensus.operators.joins import lookup
 from modelcensus.sources.scratch import materialize
 
+# Propagation ends after so many steps, or once at most this share of the nodes could still move.
 MAX_STEPS = 20
+SETTLED_SHARE = 0.005
 
 Route = tuple[int, int]
 
@@ -50,14 +52,16 @@ def shard_linked(
     capacities = [total // shards + (shard < total % shards) for shard in range(shards)]
     edges = _edges(links, rows)
     start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard")
-    wishes = _wishes(edges, edges.select("node").distinct().select("node", start))
+    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
+    wishes = _wishes(edges, degrees.select("*", start))
     for step in range(max_steps):
         asking = wishes.withColumns(_requests(step))
         room, demand, postponed = _tally(asking, capacities)
+        movable = sum(plan_quotas(demand + postponed, room).values())
+        if step and movable <= SETTLED_SHARE * (total - sum(room)):
+            break
         if quotas := plan_quotas(demand, room):
             wishes = _wishes(edges, _move(asking, demand, quotas))
-        elif step and not plan_quotas(demand + postponed, room):
-            break
     return _fill(lookup(rows, wishes, "node"), capacities)
 
 
@@ -76,13 +80,19 @@ def _edges(links: DataFrame, rows: DataFrame) -> DataFrame:
 def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Per ``node``: its ``shard``, its neighbours ``at_home``, and the ``best`` shard's ``gain``.
 
-    ``leader`` is the smallest of the node and its neighbours, and ``leader_shard`` where that is.
+    ``leader`` is the smallest of the node and its neighbours, with its own shard and degree.
     """
-    around = lookup(edges, labels.select(named(neighbour="node", there="shard")), "neighbour")
-    own = labels.select("node", *named(neighbour="node", there="shard"))
+    seen = named(neighbour="node", there="shard", links="degree")
+    around = lookup(edges, labels.select(seen), "neighbour")
+    around = around.unionByName(labels.select("node", *seen))
     is_own = F.col("neighbour") == F.col("node")
-    counted = named(votes=F.count_if(~is_own), is_home=F.bool_or(is_own), first=F.min("neighbour"))
-    votes = around.unionByName(own).groupBy("node", "there").agg(*counted)
+    counted = named(
+        votes=F.count_if(~is_own),
+        is_home=F.bool_or(is_own),
+        first=F.min("neighbour"),
+        links=F.min_by("links", "neighbour"),
+    )
+    votes = around.groupBy("node", "there").agg(*counted)
     at_home = F.max(F.when(F.col("is_home"), F.col("votes")))
     summary = named(
         shard=F.max(F.when(F.col("is_home"), F.col("there"))),
@@ -91,6 +101,8 @@ def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
         gain=F.max("votes") - at_home,
         leader=F.min("first"),
         leader_shard=F.min_by("there", "first"),
+        leader_degree=F.min_by("links", "first"),
+        degree=F.sum("votes"),
     )
     return materialize(votes.groupBy("node").agg(*summary))
 
@@ -122,34 +134,42 @@ def plan_quotas(demand: Mapping[Route, int], room: Sequence[int]) -> dict[Route,
     """How many of those who ask may go from each shard to each other.
 
     Opposite wishes are traded one for one. Beyond that a shard admits as many as it has ``room``
-    for, counting the room that its own leavers free.
+    for, counting the room that its own leavers free, and shares that out in proportion to demand.
     """
     room = list(room)
     quotas = {(a, b): min(asked, demand.get((b, a), 0)) for (a, b), asked in demand.items()}
     for _ in range(len(room)):
-        before = sum(quotas.values())
+        before, waiting = sum(quotas.values()), Counter()
+        for route, asked in demand.items():
+            waiting[route[1]] += asked - quotas[route]
         for (origin, target), asked in sorted(demand.items()):
-            more = max(min(asked - quotas[origin, target], room[target]), 0)
-            quotas[origin, target] += more
-            room[target] -= more
-            room[origin] += more
+            if left := asked - quotas[origin, target]:
+                more = min(left, max(room[target], 0) * left // waiting[target])
+                quotas[origin, target] += more
+                waiting[target] -= left
+                room[target] -= more
+                room[origin] += more
         if sum(quotas.values()) == before:
             break
     return {route: quota for route, quota in quotas.items() if quota}
 
 
 def _move(asking: DataFrame, demand: Mapping[Route, int], quotas: Mapping[Route, int]) -> DataFrame:
-    """Each ``node`` with its ``shard`` after those who gain most have used up the quotas."""
+    """Each ``node`` with its ``shard`` after those who gain most have used up the quotas.
+
+    Among equals, small groups go first, so that one that can't fit anyway doesn't split them too.
+    """
     asking = asking.withColumn("target", F.when(F.col("may_move"), F.col("target")))
     if quotas == demand:
-        return asking.select("node", F.coalesce("target", "shard").alias("shard"))
+        return asking.withColumn("shard", F.coalesce("target", "shard"))
     routes = [{"shard": a, "target": b, "quota": quota} for (a, b), quota in quotas.items()]
     routes = F.broadcast(asking.sparkSession.createDataFrame(pa.Table.from_pylist(routes)))
     queue = asking.where("target IS NOT NULL").withColumn("loss", -F.col("gain"))
-    queue = ranked(queue, ["shard", "target"], ["loss", "leader", "node"])
+    queue = ranked(queue, ["shard", "target"], ["loss", "leader_degree", "leader", "node"])
     shard = F.when(F.col("rank") < F.col("quota"), F.col("target")).otherwise(F.col("shard"))
-    served = queue.join(routes, ["shard", "target"], "left").select("node", shard.alias("shard"))
-    return materialize(served.union(asking.where("target IS NULL").select("node", "shard")))
+    served = queue.join(routes, ["shard", "target"], "left").withColumn("shard", shard)
+    label = ["node", "degree", "shard"]
+    return materialize(served.select(label).union(asking.where("target IS NULL").select(label)))
 
 
 def _fill(rows: DataFrame, capacities: Sequence[int]) -> DataFrame:

@@ -60,13 +60,15 @@ def test_communities_are_gathered_though_every_shard_is_full(spark):
 
 
 def test_a_huge_group_is_split_over_few_shards_and_odd_rows_stay(spark, as_on_a_cluster):
-    docs = documents(spark, numbered(str(n) if n % 3 else "hot" for n in range(900)) + ODD_ROWS)
+    texts = [*["hot"] * 300, *(f"group {n % 60}" for n in range(180)), *map(str, range(420))]
+    docs = documents(spark, numbered(texts) + ODD_ROWS)
     strays = table(spark, [(1, 1), (1, None), (2, 77_777)], "src long, dst long")
     placed = shard_linked(docs, link_equal(docs, "text").union(strays), 12)
     rows = collect(placed)
     assert_even_and_gapless(rows, 12)
     assert values(placed, *docs.columns) == values(docs)
     assert len({row["shard"] for row in rows if row["text"] == "hot"}) <= 6
+    assert len({(r["text"], r["shard"]) for r in rows if str(r["text"]).startswith("group")}) == 60
 
 
 def test_fewer_rows_than_shards(spark):
