@@ -204,6 +204,8 @@ class Document:
 def _scalar(parser: Parser, event: yaml.ScalarEvent, is_key: bool) -> Any:
     tag = event.tag
     if tag is None or tag == "!":
+        if event.value[:1] not in Parser.yaml_implicit_resolvers:
+            return event.value
         tag = parser.resolve(yaml.ScalarNode, event.value, event.implicit)
     if tag == TEXT_TAG or (is_key and tag == VALUE_TAG):
         return event.value
