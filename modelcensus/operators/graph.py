@@ -27,7 +27,8 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node`` that has at most one ``parent``.
 
     A node whose parent is null or no node is a root. Nodes on or leading into a cycle get nulls.
-    Every iteration points each unsettled node to its ancestor's ancestor.
+    Every iteration points each unsettled node to its ancestor's ancestor. It reads only what the
+    one before wrote: an older node is still needed only if some node has just settled ``via`` it.
     """
     nodes = links.select(named(parent="node", has_parent=F.lit(True)))
     is_root = F.col("has_parent").isNull()
@@ -40,19 +41,21 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     settled, horizon = [], 1
     while True:
         state = materialize(state)
-        settled.append(state.where("is_settled"))
-        pending = state.where("NOT is_settled")
+        arrived, pending = state.where("is_settled"), state.where("NOT is_settled")
+        settled.append(arrived.select("node", *named(root="ancestor"), "depth"))
         # All depths below the horizon are settled. If the last of them is unused, none is deeper.
-        if settled[-1].where(F.col("depth") == horizon - 1).isEmpty():
+        if arrived.where(F.col("depth") == horizon - 1).isEmpty():
             break
-        onward = reduce(DataFrame.union, settled, pending).select(
-            named(ancestor="node", onward=F.struct("ancestor", "depth", "is_settled"))
-        )
-        depth = (F.col("depth") + F.col("onward.depth")).alias("depth")
+        pointer = F.struct("ancestor", "depth", "is_settled")
+        onward = state.select(named(ancestor="node", onward=pointer))
+        if horizon > 1:
+            older = arrived.withColumn("depth", F.col("depth") - horizon // 2)
+            onward = onward.union(older.select(named(ancestor="via", onward=pointer)).distinct())
+        jump = named(via="ancestor", depth=F.col("depth") + F.col("onward.depth"))
         state = lookup(pending, onward, "ancestor", "inner")
-        state = state.select("node", "onward.ancestor", depth, "onward.is_settled")
+        state = state.select("node", "onward.ancestor", "onward.is_settled", *jump)
         horizon *= 2
-    rooted = reduce(DataFrame.union, settled).select("node", *named(root="ancestor"), "depth")
+    rooted = reduce(DataFrame.union, settled)
     return rooted.unionByName(pending.select("node"), allowMissingColumns=True)
 
 

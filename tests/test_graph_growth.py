@@ -1,6 +1,7 @@
 """On deep graphs, twice the edges cost about twice the stored rows."""
 
 from modelcensus.operators import graph
+from modelcensus.sources.scratch import materialize
 from tests.support import graphs
 from tests.support.compare import table, values
 from tests.support.work import stored_rows
@@ -26,6 +27,20 @@ def test_a_search_down_a_chain_does_not_build_its_closure(spark, monkeypatch):
     assert work(128) < 2.4 * work(64)
 
 
+def test_a_walk_to_the_roots_reads_only_its_last_step(spark, monkeypatch):
+    tables_read = []
+
+    def store(rows):
+        tables_read.append(len({file.rpartition("/")[0] for file in rows.inputFiles()}))
+        return materialize(rows)
+
+    monkeypatch.setattr(graph, "materialize", store)
+    comb = [(node, (node - 1) // 2 * 2) for node in range(40)]
+    found = graph.follow_to_roots(table(spark, comb, "node int, parent int"))
+    assert values(found) == [(node, 0, (node + 1) // 2) for node in range(40)]
+    assert max(tables_read) == 1
+
+
 def test_a_ladder_is_settled_by_its_frontier(spark, monkeypatch):
     def work(rungs: int) -> int:
         edges = [(node, node // 2 * 2 - side) for node in range(2, 2 * rungs) for side in (1, 2)]
