@@ -1,14 +1,14 @@
 """The manifests and feature specs among a registry's artifacts, as typed tables."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelcensus import vocabulary as words
 from modelcensus.functions.strict_json import json_string, strict_json
-from modelcensus.functions.values import ColumnOrName, bind, named
+from modelcensus.functions.values import ColumnOrName, bind, column, named
 from modelcensus.functions.yaml_documents import read_feature_spec, read_manifest
 
 SIGNATURE_SCHEMA = "array<struct<name:variant, type:variant>>"
@@ -26,6 +26,10 @@ class DocumentKind:
         """The artifacts that are documents of this kind."""
         return artifacts.where(F.col("path") == self.path)
 
+    def only_if(self, is_needed: Column) -> "DocumentKind":
+        """The same kind, left unparsed in the rows that don't need it, as if it had no content."""
+        return replace(self, read=lambda content: self.read(F.when(is_needed, column(content))))
+
 
 MANIFEST = DocumentKind("manifest", words.MANIFEST_PATH, read_manifest)
 FEATURE_SPEC = DocumentKind("spec", words.FEATURE_SPEC_PATH, read_feature_spec)

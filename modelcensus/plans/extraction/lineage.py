@@ -65,17 +65,20 @@ def documented_runs(
     a partitioning and can't be skewed.
     """
     run_ids = registry.registered_run_ids if run_ids is None else run_ids
-    runs = find_runs(run_ids, registry.runs)
-    return with_documents(runs, registry.artifacts, *kinds, run_ids=run_ids).select(
-        "run_id", "extraction_error", *if_found(fields), *(kind.name for kind in kinds)
-    )
+    runs = find_runs(run_ids, registry.runs).select("run_id", "extraction_error", *if_found(fields))
+    return with_documents(runs, registry.artifacts, *kinds, run_ids=run_ids)
 
 
 def trace_runs(registry: Registry, fields: Fields, run_ids: DataFrame) -> DataFrame:
-    """``documented_runs`` with the documents turned into the lineage columns of the report."""
+    """``documented_runs`` with the documents turned into the lineage columns of the report.
+
+    A feature spec isn't parsed if the history already names a loader that has no use for it.
+    """
     fields = fields | dataset_fields()
     wanted = fields | {"logged": last_logged_model()}
-    runs = documented_runs(registry, wanted, MANIFEST, FEATURE_SPEC, run_ids=run_ids)
+    loader = F.col("logged.loader_module")
+    spec = FEATURE_SPEC.only_if(~is_filled(loader) | loader.contains(words.FEATURE_STORE))
+    runs = documented_runs(registry, wanted, MANIFEST, spec, run_ids=run_ids)
     formats = runs.withColumns(format_fields()).select("*", "spec.*")
     tables = formats.withColumn("tables", F.when(loads_stored_features(), feature_tables()))
     return in_report_order(tables.withColumn("feature_tables_json", list_json("tables")), "run_id")

@@ -36,6 +36,11 @@ def test_the_report_parses_each_kind_of_document_once_and_forces_no_broadcast(re
         assert unwanted not in plan
 
 
+def test_a_feature_spec_reaches_the_parser_only_if_its_loader_may_need_it(spark, registry):
+    plan = physical_plan(run_lineage(spark, registry))
+    assert re.search(r"read_yaml\(.*Contains\(.*feature_store\).*spec#", plan)
+
+
 def test_the_document_paths_reach_the_scan(registry):
     plan = physical_plan(build_report(registry))
     assert "EqualTo(path,model/MLmodel)" in plan
