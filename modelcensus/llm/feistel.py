@@ -6,16 +6,32 @@ table of values is kept (Black and Rogaway, "Ciphers with Arbitrary Finite Domai
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from string import digits as DIGITS
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelcensus.functions.values import bind
+from modelcensus.functions.values import bind, named
 
 STEPS = 10
 
+# Where at least half of all values fit, a longer walk has a chance of 1 in 2 ** 64.
+LONGEST_WALK = 64
+
+
+def walk_cycle(
+    start: Column, permute: Callable[[Column], Column], fits: Callable[[Column], Column]
+) -> Column:
+    """Permute again and again until the image fits. That permutes the values that fit."""
+
+    def step(state: Column, _: Column) -> Column:
+        onward = bind(permute(state["at"]), lambda at: F.struct(*named(at=at, fits=fits(at))))
+        return F.when(state["fits"], state).otherwise(onward)
+
+    outset = F.struct(*named(at=start, fits=F.lit(False)))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(LONGEST_WALK)), outset, step)["at"]
+
 
 class Feistel:
     """The permutations of one secret key. Each ``tweak`` selects an unrelated one."""

@@ -4,6 +4,9 @@ Each value is validated and then permuted, under a secret key, among the valid v
 A card number stays a card number and a date a date. Equal values get equal pseudonyms in every
 document and every run, however they are punctuated, and different values never share one. All of
 it happens within the row, without a shuffle.
+
+One spelling is linked only with itself: 25/12/1990 reads day first just because its day is above
+12, so its pseudonym must have such a day too.
 """
 
 import string
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelcensus.functions.values import bind, named
-from modelcensus.llm.feistel import Feistel
+from modelcensus.llm.feistel import Feistel, walk_cycle
 
 # The alphabets within which the characters of a mailbox move.
 ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
@@ -27,7 +30,19 @@ HEX_DIGITS = "0123456789abcdef"
 # The years 1900 to 2099 have 17 * 4297 days, which makes a date a number of two digits.
 FIRST_DAY = date(1900, 1, 1)
 DAY_RADICES = (17, 4297)
-DATE_LAYOUTS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy")
+
+# The spellings of dates. A date is read by the first one that it matches.
+DAY_FIRST = "dd/MM/yyyy"
+DATE_LAYOUTS = {
+    "yyyy-MM-dd": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "yyyy/MM/dd": "[0-9]{4}/[0-9]{2}/[0-9]{2}",
+    "dd.MM.yyyy": r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}",
+    "MM/dd/yyyy": "(?:0[0-9]|1[0-2])/[0-9]{2}/[0-9]{4}",
+    DAY_FIRST: "[0-9]{2}/[0-9]{2}/[0-9]{4}",
+}
+
+# Four years in a row look like a card number.
+YEARS = "^(?:(?:19|20)[0-9]{2}){4}$"
 
 # A social security number has an area from 1 to 899 but 666, a group and a serial from 1.
 SSN_RADICES = (898, 99, 9999)
@@ -38,6 +53,12 @@ BEFORE = r"(?<![0-9A-Za-z])(?<![0-9]\.)"
 AFTER = r"(?![0-9A-Za-z]|\.[0-9])"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
+# A group of an IPv6 address; the first one of a global, private or link-local address; and what
+# follows the leading zeros of a later one.
+HEXTET = "[0-9A-Fa-f]{1,4}"
+FIRST_HEXTET = "(?i:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80)"
+SIGNIFICANT = "(?<=:0{0,3})[1-9A-Fa-f][0-9A-Fa-f]*"
+
 # Every format has one of these, so other texts are passed over quickly.
 TELLTALE = "[0-9@]"
 
@@ -78,9 +99,13 @@ def _email(value: Column, feistel: Feistel) -> Column:
     return F.concat_ws("@", feistel.text(mailbox, F.lower(domain), MAILBOX_ALPHABETS), domain)
 
 
-def _hexadecimal(value: Column, feistel: Feistel) -> Column:
-    image = feistel.text(F.lower(value), F.lit("hex"), [HEX_DIGITS])
-    return bind(image, lambda text: F.when(value.rlike("[A-F]"), F.upper(text)).otherwise(text))
+def _in_case_of(value: Column, image: Column) -> Column:
+    is_upper = value.rlike("[A-F]")
+    return bind(image, lambda text: F.when(is_upper, F.upper(text)).otherwise(F.lower(text)))
+
+
+def _credential(value: Column, feistel: Feistel) -> Column:
+    return _in_case_of(value, feistel.text(F.lower(value), F.lit("hex"), [HEX_DIGITS]))
 
 
 def _iban(value: Column, feistel: Feistel) -> Column:
@@ -100,15 +125,18 @@ def _card(value: Column, feistel: Feistel) -> Column:
     Sixteen digits count even if their check fails, since a mistyped card still gives one away.
     """
 
-    def replaced(digits: Column) -> Column:
+    def permuted(digits: Column) -> Column:
         def checked(body: Column) -> Column:
             missing = _luhn_remainder(digits) - _luhn_remainder(F.concat(body, F.lit("0")))
             return F.concat(body, F.pmod(missing, F.lit(10)).cast("string"))
 
         middle = feistel.text(F.substring(digits, 2, F.length(digits) - 2), F.lit("card"))
-        image = bind(F.concat(F.substring(digits, 1, 1), middle), checked)
+        return bind(F.concat(F.substring(digits, 1, 1), middle), checked)
+
+    def replaced(digits: Column) -> Column:
+        image = walk_cycle(digits, permuted, lambda number: ~number.rlike(YEARS))
         is_card = (_luhn_remainder(digits) == 0) | (F.length(digits) == 16)
-        return F.when(is_card, _with_digits(value, image))
+        return F.when(is_card & ~digits.rlike(YEARS), _with_digits(value, image))
 
     return bind(_digits_of(value), replaced)
 
@@ -142,17 +170,40 @@ def _ipv4(value: Column, feistel: Feistel) -> Column:
     return F.array_join(F.zip_with(image, lowest, lambda d, low: (d + low).cast("string")), ".")
 
 
+def _ipv6(value: Column, feistel: Feistel) -> Column:
+    """The first group and all leading zeros stay, so long and short spellings remain equal."""
+
+    def lowest(group: Column) -> Column:
+        return F.lit([0x1, 0x10, 0x100, 0x1000])[F.length(group) - 1]
+
+    groups = F.regexp_extract_all(value, F.lit(SIGNIFICANT), 0)
+    radices = F.transform(groups, lambda group: 15 * lowest(group))
+    digits = F.transform(groups, lambda group: F.conv(group, 16, 10).cast("int") - lowest(group))
+    image = bind(radices, lambda bound: feistel.digits(digits, bound, bound.cast("string")))
+    spelled = F.zip_with(image, groups, lambda digit, group: F.hex(digit + lowest(group)))
+    written = F.regexp_count(value, F.lit(HEXTET)) + value.contains("::").cast("int")
+    address = _in_case_of(value, _interleaved(F.split(value, SIGNIFICANT), spelled))
+    return F.when((written <= 8) & (F.size(groups) > 0), address)
+
+
 def _date(value: Column, feistel: Feistel) -> Column:
     periods, period = DAY_RADICES
-    dashed, dotted, slashed = DATE_LAYOUTS
-    layout = F.when(value.contains("-"), dashed).when(value.contains("."), dotted)
-    layout = layout.otherwise(slashed)
+    layout = F.coalesce(*(F.when(value.rlike(look), name) for name, look in DATE_LAYOUTS.items()))
 
-    def replaced(day: Column) -> Column:
+    def date_of(day: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY), day)
+
+    def permuted(day: Column) -> Column:
         digits = F.array(F.floor(day / period), day % period)
         image = feistel.digits(digits, F.lit(list(DAY_RADICES)), F.lit("date"))
-        days = bind(image, lambda d: d[0] * period + d[1]).cast("int")
-        spelled = F.call_function("date_format", F.date_add(F.lit(FIRST_DAY), days), layout)
+        return bind(image, lambda d: d[0] * period + d[1]).cast("int")
+
+    def reads_alike(day: Column) -> Column:
+        return (F.dayofmonth(date_of(day)) > 12) | (layout != DAY_FIRST)
+
+    def replaced(day: Column) -> Column:
+        image = date_of(walk_cycle(day, permuted, reads_alike))
+        spelled = F.call_function("date_format", image, layout)
         return F.when(day.between(0, periods * period - 1), spelled)
 
     parsed = F.call_function("try_to_date", value, layout)
@@ -173,7 +224,7 @@ FORMATS = {
     "email": Format(r"[\p{L}0-9._%+-]{1,64}+@[\p{L}0-9-]++(?:\.[\p{L}0-9-]++){1,8}", _email),
     "credential": Format(
         "[0-9A-Fa-f]{32,128}",
-        _hexadecimal,
+        _credential,
         before=r"""(?=\w{32})(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?)""",
     ),
     "iban": Format(
@@ -189,12 +240,10 @@ FORMATS = {
         _phone,
     ),
     "ipv4": Format(rf"{OCTET}(?:\.{OCTET}){{3}}", _ipv4),
-    "ipv6": Format("[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}", _hexadecimal),
-    "date": Format(
-        r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4}",
-        _date,
-        after=f"(?:{AFTER}|(?=T[0-9]))",
+    "ipv6": Format(
+        f"{HEXTET}(?::{HEXTET}){{7}}|{FIRST_HEXTET}(?::{HEXTET}){{0,5}}:(?::{HEXTET}){{1,6}}", _ipv6
     ),
+    "date": Format("|".join(DATE_LAYOUTS.values()), _date, after=f"(?:{AFTER}|(?=T[0-9]))"),
 }
 ANY_FORMAT = "|".join(f"{form.before}(?:{form.pattern}){form.after}" for form in FORMATS.values())
 CANDIDATE = f"{BEFORE}(?:{ANY_FORMAT})"

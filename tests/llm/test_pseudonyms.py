@@ -5,7 +5,7 @@ All numbers, addresses and credentials here are made up for the test.
 
 import ipaddress
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,7 +33,12 @@ VALUES = {
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ipv4",
     "2001:db8:85a3:0:0:8a2e:370:7334": "ipv6",
+    "2001:db8:85a3::8a2e:370:7334": "ipv6",
+    "2001:0DB8:85A3:0000:0000:8A2E:0370:7334": "ipv6",
+    "fe80::1ff:fe23:4567:890a": "ipv6",
     "1984-02-29": "date",
+    "1984/02/29": "date",
+    "29/02/1984": "date",
     "29.02.1984": "date",
     "02/29/1984": "date",
 }
@@ -44,6 +49,11 @@ LOOK_ALIKES = [
     "078-00-1120",
     "256.1.1.1",
     "1.2.3.4.5",
+    "2019 2020 2021 2022",
+    "face::add(a::b)",
+    "2001:1:2:3:4::5:6:7",
+    "12:30:45",
+    "31/02/1984",
     "2023-02-29",
     "1899-12-31",
     "Version 2.0.",
@@ -107,6 +117,18 @@ def test_equal_values_stay_linked_however_they_are_written(results):
     day = date.fromisoformat(text["1984-02-29"])
     assert datetime.strptime(text["29.02.1984"], "%d.%m.%Y").date() == day
     assert datetime.strptime(text["02/29/1984"], "%m/%d/%Y").date() == day
+    assert datetime.strptime(text["1984/02/29"], "%Y/%m/%d").date() == day
+    assert len({ipaddress.ip_address(text[value]) for value in VALUES if "7334" in value}) == 1
+
+
+def test_dates_with_slashes_keep_their_order_of_day_and_month(spark):
+    days = [date(1984, 1, 1) + timedelta(days=number) for number in range(366)]
+    dates = sorted({day.strftime(layout) for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")})
+    ((hidden,),) = values(pseudonymize(documents(spark, numbered([" ".join(dates)])), KEY), "text")
+    assert [int(each[:2]) > 12 for each in hidden.split()] == [int(each[:2]) > 12 for each in dates]
+    assert sum(map(str.__eq__, hidden.split(), dates)) < 3
+    restored = pseudonymize(documents(spark, numbered([hidden])), KEY, inverse=True)
+    assert values(restored, "text") == [(" ".join(dates),)]
 
 
 def test_look_alikes_stay(results):
