@@ -20,6 +20,7 @@ INLINE = frozenset(
 BREAKS = frozenset({"br", "hr"})
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 CONTAINERS = frozenset({"article", "body", "center", "div", "form", "main", "section", "td"})
+COLUMNS = frozenset({"div", "td"})
 UNSEEN = "button iframe noscript object script select style svg template textarea title".split()
 
 # The open elements that a start tag ends.
@@ -45,6 +46,9 @@ FURNITURE_WORDS = frozenset(
 # After one of these a word describes the layout, as in "has-sidebar", and marks nothing.
 QUALIFIERS = frozenset({"has", "no", "with", "without"})
 
+# A masthead has a headline too, but not this many characters of prose.
+FRAME_CHARS = 200
+
 MARKUP = re.compile(
     r"<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+)>?"
     r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
@@ -81,7 +85,8 @@ class Page(NamedTuple):
     """Elements and blocks in page order, and the ``tokens`` of all start tags, end tags and blocks.
 
     Tokens hash the path from the root, so equal tags or texts differ where their roles do. The
-    token of an end tag is the negative of its start tag's.
+    token of an end tag is the negative of its start tag's. Columns without names share a path, so
+    those that hold a headline get tokens of their own.
     """
 
     elements: list[Element]
@@ -116,7 +121,32 @@ def read_page(html: str) -> Page:
     reader.text(html[position:])
     reader.end_block()
     reader.close("")
-    return reader.page
+    return _with_plain_frames(reader.page)
+
+
+def _with_plain_frames(page: Page) -> Page:
+    """Take the marks off the containers that hold a headline and most of the page's prose.
+
+    Where no headline stands outside the furniture, a name such as "content-sidebar-wrap" or
+    "post comments-open" has been taken for a mark.
+    """
+    elements = page.elements
+    titled = {at for at, _, _, linked in page.blocks if elements[at].tag == "h1" and not linked}
+    if not titled or not all(elements[place].furniture for place in titled):
+        return page
+    prose = [0] * len(elements)
+    for block in page.blocks:
+        prose[block.element] += len(block.text) - block.linked
+    for place in range(len(elements) - 1, 0, -1):
+        prose[elements[place].parent] += prose[place]
+        if place in titled:
+            titled.add(elements[place].parent)
+    plain, most = elements[:1], max(prose[0] / 2, FRAME_CHARS)
+    for place, element in enumerate(elements[1:], 1):
+        is_frame = element.tag in CONTAINERS and place in titled and prose[place] > most
+        is_marked = element.furniture > elements[element.parent].furniture and not is_frame
+        plain.append(element._replace(furniture=plain[element.parent].furniture + is_marked))
+    return page._replace(elements=plain)
 
 
 class _Reader:
@@ -124,6 +154,7 @@ class _Reader:
         self.page = Page([Element("", -1, 1, 0)], [], [1])
         self.path = [0]
         self.open_tags = Counter([""])
+        self.nameless_columns = {}
         self.in_link = False
         self.pieces = []
         self.linked = 0
@@ -153,6 +184,10 @@ class _Reader:
             meant = (word for before, word in pairwise(["", *words]) if before not in QUALIFIERS)
             is_marked = not FURNITURE_WORDS.isdisjoint(meant)
             is_furniture = is_furniture or is_marked or bool(HIDDEN.match(attributes))
+        if tag == "h1" and not (self.open_tags["article"] or self.open_tags["main"]):
+            self.name_columns()
+        if label in COLUMNS:
+            self.nameless_columns[len(elements)] = len(self.page.tokens)
         parent = elements[self.path[-1]]
         token = _token(parent.token, label)
         elements.append(Element(tag, self.path[-1], token, parent.furniture + is_furniture))
@@ -160,9 +195,18 @@ class _Reader:
         self.open_tags[tag] += 1
         self.page.tokens.append(token)
 
+    def name_columns(self) -> None:
+        """Tell the open columns that have no name from their siblings."""
+        elements, _, tokens = self.page
+        for place, start_tag in self.nameless_columns.items():
+            tokens[start_tag] = _token(elements[place].token, "with headline")
+            elements[place] = elements[place]._replace(token=tokens[start_tag])
+        self.nameless_columns.clear()
+
     def close(self, tag: str) -> None:
         self.in_link = False
         while self.open_tags[tag]:
+            self.nameless_columns.pop(self.path[-1], None)
             element = self.page.elements[self.path.pop()]
             self.open_tags[element.tag] -= 1
             self.page.tokens.append(-element.token)
