@@ -82,6 +82,21 @@ def prose_by_slot(outline: Outline, template: Template) -> dict[int, float]:
     return prose
 
 
+def filled_slots(page: Page, outline: Outline) -> list[int]:
+    """The slots that could hold a page's article, since they have prose of their own.
+
+    Every layout has a body, so that counts only if it has the headline or the most prose.
+    """
+    elements, prose = page.elements, prose_by_slot(outline, Template())
+    frames = {element.token for element in elements if element.tag in ("", "body")}
+    columns = CONTAINERS - {"body"}
+    titled = (at for at, each in enumerate(elements) if each.tag == "h1" and not each.furniture)
+    headline = next(titled, 0)
+    is_flat = headline and all(elements[at].tag not in columns for at in _path(page, headline))
+    richest = max(prose, key=prose.get)
+    return [s for s in prose if s == richest or (prose[s] and (is_flat or s not in frames))]
+
+
 def article_text(page: Page, template: Template) -> str:
     """The blocks of the article, one per line, with its opening even if that precedes the slot."""
     prose = prose_by_slot(outline_of(page), template)

@@ -1,4 +1,4 @@
-"""The main text of web pages, found by deducing the template that the pages of a host share.
+"""The main text of web pages, found by deducing the templates that the pages of a host share.
 
 A token's occurrence vector says how often it stands on each page of its host. Tokens that one part
 of a template prints have equal vectors, and form an equivalence class. A class is valid if its
@@ -7,6 +7,10 @@ tokens keep their order and it nests within the gaps of the others (Arasu and Ga
 containers that it prints once per page are its slots. The slot that holds the most prose on most
 pages is the article, and what the template doesn't print there is extracted.
 
+A host may have any number of layouts. Its pages are first taken as one. Those that fill no article
+slot are then grouped by the tags that the template missed, and each group gets a template of its
+own, until no new group is left.
+
 Vectors are compared by fingerprints that tasks add up, so a host's pages never have to meet.
 """
 
@@ -14,7 +18,7 @@ import json
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +31,7 @@ from modelcensus.llm.articles import (
     Outline,
     Template,
     article_text,
+    filled_slots,
     outline_of,
     prose_by_slot,
 )
@@ -37,8 +42,9 @@ from modelcensus.operators.joins import lookup
 from modelcensus.operators.ranking import top_per_group
 from modelcensus.sources.scratch import materialize
 
-# A template's tokens stand on at least so many of a host's pages, and on at least this share of
-# them. The share bounds a template at five times the tokens of the host's average page.
+# A template's tokens stand on at least so many of a layout's pages, and on at least this share of
+# them. The share bounds a template at five times the tokens of the layout's average page. Rarer
+# tags tell further layouts apart.
 MIN_PAGES = 3
 MIN_SHARE = 0.2
 
@@ -47,16 +53,20 @@ TOLERANCE = 0.1
 
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
+LAYOUT = ["host", "layout"]
+WHOLE_HOST = 0
+
 OUTLINE_TYPE = pa.struct(
     {
         "tokens": pa.list_(pa.int64()),
         "kinds": pa.list_(pa.int8()),
         "weights": pa.list_(pa.float32()),
         "counts": pa.list_(pa.int32()),
+        "slots": pa.list_(pa.int64()),
     }
 )
 FINDINGS = pa.schema(
-    {"host": pa.string(), "token": pa.int64(), "inside": pa.int64()}
+    {"host": pa.string(), "layout": pa.int64(), "token": pa.int64(), "inside": pa.int64()}
     | {"misplaced": pa.bool_(), "richest": pa.bool_(), "pages": pa.int64()}
 )
 
@@ -64,36 +74,14 @@ FINDINGS = pa.schema(
 def deduce_templates(
     pages: DataFrame, *, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
 ) -> DataFrame:
-    """A row per ``host`` and ``token`` of its template.
+    """A row per ``host``, ``layout`` and ``token`` of its template.
 
     ``vector`` names the token's class, ``position`` orders it there, and ``inside`` is the class
     in which its own is nested. ``printed``, ``records`` and ``articles`` are as in ``Template``.
+    ``step`` says when the layout was found, and ``marks`` that the token set its pages apart.
     Pages that read alike count once.
     """
-    outlines = _outlines(pages)
-    classes = _frequent_classes(outlines, min_pages, min_share)
-    members = F.struct("position", "token", "vector", "printed", "records")
-    listed = F.to_json(F.sort_array(F.collect_list(members))).alias("classes")
-    by_host = broadcast_if_small(materialize(classes.groupBy("host").agg(listed)))
-    fitted = lookup(outlines.select("host", *Outline._fields), by_host, "host", "inner")
-    findings = fitted.mapInArrow(_inspect, from_arrow_schema(FINDINGS))
-
-    def share(flag: str) -> Column:
-        return F.sum(F.col("pages") * F.col(flag).cast("int")) / F.sum("pages")
-
-    counted = findings.groupBy(FINDINGS.names[:-1]).agg(F.sum("pages").alias("pages"))
-    verdicts = counted.groupBy("host", "token").agg(
-        *named(
-            inside=F.max_by("inside", F.struct("pages", "inside")),
-            is_valid=share("misplaced") <= TOLERANCE,
-            articles=share("richest") > 0.5,
-        )
-    )
-    # An element's two tags are a valid class by themselves, if their own class is not.
-    vector = F.when(F.col("is_valid"), F.col("vector")).otherwise(F.abs("token"))
-    tokens = classes.join(verdicts, ["host", "token"]).where("is_valid OR NOT printed")
-    tokens = tokens.withColumn("vector", vector)
-    return tokens.select("host", "token", "vector", "position", "inside", *Template._fields)
+    return _deduce(_outlines(pages), min_pages, min_share)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -104,11 +92,17 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     article, gives empty text. Of equally rich slots the first counts. Repeated rows stay, other
     columns are ignored, and no pages give no rows.
     """
-    templates = deduce_templates(pages) if templates is None else templates
+    outlines = _outlines(pages)
+    templates = _deduce(outlines, MIN_PAGES, MIN_SHARE) if templates is None else templates
     parts = [F.collect_list(F.when(F.col(part), F.col("token"))) for part in Template._fields]
-    by_host = templates.groupBy("host").agg(F.to_json(F.array(*parts)).alias("template"))
-    rows = pages.select("page_id", "url", _host(), text_or_empty("html"))
-    rows = lookup(rows, broadcast_if_small(materialize(by_host)), "host")
+    by_layout = templates.groupBy(LAYOUT).agg(F.to_json(F.array(*parts)).alias("template"))
+    rows = pages.select("page_id", "url", _host(), _source(), text_or_empty("html"))
+    layout = F.lit(WHOLE_HOST).cast("long")
+    if not templates.where(F.col("layout") != layout).isEmpty():
+        chosen = broadcast_if_small(_choose_layouts(outlines, templates))
+        rows, layout = lookup(rows, chosen, ["host", "source"]), F.coalesce("layout", layout)
+    rows = rows.withColumn("layout", layout)
+    rows = lookup(rows, broadcast_if_small(materialize(by_layout)), LAYOUT)
     return rows.mapInArrow(_extract, rows.select("page_id", "url").schema.add("text", "string"))
 
 
@@ -116,41 +110,141 @@ def _host() -> Column:
     return non_empty(F.lower(F.regexp_extract(F.make_valid_utf8("url"), HOST, 1))).alias("host")
 
 
+def _source() -> Column:
+    return F.xxhash64("html").alias("source")
+
+
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Each host's distinct outlines. ``counts`` has a token's count where it first stands."""
+    """Each page's outline and filled slots. ``counts`` has a token's count where it first is."""
 
     def outline(html: str) -> tuple:
-        found = outline_of(read_page(html))
+        found = outline_of(page := read_page(html))
         counts = Counter(found.tokens)
-        return *found, [counts.pop(token, 0) for token in found.tokens]
+        return *found, [counts.pop(token, 0) for token in found.tokens], filled_slots(page, found)
 
     def outline_all(texts: pa.Array) -> pa.Array:
         return pa.array(list(map(outline, texts.to_pylist())), OUTLINE_TYPE)
 
-    rows = pages.select(_host(), *named(text="html")).where("host IS NOT NULL")
-    rows = rows.select("host", map_texts(outline_all, OUTLINE_TYPE).alias("outline"))
-    rows = rows.select("host", F.xxhash64("outline.tokens").alias("page"), "outline.*")
-    return materialize(top_per_group(rows, ["host", "page"], ["page"], 1))
-
+    rows = pages.select(_host(), _source(), *named(text="html")).where("host IS NOT NULL")
+    rows = rows.select("host", "source", map_texts(outline_all, OUTLINE_TYPE).alias("outline"))
+    page = F.xxhash64("outline.tokens").alias("page")
+    return materialize(rows.select("host", "source", page, "outline.*"))
+
+
+def _deduce(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """The templates of all layouts. A step works on all groups at once, and on none twice."""
+    pending = top_per_group(outlines.drop("source"), ["host", "page"], ["page"], 1)
+    start = named(layout=F.lit(WHOLE_HOST).cast("long"), mark=F.lit(None).cast("long"))
+    pending = materialize(pending.select("*", *start))
+    found, tried = [], []
+    while True:
+        tokens = _shared_tokens(pending, min_pages, min_share)
+        templates = _templates(pending, tokens.where("frequent"))
+        found.append(materialize(templates.withColumn("step", F.lit(len(found)))))
+        tried.append(pending.groupBy(LAYOUT).agg(_members()).select("host", "members"))
+        slots = pending.select("host", "page", F.explode("slots").alias("token"))
+        articles = broadcast_if_small(found[-1]).where("articles").select("host", "token")
+        served = lookup(slots, articles, ["host", "token"], "semi").select("host", "page")
+        served = broadcast_if_small(materialize(served))
+        pending = materialize(lookup(pending, served, ["host", "page"], "anti"))
+        if not pending.isEmpty():
+            pending = _regroup(pending, tokens, reduce(DataFrame.union, tried), min_pages)
+        if pending.isEmpty():
+            return reduce(DataFrame.union, found)
+
+
+def _members() -> Column:
+    """A fingerprint of a group's pages."""
+    return F.bit_xor("page").alias("members")
+
+
+def _regroup(pages: DataFrame, tokens: DataFrame, tried: DataFrame, min_pages: int) -> DataFrame:
+    """Split each group by its pages' ``mark``: their most common tag that the template missed.
+
+    The parts of a host that are too small, or were tried before, are tried together.
+    """
 
-def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """The tokens of the frequent classes. One without a tag is just a passage that pages share."""
+    def untried(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(LAYOUT).agg(_members(), F.count("*").alias("size"))
+        groups = groups.where(F.col("size") >= min_pages).join(tried, ["host", "members"], "anti")
+        rows = lookup(rows, broadcast_if_small(materialize(groups)), LAYOUT, "inner")
+        return materialize(rows.withColumn("layout", F.col("members")).select(pages.columns))
+
+    missed = broadcast_if_small(tokens).where("NOT frequent AND NOT printed")
+    held = pages.select(*LAYOUT, "page", F.explode(F.array_distinct("tokens")).alias("token"))
+    held = lookup(held, missed.select(*LAYOUT, "token", "support"), [*LAYOUT, "token"], "inner")
+    mark = F.max_by("token", F.struct("support", "token")).alias("mark")
+    marked = lookup(pages.drop("mark"), held.groupBy("host", "page").agg(mark), ["host", "page"])
+    parts = untried(materialize(marked.withColumn("layout", F.xxhash64("layout", "mark"))))
+    rest = lookup(pages, parts.select("host", "page"), ["host", "page"], "anti")
+    together = {"layout": F.lit(WHOLE_HOST), "mark": F.lit(None).cast("long")}
+    return parts.union(untried(rest.withColumns(together)))
+
+
+def _shared_tokens(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """The tokens of each layout's classes. One without a tag is just a passage that pages share."""
     token = F.posexplode(F.arrays_zip("tokens", "kinds", "counts")).alias("position", "at")
-    occurrences = outlines.select("host", "page", token).where("at.counts > 0")
-    tokens = occurrences.groupBy("host", *named(token="at.tokens")).agg(
+    occurrences = outlines.select(*LAYOUT, "mark", "page", token).where("at.counts > 0")
+    tokens = occurrences.groupBy(*LAYOUT, *named(token="at.tokens")).agg(
         *named(
             support=F.count("*"),
             vector=F.bit_xor(F.xxhash64("page", "at.counts")),
             position=F.avg("position"),
             printed=F.max("at.kinds") == TEXT,
             records=F.count_if(F.col("at.counts") > 1) > TOLERANCE * F.count("*"),
+            marks=F.bool_or(F.col("mark").eqNullSafe(F.col("at.tokens"))),
         )
     )
     tokens = tokens.where(F.col("support") >= min_pages)
-    tokens = lookup(tokens, outlines.groupBy("host").count(), "host")
-    frequent = tokens.where(F.col("support") >= min_share * F.col("count"))
-    has_tag = F.bool_or(~F.col("printed")).over(Window.partitionBy("host", "vector"))
-    return materialize(frequent.withColumn("has_tag", has_tag).where("has_tag"))
+    tokens = lookup(tokens, outlines.groupBy(LAYOUT).count(), LAYOUT)
+    tokens = tokens.withColumn("frequent", F.col("support") >= min_share * F.col("count"))
+    has_tag = F.bool_or(~F.col("printed")).over(Window.partitionBy(*LAYOUT, "vector"))
+    return materialize(tokens.withColumn("has_tag", has_tag).where("has_tag"))
+
+
+def _templates(outlines: DataFrame, classes: DataFrame) -> DataFrame:
+    """The valid ones of each layout's classes, with their nesting and the article slots."""
+    members = F.struct("position", "token", "vector", "printed", "records")
+    listed = F.to_json(F.sort_array(F.collect_list(members))).alias("classes")
+    by_layout = broadcast_if_small(materialize(classes.groupBy(LAYOUT).agg(listed)))
+    fitted = lookup(outlines.select(*LAYOUT, *Outline._fields), by_layout, LAYOUT, "inner")
+    findings = fitted.mapInArrow(_inspect, from_arrow_schema(FINDINGS))
+
+    def share(flag: str) -> Column:
+        return F.sum(F.col("pages") * F.col(flag).cast("int")) / F.sum("pages")
+
+    counted = findings.groupBy(FINDINGS.names[:-1]).agg(F.sum("pages").alias("pages"))
+    verdicts = counted.groupBy(*LAYOUT, "token").agg(
+        *named(
+            inside=F.max_by("inside", F.struct("pages", "inside")),
+            is_valid=share("misplaced") <= TOLERANCE,
+            articles=share("richest") > 0.5,
+        )
+    )
+    # An element's two tags are a valid class by themselves, if their own class is not.
+    vector = F.when(F.col("is_valid"), F.col("vector")).otherwise(F.abs("token"))
+    tokens = classes.join(verdicts, [*LAYOUT, "token"]).where("is_valid OR NOT printed")
+    columns = ["token", "vector", "position", "inside", "marks", *Template._fields]
+    return tokens.withColumn("vector", vector).select(*LAYOUT, *columns)
+
+
+def _choose_layouts(outlines: DataFrame, templates: DataFrame) -> DataFrame:
+    """The ``layout`` of each ``source`` that doesn't go by the template of its whole host.
+
+    That is the first one whose article slot it fills, or else the last one whose mark it has.
+    """
+    token = F.explode(F.array_distinct("tokens")).alias("token")
+    held = outlines.select("host", "source", "slots", token)
+    held = held.withColumn("filled", F.array_contains("slots", F.col("token"))).drop("slots")
+    signs = templates.where("articles OR marks")
+    signs = materialize(signs.select(*LAYOUT, "step", "token", "articles", "marks"))
+    held = lookup(held, broadcast_if_small(signs), ["host", "token"], "inner")
+    evidence = named(fits=F.bool_or(F.col("articles") & F.col("filled")), marked=F.bool_or("marks"))
+    offers = held.groupBy(*LAYOUT, "step", "source").agg(*evidence).where("fits OR marked")
+    turn = F.when(F.col("fits"), -F.col("step")).otherwise(F.col("step"))
+    best = F.max_by("layout", F.struct("fits", turn, "marked", "layout")).alias("layout")
+    chosen = offers.groupBy("host", "source").agg(best)
+    return materialize(chosen.where(F.col("layout") != WHOLE_HOST))
 
 
 def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,15 +261,15 @@ def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "classes"):
         findings = Counter()
         columns = (batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names)
-        for host, *outline, listing in zip(*columns, strict=True):
+        for host, layout, *outline, listing in zip(*columns, strict=True):
             places, template = parsed(listing)
             outline = Outline(*(column.tolist() for column in outline))
             prose = prose_by_slot(outline, template)
             skeleton = tuple(token for token in dict.fromkeys(outline.tokens) if token in places)
-            findings[host, listing, skeleton, max(prose, key=prose.get)] += 1
+            findings[host, layout, listing, skeleton, max(prose, key=prose.get)] += 1
         rows = [
-            (host, token, inside, misplaced, token == richest, pages)
-            for (host, listing, skeleton, richest), pages in findings.items()
+            (host, layout, token, inside, misplaced, token == richest, pages)
+            for (host, layout, listing, skeleton, richest), pages in findings.items()
             for token, inside, misplaced in nest_classes(skeleton, parsed(listing)[0])
         ]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(FINDINGS)))

@@ -49,6 +49,54 @@ def test_the_template_tells_the_article_where_nothing_else_does(spark, as_on_a_c
     assert all(article_text(read_page(unmarked_page(n)), Template()) != t for n, t in expected)
 
 
+def restyled_page(number: int, style: str, names: str = "abcde") -> str:
+    """An unmarked page on which the named containers belong to another layout."""
+    return re.sub(f'class="([{names}])"', rf'class="\1{style}"', unmarked_page(number))
+
+
+def flat_page(number: int) -> str:
+    title, *paragraphs = article(number)
+    return f"<html><body><h1>{title}</h1><p>{'<p>'.join(paragraphs)}</body></html>"
+
+
+MIXED_HOSTS = {
+    "six": {n: restyled_page(n, "x" * (n // 20)) for n in range(20, 140)},
+    "one-frame": {n: restyled_page(n, "x" * (n // 20), "c") for n in range(20, 140)},
+    "minority": {n: restyled_page(n, "x" * (n > 40)) for n in range(1, 241)},
+    "mostly-flat": {n: flat_page(n) if n > 40 else unmarked_page(n) for n in range(1, 241)},
+    "tiny": {n: restyled_page(n, "x" * (n // 4)) for n in range(4, 124) if n % 4},
+    "families": {
+        n: restyled_page(n, "x" * (n // 60), "abde").replace('"c"', f'"c{"x" * (n // 10)}"')
+        for n in range(60, 420)
+    },
+}
+
+
+@pytest.fixture(scope="module")
+def mixed_texts(spark) -> dict[str, str]:
+    rows = [
+        (number, f"//{host}.example/{number}", page)
+        for host, pages in MIXED_HOSTS.items()
+        for number, page in pages.items()
+    ]
+    return dict(values(extract_main_text(pages_of(spark, rows)), "url", "text"))
+
+
+@pytest.mark.parametrize("host", MIXED_HOSTS)
+def test_every_layout_of_a_host_gets_a_template(mixed_texts, host):
+    found = {n: mixed_texts[f"//{host}.example/{n}"] for n in MIXED_HOSTS[host]}
+    wrong = [n for n, text in found.items() if text != "\n".join(article(n))]
+    assert not wrong, f"{len(wrong)} of {len(found)} pages are wrong"
+
+
+def test_new_pages_find_their_layouts_among_given_templates(spark, as_on_a_cluster):
+    rows = [(n, "//six.example", page) for n, page in MIXED_HOSTS["six"].items()]
+    new = rows[1::20]
+    templates = deduce_templates(pages_of(spark, [row for row in rows if row not in new]))
+    found = values(extract_main_text(pages_of(spark, new), templates), "page_id", "text")
+    assert found == [(n, "\n".join(article(n))) for n, _, _ in new]
+
+
 def test_classes_are_nested_and_their_parts_named(spark):
     rows = [(n, f"https://site.example/{n}", unmarked_page(n)) for n in range(1, 21)]
     tokens = collect(deduce_templates(pages_of(spark, rows)))
