@@ -6,6 +6,7 @@ and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs", 201
 no link holds in place then fill the shards up evenly.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -19,9 +20,10 @@ from modelcensus.llm.frames import ranked
 from modelcensus.operators.joins import lookup
 from modelcensus.sources.scratch import materialize
 
-# Propagation ends after so many steps, or once at most this share of the nodes could still move.
+log = logging.getLogger(__name__)
+
+# Propagation ends once no move can be granted, or with a warning after so many steps.
 MAX_STEPS = 20
-SETTLED_SHARE = 0.005
 
 Route = tuple[int, int]
 
@@ -54,11 +56,14 @@ def shard_linked(
     start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard")
     degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
     wishes = _wishes(edges, degrees.select("*", start))
-    for step in range(max_steps):
+    for step in range(max_steps + 1):
         asking = wishes.withColumns(_requests(step))
         room, demand, postponed = _tally(asking, capacities)
         movable = sum(plan_quotas(demand + postponed, room).values())
-        if step and movable <= SETTLED_SHARE * (total - sum(room)):
+        if step and not movable:
+            break
+        if step == max_steps:
+            log.warning("%d documents could still move after %d steps", movable, step)
             break
         if quotas := plan_quotas(demand, room):
             wishes = _wishes(edges, _move(asking, demand, quotas))

@@ -71,6 +71,16 @@ def test_a_huge_group_is_split_over_few_shards_and_odd_rows_stay(spark, as_on_a_
     assert len({(r["text"], r["shard"]) for r in rows if str(r["text"]).startswith("group")}) == 60
 
 
+def test_a_huge_group_does_not_end_the_gathering_of_small_ones(spark):
+    stars = [range(first, first + 6) for first in (4000, 5000)]
+    links = [(n, 0) for n in range(3000)] + [(n, star[-1]) for star in stars for n in star]
+    docs = documents(spark, numbered([""] * 9000))
+    rows = collect(shard_linked(docs, table(spark, links, "src long, dst long"), 12))
+    assert_even_and_gapless(rows, 12)
+    shard = {row["doc_id"]: row["shard"] for row in rows}
+    assert [len({shard[n] for n in star}) for star in stars] == [1, 1]
+
+
 def test_fewer_rows_than_shards(spark):
     for texts in ([], ["a", "a", "b"]):
         docs = documents(spark, numbered(texts))
