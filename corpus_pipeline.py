@@ -11,7 +11,7 @@ from modelcensus.llm.exact_dedup import drop_exact_copies
 from modelcensus.llm.jaccard import drop_near_copies
 from modelcensus.llm.pseudonyms import pseudonymize
 from modelcensus.llm.quality import filter_by_quality
-from modelcensus.llm.queries import apply_settings, packing_layout, pseudonym_key, read_table
+from modelcensus.llm.queries import apply_settings, packed_tokens, pseudonym_key, read_table
 from modelcensus.sources.scratch import materialize
 
 
@@ -38,9 +38,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
+    """Give each piece of each document its token ids and its place in a training sequence."""
     apply_settings(spark)
-    return packing_layout(docs)
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -65,10 +65,19 @@ def pseudonym_key(spark: SparkSession) -> str:
     return TRIAL_KEY
 
 
+def _checked_pieces(docs: DataFrame, tokenizer_dir: Folder) -> DataFrame:
+    pieces = cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), by_word=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: Folder = None) -> DataFrame:
+    """Each piece of each document with its place, its ``ids`` and their checksum."""
+    return pack_pieces(_checked_pieces(docs, tokenizer_dir)).drop("row_key")
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: Folder = None) -> DataFrame:
     """Where each piece of each document lies, with a checksum in place of its ids."""
-    pieces = cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).drop("row_key")
+    return pack_pieces(_checked_pieces(docs, tokenizer_dir).drop("ids")).drop("row_key")
 
 
 def best_fit_packing(

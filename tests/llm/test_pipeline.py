@@ -6,6 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from modelcensus.llm.packing import CAPACITY, assemble_sequences
 from modelcensus.llm.pseudonyms import pseudonymize
 from modelcensus.llm.queries import TRIAL_KEY, WORD_TOKENIZER, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
@@ -29,6 +30,21 @@ def test_junk_and_copies_go_and_the_rest_is_packed_with_pseudonyms(spark, tmp_pa
     assert dict(firsts)[60] == zlib.crc32(np.array([*ids, 0], "<u4"))
 
 
+def test_the_result_assembles_into_sequences_that_hold_every_token(spark, tmp_path):
+    texts = [prose(seed, 200) for seed in range(20)]
+    documents(spark, numbered(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = []
+    for sequence in collect(assemble_sequences(corpus_pipeline.run(spark, tmp_path))):
+        ids = np.frombuffer(sequence["ids"], "<u4")
+        assert len(ids) <= CAPACITY
+        pieces = [piece.tolist() for piece in np.split(ids, sequence["offsets"][1:])]
+        found += zip(sequence["doc_ids"], pieces, strict=True)
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    assert sorted(found) == [(n, [*tokenizer.encode(text).ids, 0]) for n, text in enumerate(texts)]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert collect(corpus_pipeline.run(spark, tmp_path)) == []
