@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from modelcensus.functions.values import ColumnOrName, named
 from modelcensus.functions.vectors import sparse_vector
 from modelcensus.operators.joins import lookup
+from modelcensus.operators.kmeans import cluster_by_angle
 from modelcensus.operators.ranking import top_per_group
 from modelcensus.operators.running import earlier_count, with_earlier
 from modelcensus.plans.extraction.documents import FEATURE_SPEC, MANIFEST, column_names
@@ -22,7 +23,11 @@ from modelcensus.sources.scratch import materialize
 # Even a trait that all models have weighs this much, since a zero vector has no angle.
 MIN_WEIGHT = 0.01
 
-# K-means sends all its centers to every executor. More numbers than this are refused, not cut.
+# Spark's own k-means keeps many dense copies of its centers in one process. Centers with more
+# numbers than this are kept in a sparse table instead.
+DENSE_VALUES = 2**21
+
+# Merging compares each center with every other. More numbers than this are refused, not cut.
 CENTER_VALUES = 2**27
 
 CLUSTERS_PER_TOPIC = 2
@@ -50,13 +55,13 @@ def model_traits(registry: Registry) -> DataFrame:
     return versions.select("name", F.explode("traits").alias("trait")).distinct()
 
 
-def _merge_clusters(sums: np.ndarray, topics: int) -> list[int]:
-    """The topic of each cluster, given the sum of its vectors.
+def _merge_clusters(products: np.ndarray, topics: int) -> list[int]:
+    """The topic of each cluster, given the dot products of the sums of the clusters' vectors.
 
     The more alike vectors are, the longer their sum. Each merge loses as little length as it can,
     and changes one row and one column of the losses.
     """
-    products, groups = sums @ sums.T, np.arange(len(sums))
+    products, groups = products.copy(), np.arange(len(products))
 
     def losses_of(cluster: int) -> np.ndarray:
         squares = products.diagonal()
@@ -65,7 +70,7 @@ def _merge_clusters(sums: np.ndarray, topics: int) -> list[int]:
         return np.where(is_other, np.sqrt(squares) + np.sqrt(squares[cluster]) - together, np.inf)
 
     losses = np.array([losses_of(cluster) for cluster in groups])
-    for _ in range(len(sums) - topics):
+    for _ in range(len(groups) - topics):
         kept, merged = np.unravel_index(losses.argmin(), losses.shape)
         products[kept] += products[merged]
         products[:, kept] += products[:, merged]
@@ -82,6 +87,20 @@ def _tf_idf(shared: DataFrame, model_count: int) -> DataFrame:
     return lookup(weighted, lengths, "name").withColumn("amount", F.expr("rarity / length"))
 
 
+def _cluster_densely(
+    weights: DataFrame, dimensions: int, clusters: int, seed: int
+) -> tuple[DataFrame, np.ndarray]:
+    """What ``cluster_by_angle`` gives, in far fewer steps where the centers are small."""
+    vector = sparse_vector(dimensions, F.collect_list(F.struct("index", "amount")))
+    vectors = weights.groupBy("name").agg(vector.alias("features"))
+    vectors = materialize(vectors.sortWithinPartitions("name"))
+    k_means = KMeans(k=clusters, distanceMeasure="cosine", maxIter=KMEANS_ITERATIONS, seed=seed)
+    model = k_means.fit(vectors)
+    centers = np.array(model.clusterCenters())
+    sums = centers * np.array(model.summary.clusterSizes[: len(centers)])[:, None]
+    return model.transform(vectors).select(named(id="name", cluster="prediction")), sums @ sums.T
+
+
 def _assign_topics(weights: DataFrame, dimensions: int, topics: int, seed: int) -> DataFrame:
     """The ``topic`` of each model, by k-means on the angles between their vectors.
 
@@ -92,18 +111,15 @@ def _assign_topics(weights: DataFrame, dimensions: int, topics: int, seed: int)
     if topics < 2:
         return weights.select("name", F.lit(0).alias("topic")).distinct()
     clusters = CLUSTERS_PER_TOPIC * topics
-    if clusters * max(dimensions, clusters) > CENTER_VALUES:
-        raise ValueError(f"{topics} topics over {dimensions} traits won't fit; use fewer topics")
-    vector = sparse_vector(dimensions, F.collect_list(F.struct("index", "amount")))
-    vectors = weights.groupBy("name").agg(vector.alias("features"))
-    vectors = materialize(vectors.sortWithinPartitions("name"))
-    k_means = KMeans(k=clusters, distanceMeasure="cosine", maxIter=KMEANS_ITERATIONS, seed=seed)
-    model = k_means.fit(vectors)
-    centers = np.array(model.clusterCenters())
-    sizes = np.array(model.summary.clusterSizes[: len(centers)])
-    topic_of_cluster = F.lit(_merge_clusters(centers * sizes[:, None], topics))
-    topic = topic_of_cluster[F.col("prediction")].alias("topic")
-    return materialize(model.transform(vectors).select("name", topic))
+    if clusters * clusters > CENTER_VALUES:
+        raise ValueError(f"{topics} topics are too many to compare; use fewer topics")
+    if clusters * dimensions <= DENSE_VALUES:
+        assigned, products = _cluster_densely(weights, dimensions, clusters, seed)
+    else:
+        entries = weights.select(*named(id="name"), "index", "amount").dropna()
+        assigned, products = cluster_by_angle(entries, clusters, KMEANS_ITERATIONS, seed)
+    topic = F.lit(_merge_clusters(products, topics))[F.col("cluster")]
+    return materialize(assigned.select(named(name="id", topic=topic)))
 
 
 def _describe_topics(members: DataFrame, weights: DataFrame) -> DataFrame:

@@ -134,8 +134,31 @@ def test_there_are_as_many_topics_as_asked_for_or_an_error(spark, samples, monke
     assert len({topic for topic, _ in fine}) == 250
     assert fmean(cohesion for _, cohesion in fine) > 2 * coarse[0][1]
     monkeypatch.setattr("modelcensus.plans.learning.topics.CENTER_VALUES", 1000)
+    found = values(model_topic_clusters(spark, samples / "sf0.01").dropna(), "topic")
+    assert len(set(found)) == math.isqrt(len(found) // 2)
     with pytest.raises(ValueError, match="fewer topics"):
-        model_topic_clusters(spark, samples / "sf0.01")
+        model_topic_clusters(spark, samples / "sf0.01", topics=16)
+
+
+def test_themes_are_found_among_more_traits_than_dense_centers_can_hold(
+    spark, make_export, monkeypatch
+):
+    draw = random.Random(0)
+    names = [f"{theme} {number}" for theme in "abcde" for number in range(10)]
+
+    def manifest(theme: str) -> str:
+        columns = [{"name": f"{theme}_{number}"} for number in draw.sample(range(8), 6)]
+        return json.dumps({"signature": {"inputs": columns}})
+
+    folder = make_export(
+        model_versions=[version(name, 1, name) for name in names],
+        run_artifacts=[artifact(name, MANIFEST, manifest(name[0])) for name in names],
+    )
+    monkeypatch.setattr("modelcensus.plans.learning.topics.DENSE_VALUES", 100)
+    monkeypatch.delattr("modelcensus.plans.learning.topics.KMeans")
+    rows = values(model_topic_clusters(spark, folder), "name", "topic", "topic_size")
+    assert [(name, size) for name, _, size in rows] == [(name, 10) for name in names]
+    assert len({(name[0], topic) for name, topic, _ in rows}) == 5
 
 
 def test_every_model_gets_one_topic_row(spark, export, brute_force):
