@@ -1,4 +1,4 @@
-"""The many-to-one join that every job uses where a key may be hot."""
+"""The many-to-one join that every job uses where a key may be hot, and a filter before joins."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 KEY_HASH = "_key_hash"
 
+# A Bloom filter has at most this many words of 64 bits. A key sets three bits in one of them.
+FILTER_WORDS = 2**19
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -25,3 +28,20 @@ def lookup(
     key_hash = F.xxhash64(*keys)
     left, right = rows.withColumn(KEY_HASH, key_hash), table.withColumn(KEY_HASH, key_hash)
     return left.join(right, [KEY_HASH, *keys], how).drop(KEY_HASH)
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``wanted``, and some others, without shuffling the rows.
+
+    Use it before an exact join. Only a Bloom filter of bounded size is broadcast, which lets one
+    other row in twenty pass at five million keys, and more beyond that.
+    """
+    key_hash = F.xxhash64(key)
+    word = F.shiftrightunsigned(key_hash, 18) % FILTER_WORDS
+    mask = F.lit(0).cast("long")
+    for shift in (0, 6, 12):
+        place = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), may_match, "semi")

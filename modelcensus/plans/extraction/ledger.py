@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from modelcensus.functions.times import exact_file_stamp, iso_stamp
-from modelcensus.functions.values import named, or_zero
-from modelcensus.plans.extraction.report import build_report, summarize
+from modelcensus.functions.values import named, or_empty, or_zero
+from modelcensus.plans.extraction.report import (
+    build_report,
+    report_tasks,
+    summarize,
+    without_spare_runs,
+)
 from modelcensus.sources.files import join_path
 from modelcensus.sources.registry import Source, open_registry
-from modelcensus.sources.report_csv import write_report_csv
+from modelcensus.sources.report_csv import read_report_csv, write_report_csv
 from modelcensus.sources.schemas import LONG, TEXT, record
-from modelcensus.sources.scratch import Folder, materialize, output_folder
+from modelcensus.sources.scratch import Folder, output_folder
 from modelcensus.sources.tables import StoredTable
 
 LEDGER = record(
@@ -46,8 +51,8 @@ def extract_workspaces(
     """Export each workspace's report as CSV, and return the ledger of all exports in ``out``.
 
     Each host has a folder of its own, and ``csv_path`` is relative to ``out``. The table
-    ``extraction_ledger`` gets a row once the CSV is complete. Extracting a host again at the same
-    time replaces that row and no other.
+    ``extraction_ledger`` gets a row once the CSV is complete, with totals counted from its files.
+    Extracting a host again at the same time replaces that row and no other.
     """
     folder = output_folder(spark, out)
     ledger = StoredTable(spark, join_path(folder, "extraction_ledger"), LEDGER)
@@ -57,14 +62,17 @@ def extract_workspaces(
         extracted_at = extracted_at or datetime.now(UTC)
         home = f"workspace-{hashlib.sha256(host.encode()).hexdigest()[:16]}"
         registry = open_registry(spark, source)
-        report = materialize(build_report(registry, host=host, extracted_at=extracted_at))
-        path = write_report_csv(report, join_path(folder, home), extracted_at)
+        report = build_report(without_spare_runs(registry), host=host, extracted_at=extracted_at)
+        with report_tasks(registry):
+            path = write_report_csv(report, join_path(folder, home), extracted_at)
+        # Every row has a model's name, but an empty one comes back as null.
+        written = read_report_csv(spark, path).withColumn("model_name", or_empty("model_name"))
         details = named(
             workspace_host=F.lit(host),
             extracted_at=F.lit(iso_stamp(extracted_at)),
             csv_path=F.lit(join_path(home, path.rpartition("/")[2])),
             version_tag_count=or_zero(F.sum(F.array_size(F.json_object_keys("version_tags")))),
         )
-        row = summarize(report, *details).select(LEDGER.names)
+        row = summarize(written, *details).select(LEDGER.names)
         ledger.publish(row, f"{home}-{exact_file_stamp(extracted_at)}")
     return ledger.read()

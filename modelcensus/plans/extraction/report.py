@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from modelcensus import defaults
 from modelcensus.functions.collections import map_json
 from modelcensus.functions.times import iso_stamp
 from modelcensus.functions.values import is_filled, named, or_empty, version_number
-from modelcensus.operators.joins import lookup
+from modelcensus.operators.joins import lookup, possible_matches
 from modelcensus.plans.extraction.lineage import trace_runs
 from modelcensus.plans.extraction.listing import list_models, placeholder_fields
 from modelcensus.plans.extraction.runs import (
@@ -23,9 +24,11 @@ from modelcensus.plans.extraction.runs import (
     with_run,
 )
 from modelcensus.plans.terms import in_production, version_tags
+from modelcensus.session import small_tasks
+from modelcensus.sources.files import scanned_bytes
 from modelcensus.sources.registry import Registry, Source, open_registry
 from modelcensus.sources.report_csv import read_report_csv, write_report_csv
-from modelcensus.sources.schemas import REPORT
+from modelcensus.sources.schemas import REPORT, SNAPSHOT_TABLES
 from modelcensus.sources.scratch import Folder, materialize, output_folder
 from modelcensus.sources.tables import publish
 
@@ -114,6 +117,24 @@ def build_report(
     return stamp(report_rows(registry, details), host, extracted_at)
 
 
+def without_spare_runs(registry: Registry, run_ids: DataFrame | None = None) -> Registry:
+    """The registry without most of the runs and files that its versions, or ``run_ids``, lack.
+
+    The report stays the same, but needn't shuffle them once the ids are too many to broadcast.
+    """
+    wanted = registry.versions_with_run if run_ids is None else run_ids
+    return registry.with_tables(
+        runs=possible_matches(registry.runs, wanted, "run_id"),
+        run_artifacts=possible_matches(registry.artifacts, wanted, "run_id"),
+    )
+
+
+def report_tasks(registry: Registry) -> AbstractContextManager[None]:
+    """For writing a report: tasks of a size that stays the same as the export's files grow."""
+    stored = (registry.table(name) for name in SNAPSHOT_TABLES if name not in registry.tables)
+    return small_tasks(registry.spark, sum(map(scanned_bytes, stored)))
+
+
 def only_models(registry: Registry, names: DataFrame) -> Registry:
     """The registry reduced to the models in the ``name`` column of ``names``.
 
@@ -162,15 +183,17 @@ def registry_report(
     A failed lookup keeps its row and fills ``extraction_error``. The report is stored as the
     table ``registry_report`` in ``out``, and its totals as ``registry_report_totals``.
     """
+    registry = open_registry(spark, source)
     report = build_report(
-        open_registry(spark, source),
+        without_spare_runs(registry),
         host=host,
         extracted_at=extracted_at,
         include_params=include_params,
         include_metrics=include_metrics,
     )
     folder = output_folder(spark, out)
-    stored = publish(report, folder, REPORT_TABLE)
+    with report_tasks(registry):
+        stored = publish(report, folder, REPORT_TABLE)
     _record_totals(stored, folder)
     return stored
 
@@ -191,14 +214,16 @@ def registry_csv_export(
     ``registry_report`` and adds the ``csv_path`` to the totals. It returns what the files hold.
     """
     folder = output_folder(spark, out)
+    registry = open_registry(spark, source)
     report = build_report(
-        open_registry(spark, source),
+        without_spare_runs(registry),
         host=host,
         extracted_at=extracted_at,
         include_params=include_params,
         include_metrics=include_metrics,
     )
-    report = publish(report, folder, REPORT_TABLE)
+    with report_tasks(registry):
+        report = publish(report, folder, REPORT_TABLE)
     report.createOrReplaceTempView(REPORT_TABLE)
     path = write_report_csv(report, folder, extracted_at)
     _record_totals(report, folder, path)

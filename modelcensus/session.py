@@ -1,11 +1,19 @@
 """Spark settings that suit this library. Jobs also run in sessions that lack them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Spark sizes tasks by compressed bytes, but sorts rows of text at up to twenty times that size.
+SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+}
+INPUT_BYTES_PER_PARTITION = 4 * 2**20
+
 RECOMMENDED_SETTINGS = {
     # Lookups leave the splitting of hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
@@ -46,3 +54,28 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks the session is set to split large work."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """Split the work inside into more tasks the larger its input, so that sorts needn't spill.
+
+    A session that is set to smaller tasks keeps them. All settings are put back afterwards.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    wanted = {
+        key: min(most, as_bytes(spark.conf.get(key))) for key, most in SMALL_TASK_BYTES.items()
+    }
+    partitions = input_bytes // INPUT_BYTES_PER_PARTITION
+    wanted[SHUFFLE_PARTITIONS] = max(shuffle_partitions(spark), partitions)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,7 +5,7 @@ import re
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join_path(folder: str | os.PathLike, *names: str) -> str:
@@ -43,6 +43,11 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def scanned_bytes(stored: DataFrame) -> int:
+    """The size of the files from which a stored table is read."""
+    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def file_revision(spark: SparkSession, path: str) -> str | None:
     """A name that changes whenever a file is rewritten; None for a folder."""
     file_system, location = _locate(spark, path)

@@ -4,12 +4,15 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from modelcensus import Registry, Workspace, extract_workspaces, registry_report
+from modelcensus import Registry, Workspace, extract_workspaces, registry_report, session
+from modelcensus.plans.extraction.report import without_spare_runs
 from modelcensus.plans.ingest.validation import verify_schemas
 from modelcensus.plans.maintenance.versions import versions_as_of
 from modelcensus.plans.terms import version_tags
+from modelcensus.sources.files import matching
 from modelcensus.sources.report_csv import read_report_csv
 from modelcensus.sources.schemas import TABLES
+from modelcensus.sources.scratch import shared_folder
 from tests.support.compare import assert_same_rows, collect, values
 from tests.support.exports import JULY, update, version
 
@@ -60,6 +63,41 @@ def test_the_ledger_keeps_a_row_per_host_and_time(spark, with_lists, make_export
     assert datetime.now(UTC) - datetime.fromisoformat(f"{now}Z") < timedelta(minutes=10)
 
 
+def test_a_report_is_written_only_as_csv_and_every_name_counts(spark, make_export, tmp_path):
+    names = ["", " ", "NULL", "a\nb", "a\rb", "a\r\nb", 'a,"b"\\', "#a", "model_name", "\0"]
+    export = make_export(
+        registered_models=[{"name": name} for name in names],
+        model_versions=[version(name, 1, "lost", tags=TAGS) for name in names],
+    )
+    steps = matching(spark, shared_folder(spark), "*/step-*")
+    ledger = extract_workspaces(spark, [Workspace(export, "h")], out=tmp_path / "out")
+    totals = values(ledger, "total_models", "total_rows", "errors", "version_tag_count")
+    assert totals == [(10, 10, 10, 20)]
+    assert matching(spark, shared_folder(spark), "*/step-*") == steps
+
+
+def test_a_large_export_is_written_by_more_tasks_and_leaves_the_session_as_it_was(
+    spark, make_export, as_on_a_cluster, monkeypatch, tmp_path
+):
+    versions = [version("m", number, f"run {number}") for number in range(200)]
+    export = make_export(registered_models=[{"name": "m"}], model_versions=versions)
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 1000)
+    settings = spark.conf.getAll
+    extract_workspaces(spark, [Workspace(export, "h")], out=tmp_path / "out")
+    assert len(list(tmp_path.glob("out/*/*.csv/part-*"))) > session.shuffle_partitions(spark)
+    assert spark.conf.getAll == settings
+
+
+def test_spare_runs_go_early_and_a_full_filter_loses_no_run(spark, make_export, monkeypatch):
+    runs = [{"run_id": f"run {number}"} for number in range(2000)]
+    versions = [version("m", number, f"run {number}") for number in range(0, 2000, 4)]
+    registry = Registry(spark, str(make_export(runs=runs, model_versions=versions)))
+    needed = values(registry.registered_run_ids)
+    assert values(without_spare_runs(registry).runs, "run_id") == needed
+    monkeypatch.setattr("modelcensus.operators.joins.FILTER_WORDS", 8)
+    assert set(values(without_spare_runs(registry).runs, "run_id")) > set(needed)
+
+
 def test_a_workspace_needs_a_host(spark, with_lists):
     with pytest.raises(ValueError, match="needs a host"):
         extract_workspaces(spark, [Workspace(with_lists, "")])
