@@ -26,15 +26,18 @@ def after_updates(registry: Registry) -> Registry:
 
 
 def _reusing_run_details(registry: Registry, stored: DataFrame) -> DataFrame:
-    """The ``run_details`` of a registry, taken from its models' stored rows wherever they're there.
+    """The ``run_details`` of a registry, taken from the stored rows where its models have them.
 
-    A large model is touched by nearly every refresh, but only its new runs need tracing.
+    A large model is touched by nearly every refresh, but only its new runs need tracing. The
+    known runs are found by their bare ids, so that the wide rows needn't be shuffled by model.
     """
-    own = lookup(stored, registry.models.select(named(model_name="name")), "model_name", "semi")
-    known = own.withColumnRenamed("version_run_id", "run_id").where("run_id != ''")
-    new_ids = registry.registered_run_ids.join(known.select("run_id").distinct(), "run_id", "anti")
-    traced = report.run_details(registry, run_ids=materialize(new_ids))
-    return known.select(traced.columns).dropDuplicates(["run_id"]).union(traced)
+    rows = stored.withColumnRenamed("version_run_id", "run_id").where("run_id != ''")
+    own = lookup(rows, registry.models.select(named(model_name="name")), "model_name", "semi")
+    known_ids = materialize(own.select("run_id").distinct())
+    new_ids = materialize(registry.registered_run_ids.join(known_ids, "run_id", "anti"))
+    traced = report.run_details(report.without_spare_runs(registry, new_ids), run_ids=new_ids)
+    details = rows.select(traced.columns).dropDuplicates(["run_id"])
+    return details.join(known_ids, "run_id", "semi").unionByName(traced)
 
 
 def report_incremental_refresh(
@@ -56,11 +59,14 @@ def report_incremental_refresh(
     registry = open_registry(spark, source)
     folder = output_folder(spark, out)
     table = KeyedTable(spark, join_path(folder, "current_report"), ["model_name"])
-    table.seed(report.build_report(registry, host=host, extracted_at=exported_at))
-    versions = merged_versions(registry, join_path(folder, "current_versions"))
-    touched = report.only_models(registry.with_tables(model_versions=versions), registry.updates)
-    rows = report.report_rows(touched, _reusing_run_details(touched, table.read()))
-    table.replace_keys(report.stamp(rows, host, refreshed_at))
+    with report.report_tasks(registry):
+        exported = report.without_spare_runs(registry)
+        table.seed(report.build_report(exported, host=host, extracted_at=exported_at))
+        versions = merged_versions(registry, join_path(folder, "current_versions"))
+        updated = registry.with_tables(model_versions=versions)
+        touched = report.only_models(updated, registry.updates)
+        rows = report.report_rows(touched, _reusing_run_details(touched, table.read()))
+        table.replace_keys(report.stamp(rows, host, refreshed_at))
     return table.read()
 
 
@@ -99,8 +105,10 @@ def report_snapshot_archive(
     before = open_registry(spark, source)
     after = after_updates(before)
     run_ids = before.registered_run_ids.union(after.registered_run_ids).distinct()
-    details = materialize(report.run_details(before, run_ids=run_ids))
     history = report_history(spark, output_folder(spark, out))
-    for registry, taken_at in ((before, exported_at), (after, refreshed_at)):
-        archive_snapshot(history, report.report_rows(registry, details), host, taken_at)
+    with report.report_tasks(before):
+        narrowed = report.without_spare_runs(before, run_ids)
+        details = materialize(report.run_details(narrowed, run_ids=run_ids))
+        for registry, taken_at in ((before, exported_at), (after, refreshed_at)):
+            archive_snapshot(history, report.report_rows(registry, details), host, taken_at)
     return snapshot_totals(history)

@@ -42,7 +42,8 @@ class StoredTable:
         if SECTION in rows.columns:
             writer = rows.hint("rebalance", SECTION).write.partitionBy(SECTION)
         folder = join_path(self.path, f"part={part}", f"edition={edition:09d}")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, compression="zstd")
         self.schema = rows.schema
         stored = self.spark.read.schema(self.schema).parquet(literal_pattern(folder))
         return stored.select(rows.columns)
@@ -126,7 +127,11 @@ class KeyedTable:
         if self.keys and len(layers) > 1:
             changes = rows.where(F.col("part") > min(layers))
             newest = changes.groupBy(*self.keys).agg(F.max("part").alias("newest_part"))
-            rows = lookup(rows, newest, self.keys).where("part = coalesce(newest_part, part)")
+            # Nothing can hide the rows of the last layer, so they are spared the join.
+            is_last = F.col("part") == max(layers)
+            older = lookup(rows.where(~is_last), newest, self.keys)
+            current = older.where("part = coalesce(newest_part, part)").drop("newest_part")
+            rows = current.unionByName(rows.where(is_last))
         return rows.select(self._table.schema.names)
 
 

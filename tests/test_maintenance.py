@@ -1,5 +1,6 @@
 """Merges, refreshes and snapshots can be repeated, and resumed after a stop."""
 
+import re
 from datetime import timedelta
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from modelcensus import Registry, build_report
 from modelcensus.plans.maintenance.reports import (
+    _reusing_run_details,
     after_updates,
     report_incremental_refresh,
     report_snapshot_archive,
@@ -15,8 +17,9 @@ from modelcensus.plans.maintenance.reports import (
 from modelcensus.plans.maintenance.versions import version_upsert, versions_as_of
 from modelcensus.sources import tables
 from modelcensus.sources.schemas import REPORT
+from modelcensus.sources.scratch import materialize
 from modelcensus.sources.tables import KeyedTable, StoredTable
-from tests.support.compare import assert_same_rows, collect, values
+from tests.support.compare import assert_same_rows, collect, physical_plan, table, values
 from tests.support.exports import JULY, update, version
 from tests.support.outages import Outage, failing_during_write, stopping_at_write
 
@@ -115,6 +118,24 @@ def test_refreshes_with_disjoint_updates_equal_a_full_rebuild(spark, make_export
     assert_same_rows(report, collect(build_report(whole, extracted_at=JULY + MONTH)))
 
 
+def test_stored_run_details_are_shuffled_once_to_be_reused(spark, folder, as_on_a_cluster):
+    registry = Registry(spark, str(folder))
+    stored = materialize(spark.createDataFrame([], REPORT))
+    plan = physical_plan(_reusing_run_details(registry, stored))
+    widths = map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", plan))
+    assert sum(width > len(REPORT) / 2 for width in widths) == 1
+
+
+def test_the_last_layer_is_read_without_a_shuffle(spark, tmp_path, as_on_a_cluster):
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), ["key"])
+    for rows in ([("a", 1), ("b", 1), ("c", 1)], [("b", 2), ("c", 2)], [("c", 3)]):
+        keyed.replace_keys(table(spark, rows, "key string, value int"))
+    assert values(keyed.read()) == [("a", 1), ("b", 2), ("c", 3)]
+    tree = physical_plan(keyed.read()).split("\n\n")[0]
+    assert "Union" in tree
+    assert "Exchange" not in tree.rpartition("\n   +- ")[2]
+
+
 def test_repeated_merges_fold_their_layers(spark, folder, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LAYERS", 3)
     results = [values(version_upsert(spark, folder, out=tmp_path)) for _ in range(3)]
