@@ -36,6 +36,7 @@ from modelcensus.sources.scratch import materialize
 
 CAPACITY = 2048
 PIECE_SCHEMA = "doc_id long, row_key long, piece int, start long, length long, ids binary"
+NUMBER = "_piece_number"
 
 # A task starts over when it remembers the ids of this many words.
 REMEMBERED_WORDS = 1_000_000
@@ -202,23 +203,27 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[SlotRun]:
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add the ``sequence_id`` and ``offset`` of each row of ``cut_into_pieces``, both gapless.
 
-    Only ``length``, ``row_key`` and ``piece`` are read, and the last two break ties. Drop ``ids``
-    first if just the layout is wanted. No pieces give no rows.
+    Only ``length``, ``row_key`` and ``piece`` are ranked, and the last two break ties. The other
+    columns are stored once and shuffled at most once, to meet their places. Drop ``ids`` first if
+    just the layout is wanted. No pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    given = pieces.drop("sequence_id", "offset")
+    # Repeated rows share their keys, so each gets a number, which storing makes permanent.
+    pieces = materialize(given.withColumn(NUMBER, F.monotonically_increasing_id()))
     plan = plan_slots(dict(pieces.groupBy("length").count().take(capacity + 1)), capacity)
     columns = np.array(plan, np.int64).reshape(-1, len(SlotRun._fields)).T
     slots = pieces.sparkSession.createDataFrame(pa.table(list(columns), names=SlotRun._fields))
-    keyed = pieces.select(F.struct("*").alias("row"), "length", "row_key", "piece")
+    keyed = pieces.select(NUMBER, "length", "row_key", "piece")
     slot, each = F.col("rank") - F.col("first_rank"), F.col("per_sequence")
     placed = ranked(keyed, ["length"], ["row_key", "piece"]).join(F.broadcast(slots), "length")
-    return placed.where(slot.between(0, F.col("sequences") * each - 1)).select(
-        "row.*",
+    places = placed.where(slot.between(0, F.col("sequences") * each - 1)).select(
+        NUMBER,
         *named(
             sequence_id=F.col("first_sequence") + F.call_function("div", slot, each),
             offset=F.col("first_offset") + slot % each * F.col("length"),
         ),
     )
+    return pieces.join(places, NUMBER).drop(NUMBER)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from tokenizers import Tokenizer
 from modelcensus.llm import packing
 from modelcensus.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, plan_slots
 from modelcensus.llm.queries import packing_layout, tokenizer_file
+from modelcensus.operators import running
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
 from tests.support.compare import collect, values
+from tests.support.work import stored_rows
 
 ROWS = numbered([*(prose(seed, 3 * seed) for seed in range(120)), "a ~ b~ ~~"]) + ODD_ROWS
 
@@ -97,5 +99,16 @@ def test_sequences_hold_the_ids_of_any_tokenizer(spark):
     assert found == Counter((p[0], p[4]) for p in expected_pieces("byte_bpe_50k.json", 256))
 
 
+def test_ids_are_not_stored_again_to_be_ranked(spark, monkeypatch):
+    docs = documents(spark, 2 * numbered([prose(seed, 20) for seed in range(5)]))
+    pieces = cut_into_pieces(docs, tokenizer_file("word_bpe_49k.json"))
+    ranking = {packing.NUMBER, running.SLICE, "length", "row_key", "piece"}
+    with stored_rows(monkeypatch, running, lambda names: not ranking.issuperset(names)) as wide:
+        packed = pack_pieces(pieces)
+    assert wide == []
+    assert values(packed, *pieces.columns) == values(pieces)
+    assert len(set(values(packed, "sequence_id", "offset"))) == 10
+
+
 def test_no_documents_give_no_pieces(spark):
     assert collect(packing_layout(documents(spark, []))) == []
